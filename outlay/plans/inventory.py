@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,15 @@ from outlay.plans.warehouse import Warehouse
 from outlay.sources.schemas import CSV_COLUMNS
 
 
-def table_inventory(warehouse: Warehouse) -> DataFrame:
+def table_inventory(warehouse: Warehouse, names: Iterable[str] = BATCH_TABLES) -> DataFrame:
     """Each table or view with its layer and its row count as read back from storage."""
     return union_all(
         warehouse[name].selectExpr(
-            f"'{table.layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count"
+            f"'{BATCH_TABLES[name].layer}' AS layer",
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
         )
-        for name, table in BATCH_TABLES.items()
+        for name in names
     )
 
 

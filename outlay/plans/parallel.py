@@ -13,8 +13,8 @@ MAX_CONCURRENT_ACTIONS = 32
 class JobPool(ThreadPoolExecutor):
     """Threads that inherit the caller's job group, tags and scheduler pool."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(MAX_CONCURRENT_ACTIONS, thread_name_prefix="outlay")
+    def __init__(self, spark: SparkSession, threads: int = MAX_CONCURRENT_ACTIONS):
+        super().__init__(threads, thread_name_prefix="outlay")
         self._spark = spark
 
     def submit(self, action, /, *args) -> Future:

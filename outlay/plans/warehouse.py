@@ -61,12 +61,13 @@ class Workspace(Warehouse):
 
     `workspace[name]` is a source table, a table that this job has published, or else the table's
     lazy derivation from the sources, so a job stores only what it chooses to. Published tables go
-    to the folder named by `spark.outlay.warehouse.dir`. Without that setting they go to a scratch
-    folder that lasts as long as the application.
+    to `root`, else to the folder named by `spark.outlay.warehouse.dir`, else to a scratch folder
+    that lasts as long as the application.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        super().__init__(spark, spark.conf.get(WAREHOUSE_SETTING, None) or Scratch(spark).path)
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
+        root = root or spark.conf.get(WAREHOUSE_SETTING, None) or Scratch(spark).path
+        super().__init__(spark, root)
         self.data_dir = data_dir
         self._stored: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}

@@ -5,24 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.plans.warehouse import Workspace
-from outlay.sources.parquet import stream_source
-from outlay.streaming import live
+from outlay.streaming.sources import start_live_table
 
 
 def stream_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every invoice that the feed has named."""
-    tables = Workspace(spark, data_dir)
-    feed = stream_source(spark, data_dir, "facturas_erp")
-    folder = f"{tables.root}/live/current_invoices"
-    return live.current_invoices(feed, tables["stage_suppliers"], folder).final_rows()
+    return start_live_table(Workspace(spark, data_dir), "current_invoices").final_rows()
 
 
 def stream_split_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split-purchase alerts that hold for the feed's live invoices."""
-    tables = Workspace(spark, data_dir)
-    feed = stream_source(spark, data_dir, "facturas_erp")
-    folder = f"{tables.root}/live/split_alerts"
-    alerts = live.split_alerts(feed, tables["dim_suppliers"], folder).final_rows()
+    alerts = start_live_table(Workspace(spark, data_dir), "split_alerts").final_rows()
     return alerts.select(
         "anchor_invoice",
         "alert_id",
@@ -38,24 +31,14 @@ def stream_split_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nominal and adjusted spend per month and area of the feed's live invoices."""
-    tables = Workspace(spark, data_dir)
-    feed = stream_source(spark, data_dir, "facturas_erp")
-    folder = f"{tables.root}/live/monthly_spend"
-    return live.monthly_spend(feed, tables["dim_time"], folder).final_rows()
+    return start_live_table(Workspace(spark, data_dir), "monthly_spend").final_rows()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's faults and booking delay per day, with an alarm on critical faults."""
-    tables = Workspace(spark, data_dir)
-    feed = stream_source(spark, data_dir, "facturas_erp")
-    folder = f"{tables.root}/live/quality_monitor"
-    return live.quality_monitor(feed, tables["stage_suppliers"], folder).final_rows()
+    return start_live_table(Workspace(spark, data_dir), "quality_monitor").final_rows()
 
 
 def stream_preauthorization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approval verdict on each live invoice above the limit, from two streams."""
-    tables = Workspace(spark, data_dir)
-    feed = stream_source(spark, data_dir, "facturas_erp")
-    decisions = stream_source(spark, data_dir, "autorizaciones")
-    folder = f"{tables.root}/live/preauthorization"
-    return live.preauthorization(feed, decisions, folder).final_rows()
+    return start_live_table(Workspace(spark, data_dir), "preauthorization").final_rows()
