@@ -11,7 +11,7 @@ from outlay.functions.numbers import locale_number
 from outlay.functions.text import trim_text
 
 APPROVED = "APROBADA"
-NEEDS_APPROVAL = f"fecha_ok AND monto_usd > {policy.PREAUTHORIZATION_LIMIT_USD}"
+NEEDS_APPROVAL = f"fecha_parsed IS NOT NULL AND monto_usd > {policy.PREAUTHORIZATION_LIMIT_USD}"
 
 
 def typed_decisions(raw_decisions: DataFrame) -> DataFrame:

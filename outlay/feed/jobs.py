@@ -35,11 +35,9 @@ def split_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.publish("stage_invoices")
     tables.publish("split_purchase_alerts")
     invoices, alerts = tables.storage("stage_invoices"), tables.storage("split_purchase_alerts")
-    changes = _changes(tables)
     revisions = refresh.revise_alerts(
-        alerts, invoices, changes, tables["dim_suppliers"], Scratch(spark)
+        alerts, invoices, _changes(tables), tables["dim_suppliers"], Scratch(spark)
     )
-    refresh.merge_invoices(invoices, changes)
     return refresh.alert_changes(revisions)
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,3 +19,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins with it cost nothing."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(1).select(*columns).limit(0)
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Spark copies a column's definition into every later filter on it, unless a generator made it.
+    """
+    record = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(record)))

@@ -12,26 +12,28 @@ class Location:
     """A file or folder, reached with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = self._java_class("org.apache.hadoop.fs.Path")(path)
+        self.path = path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _java_class(self, name: str):
-        return getattr(self._spark._jvm, name)
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.getFileStatus(self._path).isDirectory()
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The entries of this folder, without the hidden ones that Spark ignores as well."""
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def entries(self) -> dict[str, int]:
+        """Names and sizes in this folder, without the hidden entries that Spark ignores as well."""
+        listing = self._fs.listStatus(self._path)
+        sizes = sorted((status.getPath().getName(), status.getLen()) for status in listing)
+        return {name: size for name, size in sizes if not name.startswith(("_", "."))}
+
+    def file_sizes(self) -> dict[str, int]:
+        """The path and size of this file, or of each file in this folder."""
+        status = self._fs.getFileStatus(self._path)
+        if status.isDirectory():
+            return {f"{self.path}/{name}": size for name, size in self.entries().items()}
+        return {self.path: status.getLen()}
 
     def read(self, size: int | None = None) -> bytes:
         """The content of a small file, or the first `size` bytes of any file."""
@@ -54,8 +56,7 @@ class OwnFolder(Location):
     """
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/outlay-{uuid.uuid4().hex}"
-        super().__init__(spark, self.path)
+        super().__init__(spark, f"{parent}/outlay-{uuid.uuid4().hex}")
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 

@@ -2,7 +2,7 @@
 
 Overwriting Parquet in place removes the old files before the new ones are complete, so a stop at
 the wrong moment loses data. Here every write goes to a new folder, and a small numbered commit
-file then says which folder holds each month::
+file then says which folders hold each month::
 
     fact_invoices/_commits/2.json
     fact_invoices/5f0c.../periodo=202501/part-....parquet
@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
@@ -26,10 +27,14 @@ from pyspark.sql.types import StructType
 
 from outlay.functions.dates import period_of
 from outlay.operators.frames import empty_table, union_all
+from outlay.operators.joins import lookup
 from outlay.sources.files import Location
 
 MONTH = "periodo"
 Month = int | None
+Folders = dict[str, list[Month]]
+
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -50,13 +55,16 @@ class Layout:
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. `folders` maps each live data folder to its live partitions."""
+    """One state of a table. `folders` maps each live data folder to its live months."""
 
     version: int
     run_id: str | None
     schema: dict
     columns: list[str]
-    folders: dict[str, list[str]]
+    folders: Folders
+
+    def folders_per_month(self) -> Counter[Month]:
+        return Counter(month for months in self.folders.values() for month in months)
 
 
 def in_months(months: Collection[Month]) -> Column:
@@ -71,7 +79,7 @@ def months_of(rows: DataFrame) -> list[Month]:
 
 
 class StoredTable:
-    """A Parquet table under `path` with atomic replace, month-level replace and upsert."""
+    """A Parquet table under `path`. Changing only part of it takes a layout `by_month`."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark = spark
@@ -88,78 +96,82 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         return Commit(**json.loads(self._commit_file(version).read()))
 
+    def written_by(self, run_id: str) -> bool:
+        """Whether the table was last replaced under `run_id`."""
+        return self.exists() and self.latest_commit().run_id == run_id
+
     def read(
         self, months: Collection[Month] | None = None, *, added_columns: bool = False
     ) -> DataFrame:
-        """The current rows, unaffected by later writes.
+        """The current rows, of all months or the given ones, unaffected by later writes.
 
         With `added_columns`, the stamp and the derived month are returned too.
         """
         commit = self.latest_commit()
         schema = StructType.fromJson(commit.schema)
         scans = []
-        for folder, partitions in commit.folders.items():
+        for folder, live in commit.folders.items():
             base = f"{self.path}/{folder}"
-            paths = [f"{base}/{partition}" for partition in partitions] or [base]
-            scans.append(self.spark.read.schema(schema).option("basePath", base).parquet(*paths))
+            wanted = [_partition(base, month) for month in live if months is None or month in months]
+            if paths := wanted if self.layout.by_month else [base]:
+                reader = self.spark.read.schema(schema).option("basePath", base)
+                scans.append(reader.parquet(*paths))
         rows = union_all(scans) if scans else empty_table(self.spark, schema)
-        if months is not None:
-            rows = rows.where(in_months(months))
         return rows.selectExpr(*(schema.names if added_columns else commit.columns))
 
+    def matching(self, keys: DataFrame, months: Collection[Month] | None = None) -> DataFrame:
+        """The current rows that agree with one of the distinct `keys` in all of its columns."""
+        return lookup(self.read(months), keys, keys.columns, "left_semi")
+
+    def months_holding(self, keys: DataFrame) -> DataFrame:
+        """The `periodo` of each row that matches `keys`, from a scan of the key columns alone."""
+        return lookup(self.read(added_columns=True), keys, keys.columns, "left_semi").select(MONTH)
+
     def create_like(self, rows: DataFrame) -> None:
         """Unless the table exists, create it empty with the columns of `rows`."""
         if not self.exists():
             self._commit(1, None, rows, {})
 
     def replace(self, rows: DataFrame, run_id: str | None = None) -> int:
-        """Make `rows` the whole table, noting the batch run behind them; return their number."""
+        """Make `rows` the whole table, noting the run behind them; return their number."""
         version = self._latest_version() + 1
         written, count = self._write(rows)
         self._commit(version, run_id, rows, written)
         return count
 
-    def replace_months(self, rows: DataFrame, months: Collection[Month]) -> None:
-        """Make `rows`, which must lie in `months`, their whole content. Other months stay put."""
+    def append(self, rows: DataFrame, replacing: Collection[Month] = ()) -> None:
+        """Add `rows`, and in the same commit drop what the months `replacing` held before."""
         commit = self.latest_commit()
-        replaced = {_partition_name(month) for month in months}
         kept = {
             folder: remaining
-            for folder, partitions in commit.folders.items()
-            if (remaining := sorted(set(partitions) - replaced))
+            for folder, months in commit.folders.items()
+            if (remaining := [month for month in months if month not in replacing])
         }
-        written = self._write(rows)[0] if months else {}
-        self._commit(commit.version + 1, commit.run_id, rows, {**kept, **written})
-
-    def after_upsert(self, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[Month]]:
-        """The content that `upsert` would give the months it touches, and those months."""
-        self.create_like(rows)
-        leaving = self.read(added_columns=True).join(keys, keys.columns, "left_semi")
-        months = months_of(leaving.select(MONTH).union(self._with_month(rows).select(MONTH)))
-        staying = self.read(months).join(keys, keys.columns, "left_anti")
-        return rows.unionByName(staying, allowMissingColumns=True), months
+        written, _ = self._write(rows)
+        self._commit(commit.version + 1, commit.run_id, rows, kept | written)
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> list[Month]:
-        """Delete the stored rows that `keys` names, add `rows`, and return the months rewritten.
+        """Delete the rows matching `keys`, add `rows`, and return the months rewritten for it.
 
-        `keys` must cover the keys of `rows`, which makes a repeated upsert harmless. Of the other
-        months only the key columns are read. A column new to the table is null in earlier rows.
+        `keys` must cover the keys of `rows`, which makes a repeated upsert harmless. A column that
+        is new to the table is null in its earlier rows.
         """
-        content, months = self.after_upsert(rows, keys)
-        self.replace_months(content, months)
+        months = months_of(self.months_holding(keys).union(self._with_month(rows).select(MONTH)))
+        staying = lookup(self.read(months), keys, keys.columns, "left_anti")
+        self.append(rows.unionByName(staying, allowMissingColumns=True), replacing=months)
         return months
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest commit does not use. Ask only while no write is under way."""
         live = self.latest_commit().folders
         unused = []
-        for folder in Location(self.spark, self.path).names():
+        for folder in Location(self.spark, self.path).entries():
             base = f"{self.path}/{folder}"
-            if folder not in live:
+            if folder in live:
+                dropped = (month for month in self._months_in(base) if month not in live[folder])
+                unused += [_partition(base, month) for month in dropped]
+            else:
                 unused.append(base)
-            elif self.layout.by_month:
-                written = Location(self.spark, base).names()
-                unused += [f"{base}/{name}" for name in written if name not in live[folder]]
         return unused
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
@@ -172,27 +184,30 @@ class StoredTable:
             return rows.withColumn(self.layout.stamp, F.current_timestamp())
         return rows
 
-    def _write(self, rows: DataFrame) -> tuple[dict[str, list[str]], int]:
-        """Write to a folder that no reader knows yet; return it, its partitions and row count."""
+    def _write(self, rows: DataFrame) -> tuple[Folders, int]:
+        """Write to a folder that no reader knows yet; return it, its months and the row count."""
         folder = uuid.uuid4().hex
-        path = f"{self.path}/{folder}"
+        base = f"{self.path}/{folder}"
         counter = Observation()
+
+        def as_stored(rows: DataFrame) -> DataFrame:
+            return self._with_stamp(rows).observe(counter, F.count("*").alias("rows"))
+
         if self.layout.by_month:
             # Rebalancing spreads a large month over many tasks and packs small ones together.
-            rows = self._with_month(rows).hint("rebalance", MONTH)
-        rows = self._with_stamp(rows).observe(counter, F.count("*").alias("rows"))
-        if self.layout.by_month:
-            ordered = rows.sortWithinPartitions(MONTH, *self.layout.sort_by)
-            ordered.write.partitionBy(MONTH).parquet(path)
-            partitions = Location(self.spark, path).names()
+            balanced = as_stored(self._with_month(rows).hint("rebalance", MONTH))
+            ordered = balanced.sortWithinPartitions(MONTH, *self.layout.sort_by)
+            ordered.write.partitionBy(MONTH).parquet(base)
         else:
-            rows.write.parquet(path)
-            partitions = []
-        return {folder: partitions}, counter.get["rows"]
+            as_stored(rows).write.parquet(base)
+        return {folder: self._months_in(base)}, counter.get["rows"]
+
+    def _months_in(self, base: str) -> list[Month]:
+        names = Location(self.spark, base).entries() if self.layout.by_month else []
+        values = (name.removeprefix(f"{MONTH}=") for name in names)
+        return [None if value == _NO_MONTH else int(value) for value in values]
 
-    def _commit(
-        self, version: int, run_id: str | None, rows: DataFrame, folders: dict[str, list[str]]
-    ) -> None:
+    def _commit(self, version: int, run_id: str | None, rows: DataFrame, folders: Folders) -> None:
         schema = self._with_stamp(self._with_month(rows)).schema.jsonValue()
         commit = Commit(version, run_id, schema, rows.columns, folders)
         self._commit_file(version).create(json.dumps(asdict(commit)).encode())
@@ -211,5 +226,5 @@ class StoredTable:
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=missing) - 1
 
 
-def _partition_name(month: Month) -> str:
-    return f"{MONTH}={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
+def _partition(base: str, month: Month) -> str:
+    return f"{base}/{MONTH}={_NO_MONTH if month is None else month}"

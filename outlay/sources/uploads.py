@@ -1,22 +1,18 @@
 """Hand-uploaded CSV files, held one per row, which load whole or not at all.
 
 Spark's CSV reader repairs broken quoting silently and cannot say which file or record was at
-fault, so uploads are matched against the strict grammar below with Spark's own regular
-expressions. All quantifiers are possessive: matching takes linear time and constant stack.
+fault, so uploads are matched against a strict grammar instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outlay.functions.csv_text import is_well_quoted, split_fields, split_records, unquote
+from outlay.operators.frames import with_columns_once
 from outlay.sources.schemas import CSV_COLUMNS
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_PLAIN = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
-_FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-_EMPTY_LINES = r"(?:\r?\n)*+"
-_RECORD = rf"{_EMPTY_LINES}(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
@@ -34,16 +30,14 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
         F.expr(f"try_element_at(map({widths}), tabla) AS width"),
         F.regexp_replace("contenido", _BYTE_ORDER_MARK, "").alias("text"),
     )
-    lines = F.regexp_extract_all("text", F.lit(rf"\G{_RECORD}"))
-    matched = F.struct(
-        F.transform(lines, _split_fields).alias("lines"),
-        F.col("text").rlike(rf"\A(?:{_RECORD})*+{_EMPTY_LINES}\z").alias("well_quoted"),
-    )
-    # Behind a one-row generator, the matching is not copied into every later filter.
-    read = (
-        files.select("*", F.inline(F.array(matched)))
-        .withColumn("records", F.expr("slice(lines, 2, size(lines))"))
-        .withColumn("misfit", F.expr("array_position(transform(records, r -> size(r) = width), false)"))
+    matched = {
+        "lines": F.transform(split_records(F.col("text")), split_fields),
+        "well_quoted": is_well_quoted(F.col("text")),
+    }
+    read = with_columns_once(files, matched).selectExpr(
+        "*",
+        "slice(lines, 2, size(lines)) AS records",
+        "array_position(transform(records, fields -> size(fields) = width), false) AS misfit",
     )
     judged = read.selectExpr(
         "archivo",
@@ -79,16 +73,7 @@ def uploaded_rows(inspected: DataFrame, table: str) -> DataFrame:
         "archivo",
         F.expr("position + 1L AS record_no"),
         *(
-            _unquote(F.col("fields")[index]).alias(name)
+            unquote(F.col("fields")[index]).alias(name)
             for index, name in enumerate(CSV_COLUMNS[table])
         ),
     )
-
-
-def _split_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)

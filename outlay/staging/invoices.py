@@ -9,6 +9,7 @@ from outlay.functions.dates import day_month_year, period_of
 from outlay.functions.numbers import locale_number
 from outlay.functions.text import trim_text
 from outlay.operators.dedup import keep_first
+from outlay.operators.frames import with_columns_once
 from outlay.operators.joins import lookup
 
 STAGED_COLUMNS = (
@@ -42,23 +43,14 @@ def stage_invoices(raw_invoices: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def parse_invoices(trimmed: DataFrame) -> DataFrame:
     """Parse and flag the amount and date of trimmed invoice texts, keeping the other columns."""
-    parsed = F.struct(
-        locale_number("monto_raw").alias("monto_usd"),
-        day_month_year("fecha_raw").alias("fecha_parsed"),
-    )
-    return (
-        trimmed.withColumnsRenamed({"monto_usd": "monto_raw", "fecha": "fecha_raw"})
-        # Behind a one-row generator, the parsing is not copied into every later filter.
-        .select("*", F.inline(F.array(parsed)))
-        .drop("monto_raw")
-        .withColumns(
-            {
-                "monto_positivo": F.expr("coalesce(monto_usd > 0, false)"),
-                "fecha_ok": F.isnotnull("fecha_parsed"),
-                "periodo": period_of("fecha_parsed"),
-            }
-        )
-    )
+    texts = trimmed.withColumnsRenamed({"monto_usd": "monto_raw", "fecha": "fecha_raw"})
+    parsed = {"monto_usd": locale_number("monto_raw"), "fecha_parsed": day_month_year("fecha_raw")}
+    derived = {
+        "monto_positivo": F.expr("coalesce(monto_usd > 0, false)"),
+        "fecha_ok": F.isnotnull("fecha_parsed"),
+        "periodo": period_of("fecha_parsed"),
+    }
+    return with_columns_once(texts, parsed).drop("monto_raw").withColumns(derived)
 
 
 def flag_known_supplier(invoices: DataFrame, suppliers: DataFrame) -> DataFrame:

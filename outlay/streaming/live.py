@@ -1,8 +1,8 @@
 """The five live tables. Each takes streaming DataFrames and keeps its files under `folder`.
 
 The state store settles which event decides each invoice and emits only the invoices that a
-micro-batch names. Those are then applied with the very functions the batch jobs use, so arrival
-order, batch boundaries, redelivery and restarts cannot change a result.
+micro-batch names. Those are judged by the very functions the batch jobs use, and only the
+difference is written. Arrival order, batch boundaries, redelivery and restarts change no result.
 """
 
 from __future__ import annotations
@@ -15,156 +15,171 @@ from outlay.audit.preauthorization import preauthorization_compliance, typed_dec
 from outlay.audit.split_purchases import split_purchase_alerts
 from outlay.feed import events, refresh
 from outlay.functions.dates import utc_date
+from outlay.functions.numbers import sum_of_totals
 from outlay.functions.text import trim_text
 from outlay.marts.currency import with_adjusted_amount
-from outlay.operators.joins import lookup
+from outlay.operators.frames import union_all
 from outlay.plans.catalog import ALERT_LAYOUT, INVOICE_LAYOUT
-from outlay.sources.scratch import Scratch
 from outlay.sources.store import Layout, StoredTable
 from outlay.staging.invoices import COUNTS_AS_SPEND, flag_known_supplier, parse_invoices
-from outlay.streaming.runner import LiveTable, maintain
+from outlay.streaming.changelog import ChangeLog
+from outlay.streaming.runner import LiveTable, MicroBatch
 
 _INGESTED = ("id_proveedor", "monto_usd", "area_interna", "fecha_parsed", "articulos", "fk_valido")
+_DAILY_COUNTS = {
+    "event_count": "true",
+    "missing_ids": "coalesce(id_factura, '') = ''",
+    "unknown_suppliers": "NOT fk_valido",
+    "bad_amounts": "NOT monto_positivo",
+    "bad_dates": "NOT fecha_ok",
+    "late_bookings": f"operacion = '{events.CREATED}' AND datediff(event_day, fecha_parsed) > 1",
+}
 
 
 def current_invoices(
     feed: DataFrame, suppliers: DataFrame, folder: str, every: str | None = None
 ) -> LiveTable:
     """One typed row per invoice the feed has named; a cancelled one keeps only its counters."""
-    table = _table(feed, folder, "invoices", _by_month_of("fecha_parsed"))
+    invoices = _change_log(feed, f"{folder}/invoices", _by_month_of("fecha_parsed"))
 
-    def apply(deciding: DataFrame, scratch: Scratch) -> None:
-        rows = events.staged_changes(deciding, suppliers).selectExpr(
+    def apply(batch: MicroBatch) -> None:
+        rows = events.staged_changes(batch.rows, suppliers).selectExpr(
             "id_factura",
             "last_event",
             "event_count",
             "cancelled",
             *(f"IF(cancelled, NULL, {name}) AS {name}" for name in _INGESTED),
         )
-        table.upsert(rows, deciding.select("id_factura"))
+        invoices.upsert(rows, batch.rows.select("id_factura"))
 
     once = events.counting_events(feed).dropDuplicates(["id_evento"])
     updates = events.deciding_events(once, count_as="event_count")
-    return maintain(table, updates, apply, f"{folder}/checkpoint", every)
+    return LiveTable(invoices, updates, apply, folder, every)
 
 
 def split_alerts(
     feed: DataFrame, suppliers: DataFrame, folder: str, every: str | None = None
 ) -> LiveTable:
     """The split-purchase alerts on the feed's live invoices, raised, revised and withdrawn."""
-    invoices = _table(feed, folder, "invoices", INVOICE_LAYOUT)
-    alerts = _table(feed, folder, "alerts", ALERT_LAYOUT)
+    invoices = _change_log(feed, f"{folder}/invoices", INVOICE_LAYOUT)
+    alerts = _change_log(feed, f"{folder}/alerts", ALERT_LAYOUT)
 
-    def apply(deciding: DataFrame, scratch: Scratch) -> None:
-        changes = scratch.keep(events.staged_changes(deciding, suppliers))
+    def apply(batch: MicroBatch) -> None:
+        changes = batch.scratch.keep(events.staged_changes(batch.rows, suppliers))
         if not alerts.exists():
             invoices.create_like(events.live_invoices(changes))
             alerts.create_like(split_purchase_alerts(invoices.read(), suppliers))
-        refresh.revise_alerts(alerts, invoices, changes, suppliers, scratch)
+        refresh.revise_alerts(alerts, invoices, changes, suppliers, batch.scratch)
         refresh.merge_invoices(invoices, changes)
 
-    return maintain(alerts, _deciding(feed), apply, f"{folder}/checkpoint", every)
+    return LiveTable(alerts, _deciding(feed), apply, folder, every)
 
 
 def monthly_spend(
     feed: DataFrame, time: DataFrame, folder: str, every: str | None = None
 ) -> LiveTable:
     """Nominal and adjusted spend per month and area of the feed's live invoices."""
-    invoices = _table(feed, folder, "invoices", Layout(by_month=True))
-    spend = _table(feed, folder, "spend", Layout(by_month=True))
+    invoices = _change_log(feed, f"{folder}/invoices", Layout(by_month=True))
+    spend = StoredTable(feed.sparkSession, f"{folder}/spend")
 
-    def apply(deciding: DataFrame, scratch: Scratch) -> None:
+    def apply(batch: MicroBatch) -> None:
         arriving = (
-            events.invoice_changes(deciding)
+            events.invoice_changes(batch.rows)
             .where(f"NOT cancelled AND {COUNTS_AS_SPEND}")
             .select("id_factura", "periodo", "area_interna", "monto_usd")
         )
-        content, months = invoices.after_upsert(arriving, deciding.select("id_factura"))
-        totals = _month_totals(content, time)
-        # Totals first: once the invoices are replaced, a replay could not tell which months they left.
-        spend.create_like(totals)
-        spend.replace_months(totals, months)
-        invoices.replace_months(content, months)
+        invoices.create_like(arriving)
+        leaving = invoices.matching(batch.rows.select("id_factura"))
+        # Totals first: with the invoices exchanged, a replay could not tell what they had been.
+        if not spend.written_by(batch.run_id):
+            parts = [_contributions(arriving, 1), _contributions(leaving, -1)]
+            if spend.exists():
+                parts.append(spend.read().drop("homogeneous_usd_spend"))
+            spend.replace(_month_totals(union_all(parts), time), batch.run_id)
+        invoices.exchange(leaving, arriving)
 
-    return maintain(spend, _deciding(feed), apply, f"{folder}/checkpoint", every)
+    return LiveTable(spend, _deciding(feed), apply, folder, every)
 
 
 def quality_monitor(
     feed: DataFrame, suppliers: DataFrame, folder: str, every: str | None = None
 ) -> LiveTable:
     """Faults and late bookings among each UTC day's new and corrected invoices, with an alarm."""
-    table = _table(feed, folder, "days", _by_month_of("event_day"))
-    once = feed.where(F.col("operacion").isin(events.CREATED, events.CORRECTED)).dropDuplicates(
-        ["id_evento"]
-    )
-    booked_late = f"operacion = '{events.CREATED}' AND datediff(event_day, fecha_parsed) > 1"
-    days = (
-        flag_known_supplier(parse_invoices(trim_text(once)), suppliers)
-        .withColumn("event_day", utc_date("emitido_ts"))
-        .groupBy("event_day")
-        .agg(
-            F.expr("count(*) AS event_count"),
-            F.expr("count_if(coalesce(id_factura, '') = '') AS missing_ids"),
-            F.expr("count_if(NOT fk_valido) AS unknown_suppliers"),
-            F.expr("count_if(NOT monto_positivo) AS bad_amounts"),
-            F.expr("count_if(NOT fecha_ok) AS bad_dates"),
-            F.expr(f"count_if({booked_late}) AS late_bookings"),
+    days = StoredTable(feed.sparkSession, f"{folder}/days")
+
+    def apply(batch: MicroBatch) -> None:
+        if days.written_by(batch.run_id):
+            return
+        counts = (
+            flag_known_supplier(parse_invoices(trim_text(batch.rows)), suppliers)
+            .withColumn("event_day", utc_date("emitido_ts"))
+            .groupBy("event_day")
+            .agg(*(F.expr(f"count_if({fault}) AS {name}") for name, fault in _DAILY_COUNTS.items()))
         )
-        .selectExpr("*", "missing_ids + unknown_suppliers + bad_dates > 0 AS alarm")
-    )
+        if days.exists():
+            counts = counts.unionByName(days.read().drop("alarm"))
+        totals = counts.groupBy("event_day").agg(*(F.sum(name).alias(name) for name in _DAILY_COUNTS))
+        alarm = "missing_ids + unknown_suppliers + bad_dates > 0 AS alarm"
+        days.replace(totals.selectExpr("*", alarm), batch.run_id)
 
-    def apply(changed_days: DataFrame, scratch: Scratch) -> None:
-        table.upsert(changed_days, changed_days.select("event_day"))
-
-    return maintain(table, days, apply, f"{folder}/checkpoint", every)
+    booked = feed.where(F.col("operacion").isin(events.CREATED, events.CORRECTED))
+    updates = booked.drop("area_interna", "articulos").dropDuplicates(["id_evento"])
+    return LiveTable(days, updates, apply, folder, every)
 
 
 def preauthorization(
     feed: DataFrame, raw_decisions: DataFrame, folder: str, every: str | None = None
 ) -> LiveTable:
     """The approval verdict on each live invoice above the limit, whichever stream comes first."""
-    decisions = _table(feed, folder, "decisions", _by_month_of("decided_on"))
-    verdicts = _table(feed, folder, "verdicts", _by_month_of("fecha"))
+    decisions = _change_log(feed, f"{folder}/decisions", _by_month_of("decided_on"))
+    verdicts = _change_log(feed, f"{folder}/verdicts", _by_month_of("fecha"))
 
-    def apply(batch: DataFrame, scratch: Scratch) -> None:
-        decided = batch.where("decision IS NOT NULL").select(
+    def apply(batch: MicroBatch) -> None:
+        decided = batch.rows.where("decision IS NOT NULL").select(
             "id_factura", "decided_on", "decision", "decision.id_autorizacion"
         )
-        decisions.upsert(decided, decided.select("id_autorizacion"))
-        changes = events.invoice_changes(batch.where("decision IS NULL"))
+        decisions.upsert(decided.distinct(), decided.select("id_autorizacion").distinct())
+        changes = events.invoice_changes(batch.rows.where("decision IS NULL"))
         arriving = changes.where("NOT cancelled").select(
-            "id_factura", "area_interna", "fecha_parsed", "monto_usd", "fecha_ok"
+            "id_factura", "area_interna", "fecha_parsed", "monto_usd"
         )
-        if not verdicts.exists():
-            verdicts.create_like(preauthorization_compliance(arriving, decided))
-        # A verdict row carries its invoice's values, which is all a new decision needs to meet.
-        touched = batch.select("id_factura").distinct()
-        reopened = (
-            verdicts.read()
-            .join(touched, "id_factura", "left_semi")
-            .join(changes, "id_factura", "left_anti")
-            .selectExpr("id_factura", "area_interna", "fecha", "monto_usd", "true")
+        verdicts.create_like(preauthorization_compliance(arriving, decided))
+        touched = batch.rows.select("id_factura").distinct()
+        outdated = verdicts.matching(touched)
+        # A verdict carries its invoice's values, which is all that a new decision needs to meet.
+        unchanged = outdated.join(changes, "id_factura", "left_anti").selectExpr(
+            "id_factura", "area_interna", "fecha AS fecha_parsed", "monto_usd"
         )
-        relevant = lookup(decisions.read(), touched, ["id_factura"], "left_semi")
-        judged = preauthorization_compliance(arriving.union(reopened), relevant)
-        verdicts.upsert(scratch.keep(judged), touched)
+        invoices = arriving.unionByName(unchanged)
+        verdicts.exchange(outdated, preauthorization_compliance(invoices, decisions.matching(touched)))
 
     updates = _deciding(feed).unionByName(typed_decisions(raw_decisions), allowMissingColumns=True)
-    return maintain(verdicts, updates, apply, f"{folder}/checkpoint", every)
+    return LiveTable(verdicts, updates, apply, folder, every)
 
 
 def _deciding(feed: DataFrame) -> DataFrame:
     return events.deciding_events(events.counting_events(feed))
 
 
-def _month_totals(invoices: DataFrame, time: DataFrame) -> DataFrame:
-    large = F.col("monto_usd") > policy.DIRECT_PURCHASE_LIMIT_USD
-    totals = invoices.groupBy("periodo", "area_interna").agg(
-        F.count("*").alias("invoice_count"),
-        F.count_if(large).alias("invoices_above_15k"),
-        F.sum("monto_usd").alias("monto_usd"),
+def _contributions(invoices: DataFrame, sign: int) -> DataFrame:
+    """What each invoice adds to its month's totals, or with sign -1 takes away."""
+    return invoices.selectExpr(
+        "periodo",
+        "area_interna",
+        f"{sign} AS invoice_count",
+        f"IF(monto_usd > {policy.DIRECT_PURCHASE_LIMIT_USD}, {sign}, 0) AS invoices_above_15k",
+        f"{sign} * monto_usd AS raw_usd_spend",
+    )
+
+
+def _month_totals(contributions: DataFrame, time: DataFrame) -> DataFrame:
+    """Only exact figures are accumulated; adjusting the sum afresh keeps rounding from drifting."""
+    totals = contributions.groupBy("periodo", "area_interna").agg(
+        F.sum("invoice_count").alias("invoice_count"),
+        F.sum("invoices_above_15k").alias("invoices_above_15k"),
+        sum_of_totals("raw_usd_spend").alias("monto_usd"),
     )
-    return with_adjusted_amount(totals, time).selectExpr(
+    return with_adjusted_amount(totals.where("invoice_count > 0"), time).selectExpr(
         "periodo",
         "area_interna",
         "invoice_count",
@@ -178,5 +193,5 @@ def _by_month_of(day: str) -> Layout:
     return Layout(by_month=True, month_from=day)
 
 
-def _table(feed: DataFrame, folder: str, name: str, layout: Layout) -> StoredTable:
-    return StoredTable(feed.sparkSession, f"{folder}/{name}", layout)
+def _change_log(feed: DataFrame, path: str, layout: Layout) -> ChangeLog:
+    return ChangeLog(StoredTable(feed.sparkSession, path, layout))

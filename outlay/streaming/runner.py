@@ -1,12 +1,13 @@
 """Running a stream that keeps a stored table current.
 
 No event is ever too late to count, so the streams use no watermark and their state only grows; it
-is kept in RocksDB, off the heap. Spark replays the last micro-batch after a stop. Every update
-states what the affected rows must be instead of adding to them, so a replay changes nothing.
+is kept in RocksDB, off the heap. Spark replays the last micro-batch after a stop, so an update must
+either be harmless to repeat or commit its batch's id together with its rows.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from outlay.operators.frames import empty_table
 from outlay.sources.scratch import Scratch
 from outlay.sources.store import StoredTable
+from outlay.streaming.changelog import ChangeLog
 
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,51 +27,57 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
+class MicroBatch:
+    """A micro-batch's rows, its id, which a replay repeats, and a scratch folder of its own."""
+
+    rows: DataFrame
+    run_id: str
+    scratch: Scratch
+
+
 class LiveTable:
-    """A running stream and the table it maintains."""
+    """A running stream that hands each micro-batch of `updates` to `apply`, to maintain `table`.
 
-    query: StreamingQuery
-    table: StoredTable
-    _apply_nothing: Callable[[], None]
+    It runs at the interval `every`, such as '1 minute', or with None until it has caught up.
+    Starting it again in the same `folder` resumes it.
+    """
+
+    def __init__(
+        self,
+        table: StoredTable | ChangeLog,
+        updates: DataFrame,
+        apply: Callable[[MicroBatch], None],
+        folder: str,
+        every: str | None,
+    ):
+        self.table = table
+        self._updates = updates
+        self._apply = apply
+        writer = (
+            updates.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{folder}/checkpoint")
+            .foreachBatch(self._on_batch)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        )
+        with _starting, _defaults(updates.sparkSession, STATE_DEFAULTS):
+            self.query: StreamingQuery = writer.start()
 
     def final_rows(self) -> DataFrame:
-        """Wait for the stream to end, and read the table."""
+        """Wait for the stream to end, and read the table; it is empty if no file ever came."""
         self.query.awaitTermination()
         if not self.table.exists():
-            self._apply_nothing()
+            self._on_batch(empty_table(self._updates.sparkSession, self._updates.schema), -1)
         return self.table.read()
 
-
-def maintain(
-    table: StoredTable,
-    updates: DataFrame,
-    apply: Callable[[DataFrame, Scratch], object],
-    checkpoint: str,
-    every: str | None,
-) -> LiveTable:
-    """Start calling `apply` with each micro-batch of `updates` and a scratch folder for it.
-
-    The stream runs at the interval `every`, such as '1 minute', or with None until it has caught
-    up. Starting it again with the same `checkpoint` resumes it.
-    """
-    spark = table.spark
-
-    def apply_batch(batch: DataFrame, _batch_id: int | None = None) -> None:
-        # Written once, the batch can be read many times without touching the state store again.
-        with Scratch(spark) as scratch:
-            apply(scratch.keep(batch), scratch)
-
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply_batch)
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-    )
-    with _defaults(spark, STATE_DEFAULTS):
-        query = writer.start()
-    return LiveTable(query, table, lambda: apply_batch(empty_table(spark, updates.schema)))
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # Written once, the rows can be read many times, and with adaptive execution, which a
+        # stateful stream's own session turns off.
+        with Scratch(self._updates.sparkSession) as scratch:
+            self._apply(MicroBatch(scratch.keep(rows), f"micro-batch {batch_id}", scratch))
 
 
 @contextmanager

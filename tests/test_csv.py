@@ -1,5 +1,6 @@
 """CSV files and uploads. The broken files are made up for the tests."""
 
+import gzip
 import random
 from collections import Counter
 from datetime import datetime
@@ -10,33 +11,49 @@ import pytest
 from outlay.plans import jobs
 from outlay.plans.uploads import load_uploads
 from outlay.plans.warehouse import Warehouse
-from outlay.sources.csv_files import read_csv, write_csv
+from outlay.sources.csv_files import ONE_TASK_BYTES, read_csv, write_csv
 from outlay.sources.schemas import CSV_COLUMNS
-from tests.support import assert_same_rows, frame, rows_of, write_sources
+from tests.support import assert_same_rows, frame, rows_of, settings, write_sources
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 UPLOADED_AT = datetime(2026, 3, 1)
 TEXTS = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "#a", "a\nb", "a\r\nb", "\r", "\n", "ñ\t"]
 
 
-def test_every_text_survives_a_round_trip(spark, tmp_path):
-    rows = [(left, right) for left in TEXTS for right in TEXTS]
-    write_csv(frame(spark, rows, "tc"), str(tmp_path / "tc.csv"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "tc.csv"), "tc").collect(), rows)
+@pytest.fixture(params=["whole files", "divided files"])
+def read_rates(request, spark):
+    """Reads a path as exchange rates, with each file in one task or cut into tiny blocks."""
 
+    def read(path):
+        limit = ONE_TASK_BYTES if request.param == "whole files" else 0
+        return read_csv(spark, str(path), "tc", one_task_bytes=limit).collect()
 
-def test_files_of_one_folder_may_end_their_lines_differently(spark, tmp_path):
-    (tmp_path / "1.csv").write_bytes(f'{BOM}a,b\r\n"x\r\ny",\r\n"",2'.encode())
+    tiny_blocks = {
+        "spark.sql.files.maxPartitionBytes": "331",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, tiny_blocks):
+        yield read
+
+
+def test_every_text_survives_a_round_trip(spark, tmp_path, read_rates):
+    rows = [(left, right) for left in TEXTS for right in TEXTS] + [("line\n\n" * 200, "long")]
+    write_csv(frame(spark, rows, "tc").coalesce(2), str(tmp_path / "tc.csv"))
+    assert_same_rows(read_rates(tmp_path / "tc.csv"), rows)
+
+
+def test_files_of_one_folder_may_end_their_lines_differently(tmp_path, read_rates):
+    (tmp_path / "1.csv").write_bytes(f'{BOM}a,b\r\n"x\r\ny",\r\n\r\n"",2'.encode())
     (tmp_path / "2.csv").write_bytes(b'a,b\n"p\r\nq",3\n')
-    expected = [("x\r\ny", None), ("", "2"), ("p\r\nq", "3")]
-    assert_same_rows(read_csv(spark, str(tmp_path), "tc").collect(), expected)
+    (tmp_path / "3.csv.gz").write_bytes(gzip.compress(b"a,b\r\n4,5\r\n"))
+    assert_same_rows(read_rates(tmp_path), [("x\r\ny", None), ("", "2"), ("p\r\nq", "3"), ("4", "5")])
 
 
 @pytest.mark.parametrize("record", ["1", "1,2,3"])
-def test_a_record_with_another_field_count_fails_the_file(spark, tmp_path, record):
+def test_a_record_with_another_field_count_fails_the_file(tmp_path, read_rates, record):
     (tmp_path / "tc.csv").write_text(f"a,b\n1,2\n{record}\n")
     with pytest.raises(Exception, match="tc.csv"):
-        read_csv(spark, str(tmp_path / "tc.csv"), "tc").collect()
+        read_rates(tmp_path / "tc.csv")
 
 
 def scan(content: str) -> list[list] | None:

@@ -2,17 +2,20 @@
 
 import random
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from outlay import Workspace
+from outlay.sources.files import Location
 from outlay.sources.schemas import SCHEMAS
-from outlay.sources.store import StoredTable
+from outlay.sources.store import Layout, StoredTable
+from outlay.streaming.changelog import ChangeLog
 from outlay.streaming.sources import start_live_table
 from tests.awkward import awkward_tables
-from tests.support import Expected, arrow_table, assert_matches, rows_of
+from tests.support import Expected, arrow_table, assert_matches, frame, rows_of
 
 STATEMENTS = {
     "current_invoices": "stream_invoice_ingest",
@@ -45,8 +48,14 @@ class Inbox:
         return start_live_table(self.tables, live_table, files_per_batch=1).final_rows()
 
 
-@pytest.mark.parametrize("live_table", STATEMENTS)
-def test_shuffled_batches_with_a_restart_and_a_crash(spark, awkward_dir, tmp_path, monkeypatch, live_table):
+@pytest.mark.parametrize(
+    ("live_table", "crash_after"),
+    [(name, 1) for name in STATEMENTS]
+    + [(name, 2) for name in ("split_alerts", "monthly_spend", "preauthorization")],
+)
+def test_shuffled_batches_with_a_restart_and_a_crash_after_each_commit(
+    spark, awkward_dir, tmp_path, monkeypatch, live_table, crash_after
+):
     inbox, chance = Inbox(spark, tmp_path), random.Random(6)
     streamed = {name: awkward_tables()[name] for name in STREAMED}
     for name, rows in streamed.items():
@@ -56,14 +65,16 @@ def test_shuffled_batches_with_a_restart_and_a_crash(spark, awkward_dir, tmp_pat
 
     for name, rows in streamed.items():
         inbox.deliver(name, rows[1::3])
-    replace_months = StoredTable.replace_months
+    create = Location.create
+    commits = count(1)
 
-    def crash_after_the_first_commit(*arguments):
-        replace_months(*arguments)
-        raise RuntimeError("power cut")
+    def create_then_crash(file, content):
+        create(file, content)
+        if next(commits) == crash_after:
+            raise RuntimeError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(StoredTable, "replace_months", crash_after_the_first_commit)
+        patch.setattr(Location, "create", create_then_crash)
         inbox.catch_up(live_table)
 
     for name, rows in streamed.items():
@@ -88,3 +99,21 @@ def test_an_alert_is_raised_by_a_late_invoice_and_withdrawn_with_it(spark, tmp_p
     inbox.deliver("facturas_erp", [event(4, "BAJA", "january", None)])
     inbox.deliver("facturas_erp", [event(3, "CAMBIO", "january", "29/1/2026")])
     assert anchors() == []
+
+
+def test_a_change_log_writes_only_changes_and_compacts_crowded_months(spark, tmp_path):
+    table = ChangeLog(StoredTable(spark, str(tmp_path), Layout(by_month=True)), compact_after=2)
+
+    def upsert(rows, deleted=()):
+        keys = frame(spark, [row[:1] for row in (*rows, *deleted)], "id int")
+        table.upsert(frame(spark, rows, "id int, periodo bigint, note string"), keys)
+
+    steady = [(key, 202501, None) for key in range(10, 20)]
+    upsert([*steady, (1, 202501, "a"), (2, None, "b")])
+    upsert([(1, 202502, "moved")], deleted=[(2,)])
+    assert table.log.read().count() == 12 + 3
+    assert rows_of(table.read([202501, None])) == steady
+
+    upsert([(3, 202501, "c")])
+    assert table.log.read([202501]).count() == 11
+    assert sorted(rows_of(table.read())) == [(1, 202502, "moved"), (3, 202501, "c"), *steady]
