@@ -11,7 +11,6 @@ from outlay.functions.numbers import ratio, sum_of_totals
 from outlay.functions.tiers import tier
 from outlay.operators.joins import lookup
 from outlay.operators.ordered import with_running_totals
-from outlay.sources.scratch import materialize
 from outlay.staging.invoices import AUDITABLE
 
 TOP_SUPPLIERS = 5
@@ -41,14 +40,15 @@ def audited_supplier_spend(fact: DataFrame) -> DataFrame:
 
 def concentration_by_area(fact: DataFrame) -> DataFrame:
     """Each supplier's share and rank within each area, with flags on a dominant leader."""
-    pairs = materialize(audited_supplier_spend(fact))
-    areas = pairs.groupBy("area_interna").agg(
+    ranked = with_running_totals(
+        audited_supplier_spend(fact), ["area_interna"], spend_order(), {"rank_area": F.lit(1)}
+    )
+    areas = ranked.groupBy("area_interna").agg(
         F.sum("spend_homogeneo").alias("area_total_homogeneo"),
         sum_of_totals("spend_usd").alias("area_total_usd"),
         F.sum("invoice_count").alias("area_invoices"),
         F.count("*").alias("area_supplier_count"),
     )
-    ranked = with_running_totals(pairs, ["area_interna"], spend_order(), {"rank_area": F.lit(1)})
     shares = lookup(ranked, areas, ["area_interna"]).withColumns(
         {
             "share_homogeneo": ratio("spend_homogeneo", "area_total_homogeneo"),
@@ -151,12 +151,12 @@ def repeat_favoritism(fact: DataFrame) -> DataFrame:
         .agg(F.sum("monto_homogeneo_usd").alias("spend_homogeneo"))
     )
     # Filtered to rank 1, this window sends one row per month, area and task into the shuffle.
-    rank = F.row_number().over(Window.partitionBy("periodo", "area_interna").orderBy(*spend_order()))
+    by_spend = Window.partitionBy("periodo", "area_interna").orderBy(*spend_order())
     severity = tier(
         "periodos_como_top", policy.FAVORITISM_TIERS, policy.LOWEST_FAVORITISM, inclusive=True
     )
     return (
-        monthly.withColumn("rank", rank)
+        monthly.withColumn("rank", F.row_number().over(by_spend))
         .where("rank = 1")
         .groupBy(*_SUPPLIER_IN_AREA)
         .agg(

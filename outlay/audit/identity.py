@@ -12,6 +12,13 @@ from outlay.operators.joins import lookup
 from outlay.staging.invoices import COUNTS_AS_SPEND
 
 
+def shared_tax_numbers(suppliers: DataFrame) -> DataFrame:
+    """One row per staged supplier whose tax number is also another's, with how many share it."""
+    taxpayers = suppliers.select("id_proveedor", tax_number("cuit").alias("tax_number")).dropna()
+    holders = taxpayers.groupBy("tax_number").agg(F.count("*").alias("supplier_count"))
+    return lookup(taxpayers, holders.where("supplier_count > 1"), ["tax_number"], "inner")
+
+
 def supplier_firms(suppliers: DataFrame) -> DataFrame:
     """Each staged supplier with its firm's `group_id`: the smallest id it is connected to.
 

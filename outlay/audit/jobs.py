@@ -110,9 +110,14 @@ def supplier_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Workspace(spark, data_dir)
     tables.keep("stage_suppliers", "stage_invoices")
     supplier_spend = materialize(concentration.audited_supplier_spend(tables["fact_invoices"]))
-    return supplier_risk.supplier_risk_score(
-        supplier_spend, tables["split_purchase_alerts"], tables["dim_categories"]
-    )
+    findings = split_purchases.alerts_per_supplier(tables["stage_invoices"])
+    return supplier_risk.supplier_risk_score(supplier_spend, findings, tables["dim_categories"])
+
+
+def shared_tax_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplier ids that share a tax number, one row each, for groups of any size."""
+    tables = Workspace(spark, data_dir)
+    return identity.shared_tax_numbers(tables["stage_suppliers"])
 
 
 def supplier_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

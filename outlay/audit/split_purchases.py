@@ -59,7 +59,7 @@ def alerted_windows(
 
 def severity(total: str) -> Column:
     """The severity of an alert with the given window total."""
-    return tier(total, policy.SEVERITY_TIERS, policy.LOWEST_SEVERITY).alias("severity")
+    return tier(total, policy.SEVERITY_TIERS, policy.LOWEST_SEVERITY)
 
 
 def split_purchase_alerts(
@@ -92,7 +92,7 @@ def split_purchase_alerts(
         f"cast(window_total_usd - {limit_usd} AS {TOTAL}) AS excedente_usd",
         f"cast(window_total_usd / {limit_usd} AS decimal(28,2)) AS bypass_ratio",
     )
-    return alerts.select("*", severity("window_total_usd"))
+    return alerts.withColumn("severity", severity("window_total_usd"))
 
 
 def split_purchase_members(invoices: DataFrame) -> DataFrame:
@@ -100,11 +100,12 @@ def split_purchase_members(invoices: DataFrame) -> DataFrame:
     members = audited_invoices(invoices)
     windows = alerted_windows(members, PAIR).selectExpr(
         *PAIR,
-        "struct(fecha AS window_end, window_start, day_count AS alert_count, window_total_usd) AS w",
+        """struct(fecha AS window_end, window_start, day_count AS alert_count, window_total_usd)
+           AS alerted""",
         "explode(sequence(unix_date(window_start), day_number)) AS day_number",
     )
     covering = windows.groupBy(*PAIR, F.date_from_unix_date("day_number").alias("fecha")).agg(
-        F.collect_list("w").alias("windows")
+        F.collect_list("alerted").alias("windows")
     )
     return lookup(members, covering, [*PAIR, "fecha"], "inner").select(
         *PAIR, F.inline("windows"), "id_factura", "fecha", "monto_usd"
@@ -138,6 +139,20 @@ def split_purchase_summary(alerts: DataFrame) -> DataFrame:
     )
 
 
+def alerts_per_supplier(invoices: DataFrame) -> DataFrame:
+    """Each alerted supplier's alert counts and alerted money, without listing the alerts first."""
+    critical = severity("window_total_usd") == policy.CRITICAL
+    return (
+        alerted_windows(audited_invoices(invoices), PAIR)
+        .groupBy("id_proveedor")
+        .agg(
+            F.sum("day_count").alias("alert_count"),
+            F.sum(F.when(critical, F.col("day_count")).otherwise(0)).alias("critical_alerts"),
+            F.expr("sum(window_total_usd * day_count) AS total_alerted_usd"),
+        )
+    )
+
+
 def split_purchase_episodes(invoices: DataFrame) -> DataFrame:
     """Chains of alerts whose windows share an invoice, with each invoice's money counted once."""
     by_day = Window.partitionBy(*PAIR).orderBy("day_number")
@@ -166,7 +181,7 @@ def split_purchase_episodes(invoices: DataFrame) -> DataFrame:
             F.max("window_total_usd").alias("peak_window_usd"),
         )
     )
-    return episodes.drop("episode").select("*", severity("peak_window_usd"))
+    return episodes.drop("episode").withColumn("severity", severity("peak_window_usd"))
 
 
 def _growth(to_date: str, in_window: str) -> Column:

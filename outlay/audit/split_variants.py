@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay import policy
+from outlay.audit.identity import shared_tax_numbers
 from outlay.audit.split_purchases import (
     PAIR,
     alerted_windows,
@@ -18,7 +19,6 @@ from outlay.audit.split_purchases import (
     trailing_days,
 )
 from outlay.functions.numbers import sum_of_totals
-from outlay.functions.text import tax_number
 from outlay.operators.joins import lookup
 from outlay.sourcing.items import PURCHASED
 
@@ -36,7 +36,7 @@ def split_alerts_by_item(items: DataFrame) -> DataFrame:
         "window_start",
         "window_invoice_count",
         "window_total_usd",
-        severity("window_total_usd"),
+        severity("window_total_usd").alias("severity"),
     )
 
 
@@ -46,11 +46,9 @@ def split_alerts_by_tax_id(invoices: DataFrame, suppliers: DataFrame) -> DataFra
     `missed_by_supplier_rule` marks those where no single id does.
     """
     limit = policy.DIRECT_PURCHASE_LIMIT_USD
-    taxpayers = suppliers.select("id_proveedor", tax_number("cuit").alias("tax_number")).dropna()
-    shared = taxpayers.groupBy("tax_number").count().where("count > 1")
-    registered_twice = lookup(taxpayers, shared, ["tax_number"], "left_semi")
+    taxpayers = shared_tax_numbers(suppliers)
     daily = daily_totals(
-        lookup(audited_invoices(invoices), registered_twice, ["id_proveedor"], "inner"),
+        lookup(audited_invoices(invoices), taxpayers, ["id_proveedor"], "inner"),
         ["tax_number", *PAIR],
     )
     # A supplier's day counts towards the windows that end on it and on each following day.

@@ -7,5 +7,6 @@ WITH trimmed AS (
 )
 SELECT * EXCLUDE (monto_autorizado), make_timestamp(epoch_us(decidido_ts))::DATE AS decided_on,
        CASE WHEN regexp_full_match(replace(monto_autorizado, '.', ''), '[+-]?(\d+,?\d*|,\d+)')
-            THEN TRY_CAST(translate(monto_autorizado, ',.', '.') AS DECIMAL(18,4)) END AS ceiling_usd
+            THEN TRY_CAST(translate(monto_autorizado, ',.', '.') AS DECIMAL(18,4)) END
+           AS ceiling_usd
 FROM trimmed

@@ -15,7 +15,8 @@ SELECT *, sum(spend_homogeneo) OVER area AS area_total_homogeneo,
        spend_usd::DOUBLE / nullif(area_total_usd, 0) AS share_usd,
        row_number() OVER (area ORDER BY round(spend_homogeneo, 2) DESC NULLS LAST, id_proveedor)
            AS rank_area,
-       share_homogeneo ** 2 * 10000 AS hhi_comp, rank_area = 1 AS is_top1, rank_area <= 5 AS is_top5,
+       share_homogeneo ** 2 * 10000 AS hhi_comp,
+       rank_area = 1 AS is_top1, rank_area <= 5 AS is_top5,
        if(is_top1, share_homogeneo > 0.4, false) AS flag_favoritism_40,
        if(is_top1, share_homogeneo > 0.6, false) AS flag_favoritism_60
 FROM pairs

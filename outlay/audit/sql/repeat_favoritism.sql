@@ -12,7 +12,8 @@ SELECT area_interna, id_proveedor, supplier_name, category, count(*) AS periodos
        sum(spend) AS gasto_total_como_top, min(periodo) AS primer_periodo_top,
        max(periodo) AS ultimo_periodo_top,
        CASE WHEN count(*) >= 6 THEN 'FAVORITISM SISTEMÁTICO'
-            WHEN count(*) >= 3 THEN 'FAVORITISM RECURRENTE' ELSE 'AISLADO' END AS favoritism_severity
+            WHEN count(*) >= 3 THEN 'FAVORITISM RECURRENTE'
+            ELSE 'AISLADO' END AS favoritism_severity
 FROM leaders
 JOIN dim_suppliers USING (id_proveedor)
 GROUP BY ALL

@@ -22,9 +22,9 @@ RISK_SIGNALS = (
 
 
 def supplier_risk_score(
-    supplier_spend: DataFrame, alerts: DataFrame, categories: DataFrame
+    supplier_spend: DataFrame, findings: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """Score each supplier from 0 to 100.
+    """Score each supplier of `audited_supplier_spend` from 0 to 100, given `alerts_per_supplier`.
 
     Risk rises with its split-purchase alerts, its greatest share of an area and the concentration
     of the areas it leads, and falls with how feasibly its category can be sourced anew.
@@ -40,10 +40,6 @@ def supplier_risk_score(
             F.expr("max(IF(leader = id_proveedor, hhi_score, NULL)) AS led_area_hhi"),
         )
     )
-    findings = alerts.groupBy("id_proveedor").agg(
-        F.count("*").alias("alert_count"),
-        F.count_if(F.col("severity") == policy.CRITICAL).alias("critical_alerts"),
-    )
     counted = ["alert_count", "critical_alerts", "max_share", "led_area_hhi"]
     figures = lookup(
         exposure.join(findings, "id_proveedor", "left").fillna(0, counted),

@@ -1,4 +1,4 @@
-"""The command line: `python -m outlay <command>`, or `spark-submit outlay/__main__.py <command>`."""
+"""The command line: `python -m outlay <command>`; `--help` lists the commands."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from outlay.quality.report import quality_report
 from outlay.registry import all_jobs
 from outlay.semantic.model import EXPLORES
 from outlay.semantic.requests import Between, Request, answer
-from outlay.session import build_session
+from outlay.session import build_session, fit_shuffles_to
 from outlay.sources.parquet import read_source
 from outlay.streaming.sources import LIVE_TABLES, start_live_table
 
@@ -31,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("outlay").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    given = vars(options)
+    fit_shuffles_to(spark, given.get("csv") or given.get("data") or options.warehouse)
     result = options.action(spark, options)
     if options.output:
         result.write.parquet(options.output)
@@ -92,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name, action, purpose, *, data=False, needs_warehouse=True):
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(action=action)
-        sub.add_argument("--warehouse", required=needs_warehouse, help="folder of the stored tables")
+        sub.add_argument("--warehouse", required=needs_warehouse, help="folder of stored tables")
         if data:
             sub.add_argument("--data", required=True, help="folder of the <table>.parquet sources")
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -104,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--run-id", help="name the run; repeat a stopped run's id to resume it")
     batch.add_argument("--stop-after", help="the last layer or table to build")
     batch.add_argument(
-        "--raw-only", dest="stop_after", action="store_const", const="raw", help="only load the files"
+        "--raw-only", dest="stop_after", action="store_const", const="raw", help="stop after raw"
     )
 
     job = command("job", _job, "run one job on Parquet sources", data=True, needs_warehouse=False)

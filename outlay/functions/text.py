@@ -31,7 +31,8 @@ def trim_text(rows: DataFrame, untouched: Collection[str] = ()) -> DataFrame:
 def _trim_sql(column: str) -> str:
     # Trimming by a character set is slow, and needless when both ends are visible ASCII.
     return f"""
-        CASE WHEN {column} BETWEEN '!' AND '~' AND substring({column}, -1) BETWEEN '!' AND '~'
+        CASE WHEN {column} BETWEEN '!' AND '~'
+              AND substring(binary({column}), -1) BETWEEN binary('!') AND binary('~')
         THEN {column} ELSE btrim({column}, '{WHITE_SPACE}') END"""
 
 

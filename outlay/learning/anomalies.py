@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.numbers import ratio
@@ -79,14 +79,14 @@ def _with_item_evidence(observed: DataFrame) -> DataFrame:
     )
     support = f"(coalesce(item_weight - weight, 0) + {_ITEM_PRIOR})"
 
-    def exact_mean(term: str) -> str:
-        return f"sum(bigint(({term}) * 1e6)) / (count(*) * 1e6)"
+    def exact_mean(numerator: str) -> Column:
+        return F.expr(f"sum(bigint({numerator} / {support} * 1e6)) / (count(*) * 1e6)")
 
     return (
         lookup(lines, by_item, ["sku"])
         .groupBy("id_factura", "id_proveedor", "monto_usd", "y")
         .agg(
-            F.expr(exact_mean(f"coalesce(item_total - weight * y, 0) / {support}")).alias("from_items"),
-            F.expr(exact_mean(f"{_ITEM_PRIOR} / {support}")).alias("mean_share"),
+            exact_mean("coalesce(item_total - weight * y, 0)").alias("from_items"),
+            exact_mean(str(_ITEM_PRIOR)).alias("mean_share"),
         )
     )

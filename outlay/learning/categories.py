@@ -41,8 +41,9 @@ def supplier_category_prediction(items: DataFrame, suppliers: DataFrame) -> Data
             "*",
             f"array_max(transform(leaders, top -> {without_own})) AS choice",
             "labelled - int(known_category IS NOT NULL) AS others",
+            "IF(choice.n > 0, choice.label, NULL) AS label",
         )
-        .groupBy("id_proveedor", "known_category", F.expr("IF(choice.n > 0, choice.label, NULL) AS label"))
+        .groupBy("id_proveedor", "known_category", "label")
         .agg(F.expr(f"sum(ceil(map({weights})[kind] * pow(choice.n / (others + 1), 2))) AS votes"))
     )
     # Half a vote of doubt keeps a supplier with a single weak clue from looking certain.

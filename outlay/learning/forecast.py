@@ -129,34 +129,23 @@ def _fit(series: DataFrame) -> DataFrame:
 
 
 def _predict(fitted: DataFrame) -> DataFrame:
-    """Each term is trusted by one less the ratio of its sampling variance to its square."""
-    return (
-        fitted.selectExpr(
-            "*",
-            "IF(months >= 12, 2 * (pow(cos_moment, 2) + pow(sin_moment, 2)), 0) AS wave_variance",
-            "2 * (cos_moment * cos(angle) + sin_moment * sin(angle)) AS wave",
-            # The level is the mean of the last twelve months, whose middle is at t = -5.5.
-            f"{TREND_DAMPING} * slope * (t + 5.5) AS trend",
-        )
-        .selectExpr(
-            "*",
-            """greatest(
-                (variance - wave_variance) * months / greatest(months - 4, 1),
-                change_variance / 2,
-                IF(months < 3, level * level, 0)) AS noise""",
-        )
-        .selectExpr(
-            "*",
-            """greatest(0, index * (level
-                + trend * greatest(0, 1 - try_divide(
-                    change_variance, (months - 12) * pow(yearly_change, 2)))
-                + wave * greatest(0, 1 - try_divide(2 * noise, months * wave_variance)))) AS point""",
-            f"{Z_95} * index * sqrt(noise * (1 + 3 / least(months, 12)) + trend * trend) AS margin",
-        )
-        .selectExpr(
-            "*",
-            "round(point, 2) AS forecast_usd",
-            "round(greatest(point - margin, 0), 2) AS lower_usd",
-            "round(point + margin, 2) AS upper_usd",
-        )
+    """Combine the statistics; each expression may use the ones before it."""
+    return fitted.selectExpr(
+        "*",
+        # The level is the mean of the last twelve months, whose middle is at t = -5.5.
+        f"{TREND_DAMPING} * slope * (t + 5.5) AS trend",
+        "2 * (cos_moment * cos(angle) + sin_moment * sin(angle)) AS wave",
+        "IF(months >= 12, 2 * (pow(cos_moment, 2) + pow(sin_moment, 2)), 0) AS wave_variance",
+        """greatest((variance - wave_variance) * months / greatest(months - 4, 1),
+                    change_variance / 2,
+                    IF(months < 3, level * level, 0)) AS noise""",
+        # A term's weight is one less the ratio of its sampling variance to its square, or else 0.
+        """greatest(0, 1 - try_divide(change_variance, (months - 12) * pow(yearly_change, 2)))
+           AS trend_weight""",
+        "greatest(0, 1 - try_divide(2 * noise, months * wave_variance)) AS wave_weight",
+        "greatest(0, index * (level + trend_weight * trend + wave_weight * wave)) AS point",
+        f"{Z_95} * index * sqrt(noise * (1 + 3 / least(months, 12)) + trend * trend) AS margin",
+        "round(point, 2) AS forecast_usd",
+        "round(greatest(point - margin, 0), 2) AS lower_usd",
+        "round(point + margin, 2) AS upper_usd",
     )

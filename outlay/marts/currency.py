@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outlay.functions.dates import period_start
 from outlay.functions.numbers import ratio
 from outlay.marts.dimensions import monthly_rates
 from outlay.staging.invoices import COUNTS_AS_SPEND
@@ -19,13 +20,13 @@ EXAMPLE_USD = 10_000
 def with_month(rows: DataFrame, months: DataFrame) -> DataFrame:
     """Add the columns of `months`, one row per `periodo`; no neighbouring month stands in."""
     # Dates have four-digit years, so at most 119,988 rows can match: always safe to broadcast.
-    real = months.where("periodo BETWEEN 101 AND 999912 AND periodo % 100 BETWEEN 1 AND 12")
+    real = months.where(period_start("periodo").isNotNull())
     return rows.join(F.broadcast(real), "periodo", "left")
 
 
 def with_adjusted_amount(rows: DataFrame, time: DataFrame) -> DataFrame:
-    """Add the time dimension's columns, `tc_base`, and `monto_usd` in pesos and constant dollars."""
-    base_rate = time.orderBy(F.desc("periodo")).limit(1).select("tc_periodo").scalar()
+    """Add the month's columns, `tc_base`, and `monto_usd` in pesos and in constant dollars."""
+    base_rate = time.agg(F.max_by("tc_periodo", "periodo")).scalar()
     # One factor per month, exactly 1 in the base period, spares a decimal division per invoice.
     factor = ratio(F.expr("double(tc_periodo) * deflation_coeff"), base_rate)
     return (
@@ -66,7 +67,7 @@ def deflator_table(time: DataFrame, fx: DataFrame, base_period: int) -> DataFram
 
 
 def constant_currency_rebase(fact: DataFrame, time: DataFrame, base_period: int) -> DataFrame:
-    """Spend per area and month in the dollars of `base_period`, with each step of the conversion."""
+    """Spend per area and month in the dollars of `base_period`, with each conversion step."""
 
     def at_base(column: str) -> Column:
         return time.where(F.col("periodo") == base_period).select(column).scalar()

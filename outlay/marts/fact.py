@@ -14,9 +14,8 @@ def fact_invoices(invoices: DataFrame, suppliers: DataFrame, time: DataFrame) ->
     `monto_homogeneo_usd` is the amount in constant dollars of the latest month of `time`; it is
     null where the invoice's month lacks an index or a rate.
     """
-    described = with_supplier(
-        invoices, suppliers, "supplier_key", "supplier_name", "category", "category_raw", "provincia"
-    )
+    attributes = ("supplier_key", "supplier_name", "category", "category_raw", "provincia")
+    described = with_supplier(invoices, suppliers, *attributes)
     return with_adjusted_amount(described, time).selectExpr(
         "id_factura AS invoice_key",
         "id_factura",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outlay.audit.split_purchases import alerts_per_supplier
 from outlay.marts import currency, extracts, scorecard, sketches, spend
 from outlay.plans.warehouse import Workspace
 
@@ -82,9 +83,8 @@ def executive_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.keep("stage_suppliers", "stage_invoices", "sourcing_candidates")
     return scorecard.executive_scorecard(
         tables["fact_invoices"],
-        tables["split_purchase_alerts"],
+        alerts_per_supplier(tables["stage_invoices"]),
         tables["sourcing_candidates"],
-        tables["executive_savings_summary"],
     )
 
 

@@ -5,35 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay import policy
+from outlay.sourcing.candidates import executive_savings_summary
 from outlay.staging.invoices import COUNTS_AS_SPEND
 
 
-def executive_scorecard(
-    fact: DataFrame, alerts: DataFrame, candidates: DataFrame, savings_summary: DataFrame
-) -> DataFrame:
-    """One row on spend, the inflation gap, split-purchase alerts and the best sourcing candidate."""
+def executive_scorecard(fact: DataFrame, findings: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row on spend, the inflation gap, the `alerts_per_supplier` and the best candidate."""
     spend = fact.where(COUNTS_AS_SPEND).agg(
         F.count("*").alias("invoice_count"),
         F.expr("count(DISTINCT IF(fk_valido, id_proveedor, NULL)) AS active_suppliers"),
         F.sum("monto_usd").alias("raw_usd_spend"),
         F.sum("monto_homogeneo_usd").alias("homogeneous_usd_spend"),
     )
-    compliance = alerts.agg(
-        F.count("*").alias("alert_count"),
-        F.count_if(F.col("severity") == policy.CRITICAL).alias("critical_alerts"),
-        F.sum("window_total_usd").alias("total_alerted_usd"),
+    compliance = findings.selectExpr(
+        "coalesce(sum(alert_count), 0) AS alert_count",
+        "coalesce(sum(critical_alerts), 0) AS critical_alerts",
+        "sum(total_alerted_usd) AS total_alerted_usd",
     )
-    best = (
-        candidates.where("eligible")
-        .orderBy("candidate_rank", F.asc_nulls_last("category"))
-        .limit(1)
-        .selectExpr("category AS top_category", "distinct_suppliers AS top_category_suppliers")
+    best = candidates.where("eligible").selectExpr(
+        """min_by(struct(category AS top_category, distinct_suppliers AS top_category_suppliers),
+                  struct(candidate_rank, category IS NULL, category))"""
     )
     panels = {
         "compliance": _single_row(compliance),
-        "best": _single_row(best),
-        "savings": _single_row(savings_summary.select("total_base_savings")),
+        "best": best.scalar(),
+        "savings": _single_row(executive_savings_summary(candidates).select("total_base_savings")),
     }
     return spend.withColumns(panels).selectExpr(
         *spend.columns,

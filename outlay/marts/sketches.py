@@ -32,7 +32,7 @@ def monthly_supplier_sketches(invoices: DataFrame) -> DataFrame:
 
 
 def suppliers_by_calendar_span(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct suppliers per area and month, quarter and year, from the sketches alone."""
+    """Estimated distinct suppliers per area and month, quarter and year, from sketches alone."""
     spans = sketches.withColumn(
         "grain", F.expr("explode(array('month', 'quarter', 'year'))")
     ).withColumn("span_start", F.call_function("trunc", period_start("periodo"), F.col("grain")))

@@ -104,7 +104,7 @@ def spend_year_over_year(fact: DataFrame) -> DataFrame:
 
 
 def low_value_spend_profile(invoices: DataFrame) -> DataFrame:
-    """Each area's invoices by USD 1,000 band, with one last band above the direct-purchase limit."""
+    """Each area's invoices by USD 1,000 band, the last band being above the direct limit."""
     last_band = policy.DIRECT_PURCHASE_LIMIT_USD // BAND_WIDTH_USD + 1
     band = F.expr(f"int(least(ceil(double(monto_usd) / {BAND_WIDTH_USD}), {last_band})) AS band")
     bands = (

@@ -18,7 +18,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins with it cost nothing."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select(*columns).where(F.lit(False))
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

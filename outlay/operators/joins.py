@@ -19,8 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     key as well gives the join shuffles of its own, so that the split always applies.
     """
     route = F.hash(*on)
-    joined = rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*on, _ROUTE], how)
-    return joined.drop(_ROUTE)
+    rows, table = rows.withColumn(_ROUTE, route), table.withColumn(_ROUTE, route)
+    return rows.join(table, [*on, _ROUTE], how).drop(_ROUTE)
 
 
 def require_unique(table: DataFrame, key: str, name: str) -> DataFrame:

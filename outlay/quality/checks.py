@@ -89,10 +89,9 @@ def orphan_suppliers(invoices: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def null_counts(invoices: DataFrame) -> DataFrame:
     """The critical invoice fields that hold nulls, failed parses included, from a single pass."""
-    counts = invoices.selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in CRITICAL_FIELDS))
-    return counts.unpivot([], list(CRITICAL_FIELDS), "field_name", "null_count").where(
-        "null_count > 0"
-    )
+    fields = list(CRITICAL_FIELDS)
+    counts = invoices.selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in fields))
+    return counts.unpivot([], fields, "field_name", "null_count").where("null_count > 0")
 
 
 def amount_and_date_failures(invoices: DataFrame) -> DataFrame:
@@ -151,15 +150,15 @@ def deflator_sanity(cpi: DataFrame) -> DataFrame:
 def tax_id_format(suppliers: DataFrame) -> DataFrame:
     """How many suppliers have a well-formed, a malformed or no tax id."""
     groups = suppliers.groupBy("cuit_valido").agg(F.count("*").alias("supplier_count"))
-    # The three groups are folded into one row with their total, and unfolded again.
-    shares = groups.selectExpr(
-        "sum(supplier_count) AS total", "collect_list(struct(*)) AS groups"
-    ).selectExpr("inline(groups)", "total")
-    return shares.withColumn("pct", percentage(F.col("supplier_count"), F.col("total"))).drop("total")
+    total = groups.agg(F.sum("supplier_count")).scalar()
+    return groups.withColumn("pct", percentage(F.col("supplier_count"), total))
 
 
 def tax_id_duplicates(suppliers: DataFrame) -> DataFrame:
-    """Taxpayers registered under several supplier ids, with all of those ids."""
+    """Taxpayers registered under several supplier ids, with all of those ids.
+
+    Where one taxpayer's ids outgrow a row, `identity.shared_tax_numbers` lists them unnested.
+    """
     return (
         suppliers.select("id_proveedor", tax_number("cuit").alias("tax_number"))
         .dropna()

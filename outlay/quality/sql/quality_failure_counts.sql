@@ -1,7 +1,8 @@
 -- The failure count and status of each numbered check of the quality report.
 WITH failures(check_id, n) AS (
     SELECT list_position(
-        ['stage_suppliers', 'stage_invoices', 'stage_cpi', 'stage_fx', 'stage_savings'], table_name), 1
+        ['stage_suppliers', 'stage_invoices', 'stage_cpi', 'stage_fx', 'stage_savings'],
+        table_name), 1
     FROM dq_key_uniqueness
     UNION ALL SELECT 6, 1 FROM dq_orphan_suppliers
     UNION ALL SELECT 7, 1 FROM dq_unmatched_savings

@@ -54,7 +54,7 @@ def columns(*names: str, via: str | None = None) -> dict[str, Dimension]:
 
 
 def calendar(prefix: str, day: str, via: str | None = None) -> dict[str, Dimension]:
-    """A date at every grain: the first day of its span (weeks start on Monday) or its month number."""
+    """A date at every grain: its span's first day (Monday, for weeks), or its month number."""
     spans = {
         f"{prefix}_{span}": Dimension(f"trunc({day}, '{span}')", via)
         for span in ("week", "month", "quarter", "year")

@@ -14,11 +14,11 @@ from outlay.plans.warehouse import Workspace
 from outlay.semantic.model import ALERTS, CONCENTRATION, HHI, SOURCING
 from outlay.semantic.requests import ROLLED_UP, Between, Request, answer, answer_dashboard
 
+SPEND_MEASURES = ("raw_usd_spend", "homogeneous_usd_spend")
 INVOICE_MEASURES = (
     "invoice_count",
     "supplier_count",
-    "raw_usd_spend",
-    "homogeneous_usd_spend",
+    *SPEND_MEASURES,
     "avg_invoice_usd",
     "avg_invoice_homogeneo",
     "max_invoice_usd",
@@ -39,7 +39,10 @@ OVERVIEW_DASHBOARD = {
         "split_purchase_alerts", ["area_interna", "severity"], ["alert_count", "total_alerted_usd"]
     ),
     "top_suppliers_by_province": Request(
-        "concentration_by_area", ["provincia"], ["pair_count", "count_favoritism"], {"is_top5": True}
+        "concentration_by_area",
+        ["provincia"],
+        ["pair_count", "count_favoritism"],
+        {"is_top5": True},
     ),
     "areas_by_risk": Request("hhi_by_area", ["concentration_risk"], ["area_count", "avg_hhi"]),
     "savings_range": Request("sourcing_candidates", [], list(SOURCING.measures)),
@@ -51,7 +54,8 @@ def explore_spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = ["area_interna", "category", "fecha_year"]
     subsets = [subset for size in range(4) for subset in combinations(dimensions, size)]
     request = Request("fact_invoices", dimensions, INVOICE_MEASURES, groupings=subsets)
-    return answer(Workspace(spark, data_dir), request).withColumn("fecha_year", F.year("fecha_year"))
+    cube = answer(Workspace(spark, data_dir), request)
+    return cube.withColumn("fecha_year", F.year("fecha_year"))
 
 
 def explore_spend_time_grains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,7 @@ def explore_spend_time_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     request = Request(
         "fact_invoices",
         ["area_interna", *spans],
-        INVOICE_MEASURES[:4],
+        ["invoice_count", "supplier_count", *SPEND_MEASURES],
         groupings=[["area_interna", span] for span in spans],
     )
     # The one span that is not rolled up is the one zero among the marker's bits.
@@ -81,7 +85,7 @@ def explore_spend_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame
     request = Request(
         "fact_invoices",
         ["provincia", "cuit_valido", "factibilidad_tier", "quarter_label", "sobre_umbral_15k"],
-        ["invoice_count", "known_suppliers", "area_count", "raw_usd_spend", "homogeneous_usd_spend"],
+        ["invoice_count", "known_suppliers", "area_count", *SPEND_MEASURES],
     )
     return answer(Workspace(spark, data_dir), request)
 
@@ -92,7 +96,7 @@ def explore_invoice_drill(
     first_day: date = date(2025, 10, 1),
     last_day: date = date(2025, 12, 31),
 ) -> DataFrame:
-    """The invoices above the direct-purchase limit in a date range, from those months' files only."""
+    """The invoices above the direct-purchase limit in a date range, reading only its months."""
     tables = Workspace(spark, data_dir)
     tables.publish("fact_invoices")
     who = ["id_factura", "supplier_name", "cuit", "category", "area_interna"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -16,6 +16,14 @@ from outlay.semantic.model import EXPLORES
 
 ROLLED_UP = "rolled_up"
 
+# How the partial results of each aggregate function combine.
+_MERGES = {
+    "count": "coalesce(sum({column}), 0)",
+    "sum": "cast(sum({column}) AS {type})",
+    "max": "max({column})",
+    "distinct": "count(DISTINCT {column})",
+}
+
 
 @dataclass(frozen=True)
 class Between:
@@ -47,29 +55,25 @@ def answer(tables: Mapping[str, DataFrame], request: Request) -> DataFrame:
     A joined dimension table with a repeated key fails the query instead of multiplying rows.
     """
     explore = _validated(request)
-    dimensions = [name for name in explore.dimensions if name in (*request.dimensions, *request.filters)]
-    measures = [name for name in explore.measures if name in (*request.measures, *request.filters)]
-    aggregates = {
-        aggregate: f"part_{number}"
-        for number, aggregate in enumerate(
-            dict.fromkeys(part for name in measures for part in _parts(explore.measures[name]))
-        )
-    }
-    needed = {**{name: explore.dimensions[name] for name in dimensions}}
-    needed.update({alias: aggregate for aggregate, alias in aggregates.items()})
+    asked = {*request.dimensions, *request.measures, *request.filters}
+    dimensions = {name: value for name, value in explore.dimensions.items() if name in asked}
+    measures = {name: value for name, value in explore.measures.items() if name in asked}
+    parts = dict.fromkeys(part for measure in measures.values() for part in _parts(measure))
+    aliases = {part: f"part_{number}" for number, part in enumerate(parts)}
+    inputs = dimensions | {alias: part for part, alias in aliases.items()}
 
     rows = _in_filtered_months(tables[request.explore], explore, request)
     for table, key in explore.joins.items():
-        if any(definition.via == table for definition in needed.values()):
+        if any(definition.via == table for definition in inputs.values()):
             unique = require_unique(tables[table], key, table)
             rows = lookup(rows, unique.select(key, F.struct("*").alias(table)), [key])
-    rows = rows.selectExpr(*(f"{definition.sql} AS {name}" for name, definition in needed.items()))
+    rows = rows.selectExpr(*(f"{definition.sql} AS {name}" for name, definition in inputs.items()))
     rows = _filtered(rows, request, dimensions)
     if not measures:
         return rows.select(*request.dimensions)
 
-    totals = _aggregated(rows, request, aggregates).selectExpr(
-        "*", *(f"{_formula(explore.measures[name], aggregates)} AS {name}" for name in measures)
+    totals = _aggregated(rows, request, aliases).selectExpr(
+        "*", *(f"{_formula(measure, aliases)} AS {name}" for name, measure in measures.items())
     )
     marker = [ROLLED_UP] if request.groupings else []
     return _filtered(totals, request, measures).select(
@@ -94,9 +98,9 @@ def answer_dashboard(tables: Mapping[str, DataFrame], tiles: Mapping[str, Reques
 
 
 def _validated(request: Request) -> Explore:
-    def require(kind: str, names: Sequence[str], known: Sequence[str]) -> None:
+    def require(kind: str, names: Collection[str], known: Collection[str]) -> None:
         if unknown := [name for name in names if name not in known]:
-            raise ValueError(f"Unknown {kind}: {', '.join(unknown)}. Choose from {', '.join(known)}.")
+            raise ValueError(f"Unknown {kind} {unknown}; choose from {', '.join(known)}.")
 
     require("explore", [request.explore], EXPLORES)
     explore = EXPLORES[request.explore]
@@ -128,23 +132,25 @@ def _formula(measure: Measure, aliases: Mapping[Aggregate, str]) -> str:
 def _aggregated(rows: DataFrame, request: Request, aliases: Mapping[Aggregate, str]) -> DataFrame:
     """Aggregate in two steps, so that subtotals and distinct counts copy groups and not rows."""
     distinct = [alias for part, alias in aliases.items() if part.function == "distinct"]
-    partials = {alias: part.function for part, alias in aliases.items() if alias not in distinct}
-    finest = rows.groupBy(*request.dimensions, *distinct).agg(
-        F.count("*"), *(F.expr(f"{function}({alias}) AS {alias}") for alias, function in partials.items())
-    )
+    partials = [
+        F.expr(f"{part.function}({alias}) AS {alias}")
+        for part, alias in aliases.items()
+        if alias not in distinct
+    ]
+    keys = [*request.dimensions, *distinct]
+    finest = rows.groupBy(*keys).agg(*partials) if partials else rows.select(*keys).distinct()
     types = dict(finest.dtypes)
-    merges = {"count": "coalesce(sum({0}), 0)", "sum": "cast(sum({0}) AS {1})", "max": "max({0})"}
-    merged = [F.count_distinct(alias).alias(alias) for alias in distinct] + [
-        F.expr(merges[function].format(alias, types[alias])).alias(alias)
-        for alias, function in partials.items()
+    merged = [
+        F.expr(_MERGES[part.function].format(column=alias, type=types[alias])).alias(alias)
+        for part, alias in aliases.items()
     ]
     if not request.groupings:
         return finest.groupBy(*request.dimensions).agg(*merged)
-    subtotals = finest.groupingSets([list(names) for names in request.groupings], *request.dimensions)
+    subtotals = finest.groupingSets(list(map(list, request.groupings)), *request.dimensions)
     return subtotals.agg(F.grouping_id().cast("int").alias(ROLLED_UP), *merged)
 
 
-def _filtered(rows: DataFrame, request: Request, fields: Sequence[str]) -> DataFrame:
+def _filtered(rows: DataFrame, request: Request, fields: Collection[str]) -> DataFrame:
     for name in fields:
         if name in request.filters:
             rows = rows.where(_matches(F.col(name), request.filters[name]))

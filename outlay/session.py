@@ -6,6 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from outlay.sources.files import Location
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Parquet grows about eightfold as rows in a shuffle, which makes partitions of some 256 MB.
+INPUT_BYTES_PER_PARTITION = 32 * 1024**2
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,3 +34,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def fit_shuffles_to(spark: SparkSession, folder: str) -> None:
+    """Unless it was set, choose the number of shuffle partitions by the size of the input."""
+    location = Location(spark, folder)
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and location.exists():
+        needed = location.total_size() // INPUT_BYTES_PER_PARTITION
+        spark.conf.set(SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))

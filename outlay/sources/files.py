@@ -35,6 +35,10 @@ class Location:
             return {f"{self.path}/{name}": size for name, size in self.entries().items()}
         return {self.path: status.getLen()}
 
+    def total_size(self) -> int:
+        """The bytes in and below this location."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read(self, size: int | None = None) -> bytes:
         """The content of a small file, or the first `size` bytes of any file."""
         with closing(self._fs.open(self._path)) as stream:

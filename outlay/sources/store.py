@@ -112,8 +112,10 @@ class StoredTable:
         scans = []
         for folder, live in commit.folders.items():
             base = f"{self.path}/{folder}"
-            wanted = [_partition(base, month) for month in live if months is None or month in months]
-            if paths := wanted if self.layout.by_month else [base]:
+            wanted = (month for month in live if months is None or month in months)
+            partitions = [_partition(base, month) for month in wanted]
+            paths = partitions if self.layout.by_month else [base]
+            if paths:
                 reader = self.spark.read.schema(schema).option("basePath", base)
                 scans.append(reader.parquet(*paths))
         rows = union_all(scans) if scans else empty_table(self.spark, schema)

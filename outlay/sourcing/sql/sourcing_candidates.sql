@@ -19,7 +19,8 @@ WITH figures AS (
     SELECT *, invoice_count / (SELECT max(invoice_count) FROM savings) AS freq_score,
            distinct_suppliers / (SELECT nullif(max(distinct_suppliers), 0) FROM savings)
                AS dispersion_score,
-           base_savings_usd / (SELECT nullif(max(base_savings_usd), 0) FROM savings) AS savings_score
+           base_savings_usd / (SELECT nullif(max(base_savings_usd), 0) FROM savings)
+               AS savings_score
     FROM savings
 ), ranks AS (
     SELECT *, 0.4 * freq_score + 0.3 * dispersion_score + 0.3 * coalesce(savings_score, 0) AS score,

@@ -19,7 +19,7 @@ from outlay.staging.invoices import AUDITABLE
 
 def supplier_pareto(fact: DataFrame) -> DataFrame:
     """All suppliers ranked by adjusted spend; the core runs through the one that crosses 80%."""
-    spend = materialize(
+    spend = (
         fact.where(f"{AUDITABLE} AND monto_homogeneo_usd IS NOT NULL")
         .groupBy("id_proveedor", "category")
         .agg(
@@ -30,9 +30,9 @@ def supplier_pareto(fact: DataFrame) -> DataFrame:
         .withColumn("exact", F.col("spend_homogeneo").cast("decimal(38,10)"))
     )
     totals = {"spend_rank": F.lit(1), "cumulative": F.col("exact")}
+    ranked = with_running_totals(spend, [], spend_order(), totals)
     return (
-        with_running_totals(spend, [], spend_order(), totals)
-        .withColumn("total", spend.agg(F.sum("exact")).scalar())
+        ranked.withColumn("total", ranked.agg(F.sum("exact")).scalar())
         .withColumns(
             {
                 "cumulative_share": ratio("cumulative", "total"),

@@ -12,7 +12,8 @@ WITH trimmed AS (
            CASE WHEN regexp_full_match(replace(ipc, '.', ''), '[+-]?(\d+,?\d*|,\d+)')
                 THEN TRY_CAST(translate(ipc, ',.', '.') AS DECIMAL(18,4)) END AS ipc,
            CASE WHEN regexp_full_match(replace(ipc_fecha_max, '.', ''), '[+-]?(\d+,?\d*|,\d+)')
-                THEN TRY_CAST(translate(ipc_fecha_max, ',.', '.') AS DECIMAL(18,4)) END AS ipc_fecha_max,
+                THEN TRY_CAST(translate(ipc_fecha_max, ',.', '.') AS DECIMAL(18,4)) END
+               AS ipc_fecha_max,
            CASE WHEN regexp_full_match(fecha_ipc_max, '\d\d?/\d\d?/\d{4}')
                  AND fecha_ipc_max NOT LIKE '%/0000'
                 THEN try_strptime(fecha_ipc_max, '%d/%m/%Y')::DATE END AS fecha_ipc_max,

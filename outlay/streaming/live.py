@@ -118,7 +118,7 @@ def quality_monitor(
         )
         if days.exists():
             counts = counts.unionByName(days.read().drop("alarm"))
-        totals = counts.groupBy("event_day").agg(*(F.sum(name).alias(name) for name in _DAILY_COUNTS))
+        totals = counts.groupBy("event_day").sum(*_DAILY_COUNTS).toDF(*counts.columns)
         alarm = "missing_ids + unknown_suppliers + bad_dates > 0 AS alarm"
         days.replace(totals.selectExpr("*", alarm), batch.run_id)
 
@@ -150,8 +150,8 @@ def preauthorization(
         unchanged = outdated.join(changes, "id_factura", "left_anti").selectExpr(
             "id_factura", "area_interna", "fecha AS fecha_parsed", "monto_usd"
         )
-        invoices = arriving.unionByName(unchanged)
-        verdicts.exchange(outdated, preauthorization_compliance(invoices, decisions.matching(touched)))
+        invoices, relevant = arriving.unionByName(unchanged), decisions.matching(touched)
+        verdicts.exchange(outdated, preauthorization_compliance(invoices, relevant))
 
     updates = _deciding(feed).unionByName(typed_decisions(raw_decisions), allowMissingColumns=True)
     return LiveTable(verdicts, updates, apply, folder, every)

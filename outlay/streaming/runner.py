@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from outlay.operators.frames import empty_table
+from outlay.session import SHUFFLE_PARTITIONS
 from outlay.sources.scratch import Scratch
 from outlay.sources.store import StoredTable
 from outlay.streaming.changelog import ChangeLog
@@ -63,7 +64,10 @@ class LiveTable:
             .foreachBatch(self._on_batch)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _starting, _defaults(updates.sparkSession, STATE_DEFAULTS):
+        spark = updates.sparkSession
+        # State partitions are never coalesced, so their default follows the size of the cluster.
+        partitions = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+        with _starting, _defaults(spark, STATE_DEFAULTS | partitions):
             self.query: StreamingQuery = writer.start()
 
     def final_rows(self) -> DataFrame:

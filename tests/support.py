@@ -58,7 +58,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
 def executed_plan(rows: DataFrame) -> str:
     """Run `rows` and return the plan that adaptive execution settled on."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("\n+- == Initial Plan ==")[0]
 
 
 class Expected:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cache
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from outlay.plans.parallel import JobPool
 from outlay.registry import all_jobs
 from outlay.sql_statements import SqlStatements
-from tests.support import Expected, assert_matches
+from tests.support import Expected, assert_matches, executed_plan
 
 JOBS = {name: job for name, job in all_jobs().items() if name in SqlStatements()}
 
@@ -40,4 +41,6 @@ def results(request, spark):
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_sql(request, results, job, tables):
     expected = expected_in(request.getfixturevalue(tables))[job]
-    assert_matches(results[job, tables].result(), expected)
+    rows = results[job, tables].result()
+    assert_matches(rows, expected)
+    assert not re.search("Cartesian|NestedLoop|Python", executed_plan(rows))
