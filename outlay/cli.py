@@ -72,6 +72,11 @@ def _explore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return answer(Warehouse(spark, options.warehouse), request)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    Warehouse(spark, options.warehouse).register_views()
+    return spark.sql(options.query)
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     tables = map(Warehouse(spark, options.warehouse).storage, TABLES)
     folders = [(path,) for table in tables if table.exists() for path in table.superseded_folders()]
@@ -116,6 +121,9 @@ def _parser() -> argparse.ArgumentParser:
     command("feed", _feed, "apply the change feed to the warehouse", data=True)
     command("superseded", _superseded, "list the folders that a retention job may remove")
 
+    sql = command("sql", _sql, "query the warehouse's tables by name in Spark SQL")
+    sql.add_argument("query")
+
     stream = command("stream", _stream, "keep a live table current from the feed", data=True)
     stream.add_argument("name", choices=LIVE_TABLES)
     stream.add_argument("--every", help="interval such as '1 minute'; else stop when caught up")

@@ -66,15 +66,20 @@ def supplier_category_prediction(items: DataFrame, suppliers: DataFrame) -> Data
 def _clues(items: DataFrame, suppliers: DataFrame) -> DataFrame:
     """One row per supplier and distinct clue, with the supplier's label if it has one."""
     labelled = suppliers.withColumn("known_category", F.expr("nullif(category, '')"))
-    billed = items.where("id_proveedor != ''").select("id_proveedor", "sku").distinct()
-    billers = with_supplier(
-        billed.select("id_proveedor").distinct(), labelled, "known_category", "supplier_name"
+    # Beside its items, each supplier gets one row without an item, for its name's words and 'any'.
+    billed = (
+        items.where("id_proveedor != ''")
+        .selectExpr("id_proveedor", "explode(array(sku, NULL)) AS sku")
+        .distinct()
     )
     words = r"array_distinct(regexp_extract_all(lower(coalesce(supplier_name, '')), r'(\p{L}+)'))"
-    name_clues = billers.selectExpr(
-        "id_proveedor", "known_category", f"explode(array_append({words}, '')) AS clue"
-    ).selectExpr("*", "IF(clue = '', 'any', 'word') AS kind")
-    item_clues = with_supplier(billed, labelled, "known_category").selectExpr(
-        "id_proveedor", "known_category", "sku AS clue", "'item' AS kind"
+    return (
+        with_supplier(billed, suppliers, "category", "supplier_name")
+        .selectExpr("*", f"explode(IF(sku IS NULL, array_append({words}, ''), array(sku))) AS clue")
+        .selectExpr(
+            "id_proveedor",
+            "nullif(category, '') AS known_category",
+            "CASE WHEN sku IS NOT NULL THEN 'item' WHEN clue = '' THEN 'any' ELSE 'word' END kind",
+            "clue",
+        )
     )
-    return item_clues.unionByName(name_clues)

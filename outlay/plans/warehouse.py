@@ -22,13 +22,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._storage = {
+            name: StoredTable(spark, f"{root}/{table.layer}/{name}", table.layout)
+            for name, table in TABLES.items()
+        }
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.derive(name) if TABLES[name].view else self.storage(name).read()
 
     def storage(self, name: str) -> StoredTable:
-        table = TABLES[name]
-        return StoredTable(self.spark, f"{self.root}/{table.layer}/{name}", table.layout)
+        return self._storage[name]
 
     def derive(self, name: str) -> DataFrame:
         """What a table would hold if it were built from its inputs now."""
@@ -55,6 +58,13 @@ class Warehouse:
         for write in writes:
             write.result()
 
+    def register_views(self) -> None:
+        """Make every stored table, and every view on stored tables, available to `spark.sql`."""
+        for name, table in TABLES.items():
+            needed = table.inputs if table.view else [name]
+            if all(self.storage(stored).exists() for stored in needed):
+                self[name].createOrReplaceTempView(name)
+
 
 class Workspace(Warehouse):
     """A warehouse for one job over a folder of Parquet sources.

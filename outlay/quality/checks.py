@@ -60,12 +60,16 @@ def reconciliation(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     The reasons are counted on the raw table, so the four figures add up only if nothing was lost.
     """
-    return union_all(
+    figures = ["raw_count", "stg_count", "missing_key", "repeats"]
+    counts = union_all(
         _raw_counts(tables[source], staging)
-        .withColumn("stg_count", tables[staging.table].groupBy().count().scalar())
-        .selectExpr(f"'{source}' AS table_name", "raw_count", "stg_count", "missing_key", "repeats")
+        .unionByName(
+            tables[staging.table].selectExpr("count(*) AS stg_count"), allowMissingColumns=True
+        )
+        .withColumn("table_name", F.lit(source))
         for source, staging in STAGING.items()
     )
+    return counts.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in figures))
 
 
 def _raw_counts(raw: DataFrame, staging: Staging) -> DataFrame:

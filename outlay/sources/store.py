@@ -21,7 +21,7 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,6 +85,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.layout = layout
+        self._whole: dict[int, DataFrame] = {}
 
     def exists(self) -> bool:
         return self._commit_file(1).exists()
@@ -108,18 +109,13 @@ class StoredTable:
         With `added_columns`, the stamp and the derived month are returned too.
         """
         commit = self.latest_commit()
-        schema = StructType.fromJson(commit.schema)
-        scans = []
-        for folder, live in commit.folders.items():
-            base = f"{self.path}/{folder}"
-            wanted = (month for month in live if months is None or month in months)
-            partitions = [_partition(base, month) for month in wanted]
-            paths = partitions if self.layout.by_month else [base]
-            if paths:
-                reader = self.spark.read.schema(schema).option("basePath", base)
-                scans.append(reader.parquet(*paths))
-        rows = union_all(scans) if scans else empty_table(self.spark, schema)
-        return rows.selectExpr(*(schema.names if added_columns else commit.columns))
+        if months is not None:
+            rows = self._scan(commit, months)
+        elif (rows := self._whole.get(commit.version)) is None:
+            # A commit's files never change, so they need listing only once.
+            rows = self._scan(commit, commit.folders_per_month())
+            self._whole = {commit.version: rows}
+        return rows if added_columns else rows.selectExpr(*commit.columns)
 
     def matching(self, keys: DataFrame, months: Collection[Month] | None = None) -> DataFrame:
         """The current rows that agree with one of the distinct `keys` in all of its columns."""
@@ -134,12 +130,9 @@ class StoredTable:
         if not self.exists():
             self._commit(1, None, rows, {})
 
-    def replace(self, rows: DataFrame, run_id: str | None = None) -> int:
-        """Make `rows` the whole table, noting the run behind them; return their number."""
-        version = self._latest_version() + 1
-        written, count = self._write(rows)
-        self._commit(version, run_id, rows, written)
-        return count
+    def replace(self, rows: DataFrame, run_id: str | None = None) -> None:
+        """Make `rows` the whole table, noting the run behind them."""
+        self._commit(self._latest_version() + 1, run_id, rows, self._write(rows))
 
     def append(self, rows: DataFrame, replacing: Collection[Month] = ()) -> None:
         """Add `rows`, and in the same commit drop what the months `replacing` held before."""
@@ -149,8 +142,7 @@ class StoredTable:
             for folder, months in commit.folders.items()
             if (remaining := [month for month in months if month not in replacing])
         }
-        written, _ = self._write(rows)
-        self._commit(commit.version + 1, commit.run_id, rows, kept | written)
+        self._commit(commit.version + 1, commit.run_id, rows, kept | self._write(rows))
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> list[Month]:
         """Delete the rows matching `keys`, add `rows`, and return the months rewritten for it.
@@ -186,23 +178,30 @@ class StoredTable:
             return rows.withColumn(self.layout.stamp, F.current_timestamp())
         return rows
 
-    def _write(self, rows: DataFrame) -> tuple[Folders, int]:
-        """Write to a folder that no reader knows yet; return it, its months and the row count."""
+    def _scan(self, commit: Commit, months: Collection[Month]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        scans = []
+        for folder, live in commit.folders.items():
+            base = f"{self.path}/{folder}"
+            partitions = [_partition(base, month) for month in live if month in months]
+            paths = partitions if self.layout.by_month else [base]
+            if paths:
+                reader = self.spark.read.schema(schema).option("basePath", base)
+                scans.append(reader.parquet(*paths))
+        return union_all(scans) if scans else empty_table(self.spark, schema)
+
+    def _write(self, rows: DataFrame) -> Folders:
+        """Write to a folder that no reader knows yet, and return it with its months."""
         folder = uuid.uuid4().hex
         base = f"{self.path}/{folder}"
-        counter = Observation()
-
-        def as_stored(rows: DataFrame) -> DataFrame:
-            return self._with_stamp(rows).observe(counter, F.count("*").alias("rows"))
-
         if self.layout.by_month:
             # Rebalancing spreads a large month over many tasks and packs small ones together.
-            balanced = as_stored(self._with_month(rows).hint("rebalance", MONTH))
+            balanced = self._with_stamp(self._with_month(rows).hint("rebalance", MONTH))
             ordered = balanced.sortWithinPartitions(MONTH, *self.layout.sort_by)
             ordered.write.partitionBy(MONTH).parquet(base)
         else:
-            as_stored(rows).write.parquet(base)
-        return {folder: self._months_in(base)}, counter.get["rows"]
+            self._with_stamp(rows).write.parquet(base)
+        return {folder: self._months_in(base)}
 
     def _months_in(self, base: str) -> list[Month]:
         names = Location(self.spark, base).entries() if self.layout.by_month else []

@@ -110,8 +110,9 @@ def quality_monitor(
     def apply(batch: MicroBatch) -> None:
         if days.written_by(batch.run_id):
             return
+        booked = trim_text(batch.rows)
         counts = (
-            flag_known_supplier(parse_invoices(trim_text(batch.rows)), suppliers)
+            flag_known_supplier(parse_invoices(booked), events.cited_suppliers(suppliers, booked))
             .withColumn("event_day", utc_date("emitido_ts"))
             .groupBy("event_day")
             .agg(*(F.expr(f"count_if({fault}) AS {name}") for name, fault in _DAILY_COUNTS.items()))
@@ -122,8 +123,8 @@ def quality_monitor(
         alarm = "missing_ids + unknown_suppliers + bad_dates > 0 AS alarm"
         days.replace(totals.selectExpr("*", alarm), batch.run_id)
 
-    booked = feed.where(F.col("operacion").isin(events.CREATED, events.CORRECTED))
-    updates = booked.drop("area_interna", "articulos").dropDuplicates(["id_evento"])
+    bookings = feed.where(F.col("operacion").isin(events.CREATED, events.CORRECTED))
+    updates = bookings.drop("area_interna", "articulos").dropDuplicates(["id_evento"])
     return LiveTable(days, updates, apply, folder, every)
 
 

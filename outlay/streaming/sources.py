@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from outlay.plans.warehouse import Workspace
 from outlay.sources.parquet import DEFAULT_FILES_PER_BATCH, stream_source
 from outlay.sources.schemas import SCHEMAS
+from outlay.sources.scratch import materialize
 from outlay.streaming import live
 from outlay.streaming.runner import LiveTable
 
@@ -24,11 +27,11 @@ def start_live_table(
     every: str | None = None,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> LiveTable:
-    """Start, or resume, one of the `LIVE_TABLES` in `<root>/live/<name>`."""
-    start, other = LIVE_TABLES[name]
+    """Start, or resume, one of the `LIVE_TABLES` in `<root>/live/<name>`.
 
-    def stream(source: str):
-        return stream_source(tables.spark, tables.data_dir, source, files_per_batch)
-
-    beside = stream(other) if other in SCHEMAS else tables[other]
+    A static table is derived once, as the stream starts.
+    """
+    start, other = LIVE_TABLES[name]
+    stream = partial(stream_source, tables.spark, tables.data_dir, files_per_batch=files_per_batch)
+    beside = stream(other) if other in SCHEMAS else materialize(tables[other])
     return start(stream("facturas_erp"), beside, f"{tables.root}/live/{name}", every)

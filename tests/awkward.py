@@ -9,11 +9,19 @@ NBSP, WIDE_SPACE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
 SUPPLIERS = [f"P{number:02}" for number in range(70)]
 AREAS = ["Obras", "Obras", "Obras", "OBRAS", "I+D / Lab", "Salud, Ambiente", "Depósito", "", None]
 CATEGORIES = ["hardware"] * 8 + ["CONSULTORIA", "Consultoría"] * 4 + ["libreria", "a/b c", "", None]
-AMOUNTS = ["15000", "15.000,0001", "7500", "7.500,00", "10000", "10000,01", "30.000", "50000", "1000"]
+AMOUNTS = ["15000", "15.000,0001", "7500", "7.500,00", "10000", "10000,01", "30.000", "50000"]
+AMOUNTS += ["1000"]
 BAD_AMOUNTS = [None, "", "0", "-5,5", "n/a", "1e3", "1,2,3", "12.5", ",5", "0,00004", "1" * 15]
 BAD_DATES = [None, "", "31/2/2025", "2025-03-01", "1/3/25", "1/3/2025 0:00", "1/1/0000", "5/5/1492"]
-ITEMS = ["A", "A", "B", "C", "a", "A|B", "A | A", f"|B{NBSP}||C|", "|", "", None, "two\nlines", 'x,"y"']
-SEASONS = [date(2024, 3, 25), date(2024, 12, 24), date(2025, 3, 25), date(2025, 9, 24), date(2026, 1, 25)]
+ITEMS = ["A", "A", "B", "C", "a", "A|B", "A | A", f"|B{NBSP}||C|"]
+ITEMS += ["|", "", None, "two\nlines", 'x,"y"']
+SEASONS = [
+    date(2024, 3, 25),
+    date(2024, 12, 24),
+    date(2025, 3, 25),
+    date(2025, 9, 24),
+    date(2026, 1, 25),
+]
 NOON = datetime(2026, 2, 1, 12, tzinfo=timezone.utc)
 
 
@@ -38,21 +46,30 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     def supplier() -> str | None:
         strangers = [None, "", "p00", "GHOST"]
-        return padded(pick(pick([SUPPLIERS[:1]] * 3 + [SUPPLIERS[:6]] * 2 + [SUPPLIERS] * 4 + [strangers])))
+        pools = [SUPPLIERS[:1]] * 3 + [SUPPLIERS[:6]] * 2 + [SUPPLIERS] * 4 + [strangers]
+        return padded(pick(pick(pools)))
 
     def invoice_id(among: int) -> str | None:
-        return pick([None, "", " "]) if chance.random() < 0.03 else padded(f"F{chance.randrange(among)}")
+        if chance.random() < 0.03:
+            return pick([None, "", " "])
+        return padded(f"F{chance.randrange(among)}")
 
     def invoice(among: int) -> tuple:
         return invoice_id(among), supplier(), amount(), padded(pick(AREAS)), day(), pick(ITEMS)
 
     def master_row(key: str | None) -> tuple:
         digits = 1_000_000 + chance.randrange(3 if key in SUPPLIERS[:6] else 60)
-        tax_id = pick([f"20-{digits}-3"] * 4 + [f"20{digits}3", "00-00000000-0", "pending", "", None])
-        name = pick([f"Firma {chance.randrange(60)} S.A.", f"FIRMA {chance.randrange(60)} sa", "...", None])
+        unusable = ["00-00000000-0", "pending", "", None]
+        tax_id = pick([f"20-{digits}-3"] * 4 + [f"20{digits}3", *unusable])
+        names = [f"Firma {chance.randrange(60)} S.A.", f"FIRMA {chance.randrange(60)} sa"]
+        name = pick([*names, "...", None])
         province = pick(["río alto", "RÍO ALTO", "santa-fe/sur", "", None])
         return tuple(map(padded, (key, tax_id, name, province, pick(CATEGORIES))))
 
+    def index_row(period: int, level: int) -> tuple:
+        measured = f"{period // 100}-{period % 100:02}-01 0:00:00"
+        return str(period), measured, f"{level},5", "1.000,5", "28/2/2026", " 1.2 "
+
     def moment() -> datetime:
         return NOON + timedelta(hours=6 * chance.randrange(-10, 10))
 
@@ -69,10 +86,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     return {
         "proveedores": [master_row(key) for key in SUPPLIERS + SUPPLIERS[:15] + [None, "", NBSP]],
         "facturas": invoices + invoices[:40] * 2 + [(None,) * 6],
-        "ipc": [
-            (str(period), f"{period // 100}-{period % 100:02}-01 0:00:00", f"{910 + 10 * step},5", "1.000,5", "28/2/2026", " 1.2 ")
-            for step, period in enumerate(periods)
-        ]
+        "ipc": [index_row(period, 910 + 10 * step) for step, period in enumerate(periods)]
         + [
             (" 202601", "2026-01-31 00:00:00", "990,5", "900", None, None),
             ("202501", "enero", "0", "1.000,5", "30/2/2026", "x"),

@@ -74,7 +74,8 @@ class Expected:
     def __getitem__(self, name: str) -> duckdb.DuckDBPyRelation:
         if name in self._statements:
             for step in (*self._statements.prerequisites(name), name):
-                self._db.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {self._statements.text(step)}")
+                query = self._statements.text(step)
+                self._db.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {query}")
         return self._db.sql(f"FROM {name}")
 
     def sql(self, query: str, *using: str) -> duckdb.DuckDBPyRelation:

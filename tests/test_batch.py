@@ -63,9 +63,11 @@ def test_the_run_reports_its_steps_and_its_verdict(first_run, expected):
 
 
 def test_staged_fact_alert_and_sourcing_rows_are_stamped(warehouse):
-    stamps = {name: "etl_ts" for name in BATCH_TABLES if name.startswith(("stage_", "fact_", "sourcing_"))}
+    prefixes = ("stage_", "fact_", "sourcing_")
+    stamps = {name: "etl_ts" for name in BATCH_TABLES if name.startswith(prefixes)}
     for name, stamp in {**stamps, "split_purchase_alerts": "alert_ts"}.items():
-        (moment,) = warehouse.storage(name).read(added_columns=True).select(stamp).distinct().collect()
+        stored = warehouse.storage(name).read(added_columns=True)
+        (moment,) = stored.select(stamp).distinct().collect()
         assert moment[stamp] is not None
 
 
@@ -95,7 +97,9 @@ def test_a_stopped_and_crashed_run_resumes_to_the_same_tables(
         assert_matches(warehouse[name], expected[name])
 
 
-def test_a_new_run_replaces_tables_and_goes_on_past_missing_files(warehouse, expected, tmp_path, caplog):
+def test_a_new_run_replaces_tables_and_goes_on_past_missing_files(
+    warehouse, expected, tmp_path, caplog
+):
     (tmp_path / "tc.csv").write_text('tipo_cambio,periodo\n"1.000,5",202602\n')
     run = run_batch(warehouse, str(tmp_path), stop_after="stage_fx")
     assert (outcomes(run)["tc"], outcomes(run)["facturas"]) == ("STORED", "SKIPPED")
@@ -121,7 +125,8 @@ def test_files_that_never_came_give_empty_raw_tables(spark, tmp_path):
 
 def test_a_validation_check_that_cannot_run_fails_the_verdict(spark, tmp_path):
     checks = report.post_run_validation(Warehouse(spark, str(tmp_path))).collect()
-    assert [(check.value, check.status, check.run_ok) for check in checks] == [(None, "WARN", False)] * 5
+    verdicts = [(check.value, check.status, check.run_ok) for check in checks]
+    assert verdicts == [(None, "WARN", False)] * 5
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
@@ -157,6 +162,10 @@ def test_command_line_loads_explores_and_runs_jobs(
     printed = capsys.readouterr().out
     assert "split_purchase_alerts" in printed and "savings_proy|7" in printed
 
+    query = "SELECT * FROM repeat_favoritism"
+    cli.main(["sql", query, "--warehouse", warehouse.root, "--output", str(tmp_path / "view")])
+    assert_matches(spark.read.parquet(str(tmp_path / "view")), expected["repeat_favoritism"])
+
     cli.main(["job", "stage_fx", "--data", awkward_dir, "--output", str(tmp_path / "fx")])
     assert_matches(spark.read.parquet(str(tmp_path / "fx")), expected["stage_fx"])
 
@@ -166,6 +175,7 @@ def test_command_line_loads_explores_and_runs_jobs(
         + ["--measures", "invoice_count", *(f"--filter={text}" for text in filters)]
     )
     wanted = expected["fact_invoices"].filter(
-        "fecha >= '2025-01-01' AND area_interna IN ('Obras', 'OBRAS') AND monto_usd IN (7500, 15000.0001)"
+        "fecha >= '2025-01-01' AND area_interna IN ('Obras', 'OBRAS') "
+        "AND monto_usd IN (7500, 15000.0001)"
     )
     assert spark.read.parquet(str(tmp_path / "n")).first().invoice_count == len(wanted) > 0

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, frame, rows_of, settings, write_sour
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 UPLOADED_AT = datetime(2026, 3, 1)
-TEXTS = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "#a", "a\nb", "a\r\nb", "\r", "\n", "ñ\t"]
+TEXTS = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "#a"]
+TEXTS += ["a\nb", "a\r\nb", "\r", "\n", "ñ\t"]
 
 
 @pytest.fixture(params=["whole files", "divided files"])
@@ -46,7 +47,8 @@ def test_files_of_one_folder_may_end_their_lines_differently(tmp_path, read_rate
     (tmp_path / "1.csv").write_bytes(f'{BOM}a,b\r\n"x\r\ny",\r\n\r\n"",2'.encode())
     (tmp_path / "2.csv").write_bytes(b'a,b\n"p\r\nq",3\n')
     (tmp_path / "3.csv.gz").write_bytes(gzip.compress(b"a,b\r\n4,5\r\n"))
-    assert_same_rows(read_rates(tmp_path), [("x\r\ny", None), ("", "2"), ("p\r\nq", "3"), ("4", "5")])
+    expected = [("x\r\ny", None), ("", "2"), ("p\r\nq", "3"), ("4", "5")]
+    assert_same_rows(read_rates(tmp_path), expected)
 
 
 @pytest.mark.parametrize("record", ["1", "1,2,3"])
@@ -106,22 +108,28 @@ def expected_uploads(data_dir: str) -> tuple[list, list]:
 @pytest.fixture(scope="module")
 def random_uploads_dir(tmp_path_factory):
     chance = random.Random(5)
-    sound = ["", "a", " ", '""', '"a,b"', '"x\r\ny"', '"\n\n"', '"a""b"', '""""', 'a"b', ' "a"', "\\", "a\rb"]
+    sound = ["", "a", " ", '""', '"a,b"', '"x\r\ny"', '"\n\n"', '"a""b"', '""""']
+    sound += ['a"b', ' "a"', "\\", "a\rb"]
 
     def record():
-        fields = chance.choices(sound * 20 + ['"a', '"a"b', '"a" ', '"""'], k=chance.choice([6] * 20 + [5, 7]))
+        broken = ['"a', '"a"b', '"a" ', '"""']
+        fields = chance.choices(sound * 20 + broken, k=chance.choice([6] * 20 + [5, 7]))
         return ",".join(fields) + chance.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"])
 
     files = [("facturas", None), (None, "a\n"), ("Facturas", "a\n"), ("facturas", ""), ("tc", BOM)]
     for _ in range(400):
-        content = chance.choice(["", BOM, "\n"]) + "".join(record() for _ in range(chance.randrange(5)))
+        content = chance.choice(["", BOM, "\n"])
+        content += "".join(record() for _ in range(chance.randrange(5)))
         files.append(("facturas", chance.choice([content, content.rstrip("\r\n")])))
-    files += [("tc", "".join(chance.choices('a,,""\n\n\r', k=chance.randrange(12)))) for _ in range(3000)]
-    rows = [(f"{number}.csv", table, UPLOADED_AT, content) for number, (table, content) in enumerate(files)]
+    for _ in range(3000):
+        files.append(("tc", "".join(chance.choices('a,,""\n\n\r', k=chance.randrange(12)))))
+    rows = [(f"{at}.csv", table, UPLOADED_AT, text) for at, (table, text) in enumerate(files)]
     return write_sources(tmp_path_factory.mktemp("uploads"), {"archivos_csv": rows})
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir", "random_uploads_dir", "empty_dir"])
+@pytest.mark.parametrize(
+    "tables", ["sample_dir", "large_sample_dir", "random_uploads_dir", "empty_dir"]
+)
 def test_uploads_agree_with_a_plain_scanner(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     report, invoices = expected_uploads(data_dir)

@@ -34,8 +34,8 @@ def test_locale_numbers(check):
         "1," + "4" * 60: "1.4444",
         "9" * 14 + ",9999": "9" * 14 + ".9999",
     }
-    unreadable = [None, "", ".", ",", "-", "1,2,3", "1e3", "1 0", "5-", "+-5", "١٢", "5\n", "1" * 15]
-    unreadable.append("9" * 14 + ",99995")
+    unreadable = [None, "", ".", ",", "-", "1,2,3", "1e3", "1 0", "5-", "+-5", "١٢", "5\n"]
+    unreadable += ["1" * 15, "9" * 14 + ",99995"]
     cases = {value: Decimal(number) for value, number in readable.items()}
     check(numbers.locale_number("value"), cases | dict.fromkeys(unreadable))
 
@@ -52,8 +52,9 @@ def test_whole_numbers(check):
 
 def test_day_month_year(check):
     real = {"4/9/2025": date(2025, 9, 4), "29/02/2024": date(2024, 2, 29), "1/1/0001": date.min}
-    unreal = ["29/2/2025", "7/19/2025", "0/1/2025", "1/1/25", "2025-09-04", "1/1/2025 0:00", "1/1/0000"]
-    check(dates.day_month_year("value"), real | dict.fromkeys([*unreal, "001/1/2025", "", None]))
+    unreal = ["29/2/2025", "7/19/2025", "0/1/2025", "1/1/25", "2025-09-04", "1/1/2025 0:00"]
+    unreal += ["1/1/0000", "001/1/2025", "", None]
+    check(dates.day_month_year("value"), real | dict.fromkeys(unreal))
 
 
 def test_local_time(check):
@@ -101,7 +102,8 @@ def test_title_case(check):
 
 
 def test_distinct_items(check):
-    cases = {"A": ["A"], "A | b||A|": ["A", "b"], "x  y|\t|z": ["x  y", "z"], "|": [], "": [], None: None}
+    cases = {"A": ["A"], "A | b||A|": ["A", "b"], "x  y|\t|z": ["x  y", "z"]}
+    cases |= {"|": [], "": [], None: None}
     check(text.distinct_items("value"), cases)
 
 

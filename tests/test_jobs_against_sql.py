@@ -26,7 +26,8 @@ def results(request, spark):
         rows.collect()
         return rows
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     with JobPool(spark, 6) as pool:
         yield {
             (case["job"], case["tables"]): pool.submit(

@@ -32,6 +32,10 @@ def fact_of(spark, monthly_spend: dict[str, list[float]]):
     )
 
 
+def month_number(period: int) -> int:
+    return period // 100 * 12 + period % 100
+
+
 def error_ratio(backtest) -> float:
     return sum(abs(row.forecast_usd - row.actual_usd) for row in backtest) / sum(
         abs(row.baseline_usd - row.actual_usd) for row in backtest
@@ -51,14 +55,17 @@ def test_backtest_error_against_the_plain_average(request, spark, tables, limit)
 
 
 def test_forecast_and_backtest_follow_the_history(spark, awkward_dir):
-    query = """SELECT area_interna, periodo // 100 * 12 + periodo % 100, sum(monto_homogeneo_usd) AS usd
-               FROM spend_facts WHERE area_interna IS NOT NULL GROUP BY ALL HAVING usd IS NOT NULL"""
-    history = {row[:2]: row[2] for row in Expected(awkward_dir).sql(query, "spend_facts").fetchall()}
+    monthly = Expected(awkward_dir).sql(
+        """SELECT area_interna, periodo, sum(monto_homogeneo_usd) AS usd FROM spend_facts
+           WHERE area_interna IS NOT NULL GROUP BY ALL HAVING usd IS NOT NULL""",
+        "spend_facts",
+    )
+    history = {(area, month_number(period)): usd for area, period, usd in monthly.fetchall()}
     areas, last = {area for area, _ in history}, max(month for _, month in history)
 
     def by_month(job):
         rows = job(spark, awkward_dir).collect()
-        return {(row.area_interna, row.periodo // 100 * 12 + row.periodo % 100): row for row in rows}
+        return {(row.area_interna, month_number(row.periodo)): row for row in rows}
 
     ahead, held_out = by_month(jobs.area_spend_forecast), by_month(jobs.area_spend_backtest)
     assert set(ahead) == {(area, last + step) for area in areas for step in range(1, 7)}
@@ -151,7 +158,8 @@ def test_an_invoices_own_amount_never_informs_its_expectation(awkward):
     invoices, _ = awkward
     target = invoices.where("monto_positivo AND fecha_ok AND articulos = 'A|B'").first().id_factura
     is_target = F.col("id_factura") == target
-    inflated = invoices.withColumn("monto_usd", F.when(is_target, 9e9).otherwise(F.col("monto_usd")))
+    amount = F.when(is_target, 9e9).otherwise(F.col("monto_usd"))
+    inflated = invoices.withColumn("monto_usd", amount)
     usual, unusual, alone = (
         anomalies.invoice_amount_anomalies(rows).where(is_target).first()
         for rows in (invoices, inflated, invoices.where(is_target))

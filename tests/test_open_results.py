@@ -49,14 +49,16 @@ def test_any_span_of_months_is_answered_from_the_sketches(spark, awkward_dir):
            WHERE periodo BETWEEN 202412 AND 202509 GROUP BY ALL""",
         "spend_facts",
     )
-    assert_same_rows(sketches.suppliers_between(monthly, 202412, 202509).collect(), exact.fetchall())
+    estimates = sketches.suppliers_between(monthly, 202412, 202509)
+    assert_same_rows(estimates.collect(), exact.fetchall())
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "large_sample_dir", "empty_dir"])
 def test_percentiles_are_billed_amounts_near_their_rank(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     exact = Expected(data_dir).sql(
-        "SELECT area_interna, category, list(monto_usd ORDER BY monto_usd) FROM spend_facts GROUP BY ALL",
+        """SELECT area_interna, category, list(monto_usd ORDER BY monto_usd)
+           FROM spend_facts GROUP BY ALL""",
         "spend_facts",
     )
     estimates = {row[:2]: row for row in marts.approx_amount_percentiles(spark, data_dir).collect()}
@@ -148,11 +150,18 @@ def test_the_consolidation_plan_does_not_depend_on_partitioning(spark, awkward_d
 
 
 def test_risk_rises_with_each_signal_and_falls_with_feasibility(spark):
-    steps = [[0, 1, 9, 10**12], [0, 1, 10**12], [0.0, 0.4, 1.0], [0, 2500, 10_000], [4.0, 1.0, 0.3, -2.0]]
+    steps = [
+        [0, 1, 9, 10**12],
+        [0, 1, 10**12],
+        [0.0, 0.4, 1.0],
+        [0, 2500, 10_000],
+        [4.0, 1.0, 0.3, -2.0],
+    ]
     figures = frame(
         spark,
         [*product(*steps), (0, 0, 0.0, 0, None)],
-        "alert_count long, critical_alerts long, max_share double, led_area_hhi long, factibilidad double",
+        "alert_count long, critical_alerts long, max_share double, "
+        "led_area_hhi long, factibilidad double",
     )
     scores = {row[:5]: row.risk_score for row in figures.select("*", risk_score()).collect()}
     assert all(0 <= score <= 100 for score in scores.values())

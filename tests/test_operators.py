@@ -40,7 +40,8 @@ def in_order(rows, key):
 
 def test_keep_first_orders_by_code_points_with_nulls_last(spark):
     ligature, emoji = "\N{LATIN SMALL LIGATURE FI}", "\N{GRINNING FACE}"
-    rows = [("k", None, "a"), ("k", "z", None), ("k", "z", "é"), ("u", emoji, ""), ("u", ligature, "")]
+    rows = [("k", None, "a"), ("k", "z", None), ("k", "z", "é")]
+    rows += [("u", emoji, ""), ("u", ligature, "")]
     kept = keep_first(frame(spark, rows, "id string, a string, b string"), "id", count_as="n")
     assert rows_of(kept) == [("k", "z", "é", 3), ("u", ligature, "", 2)]
 
@@ -79,7 +80,8 @@ def test_predecessors_carry_across_slices(spark, many_slices, skewed_rows):
         for group in in_order(skewed_rows, lambda row: row[1:])
         for previous, row in zip([None, *group], group)
     ]
-    assert_same_rows(with_predecessor(rows, ["team"], ["score", "id"], "before").collect(), expected)
+    result = with_predecessor(rows, ["team"], ["score", "id"], "before")
+    assert_same_rows(result.collect(), expected)
 
 
 @pytest.mark.parametrize(("best", "brute_force"), [(F.min, min), (F.max, max)])
@@ -91,7 +93,8 @@ def test_best_in_force_equals_a_range_join(spark, best, brute_force):
         first = start + timedelta(chance.randrange(600))
         last = first + timedelta(chance.choice([0, 1, 2, 7, 30, 100]))
         intervals.append((chance.choice("aaab"), first, last, chance.randrange(1000)))
-    days = [start + timedelta(offset) for offset in range(-3, 720)] + [date.min, date.max, start, None]
+    days = [start + timedelta(offset) for offset in range(-3, 720)]
+    days += [date.min, date.max, start, None]
     asked = [(key, day) for key in ("a", "b", "all", "unknown", None) for day in days]
 
     result = with_best_in_force(
@@ -104,7 +107,8 @@ def test_best_in_force_equals_a_range_join(spark, best, brute_force):
     )
 
     def prices(key, day):
-        return [price for k, first, last, price in intervals if k == key and day and first <= day <= last]
+        own = (interval[1:] for interval in intervals if interval[0] == key)
+        return [price for first, last, price in own if day and first <= day <= last]
 
     expected = [(key, day, brute_force(prices(key, day), default=None)) for key, day in asked]
     assert_same_rows(result.collect(), expected)
@@ -121,12 +125,18 @@ def test_components_of_chains_stars_and_cycles(spark):
     }
     links = [link for edges in components.values() for link in edges]
     expected = {
-        (node, root) for root, edges in components.items() for link in edges for node in link if node != root
+        (node, root)
+        for root, edges in components.items()
+        for link in edges
+        for node in link
+        if node != root
     }
     assert_same_rows(connected_components(frame(spark, links, "a int, b int")).collect(), expected)
 
 
-@pytest.mark.parametrize(("sets", "elements", "pairs"), [(1500, 400, 15000), (300, 600, 1500), (1, 1, 0)])
+@pytest.mark.parametrize(
+    ("sets", "elements", "pairs"), [(1500, 400, 15000), (300, 600, 1500), (1, 1, 0)]
+)
 def test_cover_is_complete_irredundant_and_near_greedy(spark, sets, elements, pairs):
     chance = random.Random(4)
     memberships = {(chance.randrange(sets), chance.randrange(elements)) for _ in range(pairs)}
@@ -134,5 +144,6 @@ def test_cover_is_complete_irredundant_and_near_greedy(spark, sets, elements, pa
     kept = [owner for (owner,) in cover.collect()]
     sources = Counter(item for owner, item in memberships if owner in kept)
     assert set(sources) == {item for _, item in memberships}
-    assert sorted(kept) == sorted({o for o, item in memberships if o in kept and sources[item] == 1})
+    needed = {owner for owner, item in memberships if owner in kept and sources[item] == 1}
+    assert sorted(kept) == sorted(needed)
     assert len(kept) <= 1.25 * greedy_cover_size(memberships)

@@ -57,7 +57,9 @@ def test_a_hot_month_is_written_by_many_tasks(spark, as_on_a_cluster, skewed, tm
     assert len(table.read([202502]).inputFiles()) >= 8
 
 
-def test_the_fact_joins_suppliers_once_and_broadcasts_only_months(spark, as_on_a_cluster, sample_dir):
+def test_the_fact_joins_suppliers_once_and_broadcasts_only_months(
+    spark, as_on_a_cluster, sample_dir
+):
     fact = Workspace(spark, sample_dir)["fact_invoices"]
     plan = executed_plan(fact)
     assert plan.count("SortMergeJoin [id_proveedor") == 1

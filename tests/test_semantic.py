@@ -40,7 +40,8 @@ def test_filters_on_own_joined_and_aggregated_fields(tables, expected):
         "monto_positivo": True,
         "invoice_count": Between(low=25),
     }
-    request = Request("fact_invoices", ["area_interna"], ["supplier_count", "avg_invoice_usd"], filters)
+    measures = ["supplier_count", "avg_invoice_usd"]
+    request = Request("fact_invoices", ["area_interna"], measures, filters)
     wanted = expected.sql(
         """SELECT area_interna, count(DISTINCT id_proveedor), avg(monto_usd) FROM spend_facts
            WHERE coalesce(provincia, 'Río Alto') = 'Río Alto' AND monto_usd <= 20000

@@ -19,7 +19,7 @@ ROWS = [("a", 202501, 3), ("b", 202501, 1), ("c", 202502, 2), ("d", 202503, 4),
 @pytest.fixture
 def table(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), Layout(True, sort_by=("amount",), stamp="etl_ts"))
-    assert stored.replace(frame(spark, ROWS, COLUMNS)) == len(ROWS)
+    stored.replace(frame(spark, ROWS, COLUMNS))
     return stored
 
 
@@ -41,7 +41,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table):
     earlier = table.read()
-    assert table.replace(earlier.limit(0)) == 0
+    table.replace(earlier.limit(0))
     assert rows_of(table.read()) == []
     assert rows_of(earlier) == ROWS
 

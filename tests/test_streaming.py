@@ -25,6 +25,9 @@ STATEMENTS = {
     "preauthorization": "stream_preauthorization",
 }
 STREAMED = ("facturas_erp", "autorizaciones")
+# A crash after each commit that a micro-batch makes: three of the streams make two.
+CRASHES = [(name, 1) for name in STATEMENTS]
+CRASHES += [(name, 2) for name in ("split_alerts", "monthly_spend", "preauthorization")]
 
 
 class Inbox:
@@ -48,48 +51,61 @@ class Inbox:
         return start_live_table(self.tables, live_table, files_per_batch=1).final_rows()
 
 
-@pytest.mark.parametrize(
-    ("live_table", "crash_after"),
-    [(name, 1) for name in STATEMENTS]
-    + [(name, 2) for name in ("split_alerts", "monthly_spend", "preauthorization")],
-)
-def test_shuffled_batches_with_a_restart_and_a_crash_after_each_commit(
-    spark, awkward_dir, tmp_path, monkeypatch, live_table, crash_after
-):
-    inbox, chance = Inbox(spark, tmp_path), random.Random(6)
-    streamed = {name: awkward_tables()[name] for name in STREAMED}
-    for name, rows in streamed.items():
-        chance.shuffle(rows)
-        inbox.deliver(name, rows[0::3])
-    assert not inbox.catch_up(live_table).isEmpty()
-
-    for name, rows in streamed.items():
-        inbox.deliver(name, rows[1::3])
+@pytest.fixture(scope="module")
+def interrupted_runs(spark, tmp_path_factory):
+    """Every live table fed in three shuffled parts, with a restart and a crash; side by side."""
+    commits_left = {}
     create = Location.create
-    commits = count(1)
 
-    def create_then_crash(file, content):
+    def create_and_maybe_crash(file, content):
         create(file, content)
-        if next(commits) == crash_after:
-            raise RuntimeError("power cut")
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(Location, "create", create_then_crash)
-        inbox.catch_up(live_table)
-
-    for name, rows in streamed.items():
-        inbox.deliver(name, rows[2::3] + rows[:90])
+        root = file.path.partition("/live/")[0]
+        if root in commits_left:
+            commits_left[root] -= 1
+            if commits_left[root] == 0:
+                raise RuntimeError("power cut")
+
+    def run(folder, live_table, crash_after):
+        inbox, chance = Inbox(spark, folder), random.Random(crash_after)
+        tables = awkward_tables()
+        streamed = {name: chance.sample(tables[name], len(tables[name])) for name in STREAMED}
+        for name, rows in streamed.items():
+            inbox.deliver(name, rows[0::3])
+        assert not inbox.catch_up(live_table).isEmpty()
+
+        for name, rows in streamed.items():
+            inbox.deliver(name, rows[1::3])
+        commits_left[inbox.tables.root] = crash_after
+        with pytest.raises(Exception, match="power cut"):
+            inbox.catch_up(live_table)
+
+        for name, rows in streamed.items():
+            inbox.deliver(name, rows[2::3] + rows[:90])
+        return inbox.catch_up(live_table)
+
+    with pytest.MonkeyPatch.context() as patch, JobPool(spark) as pool:
+        patch.setattr(Location, "create", create_and_maybe_crash)
+        return {case: pool.submit(run, tmp_path_factory.mktemp("inbox"), *case) for case in CRASHES}
+
+
+@pytest.mark.parametrize(("live_table", "crash_after"), CRASHES)
+def test_order_batches_restarts_and_crashes_leave_no_trace(
+    interrupted_runs, awkward_dir, live_table, crash_after
+):
     expected = Expected(awkward_dir)[STATEMENTS[live_table]]
     assert len(expected) > 0
-    assert_matches(inbox.catch_up(live_table).select(*expected.columns), expected)
+    rows = interrupted_runs[live_table, crash_after].result()
+    assert_matches(rows.select(*expected.columns), expected)
 
 
 def test_an_alert_is_raised_by_a_late_invoice_and_withdrawn_with_it(spark, tmp_path):
     def event(number, operation, invoice, day):
-        return number, datetime(2026, 3, number), operation, invoice, "P00", "8000", "Obras", day, "A"
+        emitted = datetime(2026, 3, number)
+        return number, emitted, operation, invoice, "P00", "8000", "Obras", day, "A"
 
     def anchors():
-        return rows_of(inbox.catch_up("split_alerts").select("anchor_invoice", "window_invoice_count"))
+        alerts = inbox.catch_up("split_alerts")
+        return rows_of(alerts.select("anchor_invoice", "window_invoice_count"))
 
     inbox = Inbox(spark, tmp_path)
     assert anchors() == []
