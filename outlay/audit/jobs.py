@@ -37,7 +37,7 @@ def split_purchase_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the alerts and publish their summary by severity, area and category as a view."""
     tables = Workspace(spark, data_dir)
-    tables.publish("split_purchase_alerts")
+    tables.require("split_purchase_alerts")
     return tables.publish("split_purchase_summary")
 
 
@@ -94,7 +94,7 @@ def hhi_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_favoritism(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact and publish the suppliers that repeatedly lead an area as a view."""
     tables = Workspace(spark, data_dir)
-    tables.publish("fact_invoices")
+    tables.require("fact_invoices")
     return tables.publish("repeat_favoritism")
 
 

@@ -18,14 +18,14 @@ from outlay.functions.numbers import TOTAL, ratio
 from outlay.functions.tiers import tier
 from outlay.marts.fact import with_supplier
 from outlay.operators.joins import lookup
-from outlay.staging.invoices import AUDITABLE
+from outlay.staging.invoices import AUDITABLE, COUNTS_AS_SPEND
 
 PAIR = ("id_proveedor", "area_interna")
 
 
-def audited_invoices(invoices: DataFrame) -> DataFrame:
-    """The staged invoices that the rule can judge: all flags true, and an area."""
-    return invoices.where(f"{AUDITABLE} AND area_interna IS NOT NULL").selectExpr(
+def audited_invoices(invoices: DataFrame, gate: str = AUDITABLE) -> DataFrame:
+    """The staged invoices that the rule can judge: those that pass the gate and have an area."""
+    return invoices.where(f"{gate} AND area_interna IS NOT NULL").selectExpr(
         "id_factura", *PAIR, "fecha_parsed AS fecha", "monto_usd"
     )
 
@@ -73,9 +73,10 @@ def split_purchase_alerts(
 
     A single invoice above the limit alerts too; `window_invoice_count` shows it.
     """
-    anchors = audited_invoices(invoices)
+    # Unknown suppliers drop out when the few alerted windows are joined to the dimension.
+    anchors = audited_invoices(invoices, gate=COUNTS_AS_SPEND)
     windows = alerted_windows(anchors, PAIR, limit_usd=limit_usd, window_days=window_days)
-    described = with_supplier(windows, suppliers, "supplier_name", "category")
+    described = with_supplier(windows, suppliers, "supplier_name", "category", how="inner")
     alerts = lookup(anchors, described, [*PAIR, "fecha"], "inner").selectExpr(
         "md5(concat(id_factura, string(window_start), string(fecha))) AS alert_id",
         "id_factura AS anchor_invoice",

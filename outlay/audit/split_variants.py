@@ -21,6 +21,7 @@ from outlay.audit.split_purchases import (
 from outlay.functions.numbers import sum_of_totals
 from outlay.operators.joins import lookup
 from outlay.sourcing.items import PURCHASED
+from outlay.staging.invoices import COUNTS_AS_SPEND
 
 TRIAL_WINDOW_DAYS = (3, 7, 14, 30)
 TRIAL_LIMITS_USD = (10_000, 15_000, 30_000)
@@ -46,11 +47,9 @@ def split_alerts_by_tax_id(invoices: DataFrame, suppliers: DataFrame) -> DataFra
     `missed_by_supplier_rule` marks those where no single id does.
     """
     limit = policy.DIRECT_PURCHASE_LIMIT_USD
-    taxpayers = shared_tax_numbers(suppliers)
-    daily = daily_totals(
-        lookup(audited_invoices(invoices), taxpayers, ["id_proveedor"], "inner"),
-        ["tax_number", *PAIR],
-    )
+    spend = audited_invoices(invoices, gate=COUNTS_AS_SPEND)
+    of_taxpayers = lookup(spend, shared_tax_numbers(suppliers), ["id_proveedor"], "inner")
+    daily = daily_totals(of_taxpayers, ["tax_number", *PAIR])
     # A supplier's day counts towards the windows that end on it and on each following day.
     per_supplier = (
         daily.withColumn("age", F.expr(f"explode(sequence(0, {policy.SPLIT_WINDOW_DAYS - 1}))"))

@@ -12,7 +12,7 @@ from outlay.plans.batch import run_batch
 from outlay.plans.catalog import TABLES
 from outlay.plans.incremental import apply_feed
 from outlay.plans.inventory import table_inventory
-from outlay.plans.warehouse import WAREHOUSE_SETTING, Warehouse, Workspace
+from outlay.plans.warehouse import REUSE_SETTING, WAREHOUSE_SETTING, Warehouse, Workspace
 from outlay.quality.report import quality_report
 from outlay.registry import all_jobs
 from outlay.semantic.model import EXPLORES
@@ -50,6 +50,8 @@ def _batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.warehouse:
         spark.conf.set(WAREHOUSE_SETTING, options.warehouse)
+    if options.reuse:
+        spark.conf.set(REUSE_SETTING, "true")
     return all_jobs()[options.name](spark, options.data)
 
 
@@ -116,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command("job", _job, "run one job on Parquet sources", data=True, needs_warehouse=False)
     job.add_argument("name", choices=all_jobs(), metavar="NAME", help="see the list command")
+    job.add_argument("--reuse", action="store_true", help="start from the warehouse's tables")
 
     command("quality", _quality, "run the twenty data-quality checks on the warehouse")
     command("feed", _feed, "apply the change feed to the warehouse", data=True)

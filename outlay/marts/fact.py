@@ -47,6 +47,8 @@ def fact_invoices(invoices: DataFrame, suppliers: DataFrame, time: DataFrame) ->
     )
 
 
-def with_supplier(rows: DataFrame, suppliers: DataFrame, *attributes: str) -> DataFrame:
-    """Add `attributes` of the supplier dimension by `id_proveedor`; null for unknown suppliers."""
-    return lookup(rows, suppliers.select("id_proveedor", *attributes), ["id_proveedor"])
+def with_supplier(
+    rows: DataFrame, suppliers: DataFrame, *attributes: str, how: str = "left"
+) -> DataFrame:
+    """Add supplier `attributes` by `id_proveedor`. Unknown ones get nulls, or with 'inner' go."""
+    return lookup(rows, suppliers.select("id_proveedor", *attributes), ["id_proveedor"], how)

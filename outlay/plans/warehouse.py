@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from outlay.sources.scratch import Scratch, materialize
 from outlay.sources.store import StoredTable
 
 WAREHOUSE_SETTING = "spark.outlay.warehouse.dir"
+REUSE_SETTING = "spark.outlay.warehouse.reuse"
 
 
 class Warehouse:
@@ -50,11 +51,10 @@ class Warehouse:
         self.storage(name).replace(rows)
         return self.storage(name).read()
 
-    def publish_together(self, tables: Mapping[str, DataFrame] | Iterable[str]) -> None:
-        """Publish independent tables side by side, given by name or with their rows."""
-        contents = tables if isinstance(tables, Mapping) else dict.fromkeys(tables)
+    def publish_together(self, tables: Mapping[str, DataFrame | None]) -> None:
+        """Publish independent tables side by side."""
         with JobPool(self.spark) as pool:
-            writes = [pool.submit(self.publish, name, rows) for name, rows in contents.items()]
+            writes = [pool.submit(self.publish, name, rows) for name, rows in tables.items()]
         for write in writes:
             write.result()
 
@@ -69,34 +69,53 @@ class Warehouse:
 class Workspace(Warehouse):
     """A warehouse for one job over a folder of Parquet sources.
 
-    `workspace[name]` is a source table, a table that this job has published, or else the table's
-    lazy derivation from the sources, so a job stores only what it chooses to. Published tables go
-    to `root`, else to the folder named by `spark.outlay.warehouse.dir`, else to a scratch folder
-    that lasts as long as the application.
+    `workspace[name]` is a source table, a table that this job has stored, or else the table's lazy
+    derivation from the sources, so a job stores only what it chooses to. Published tables go to
+    `root`, else to the folder named by `spark.outlay.warehouse.dir`, else to a scratch folder that
+    lasts as long as the application.
+
+    With `spark.outlay.warehouse.reuse` set to true, tables that an earlier run stored in that
+    folder count as stored too, so that many jobs can share one staging of the sources.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         root = root or spark.conf.get(WAREHOUSE_SETTING, None) or Scratch(spark).path
         super().__init__(spark, root)
         self.data_dir = data_dir
+        self._reuse = spark.conf.get(REUSE_SETTING, "false") == "true"
         self._stored: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self._holds(name):
+            return self._stored[name]
         if name in SCHEMAS:
             return read_source(self.spark, self.data_dir, name)
-        rows = self._stored.get(name, self._derived.get(name))
+        rows = self._derived.get(name)
         if rows is None:
             rows = self._derived[name] = self.derive(name)
         return rows
 
     def publish(self, name: str, rows: DataFrame | None = None) -> DataFrame:
-        stored = self._stored[name] = super().publish(name, rows)
-        self._derived = {}
-        return stored
+        return self._remember(name, super().publish(name, rows))
+
+    def require(self, *names: str) -> None:
+        """Publish those of some independent tables that are not stored yet."""
+        self.publish_together({name: None for name in names if not self._holds(name)})
 
     def keep(self, *names: str) -> None:
         """Compute tables, in order, that the job will read many times, without publishing them."""
         for name in names:
-            self._stored[name] = materialize(self[name])
-            self._derived = {}
+            if not self._holds(name):
+                self._remember(name, materialize(self[name]))
+
+    def _holds(self, name: str) -> bool:
+        reusable = self._reuse and name in TABLES and name not in self._stored
+        if reusable and self.storage(name).exists():
+            self._stored[name] = self.storage(name).read()
+        return name in self._stored
+
+    def _remember(self, name: str, rows: DataFrame) -> DataFrame:
+        self._stored[name] = rows
+        self._derived = {}
+        return rows

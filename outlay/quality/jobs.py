@@ -18,9 +18,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged, fact and alert tables, then check what was stored and give a verdict."""
     tables = Workspace(spark, data_dir)
-    tables.publish("stage_suppliers")
-    tables.publish("stage_invoices")
-    tables.publish_together(["fact_invoices", "split_purchase_alerts"])
+    tables.require("stage_suppliers")
+    tables.require("stage_invoices")
+    tables.require("fact_invoices", "split_purchase_alerts")
     return report.post_run_validation(tables)
 
 

@@ -13,6 +13,7 @@ from outlay.audit.concentration import audited_supplier_spend, hhi_by_area
 from outlay.plans.warehouse import Workspace
 from outlay.semantic.model import ALERTS, CONCENTRATION, HHI, SOURCING
 from outlay.semantic.requests import ROLLED_UP, Between, Request, answer, answer_dashboard
+from outlay.sources.scratch import materialize
 
 SPEND_MEASURES = ("raw_usd_spend", "homogeneous_usd_spend")
 INVOICE_MEASURES = (
@@ -98,7 +99,7 @@ def explore_invoice_drill(
 ) -> DataFrame:
     """The invoices above the direct-purchase limit in a date range, reading only its months."""
     tables = Workspace(spark, data_dir)
-    tables.publish("fact_invoices")
+    tables.require("fact_invoices")
     who = ["id_factura", "supplier_name", "cuit", "category", "area_interna"]
     request = Request(
         "fact_invoices",
@@ -124,8 +125,8 @@ def explore_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean concentration index and the high-risk areas per label, and in a TOTAL row."""
-    tables = Workspace(spark, data_dir)
-    tables.publish("hhi_by_area", hhi_by_area(audited_supplier_spend(tables["fact_invoices"])))
+    supplier_spend = audited_supplier_spend(Workspace(spark, data_dir)["fact_invoices"])
+    tables = {"hhi_by_area": materialize(hhi_by_area(supplier_spend))}
     by_label = answer(tables, Request("hhi_by_area", ["hhi_label"], list(HHI.measures)))
     overall = answer(tables, Request("hhi_by_area", [], list(HHI.measures)))
     return by_label.unionByName(overall.withColumn("hhi_label", F.lit("TOTAL")))

@@ -9,8 +9,9 @@ from outlay import policy
 from outlay.functions.numbers import AMOUNT, ratio, sum_of_totals
 from outlay.functions.text import distinct_items
 
-# Item rows that stand for a real purchase from a known supplier.
-PURCHASED = "fk_valido AND fecha IS NOT NULL AND item_usd > 0"
+# Item rows that stand for real spend, and for a purchase from a known supplier.
+BILLED = "fecha IS NOT NULL AND item_usd > 0"
+PURCHASED = f"fk_valido AND {BILLED}"
 
 
 def invoice_items(invoices: DataFrame) -> DataFrame:

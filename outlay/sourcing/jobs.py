@@ -16,7 +16,7 @@ def sourcing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def executive_savings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the candidates and publish the top ones' spend and savings range as a view."""
     tables = Workspace(spark, data_dir)
-    tables.publish("sourcing_candidates")
+    tables.require("sourcing_candidates")
     return tables.publish("executive_savings_summary")
 
 

@@ -13,8 +13,8 @@ from outlay.marts.fact import with_supplier
 from outlay.operators.ordered import with_running_totals
 from outlay.operators.set_cover import minimal_cover
 from outlay.sources.scratch import materialize
-from outlay.sourcing.items import PURCHASED
-from outlay.staging.invoices import AUDITABLE
+from outlay.sourcing.items import BILLED
+from outlay.staging.invoices import AUDITABLE, COUNTS_AS_SPEND
 
 
 def supplier_pareto(fact: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def small_supplier_phaseout(
     last_month = cpi.agg(F.max("periodo_ipc").alias("base")).select(period_start("base")).scalar()
     first_day, last_day = F.add_months(last_month, -11), F.last_day(last_month)
     small = (
-        invoices.where(AUDITABLE)
+        invoices.where(COUNTS_AS_SPEND)
         .where(F.col("fecha_parsed").between(first_day, last_day))
         .groupBy("id_proveedor")
         .agg(
@@ -66,7 +66,7 @@ def small_supplier_phaseout(
     )
     in_force = agreements.where(last_day.between(F.col("valid_from"), F.col("valid_to")))
     unbound = small.join(in_force.select("id_proveedor").distinct(), "id_proveedor", "left_anti")
-    return with_supplier(unbound, suppliers, "supplier_name", "category").select(
+    return with_supplier(unbound, suppliers, "supplier_name", "category", how="inner").select(
         "id_proveedor", "supplier_name", "category", *small.columns[1:]
     )
 
@@ -77,7 +77,7 @@ def supplier_consolidation_plan(items: DataFrame, suppliers: DataFrame) -> DataF
     A supplier offers the items it has billed. Every kept supplier is the only kept source of some
     item in its category.
     """
-    billed = items.where(PURCHASED).select("id_proveedor", "sku").distinct()
+    billed = items.where(BILLED).select("id_proveedor", "sku").distinct()
     offers = materialize(with_supplier(billed, suppliers, "category").where("category != ''"))
     kept = minimal_cover(offers, "id_proveedor", ["category", "sku"])
     return (

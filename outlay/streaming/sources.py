@@ -7,7 +7,6 @@ from functools import partial
 from outlay.plans.warehouse import Workspace
 from outlay.sources.parquet import DEFAULT_FILES_PER_BATCH, stream_source
 from outlay.sources.schemas import SCHEMAS
-from outlay.sources.scratch import materialize
 from outlay.streaming import live
 from outlay.streaming.runner import LiveTable
 
@@ -33,5 +32,9 @@ def start_live_table(
     """
     start, other = LIVE_TABLES[name]
     stream = partial(stream_source, tables.spark, tables.data_dir, files_per_batch=files_per_batch)
-    beside = stream(other) if other in SCHEMAS else materialize(tables[other])
+    if other in SCHEMAS:
+        beside = stream(other)
+    else:
+        tables.keep(other)
+        beside = tables[other]
     return start(stream("facturas_erp"), beside, f"{tables.root}/live/{name}", every)

@@ -10,12 +10,14 @@ from outlay import Warehouse, cli, run_batch
 from outlay.plans import inventory
 from outlay.plans.catalog import BATCH_TABLES, TABLES
 from outlay.plans.incremental import apply_feed
+from outlay.plans.warehouse import REUSE_SETTING, WAREHOUSE_SETTING
 from outlay.quality import jobs as quality_jobs
 from outlay.quality import report
+from outlay.registry import all_jobs
 from outlay.sources.csv_files import write_csv
 from outlay.sources.parquet import read_source
 from outlay.sources.schemas import CSV_COLUMNS
-from tests.support import Expected, assert_matches, assert_same_rows
+from tests.support import Expected, assert_matches, assert_same_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -148,12 +150,27 @@ def test_a_broken_quality_check_does_not_stop_the_others(warehouse, expected, mo
 def test_the_feed_leaves_what_a_full_rebuild_would(spark, warehouse, expected, awkward_dir):
     feed = read_source(spark, awkward_dir, "facturas_erp")
     assert_matches(apply_feed(warehouse, feed), expected["split_alert_changes"])
+    files = sorted(warehouse["fact_invoices"].inputFiles())
     assert apply_feed(warehouse, feed).isEmpty()
+    assert sorted(warehouse["fact_invoices"].inputFiles()) == files
     assert_matches(warehouse["stage_invoices"], expected["invoice_feed_merge"])
     for name in ("fact_invoices", "split_purchase_alerts", "hhi_by_area", "executive_kpi_summary"):
         assert_same_rows(warehouse[name].collect(), warehouse.derive(name).collect())
 
 
+@pytest.mark.parametrize("job", ["hhi_trailing_year", "repeat_favoritism", "dq_reconciliation"])
+def test_jobs_can_start_from_the_stored_tables_alone(spark, warehouse, expected, tmp_path, job):
+    with settings(spark, {WAREHOUSE_SETTING: warehouse.root, REUSE_SETTING: "true"}):
+        assert_matches(all_jobs()[job](spark, str(tmp_path / "no sources")), expected[job])
+    assert warehouse.storage("fact_invoices").latest_commit().version == 1
+
+
+def test_without_reuse_a_job_replaces_its_table_from_the_sources(spark, warehouse, empty_dir):
+    with settings(spark, {WAREHOUSE_SETTING: warehouse.root}):
+        assert all_jobs()["dim_suppliers"](spark, empty_dir).isEmpty()
+    assert warehouse["dim_suppliers"].isEmpty()
+
+
 def test_command_line_loads_explores_and_runs_jobs(
     spark, warehouse, expected, csv_dir, awkward_dir, tmp_path, capsys
 ):

@@ -53,6 +53,17 @@ def test_any_span_of_months_is_answered_from_the_sketches(spark, awkward_dir):
     assert_same_rows(estimates.collect(), exact.fetchall())
 
 
+def test_the_empty_supplier_id_is_counted_and_the_missing_one_is_not(spark):
+    invoices = frame(
+        spark,
+        [(None, "missing", 202501, True, True), ("", "empty", 202501, True, True)],
+        "id_proveedor string, area_interna string, periodo bigint, "
+        "monto_positivo boolean, fecha_ok boolean",
+    )
+    estimates = sketches.suppliers_between(sketches.monthly_supplier_sketches(invoices), 0, 202512)
+    assert rows_of(estimates) == [("empty", 1, 1), ("missing", 1, 0)]
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "large_sample_dir", "empty_dir"])
 def test_percentiles_are_billed_amounts_near_their_rank(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
