@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.plans.batch import run_batch
-from outlay.plans.catalog import TABLES
 from outlay.plans.incremental import apply_feed
 from outlay.plans.inventory import table_inventory
+from outlay.plans.retention import superseded_folders
 from outlay.plans.warehouse import REUSE_SETTING, WAREHOUSE_SETTING, Warehouse, Workspace
 from outlay.quality.report import quality_report
 from outlay.registry import all_jobs
@@ -80,9 +80,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    tables = map(Warehouse(spark, options.warehouse).storage, TABLES)
-    folders = [(path,) for table in tables if table.exists() for path in table.superseded_folders()]
-    return spark.createDataFrame(folders, "folder string")
+    folders = superseded_folders(Warehouse(spark, options.warehouse))
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 
 def _filter(text: str) -> tuple[str, object]:

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.sources.files import Location
 from outlay.sources.store import StoredTable
 
 _ROW_COUNTS = {"invoices": "invoice_rows", "alerts": "alert_rows", "suppliers": "supplier_rows"}
@@ -46,6 +47,15 @@ def publish_area_extracts(
     return index.read()
 
 
+def superseded_editions(spark: SparkSession, root: str) -> list[str]:
+    """The editions that the index no longer points to. Ask only while no run is under way."""
+    editions, index = Location(spark, f"{root}/editions"), StoredTable(spark, f"{root}/index")
+    if not editions.exists():
+        return []
+    current = index.read().agg(F.min("folder")).first()[0] if index.exists() else None
+    return [f"{editions.path}/{name}" for name in editions.entries() if name not in (current or "")]
+
+
 def _write_dataset(rows: DataFrame, name: str, edition: str) -> None:
     # Rebalancing spreads a large area over many tasks and packs small ones together.
     placed = (

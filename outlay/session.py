@@ -14,10 +14,13 @@ INPUT_BYTES_PER_PARTITION = 32 * 1024**2
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Hot join keys and hot months are split at run time by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2,000 partitions Spark reports only average block sizes, which would hide that skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Most jobs share their first stages; these let them share the compiled code as well.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -35,6 +35,10 @@ class Location:
             return {f"{self.path}/{name}": size for name, size in self.entries().items()}
         return {self.path: status.getLen()}
 
+    def matches(self) -> list[str]:
+        """The paths that this location names when it is read as a glob."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]
+
     def total_size(self) -> int:
         """The bytes in and below this location."""
         return self._fs.getContentSummary(self._path).getLength()

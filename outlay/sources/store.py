@@ -199,13 +199,13 @@ class StoredTable:
             balanced = self._with_stamp(self._with_month(rows).hint("rebalance", MONTH))
             ordered = balanced.sortWithinPartitions(MONTH, *self.layout.sort_by)
             ordered.write.partitionBy(MONTH).parquet(base)
-        else:
-            self._with_stamp(rows).write.parquet(base)
-        return {folder: self._months_in(base)}
+            return {folder: self._months_in(base)}
+        self._with_stamp(rows).write.parquet(base)
+        return {folder: []}
 
     def _months_in(self, base: str) -> list[Month]:
-        names = Location(self.spark, base).entries() if self.layout.by_month else []
-        values = (name.removeprefix(f"{MONTH}=") for name in names)
+        names, prefix = Location(self.spark, base).entries(), f"{MONTH}="
+        values = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
         return [None if value == _NO_MONTH else int(value) for value in values]
 
     def _commit(self, version: int, run_id: str | None, rows: DataFrame, folders: Folders) -> None:
@@ -227,5 +227,11 @@ class StoredTable:
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=missing) - 1
 
 
+def find_tables(spark: SparkSession, pattern: str) -> list[StoredTable]:
+    """The stored tables whose path matches a glob, for housekeeping; their layout is not known."""
+    commits = Location(spark, f"{pattern}/_commits").matches()
+    return [StoredTable(spark, path.removesuffix("/_commits")) for path in commits]
+
+
 def _partition(base: str, month: Month) -> str:
     return f"{base}/{MONTH}={_NO_MONTH if month is None else month}"

@@ -49,10 +49,15 @@ class ChangeLog:
     def exchange(self, leaving: DataFrame, arriving: DataFrame) -> None:
         """In one commit, retract the current rows `leaving` and add the rows `arriving`."""
         self.log.append(_signed(arriving, 1).unionByName(_signed(leaving, -1)))
-        appends = self.log.latest_commit().folders_per_month()
-        if crowded := [month for month, count in appends.items() if count > self._compact_after]:
+        if crowded := self._crowded_months():
             self.log.append(_signed(self.read(crowded), 1), replacing=crowded)
 
+    def _crowded_months(self) -> list[Month]:
+        commit = self.log.latest_commit()
+        # Stray changes to many old months would otherwise keep very many folders in use.
+        allowed = 1 if len(commit.folders) > 4 * self._compact_after else self._compact_after
+        return [month for month, folders in commit.folders_per_month().items() if folders > allowed]
+
 
 def _signed(rows: DataFrame, sign: int) -> DataFrame:
     return rows.withColumn(_SIGN, F.lit(sign))

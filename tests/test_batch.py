@@ -125,6 +125,16 @@ def test_files_that_never_came_give_empty_raw_tables(spark, tmp_path):
         run_batch(warehouse, str(tmp_path), stop_after="lunch")
 
 
+def test_a_file_that_comes_before_the_restart_reaches_the_later_layers(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    run_batch(warehouse, str(tmp_path), run_id="night", stop_after="staging")
+    (tmp_path / "tc.csv").write_text("tipo_cambio,periodo\n5,202602\n")
+    run_batch(warehouse, str(tmp_path), run_id="night", stop_after="raw")
+    resumed = outcomes(run_batch(warehouse, str(tmp_path), run_id="night", stop_after="staging"))
+    assert (resumed["tc"], resumed["stage_fx"], resumed["stage_cpi"]) == ("KEPT", "STORED", "KEPT")
+    assert warehouse["stage_fx"].count() == 1
+
+
 def test_a_validation_check_that_cannot_run_fails_the_verdict(spark, tmp_path):
     checks = report.post_run_validation(Warehouse(spark, str(tmp_path))).collect()
     verdicts = [(check.value, check.status, check.run_ok) for check in checks]

@@ -30,7 +30,7 @@ def read_rates(request, spark):
         return read_csv(spark, str(path), "tc", one_task_bytes=limit).collect()
 
     tiny_blocks = {
-        "spark.sql.files.maxPartitionBytes": "331",
+        "spark.sql.files.maxPartitionBytes": "907",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, tiny_blocks):
@@ -51,8 +51,8 @@ def test_files_of_one_folder_may_end_their_lines_differently(tmp_path, read_rate
     assert_same_rows(read_rates(tmp_path), expected)
 
 
-@pytest.mark.parametrize("record", ["1", "1,2,3"])
-def test_a_record_with_another_field_count_fails_the_file(tmp_path, read_rates, record):
+@pytest.mark.parametrize("record", ["1", "1,2,3", '"1,2', '1,"2\n3,"4"'])
+def test_a_malformed_record_fails_the_file(tmp_path, read_rates, record):
     (tmp_path / "tc.csv").write_text(f"a,b\n1,2\n{record}\n")
     with pytest.raises(Exception, match="tc.csv"):
         read_rates(tmp_path / "tc.csv")

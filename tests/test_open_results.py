@@ -8,10 +8,11 @@ from pathlib import Path
 
 import pytest
 
-from outlay import Workspace
+from outlay import Warehouse, Workspace
 from outlay.audit.supplier_risk import risk_score
 from outlay.marts import extracts, sketches
 from outlay.marts import jobs as marts
+from outlay.plans.retention import superseded_folders
 from outlay.sourcing import jobs as sourcing
 from tests.support import (
     Expected,
@@ -121,12 +122,14 @@ def test_a_rerun_replaces_the_extracts(spark, tmp_path):
         rows = [(area, Decimal(1)) for area in areas]
         fact = frame(spark, rows, "area_interna string, monto_usd decimal(18,4)")
         none = fact.select("area_interna").limit(0)
-        return extracts.publish_area_extracts(fact, none, none, str(tmp_path)).collect()
+        return extracts.publish_area_extracts(fact, none, none, f"{tmp_path}/extracts").collect()
 
-    assert len(publish("closed", "../x" * 200, None)) == 2
+    earlier, _ = publish("closed", "../x" * 200, None)
     (row,) = publish("open")
     assert (row.area_interna, *row[2:]) == ("open", 1, 0, 0, 1)
     assert list(Path(row.folder).parent.glob("area=*")) == [Path(row.folder)]
+    old_index, old_edition = superseded_folders(Warehouse(spark, str(tmp_path)))
+    assert "/extracts/index/" in old_index and Path(old_edition) == Path(earlier.folder).parent
     assert publish() == []
 
 

@@ -7,9 +7,10 @@ from outlay import Workspace
 from outlay.audit import concentration
 from outlay.operators.joins import lookup
 from outlay.operators.ordered import with_running_totals
+from outlay.registry import all_jobs
 from outlay.session import SHUFFLE_PARTITIONS, fit_shuffles_to
 from outlay.sources.store import Layout, StoredTable
-from tests.support import executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, settings
 
 ROWS = 60_000
 
@@ -45,6 +46,16 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(as_on_a_cluster, sk
     assert largest_task_share(lookup(skewed, totals, ["key"])) < 0.1
 
 
+def test_a_hot_key_is_still_seen_among_thousands_of_partitions(spark, as_on_a_cluster, skewed):
+    keys = spark.range(0, ROWS, 1, 1).toDF("key")
+    thousands = {
+        SHUFFLE_PARTITIONS: "2001",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    with settings(spark, thousands):
+        assert "skew=true" in executed_plan(lookup(skewed, keys, ["key"]))
+
+
 def test_ranking_one_giant_group_is_spread_over_tasks(as_on_a_cluster, skewed):
     ranked = with_running_totals(skewed, [], ["key", "id"], {"place": F.lit(1)})
     assert largest_task_share(ranked) < 0.2
@@ -98,3 +109,13 @@ def test_shuffles_are_sized_by_the_input_unless_set(spark, tmp_path, monkeypatch
         spark.conf.unset(SHUFFLE_PARTITIONS)
         fit_shuffles_to(spark, str(tmp_path))
         assert spark.conf.get(SHUFFLE_PARTITIONS) == "1000"
+
+
+@pytest.mark.parametrize("job", ["supplier_pareto", "supplier_identity_groups"])
+def test_results_outlive_everything_that_executors_hold(spark, sample_dir, job):
+    rows = all_jobs()[job](spark, sample_dir)
+    before = rows.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert spark._jsc.getPersistentRDDs().isEmpty()
+    assert_same_rows(rows.collect(), before)
