@@ -17,6 +17,7 @@ TOP_SUPPLIERS = 5
 TRAILING_MONTHS = 12
 
 _SUPPLIER_IN_AREA = ("area_interna", "id_proveedor", "supplier_name", "category")
+_SQUARED_SPEND = "spend_homogeneo * spend_homogeneo"
 
 
 def spend_order() -> list[Column]:
@@ -76,7 +77,7 @@ def area_concentration(supplier_spend: DataFrame) -> DataFrame:
     areas = supplier_spend.groupBy("area_interna").agg(
         F.sum("spend_homogeneo").alias("area_total_homogeneo"),
         F.count("*").alias("supplier_count"),
-        _hhi_score(),
+        _hhi_score().alias("hhi_score"),
     )
     rank = F.row_number().over(Window.partitionBy("area_interna").orderBy(*spend_order()))
     leaders = (
@@ -113,6 +114,33 @@ def hhi_by_area(supplier_spend: DataFrame) -> DataFrame:
     )
 
 
+def hhi_by_firm(supplier_spend: DataFrame, firms: DataFrame) -> DataFrame:
+    """Each area's index with all ids of a firm counted as one, beside the index by supplier id.
+
+    A firm that is registered several times makes an area look more competitive than it is.
+    """
+    per_firm = (
+        lookup(supplier_spend, firms, ["id_proveedor"])
+        .groupBy("area_interna", "group_id")
+        .agg(
+            F.count("*").alias("ids"),
+            F.sum("spend_homogeneo").alias("spend_homogeneo"),
+            F.expr(f"sum({_SQUARED_SPEND}) AS squared_by_id"),
+        )
+    )
+    return (
+        per_firm.groupBy("area_interna")
+        .agg(
+            F.sum("ids").alias("supplier_count"),
+            F.count("*").alias("firm_count"),
+            _hhi_score("squared_by_id").alias("hhi_by_id"),
+            _hhi_score().alias("hhi_score"),
+            ratio(F.max("spend_homogeneo"), F.sum("spend_homogeneo")).alias("top1_share"),
+        )
+        .select("*", _concentration_risk())
+    )
+
+
 def hhi_trailing_year(fact: DataFrame) -> DataFrame:
     """Each area's index over the twelve months ending with every month in which it bought."""
     monthly = (
@@ -134,7 +162,7 @@ def hhi_trailing_year(fact: DataFrame) -> DataFrame:
             F.min("age").alias("age"),
             F.count("*").alias("supplier_count"),
             F.sum("spend_homogeneo").alias("spend_homogeneo"),
-            _hhi_score(),
+            _hhi_score().alias("hhi_score"),
             ratio(F.max("spend_homogeneo"), F.sum("spend_homogeneo")).alias("top1_share"),
         )
         .where("age = 0")
@@ -170,11 +198,10 @@ def repeat_favoritism(fact: DataFrame) -> DataFrame:
     )
 
 
-def _hhi_score() -> Column:
+def _hhi_score(squared_spend: str = _SQUARED_SPEND) -> Column:
     """The sum of squared shares, taken as sum of squares over squared sum to need no join."""
-    squares = "sum(spend_homogeneo * spend_homogeneo)"
-    index = f"try_divide({squares}, sum(spend_homogeneo) * sum(spend_homogeneo))"
-    return F.expr(f"bigint(round({policy.HHI_SCALE} * {index})) AS hhi_score")
+    index = f"try_divide(sum({squared_spend}), sum(spend_homogeneo) * sum(spend_homogeneo))"
+    return F.expr(f"bigint(round({policy.HHI_SCALE} * {index}))")
 
 
 def _concentration_risk() -> Column:

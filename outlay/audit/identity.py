@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from outlay.functions.numbers import TOTAL
 from outlay.functions.text import name_key, tax_number
 from outlay.operators.components import connected_components
+from outlay.operators.frames import with_columns_once
 from outlay.operators.joins import lookup
 from outlay.staging.invoices import COUNTS_AS_SPEND
 
 
+def tax_numbers(suppliers: DataFrame) -> DataFrame:
+    """The id and `tax_number` of each staged supplier that has one."""
+    numbered = with_columns_once(suppliers, {"tax_number": tax_number("cuit")})
+    return numbered.select("id_proveedor", "tax_number").dropna()
+
+
 def shared_tax_numbers(suppliers: DataFrame) -> DataFrame:
     """One row per staged supplier whose tax number is also another's, with how many share it."""
-    taxpayers = suppliers.select("id_proveedor", tax_number("cuit").alias("tax_number")).dropna()
+    taxpayers = tax_numbers(suppliers)
     holders = taxpayers.groupBy("tax_number").agg(F.count("*").alias("supplier_count"))
     return lookup(taxpayers, holders.where("supplier_count > 1"), ["tax_number"], "inner")
 

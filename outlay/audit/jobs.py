@@ -85,6 +85,14 @@ def hhi_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.publish("hhi_by_area", concentration.hhi_by_area(supplier_spend))
 
 
+def hhi_by_firm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's concentration with all supplier ids of one firm counted as one supplier."""
+    tables = Workspace(spark, data_dir)
+    firms = identity.supplier_firms(tables["stage_suppliers"])
+    supplier_spend = concentration.audited_supplier_spend(tables["fact_invoices"])
+    return concentration.hhi_by_firm(supplier_spend, firms)
+
+
 def hhi_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's concentration, month by month, over the trailing twelve months."""
     tables = Workspace(spark, data_dir)

@@ -24,7 +24,7 @@ PAIR = ("id_proveedor", "area_interna")
 
 
 def audited_invoices(invoices: DataFrame, gate: str = AUDITABLE) -> DataFrame:
-    """The staged invoices that the rule can judge: those that pass the gate and have an area."""
+    """The staged invoices that the rule applies to: those that pass the gate and have an area."""
     return invoices.where(f"{gate} AND area_interna IS NOT NULL").selectExpr(
         "id_factura", *PAIR, "fecha_parsed AS fecha", "monto_usd"
     )

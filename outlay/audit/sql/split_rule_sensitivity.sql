@@ -2,7 +2,7 @@
 WITH trials AS (
     SELECT *, unnest([10000, 15000, 30000])::BIGINT AS limit_usd
     FROM (SELECT *, unnest([3, 7, 14, 30]) AS window_days FROM audited_invoices)
-), judged AS (
+), checked AS (
     SELECT window_days, limit_usd, id_proveedor, sum(monto_usd) OVER span > limit_usd AS alerts,
            max(monto_usd) OVER span <= limit_usd AS all_small
     FROM trials
@@ -16,5 +16,5 @@ SELECT window_days, limit_usd, count(*) FILTER (alerts) AS alert_count,
        count(*) FILTER (alerts AND all_small) AS true_split_count,
        count(DISTINCT id_proveedor) FILTER (alerts) AS supplier_count
 FROM rules
-LEFT JOIN judged USING (window_days, limit_usd)
+LEFT JOIN checked USING (window_days, limit_usd)
 GROUP BY ALL

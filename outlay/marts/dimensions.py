@@ -57,12 +57,17 @@ def dim_time(cpi: DataFrame, fx: DataFrame) -> DataFrame:
     Of a repeated month, the row with the newest base wins, and of several rates the greatest. The
     latest month is the base period of all adjusted amounts.
     """
-    months = keep_greatest(
-        cpi.where("periodo_ipc IS NOT NULL").withColumnRenamed("periodo_ipc", "periodo"),
-        ["periodo"],
-        ["ipc_fecha_max", "ipc", "fecha_ipc"],
-    ).withColumn("month_date", F.expr("trunc(date(fecha_ipc), 'month')"))
-    return months.join(monthly_rates(fx), "periodo", "left").selectExpr(
+    # Grouping both tables at once resolves the repeats and matches the months in one shuffle.
+    records = cpi.selectExpr(
+        "periodo_ipc AS periodo", "struct(ipc_fecha_max, ipc, fecha_ipc, coeficiente) AS index"
+    ).unionByName(fx, allowMissingColumns=True)
+    months = (
+        records.groupBy("periodo")
+        .agg(F.max("index").alias("index"), F.max("tipo_cambio").alias("tc_periodo"))
+        .where("periodo IS NOT NULL AND index IS NOT NULL")
+        .selectExpr("*", "index.*", "trunc(date(index.fecha_ipc), 'month') AS month_date")
+    )
+    return months.selectExpr(
         "periodo",
         "month_date",
         "year(month_date) AS year",

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay import policy
+from outlay.audit.identity import tax_numbers
 from outlay.functions.numbers import percentage, ratio
-from outlay.functions.text import tax_number, trim_text
+from outlay.functions.text import trim_text
 from outlay.operators.frames import union_all
 
 
@@ -164,8 +165,7 @@ def tax_id_duplicates(suppliers: DataFrame) -> DataFrame:
     Where one taxpayer's ids outgrow a row, `identity.shared_tax_numbers` lists them unnested.
     """
     return (
-        suppliers.select("id_proveedor", tax_number("cuit").alias("tax_number"))
-        .dropna()
+        tax_numbers(suppliers)
         .groupBy("tax_number")
         .agg(
             F.count("*").alias("supplier_count"),

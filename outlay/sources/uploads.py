@@ -39,7 +39,7 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
         "slice(lines, 2, size(lines)) AS records",
         "array_position(transform(records, fields -> size(fields) = width), false) AS misfit",
     )
-    judged = read.selectExpr(
+    checked = read.selectExpr(
         "archivo",
         "tabla",
         """CASE WHEN text IS NULL OR width IS NULL THEN 'SKIPPED'
@@ -56,7 +56,7 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
         "records",
     )
     loaded = F.col("status") == "LOADED"
-    return judged.withColumns(
+    return checked.withColumns(
         {
             "records": F.when(loaded, F.col("records")),
             "row_count": F.when(loaded, F.size("records")).otherwise(0).cast("bigint"),
@@ -66,8 +66,11 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
 
 def uploaded_rows(inspected: DataFrame, table: str) -> DataFrame:
     """The raw rows of the loaded files for `table`, each with its file and record number."""
-    records = inspected.where(F.col("tabla") == table).select(
-        "archivo", F.posexplode("records").alias("position", "fields")
+    # The outer form keeps Spark from copying the whole inspection into an emptiness filter.
+    records = (
+        inspected.where(F.col("tabla") == table)
+        .select("archivo", F.posexplode_outer("records").alias("position", "fields"))
+        .where("position IS NOT NULL")
     )
     return records.select(
         "archivo",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from outlay import policy
 from outlay.functions.numbers import AMOUNT, ratio, sum_of_totals
 from outlay.functions.text import distinct_items
+from outlay.operators.frames import with_columns_once
 
 # Item rows that stand for real spend, and for a purchase from a known supplier.
 BILLED = "fecha IS NOT NULL AND item_usd > 0"
@@ -18,13 +19,13 @@ def invoice_items(invoices: DataFrame) -> DataFrame:
     """One row per staged invoice and distinct item, with an equal share of the invoice amount."""
     # The list is dropped as it is exploded, so that no row carries a copy of it.
     return (
-        invoices.withColumn("skus", distinct_items("articulos"))
+        with_columns_once(invoices, {"skus": distinct_items("articulos")})
         .withColumn("item_count", F.size("skus"))
         .selectExpr(
             "id_factura",
             "explode(skus) AS sku",
             "item_count",
-            f"IF(item_count = 1, monto_usd, cast(monto_usd / item_count AS {AMOUNT})) AS item_usd",
+            f"IF(item_count > 1, cast(monto_usd / item_count AS {AMOUNT}), monto_usd) AS item_usd",
             "id_proveedor",
             "area_interna",
             "fecha_parsed AS fecha",

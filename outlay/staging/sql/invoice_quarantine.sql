@@ -1,5 +1,5 @@
 -- Raw invoice rows that staging drops or flags, with the reasons.
-WITH judged AS (
+WITH checked AS (
     SELECT n.* EXCLUDE (copy_no),
            CASE WHEN coalesce(n.id_factura, '') = '' THEN 'NO_ID'
                 WHEN n.copy_no = 1 THEN concat_ws(',',
@@ -14,4 +14,4 @@ WITH judged AS (
     LEFT JOIN numbered_invoices k ON k.id_factura = n.id_factura AND k.copy_no = 1
     LEFT JOIN stage_invoices s ON s.id_factura = n.id_factura
 )
-SELECT * FROM judged WHERE reasons <> ''
+SELECT * FROM checked WHERE reasons <> ''

@@ -1,7 +1,7 @@
 """The five live tables. Each takes streaming DataFrames and keeps its files under `folder`.
 
 The state store settles which event decides each invoice and emits only the invoices that a
-micro-batch names. Those are judged by the very functions the batch jobs use, and only the
+micro-batch names. Those are checked by the very functions the batch jobs use, and only the
 difference is written. Arrival order, batch boundaries, redelivery and restarts change no result.
 """
 

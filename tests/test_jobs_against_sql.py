@@ -28,7 +28,7 @@ def results(request, spark):
 
     selected = request.session.items
     cases = [item.callspec.params for item in selected if item.module is request.module]
-    with JobPool(spark, 6) as pool:
+    with JobPool(spark, 8) as pool:
         yield {
             (case["job"], case["tables"]): pool.submit(
                 run, case["job"], request.getfixturevalue(case["tables"])
