@@ -15,7 +15,7 @@ from outlay.sources.store import Layout, StoredTable
 from outlay.streaming.changelog import ChangeLog
 from outlay.streaming.sources import start_live_table
 from tests.awkward import awkward_tables
-from tests.support import Expected, arrow_table, assert_matches, frame, rows_of
+from tests.support import Expected, arrow_table, assert_matches, frame, rows_of, settings
 
 STATEMENTS = {
     "current_invoices": "stream_invoice_ingest",
@@ -83,7 +83,8 @@ def interrupted_runs(spark, tmp_path_factory):
             inbox.deliver(name, rows[2::3] + rows[:90])
         return inbox.catch_up(live_table)
 
-    with pytest.MonkeyPatch.context() as patch, JobPool(spark) as pool:
+    few_state_stores = settings(spark, {"spark.sql.shuffle.partitions": "2"})
+    with few_state_stores, pytest.MonkeyPatch.context() as patch, JobPool(spark) as pool:
         patch.setattr(Location, "create", create_and_maybe_crash)
         return {case: pool.submit(run, tmp_path_factory.mktemp("inbox"), *case) for case in CRASHES}
 
