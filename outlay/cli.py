@@ -31,8 +31,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("outlay").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    given = vars(options)
-    fit_shuffles_to(spark, given.get("csv") or given.get("data") or options.warehouse)
+    if options.command != "stream":
+        given = vars(options)
+        fit_shuffles_to(spark, given.get("csv") or given.get("data") or options.warehouse)
     result = options.action(spark, options)
     if options.output:
         result.write.parquet(options.output)
@@ -43,7 +44,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse)
-    report = run_batch(warehouse, options.csv, run_id=options.run_id, stop_after=options.stop_after)
+    report = run_batch(
+        warehouse,
+        options.csv,
+        run_id=options.run_id,
+        stop_after=options.stop_after,
+        leave_out=options.leave_out,
+    )
     return table_inventory(warehouse, [step.table for step in report.steps])
 
 
@@ -111,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--csv", required=True, help="folder of the <table>.csv sources")
     batch.add_argument("--run-id", help="name the run; repeat a stopped run's id to resume it")
     batch.add_argument("--stop-after", help="the last layer or table to build")
+    batch.add_argument("--leave-out", nargs="*", default=[], help="tables not to build")
     batch.add_argument(
         "--raw-only", dest="stop_after", action="store_const", const="raw", help="stop after raw"
     )

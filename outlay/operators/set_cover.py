@@ -18,9 +18,12 @@ from outlay.operators.frames import union_all
 from outlay.operators.joins import lookup
 from outlay.sources.scratch import Scratch
 
-# The share of its uncovered elements that a set must win. At 1 the result is sequential greedy's,
-# after dozens of passes; at 0.6 it is within about a tenth of it, after a handful.
+# The share of its uncovered elements that a set must win. At 1 the cover is as small as sequential
+# greedy's, after dozens of passes; at 0.6 it is up to about a tenth larger, after ten or so.
 WINNING_SHARE = 0.6
+# Sizes are compared in classes this far apart. Compared exactly, a chain of overlapping, slowly
+# growing sets would be settled at one set per pass.
+SIZE_CLASS_RATIO = 1.1
 
 
 def minimal_cover(memberships: DataFrame, set_id: str, element: Sequence[str]) -> DataFrame:
@@ -66,13 +69,16 @@ def _sole_sources(rows: DataFrame, set_id: str, element: Sequence[str]) -> DataF
 
 def _ballot(rows: DataFrame, set_id: str, element: Sequence[str]) -> DataFrame:
     """Each set that some element votes for: its size, its votes, and if it is a sole source."""
-    sizes = rows.groupBy(set_id).agg(F.count("*").alias("size"))
+    sizes = rows.groupBy(set_id).agg(
+        F.count("*").alias("size"),
+        F.floor(F.log(SIZE_CLASS_RATIO, F.count("*"))).alias("size_class"),
+    )
     votes = (
         lookup(rows, sizes, [set_id])
         .groupBy(*element)
         .agg(
             F.count("*").alias("sources"),
-            F.max(F.struct("size", F.xxhash64(set_id), set_id)).alias("vote"),
+            F.max(F.struct("size_class", F.xxhash64(set_id), set_id, "size")).alias("vote"),
         )
     )
     return votes.groupBy(f"vote.{set_id}", "vote.size").agg(

@@ -11,6 +11,8 @@ from outlay.sources.files import Location
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Parquet grows about eightfold as rows in a shuffle, which makes partitions of some 256 MB.
 INPUT_BYTES_PER_PARTITION = 32 * 1024**2
+# Beyond this many, tracking the shuffle blocks costs more than letting larger partitions spill.
+MOST_PARTITIONS = 200_000
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,9 +41,14 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def fit_shuffles_to(spark: SparkSession, folder: str) -> None:
     """Unless it was set, choose the number of shuffle partitions by the size of the input."""
     location = Location(spark, folder)
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and location.exists():
-        needed = location.total_size() // INPUT_BYTES_PER_PARTITION
+        needed = min(location.total_size() // INPUT_BYTES_PER_PARTITION, MOST_PARTITIONS)
         spark.conf.set(SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outlay.session import is_local
 from outlay.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -14,11 +15,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
 

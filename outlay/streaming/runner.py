@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from outlay.operators.frames import empty_table
-from outlay.session import SHUFFLE_PARTITIONS
+from outlay.session import SHUFFLE_PARTITIONS, is_local
 from outlay.sources.scratch import Scratch
 from outlay.sources.store import StoredTable
 from outlay.streaming.changelog import ChangeLog
@@ -27,6 +27,7 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+FEWEST_CLUSTER_STATE_PARTITIONS = 200
 
 _starting = threading.Lock()
 
@@ -65,8 +66,7 @@ class LiveTable:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         spark = updates.sparkSession
-        # State partitions are never coalesced, so their default follows the size of the cluster.
-        partitions = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+        partitions = {SHUFFLE_PARTITIONS: str(_state_partitions(spark))}
         with _starting, _defaults(spark, STATE_DEFAULTS | partitions):
             self.query: StreamingQuery = writer.start()
 
@@ -84,6 +84,12 @@ class LiveTable:
             self._apply(MicroBatch(scratch.keep(rows), f"micro-batch {batch_id}", scratch))
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. The number is fixed for good, and a cluster may not have grown to size yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, FEWEST_CLUSTER_STATE_PARTITIONS)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open; a stream copies them as it starts."""

@@ -110,6 +110,16 @@ def test_a_new_run_replaces_tables_and_goes_on_past_missing_files(
     assert_matches(warehouse["stage_invoices"], expected["stage_invoices"])
 
 
+def test_only_tables_that_nothing_needs_can_be_left_out(warehouse, first_run, csv_dir):
+    run = run_batch(
+        warehouse, csv_dir, run_id=first_run[1].run_id, leave_out=["split_purchase_evidence"]
+    )
+    assert set(BATCH_TABLES) - set(outcomes(run)) == {"split_purchase_evidence"}
+    assert len(run.validation) == 5
+    with pytest.raises(ValueError, match="Cannot leave out 'dim_time'"):
+        run_batch(warehouse, csv_dir, leave_out=["dim_time"])
+
+
 def test_a_malformed_file_fails_the_run_and_keeps_the_earlier_load(warehouse, expected, tmp_path):
     (tmp_path / "tc.csv").write_text("tipo_cambio,periodo\n1,5,202602\n")
     with pytest.raises(Exception, match="tc.csv"):

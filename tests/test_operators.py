@@ -4,10 +4,12 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from outlay.operators import set_cover
 from outlay.operators.components import connected_components
 from outlay.operators.dedup import keep_first, keep_greatest
 from outlay.operators.intervals import with_best_in_force
@@ -147,3 +149,14 @@ def test_cover_is_complete_irredundant_and_near_greedy(spark, sets, elements, pa
     needed = {owner for owner, item in memberships if owner in kept and sources[item] == 1}
     assert sorted(kept) == sorted(needed)
     assert len(kept) <= 1.25 * greedy_cover_size(memberships)
+
+
+def test_a_chain_of_growing_sets_is_covered_in_few_passes(spark, monkeypatch):
+    memberships = [
+        (size, size * size // 4 + step) for size in range(1, 300) for step in range(size + 1)
+    ]
+    ballots = Mock(wraps=set_cover._ballot)
+    monkeypatch.setattr(set_cover, "_ballot", ballots)
+    cover = minimal_cover(frame(spark, memberships, "owner int, item int"), "owner", ["item"])
+    assert cover.count() <= 1.25 * greedy_cover_size(memberships)
+    assert ballots.call_count <= 20

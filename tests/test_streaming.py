@@ -45,7 +45,10 @@ class Inbox:
     def deliver(self, name: str, rows) -> None:
         folder = self.folder / f"{name}.parquet"
         file = folder / f"{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(rows, SCHEMAS[name]), file)
+        # A running stream must not see the file before it is complete.
+        draft = folder / "_draft"
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), draft)
+        draft.rename(file)
 
     def catch_up(self, live_table: str):
         return start_live_table(self.tables, live_table, files_per_batch=1).final_rows()
@@ -118,6 +121,21 @@ def test_an_alert_is_raised_by_a_late_invoice_and_withdrawn_with_it(spark, tmp_p
     assert anchors() == []
 
 
+def test_a_running_stream_updates_its_table_as_files_arrive(spark, awkward_dir, tmp_path):
+    inbox, feed = Inbox(spark, tmp_path), awkward_tables()["facturas_erp"]
+    live = start_live_table(inbox.tables, "quality_monitor", every="200 milliseconds")
+    counted = []
+    try:
+        for part in (feed[:300], feed[200:]):
+            inbox.deliver("facturas_erp", part)
+            live.query.processAllAvailable()
+            counted.append(sum(day.event_count for day in live.table.read().collect()))
+    finally:
+        live.query.stop()
+    assert 0 < counted[0] < counted[1]
+    assert_matches(live.final_rows(), Expected(awkward_dir)["stream_quality_monitor"])
+
+
 def test_a_change_log_writes_only_changes_and_compacts_crowded_months(spark, tmp_path):
     table = ChangeLog(StoredTable(spark, str(tmp_path), Layout(by_month=True)), compact_after=2)
 
