@@ -1,6 +1,6 @@
 """Dates and `YYYYMM` periods. Nothing here depends on the session time zone.
 
-Each function takes a column name or a SQL expression.
+Each function takes a column name; those on periods also take a SQL expression.
 """
 
 from __future__ import annotations

@@ -17,6 +17,9 @@ WHITE_SPACE = (
 # Written form of a tax id: two digits, seven or eight digits, one check digit.
 TAX_ID_FORMAT = r"^[0-9]{2}-[0-9]{7,8}-[0-9]\z"
 
+# The look-behind tries each run of white space once instead of from each of its characters.
+_PADDED_PIPE = r"(?:(?<!\p{IsWhite_Space})\p{IsWhite_Space}++)?\|\p{IsWhite_Space}*+"
+
 
 def trim_text(rows: DataFrame, untouched: Collection[str] = ()) -> DataFrame:
     """Strip Unicode white space from both ends of every text column but the `untouched`."""
@@ -45,7 +48,7 @@ def title_case(column: str) -> Column:
 
 def distinct_items(column: str) -> Column:
     """The distinct non-empty pieces of a trimmed, pipe-delimited list."""
-    pieces = F.split(column, r"\p{IsWhite_Space}*+\|\p{IsWhite_Space}*+")
+    pieces = F.split(column, _PADDED_PIPE)
     listed = F.when(F.col(column).contains("|"), F.array_distinct(pieces))
     return F.array_remove(listed.when(F.isnotnull(column), F.array(column)), "")
 

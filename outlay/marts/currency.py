@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from outlay.functions.dates import period_start
 from outlay.functions.numbers import ratio
-from outlay.marts.dimensions import monthly_rates
 from outlay.staging.invoices import COUNTS_AS_SPEND
 
 EXAMPLE_USD = 10_000
@@ -47,7 +46,7 @@ def deflator_table(time: DataFrame, fx: DataFrame, base_period: int) -> DataFram
 
     There are no rows if the rates lack `base_period`.
     """
-    rates = monthly_rates(fx)
+    rates = fx.groupBy("periodo").agg(F.max("tipo_cambio").alias("tc_periodo"))
     base = rates.where(F.col("periodo") == base_period)
     in_pesos = F.expr(f"cast(tc_periodo * {EXAMPLE_USD} AS decimal(18,0)) * deflation_coeff")
     return (

@@ -81,8 +81,3 @@ def dim_time(cpi: DataFrame, fx: DataFrame) -> DataFrame:
         "coeficiente AS deflation_coeff",
         "tc_periodo",
     )
-
-
-def monthly_rates(fx: DataFrame) -> DataFrame:
-    """One exchange rate per staged period: the greatest on record."""
-    return fx.groupBy("periodo").agg(F.max("tipo_cambio").alias("tc_periodo"))

@@ -103,7 +103,9 @@ def test_title_case(check):
 
 def test_distinct_items(check):
     cases = {"A": ["A"], "A | b||A|": ["A", "b"], "x  y|\t|z": ["x  y", "z"]}
-    cases |= {"|": [], "": [], None: None}
+    cases |= {"|": [], "": [], None: None, "a | | b": ["a", "b"]}
+    wide = "a" + " " * 500_000 + "b"
+    cases[f"{wide}|c"] = [wide, "c"]
     check(text.distinct_items("value"), cases)
 
 
