@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     directed = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = scratch.keep(directed.where("node != root"))
     while True:
-        edges = scratch.keep(_small_star(_large_star(edges)))
+        edges = scratch.keep(_small_star(_large_star(edges)), instead_of=edges)
         if _is_star_forest(edges):
             return edges
 

@@ -50,7 +50,8 @@ def minimal_cover(memberships: DataFrame, set_id: str, element: Sequence[str]) -
     taken = []
     while not open_rows.isEmpty():
         taken.append(ballot(open_rows).where(f"votes >= size * {WINNING_SHARE}"))
-        open_rows = scratch.keep(uncovered(open_rows, taken[-1]))
+        finished = None if open_rows is contested else open_rows
+        open_rows = scratch.keep(uncovered(open_rows, taken[-1]), instead_of=finished)
 
     # Among the sets taken, sole sources are final, and a set without any vote is redundant. The
     # lowest-ranked set is always one or the other, so every pass makes progress.
@@ -58,7 +59,8 @@ def minimal_cover(memberships: DataFrame, set_id: str, element: Sequence[str]) -
     while not open_rows.isEmpty():
         voted = ballot(open_rows)
         cover.append(voted.where("sole_source").select(set_id))
-        open_rows = scratch.keep(of_sets(uncovered(open_rows, cover[-1]), voted))
+        still_open = of_sets(uncovered(open_rows, cover[-1]), voted)
+        open_rows = scratch.keep(still_open, instead_of=open_rows)
     return union_all(cover)
 
 

@@ -19,6 +19,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def uri(self) -> str:
+        """The full address of this location, with its scheme."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -49,7 +53,10 @@ class Location:
             return bytes(stream.readAllBytes() if size is None else stream.readNBytes(size))
 
     def create(self, content: bytes) -> None:
-        """Create this file so that it appears whole or not at all; never overwrite one."""
+        """Create this file so that it appears whole or not at all, and fail if it is there.
+
+        The check and the rename are two steps, so only one writer at a time may use a path.
+        """
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
             stream.write(bytearray(content))

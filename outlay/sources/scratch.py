@@ -29,13 +29,21 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._folder = OwnFolder(spark, shared_folder(spark))
         self._spark = spark
+        self._kept: dict[DataFrame, OwnFolder] = {}
         self.path = self._folder.path
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once and return them as a scan, with no lineage and a known size."""
-        path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+    def keep(self, rows: DataFrame, instead_of: DataFrame | None = None) -> DataFrame:
+        """Compute `rows` once and return them as a scan, with no lineage and a known size.
+
+        If `instead_of` was kept here, its space is freed afterwards; nothing may read it again.
+        """
+        folder = OwnFolder(self._spark, self.path)
+        rows.write.mode("append").parquet(folder.path)
+        kept = self._spark.read.schema(rows.schema).parquet(folder.path)
+        self._kept[kept] = folder
+        if instead_of in self._kept:
+            self._kept.pop(instead_of).remove()
+        return kept
 
     def __enter__(self) -> Scratch:
         return self

@@ -30,14 +30,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _test_data(folder: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], folder)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _test_data("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_sample_dir() -> str:
+    return _test_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _test_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
