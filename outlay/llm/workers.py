@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import io
+import string
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import quote
 from zipfile import ZipFile
 
 import numpy as np
@@ -96,7 +98,8 @@ def create_shared(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def _store_of(uri: str) -> tuple[fs.FileSystem, str]:
-    store, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    address = quote(uri.replace("s3a://", "s3://", 1), safe=string.punctuation)
+    store, path = fs.FileSystem.from_uri(address)
     return (fs.LocalFileSystem(use_mmap=True) if store.type_name == "local" else store), path
 
 
