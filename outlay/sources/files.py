@@ -19,8 +19,12 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def full_path(self) -> str:
+        """This location's absolute path, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The full address of this location, with its scheme."""
+        """The `full_path`, percent-encoded."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def make_folder(self) -> None:
@@ -32,13 +36,6 @@ class Location:
         sizes = sorted((status.getPath().getName(), status.getLen()) for status in listing)
         return {name: size for name, size in sizes if not name.startswith(("_", "."))}
 
-    def file_sizes(self) -> dict[str, int]:
-        """The path and size of this file, or of each file in this folder."""
-        status = self._fs.getFileStatus(self._path)
-        if status.isDirectory():
-            return {f"{self.path}/{name}": size for name, size in self.entries().items()}
-        return {self.path: status.getLen()}
-
     def matches(self) -> list[str]:
         """The paths that this location names when it is read as a glob."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]
@@ -47,10 +44,10 @@ class Location:
         """The bytes in and below this location."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def read(self, size: int | None = None) -> bytes:
-        """The content of a small file, or the first `size` bytes of any file."""
+    def read(self) -> bytes:
+        """The content of a small file."""
         with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readAllBytes() if size is None else stream.readNBytes(size))
+            return bytes(stream.readAllBytes())
 
     def create(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all, and fail if it is there.

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from outlay.plans import jobs
+from outlay.plans.parallel import JobPool
 from outlay.plans.uploads import load_uploads
 from outlay.plans.warehouse import Warehouse
-from outlay.sources.csv_files import ONE_TASK_BYTES, read_csv, write_csv
+from outlay.sources.csv_files import read_csv, write_csv
 from outlay.sources.schemas import CSV_COLUMNS
-from tests.support import assert_same_rows, frame, rows_of, settings, write_sources
+from tests.support import assert_same_rows, frame, rows_of, write_sources
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 UPLOADED_AT = datetime(2026, 3, 1)
@@ -21,20 +22,13 @@ TEXTS = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "#a"]
 TEXTS += ["a\nb", "a\r\nb", "\r", "\n", "ñ\t"]
 
 
-@pytest.fixture(params=["whole files", "divided files"])
+@pytest.fixture(scope="module", params=["128m", "23"], ids=["whole files", "tiny blocks"])
 def read_rates(request, spark):
     """Reads a path as exchange rates, with each file in one task or cut into tiny blocks."""
-
-    def read(path):
-        limit = ONE_TASK_BYTES if request.param == "whole files" else 0
-        return read_csv(spark, str(path), "tc", one_task_bytes=limit).collect()
-
-    tiny_blocks = {
-        "spark.sql.files.maxPartitionBytes": "907",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, tiny_blocks):
-        yield read
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    return lambda path, **limits: read_csv(session, str(path), "tc", **limits).collect()
 
 
 def test_every_text_survives_a_round_trip(spark, tmp_path, read_rates):
@@ -51,11 +45,54 @@ def test_files_of_one_folder_may_end_their_lines_differently(tmp_path, read_rate
     assert_same_rows(read_rates(tmp_path), expected)
 
 
-@pytest.mark.parametrize("record", ["1", "1,2,3", '"1,2', '1,"2\n3,"4"'])
-def test_a_malformed_record_fails_the_file(tmp_path, read_rates, record):
-    (tmp_path / "tc.csv").write_text(f"a,b\n1,2\n{record}\n")
-    with pytest.raises(Exception, match="tc.csv"):
-        read_rates(tmp_path / "tc.csv")
+def test_stray_quotes_blank_lines_and_mixed_line_ends(tmp_path, read_rates):
+    lookalikes = "\n" + "not,records\n" * 9
+    files = {
+        'a,b\n1,Monitor 24" LED\n2,x\n': [("1", 'Monitor 24" LED'), ("2", "x")],
+        'a,b\n3,TV 32"\n3,TV 40"\n': [("3", 'TV 32"'), ("3", 'TV 40"')],
+        "\n\r\n" * 20 + "a,b\n4,5\n": [("4", "5")],
+        "a,b\n6,7\r\n8,9\r\n": [("6", "7"), ("8", "9")],
+        "a,b\r\n10,11\n12,13\n": [("10", "11"), ("12", "13")],
+        "a" * 5000 + ',b\r\n"x\r\ny",14\r\n': [("x\r\ny", "14")],
+        f'{BOM}"a\n1,2\n",b\n15,"{lookalikes}"': [("15", lookalikes)],
+        "only a header": [],
+        "": [],
+    }
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    assert_same_rows(read_rates(tmp_path), [row for rows in files.values() for row in rows])
+
+
+def test_random_sound_files_agree_with_a_plain_scanner(tmp_path, read_rates):
+    chance, expected = random.Random(3), []
+    for number in range(6):
+        content = ""
+        while len(content) < 1500:
+            more = "".join(chance.choices('aa,,"""\n\n\r', k=chance.randrange(16))) + "\n"
+            if (records := scan(more)) and all(len(record) == 2 for record in records):
+                content += more
+                expected += records
+        (tmp_path / f"{number}.csv").write_bytes(f"a,b\n{content}".encode())
+    assert_same_rows(read_rates(tmp_path), expected)
+
+
+def test_a_malformed_record_fails_its_file(spark, tmp_path, read_rates):
+    records = ["1", "1,2,3", '"1,2', '1,"2\n3,"4"', 'x"1\ny"2,3', '"1"x,2']
+    files = [*(f"a,b\n1,2\n{record}\n" for record in records), "a,b\r1,2\r3,4\r", "a\r1,2\r"]
+    paths = [tmp_path / f"{number}.csv" for number in range(len(files))]
+    for path, content in zip(paths, files):
+        path.write_bytes(content.encode())
+    with JobPool(spark) as pool:
+        reads = {path.name: pool.submit(read_rates, path) for path in paths}
+    for name, read in reads.items():
+        with pytest.raises(Exception, match=f"Malformed record in .*{name}"):
+            read.result()
+
+
+def test_two_stray_quotes_cannot_gather_the_lines_between_them(tmp_path, read_rates):
+    (tmp_path / "tc.csv").write_text('a,b\n1,"x\n' + "2,3\n" * 49 + '4,y"\n')
+    with pytest.raises(Exception, match="Record 1 of .*tc.csv has over 50 lines"):
+        read_rates(tmp_path / "tc.csv", most_record_lines=50)
 
 
 def scan(content: str) -> list[list] | None:
