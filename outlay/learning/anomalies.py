@@ -19,6 +19,8 @@ _LOG_UNITS = 1000
 # An invoice's weight, shared among its items, and the weight of the overall mean in an item's mean.
 _INVOICE_WEIGHT = 12
 _ITEM_PRIOR = 6
+# Exact, and fine enough that no item of the longest possible list gets a share of zero.
+_WEIGHT_TYPE = "decimal(13,11)"
 # Invoices' worth of the overall mean in a supplier's mean, and how much of its offset is applied.
 _SUPPLIER_PRIOR = 10
 _SUPPLIER_EFFECT = 0.5
@@ -38,7 +40,7 @@ def invoice_amount_anomalies(invoices: DataFrame) -> DataFrame:
             "id_proveedor",
             "monto_usd",
             distinct_items("articulos").alias("skus"),
-            F.expr(f"bigint(rint(ln(monto_usd) * {_LOG_UNITS})) AS y"),
+            F.expr(f"int(rint(ln(monto_usd) * {_LOG_UNITS})) AS y"),
         )
     )
     overall = observed.selectExpr("struct(sum(y) AS total, count(*) AS n)").scalar()
@@ -71,7 +73,7 @@ def _with_item_evidence(observed: DataFrame) -> DataFrame:
     """Per invoice, its items' typical log amount as `from_items` + `mean_share` x overall mean."""
     lines = observed.selectExpr(
         "* EXCEPT (skus)",
-        f"{_INVOICE_WEIGHT} div greatest(size(skus), 1) AS weight",
+        f"cast({_INVOICE_WEIGHT} / greatest(size(skus), 1) AS {_WEIGHT_TYPE}) AS weight",
         "explode_outer(skus) AS sku",
     )
     by_item = lines.groupBy("sku").agg(

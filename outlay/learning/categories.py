@@ -65,7 +65,6 @@ def supplier_category_prediction(items: DataFrame, suppliers: DataFrame) -> Data
 
 def _clues(items: DataFrame, suppliers: DataFrame) -> DataFrame:
     """One row per supplier and distinct clue, with the supplier's label if it has one."""
-    labelled = suppliers.withColumn("known_category", F.expr("nullif(category, '')"))
     # Beside its items, each supplier gets one row without an item, for its name's words and 'any'.
     billed = (
         items.where("id_proveedor != ''")

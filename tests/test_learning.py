@@ -168,6 +168,20 @@ def test_an_invoices_own_amount_never_informs_its_expectation(awkward):
     assert 0 < alone.expected_usd < math.inf
 
 
+def test_invoices_of_any_length_inform_their_items_means(spark):
+    rows = [(f"small {number}", "S", 500.0, "common") for number in range(300)]
+    for length in (12, 13, 240):
+        items = "|".join(f"{length}-{item}" for item in range(length))
+        rows += [(f"{length} {number}", None, 100_000.0, items) for number in range(10 * length)]
+    rows += [(f"cheap {number}", None, 10.0, "common") for number in range(3000)]
+    invoices = frame(
+        spark, rows, "id_factura string, id_proveedor string, monto_usd double, articulos string"
+    ).selectExpr("*", "true AS monto_positivo", "true AS fecha_ok")
+    long_ones = anomalies.invoice_amount_anomalies(invoices).where("monto_usd > 500").collect()
+    assert len(long_ones) == 2650
+    assert all(70_000 < row.expected_usd < 100_000 and not row.is_anomaly for row in long_ones)
+
+
 def test_expectations_do_not_depend_on_partitioning(awkward):
     invoices, _ = awkward
     together = rows_of(anomalies.invoice_amount_anomalies(invoices.coalesce(1)))
