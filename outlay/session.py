@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 from outlay.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Parquet grows about eightfold as rows in a shuffle, which makes partitions of some 256 MB.
 INPUT_BYTES_PER_PARTITION = 32 * 1024**2
@@ -52,3 +55,15 @@ def fit_shuffles_to(spark: SparkSession, folder: str) -> None:
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and location.exists():
         needed = min(location.total_size() // INPUT_BYTES_PER_PARTITION, MOST_PARTITIONS)
         spark.conf.set(SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
+
+
+def warn_unless_hot_keys_split(spark: SparkSession) -> None:
+    """Log a warning for each setting of a session that would leave a hot join key in one task."""
+    for switch in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+        if spark.conf.get(switch).lower() != "true":
+            log.warning("Hot join keys will not be split, because %s is off.", switch)
+    factor = "spark.shuffle.accurateBlockSkewedFactor"
+    exact_up_to = int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    averaged = int(spark.conf.get(SHUFFLE_PARTITIONS)) > exact_up_to
+    if averaged and float(spark.conf.get(factor, "-1")) <= 0:
+        log.warning("Above %d partitions, hot join keys show only with %s.", exact_up_to, factor)

@@ -1,5 +1,7 @@
 """The shape of the plans that has to hold for the jobs to scale."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,13 @@ from outlay.audit import concentration
 from outlay.operators.joins import lookup
 from outlay.operators.ordered import with_running_totals
 from outlay.registry import all_jobs
-from outlay.session import SHUFFLE_PARTITIONS, fit_shuffles_to
+from outlay.session import (
+    DEFAULT_SETTINGS,
+    SHUFFLE_PARTITIONS,
+    fit_shuffles_to,
+    warn_unless_hot_keys_split,
+)
+from outlay.sources.csv_files import read_csv
 from outlay.sources.store import Layout, StoredTable
 from tests.support import assert_same_rows, executed_plan, settings
 
@@ -56,6 +64,23 @@ def test_a_hot_key_is_still_seen_among_thousands_of_partitions(spark, as_on_a_cl
         assert "skew=true" in executed_plan(lookup(skewed, keys, ["key"]))
 
 
+def test_a_session_that_cannot_split_hot_keys_gets_a_warning(spark, empty_dir, caplog):
+    Workspace(spark, empty_dir)
+    assert "join keys" not in caplog.text
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        Workspace(spark, empty_dir)
+    assert "skewJoin.enabled is off" in caplog.text
+    switches = {key: value for key, value in DEFAULT_SETTINGS.items() if "adaptive" in key}
+    warn_unless_hot_keys_split(SimpleNamespace(conf=switches | {SHUFFLE_PARTITIONS: "2001"}))
+    assert "accurateBlockSkewedFactor" in caplog.text
+
+
+def test_whole_csv_records_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "tc.csv").write_text('a,b\n"two\nlines",1\n' + '"1,5",202501\n' * 1000)
+    plan = executed_plan(read_csv(spark, str(tmp_path / "tc.csv"), "tc"))
+    assert plan.count("Exchange hashpartitioning") == 1 and "partial_collect_list" in plan
+
+
 def test_ranking_one_giant_group_is_spread_over_tasks(as_on_a_cluster, skewed):
     ranked = with_running_totals(skewed, [], ["key", "id"], {"place": F.lit(1)})
     assert largest_task_share(ranked) < 0.2
