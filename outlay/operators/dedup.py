@@ -1,36 +1,39 @@
 """Deterministic one-row-per-key selection.
 
 Both operators are aggregations, so copies of a hot key collapse before the shuffle, and both work
-on streams. `count_as` names an added column with the number of rows the key had.
+on streams. They add the named aggregates `beside`, taken over all the rows that a key had.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_first(rows: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
+def keep_first(rows: DataFrame, key: str, **beside: Column) -> DataFrame:
     """Per key, the row that sorts first by the other columns in table order, nulls last."""
     others = [name for name in rows.columns if name != key]
     nulls_last = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in others)
-    return _keep(rows, [key], f"min(struct({nulls_last}))", count_as)
+    return _keep(rows, [key], f"min(struct({nulls_last}))", beside)
 
 
 def keep_greatest(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str | None = None
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **beside: Column
 ) -> DataFrame:
     """Per key, the row with the greatest `order_by` values; a null loses to any value.
 
     The remaining columns break ties.
     """
     others = [*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))]
-    return _keep(rows, keys, f"max(struct({', '.join(others)}))", count_as)
+    return _keep(rows, keys, f"max(struct({', '.join(others)}))", beside)
 
 
-def _keep(rows: DataFrame, keys: Sequence[str], choice: str, count_as: str | None) -> DataFrame:
-    kept = rows.groupBy(*keys).agg(F.expr(f"{choice} AS kept"), F.expr("count(*) AS copies"))
+def _keep(
+    rows: DataFrame, keys: Sequence[str], choice: str, beside: Mapping[str, Column]
+) -> DataFrame:
+    aggregates = (aggregate.alias(name) for name, aggregate in beside.items())
+    kept = rows.groupBy(*keys).agg(F.expr(f"{choice} AS kept"), *aggregates)
     columns = [name if name in keys else f"kept.{name}" for name in rows.columns]
-    return kept.selectExpr(*columns, *([f"copies AS {count_as}"] if count_as else []))
+    return kept.selectExpr(*columns, *beside)

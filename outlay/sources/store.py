@@ -95,7 +95,15 @@ class StoredTable:
         version = self._latest_version()
         if not version:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return Commit(**json.loads(self._commit_file(version).read()))
+        return self._commit_at(version)
+
+    def months_changed_since(self, version: int) -> set[Month]:
+        """The months whose files are no longer those of an earlier commit."""
+        then, now = (
+            {(folder, month) for folder, months in commit.folders.items() for month in months}
+            for commit in (self._commit_at(version), self.latest_commit())
+        )
+        return {month for _, month in then ^ now}
 
     def written_by(self, run_id: str) -> bool:
         """Whether the table was last replaced under `run_id`."""
@@ -121,10 +129,6 @@ class StoredTable:
         """The current rows that agree with one of the distinct `keys` in all of its columns."""
         return lookup(self.read(months), keys, keys.columns, "left_semi")
 
-    def months_holding(self, keys: DataFrame) -> DataFrame:
-        """The `periodo` of each row that matches `keys`, from a scan of the key columns alone."""
-        return lookup(self.read(added_columns=True), keys, keys.columns, "left_semi").select(MONTH)
-
     def create_like(self, rows: DataFrame) -> None:
         """Unless the table exists, create it empty with the columns of `rows`."""
         if not self.exists():
@@ -144,13 +148,16 @@ class StoredTable:
         }
         self._commit(commit.version + 1, commit.run_id, rows, kept | self._write(rows))
 
-    def upsert(self, rows: DataFrame, keys: DataFrame) -> list[Month]:
+    def upsert(
+        self, rows: DataFrame, keys: DataFrame, months: Collection[Month] | None = None
+    ) -> list[Month]:
         """Delete the rows matching `keys`, add `rows`, and return the months rewritten for it.
 
-        `keys` must cover the keys of `rows`, which makes a repeated upsert harmless. A column that
-        is new to the table is null in its earlier rows.
+        The keys are sought in the given `months`, or in all. They must cover the keys of `rows`,
+        which makes a repeated upsert harmless. A column new to the table is null in its other rows.
         """
-        months = months_of(self.months_holding(keys).union(self._with_month(rows).select(MONTH)))
+        leaving = lookup(self.read(months, added_columns=True), keys, keys.columns, "left_semi")
+        months = months_of(leaving.select(MONTH).union(self._with_month(rows).select(MONTH)))
         staying = lookup(self.read(months), keys, keys.columns, "left_anti")
         self.append(rows.unionByName(staying, allowMissingColumns=True), replacing=months)
         return months
@@ -213,6 +220,9 @@ class StoredTable:
         commit = Commit(version, run_id, schema, rows.columns, folders)
         self._commit_file(version).create(json.dumps(asdict(commit)).encode())
 
+    def _commit_at(self, version: int) -> Commit:
+        return Commit(**json.loads(self._commit_file(version).read()))
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{version}.json")
 

@@ -35,7 +35,7 @@ def invoice_quarantine(raw_invoices: DataFrame, suppliers: DataFrame) -> DataFra
 
 def _kept_rows_of_note(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The rows staging keeps, where they are flagged or their id is repeated."""
-    kept = keep_first(rows.where("id_factura != ''"), "id_factura", count_as="copies")
+    kept = keep_first(rows.where("id_factura != ''"), "id_factura", copies=F.count("*"))
     checked = flag_known_supplier(
         parse_invoices(kept.withColumn("text", F.struct(*_COLUMNS))), suppliers
     )

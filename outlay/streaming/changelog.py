@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.sources.store import Month, StoredTable, months_of
+from outlay.sources.store import Month, StoredTable
 
 COMPACT_AFTER_APPENDS = 32
 
@@ -36,15 +36,15 @@ class ChangeLog:
         return _current(self.log.read(months))
 
     def matching(self, keys: DataFrame, months: Collection[Month] | None = None) -> DataFrame:
-        """The current rows that agree with one of the distinct `keys` in all of its columns."""
-        if months is None:
-            months = months_of(self.log.months_holding(keys))
+        """The current rows of `months` that agree with one of the distinct `keys`."""
         return _current(self.log.matching(keys, months))
 
-    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Retract the rows matching `keys` and add `rows`. Repeating it changes nothing."""
+    def upsert(
+        self, rows: DataFrame, keys: DataFrame, months: Collection[Month] | None = None
+    ) -> None:
+        """Retract the rows of `months` matching `keys`, and add `rows`; safe to repeat."""
         self.create_like(rows)
-        self.exchange(self.matching(keys), rows)
+        self.exchange(self.matching(keys, months), rows)
 
     def exchange(self, leaving: DataFrame, arriving: DataFrame) -> None:
         """In one commit, retract the current rows `leaving` and add the rows `arriving`."""

@@ -3,24 +3,27 @@
 The state store settles which event decides each invoice and emits only the invoices that a
 micro-batch names. Those are checked by the very functions the batch jobs use, and only the
 difference is written. Arrival order, batch boundaries, redelivery and restarts change no result.
+
+The state also lists the months that each invoice has ever lain in, so a micro-batch reads only the
+months of its own invoices, however long the stored history is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay import policy
 from outlay.audit.preauthorization import preauthorization_compliance, typed_decisions
 from outlay.audit.split_purchases import split_purchase_alerts
 from outlay.feed import events, refresh
-from outlay.functions.dates import utc_date
+from outlay.functions.dates import day_month_year, period_of, utc_date
 from outlay.functions.numbers import sum_of_totals
 from outlay.functions.text import trim_text
 from outlay.marts.currency import with_adjusted_amount
 from outlay.operators.frames import union_all
 from outlay.plans.catalog import ALERT_LAYOUT, INVOICE_LAYOUT
-from outlay.sources.store import Layout, StoredTable
+from outlay.sources.store import MONTH, Layout, Month, StoredTable, months_of
 from outlay.staging.invoices import COUNTS_AS_SPEND, flag_known_supplier, parse_invoices
 from outlay.streaming.changelog import ChangeLog
 from outlay.streaming.runner import LiveTable, MicroBatch
@@ -50,10 +53,10 @@ def current_invoices(
             "cancelled",
             *(f"IF(cancelled, NULL, {name}) AS {name}" for name in _INGESTED),
         )
-        invoices.upsert(rows, batch.rows.select("id_factura"))
+        invoices.upsert(rows, batch.rows.select("id_factura"), _listed(batch, "months"))
 
     once = events.counting_events(feed).dropDuplicates(["id_evento"])
-    updates = events.deciding_events(once, count_as="event_count")
+    updates = _deciding(once, event_count=F.count("*"))
     return LiveTable(invoices, updates, apply, folder, every)
 
 
@@ -69,10 +72,11 @@ def split_alerts(
         if not alerts.exists():
             invoices.create_like(events.live_invoices(changes))
             alerts.create_like(split_purchase_alerts(invoices.read(), suppliers))
-        refresh.revise_alerts(alerts, invoices, changes, suppliers, batch.scratch)
-        refresh.merge_invoices(invoices, changes)
+        months = _listed(batch, "months")
+        refresh.revise_alerts(alerts, invoices, changes, suppliers, batch.scratch, months)
+        refresh.merge_invoices(invoices, changes, months)
 
-    return LiveTable(alerts, _deciding(feed), apply, folder, every)
+    return LiveTable(alerts, _deciding(events.counting_events(feed)), apply, folder, every)
 
 
 def monthly_spend(
@@ -89,7 +93,7 @@ def monthly_spend(
             .select("id_factura", "periodo", "area_interna", "monto_usd")
         )
         invoices.create_like(arriving)
-        leaving = invoices.matching(batch.rows.select("id_factura"))
+        leaving = invoices.matching(batch.rows.select("id_factura"), _listed(batch, "months"))
         # Totals first: with the invoices exchanged, a replay could not tell what they had been.
         if not spend.written_by(batch.run_id):
             parts = [_contributions(arriving, 1), _contributions(leaving, -1)]
@@ -98,7 +102,7 @@ def monthly_spend(
             spend.replace(_month_totals(union_all(parts), time), batch.run_id)
         invoices.exchange(leaving, arriving)
 
-    return LiveTable(spend, _deciding(feed), apply, folder, every)
+    return LiveTable(spend, _deciding(events.counting_events(feed)), apply, folder, every)
 
 
 def quality_monitor(
@@ -139,27 +143,41 @@ def preauthorization(
         decided = batch.rows.where("decision IS NOT NULL").select(
             "id_factura", "decided_on", "decision", "decision.id_autorizacion"
         )
-        decisions.upsert(decided.distinct(), decided.select("id_autorizacion").distinct())
-        changes = events.invoice_changes(batch.rows.where("decision IS NULL"))
-        arriving = changes.where("NOT cancelled").select(
-            "id_factura", "area_interna", "fecha_parsed", "monto_usd"
-        )
-        verdicts.create_like(preauthorization_compliance(arriving, decided))
-        touched = batch.rows.select("id_factura").distinct()
-        outdated = verdicts.matching(touched)
-        # A verdict carries its invoice's values, which is all that a new decision needs to meet.
-        unchanged = outdated.join(changes, "id_factura", "left_anti").selectExpr(
-            "id_factura", "area_interna", "fecha AS fecha_parsed", "monto_usd"
+        decided_in = _listed(batch, "decision_months")
+        decision_ids = decided.select("id_autorizacion").distinct()
+        decisions.upsert(decided.distinct(), decision_ids, decided_in)
+        touched = batch.rows.where("decision IS NULL AND id_evento IS NOT NULL")
+        arriving = preauthorization_compliance(
+            events.invoice_changes(touched).where("NOT cancelled"),
+            decisions.matching(touched.select("id_factura"), decided_in),
         )
-        invoices, relevant = arriving.unionByName(unchanged), decisions.matching(touched)
-        verdicts.exchange(outdated, preauthorization_compliance(invoices, relevant))
+        verdicts.upsert(arriving, touched.select("id_factura"), _listed(batch, "months"))
 
-    updates = _deciding(feed).unionByName(typed_decisions(raw_decisions), allowMissingColumns=True)
+    # A decision also passes through the state, which then emits its invoice's deciding event again.
+    rulings = typed_decisions(raw_decisions)
+    mentions = events.counting_events(feed).unionByName(
+        rulings.select("id_factura", "decided_on"), allowMissingColumns=True
+    )
+    invoices = _deciding(mentions, decision_months=_months_seen("decided_on"))
+    updates = invoices.unionByName(rulings, allowMissingColumns=True)
     return LiveTable(verdicts, updates, apply, folder, every)
 
 
-def _deciding(feed: DataFrame) -> DataFrame:
-    return events.deciding_events(events.counting_events(feed))
+def _deciding(counting: DataFrame, **beside: Column) -> DataFrame:
+    """Each invoice's deciding event, with the `months` of all its events."""
+    day = F.when(F.col("operacion") != events.CANCELLED, day_month_year("fecha"))
+    dated = counting.withColumn("day", day)
+    return events.deciding_events(dated, months=_months_seen("day"), **beside).drop("day")
+
+
+def _months_seen(day: str) -> Column:
+    """The periods of a group's days, with 0 for a missing day."""
+    return F.collect_set(F.coalesce(period_of(day), F.lit(0)))
+
+
+def _listed(batch: MicroBatch, months_seen: str) -> list[Month]:
+    listed = batch.rows.select(F.explode(months_seen).alias(MONTH))
+    return [month or None for month in months_of(listed)]
 
 
 def _contributions(invoices: DataFrame, sign: int) -> DataFrame:

@@ -92,6 +92,15 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert neighbour.count() == 2
 
 
+def test_a_finished_pass_is_freed_but_rows_from_elsewhere_are_not(spark):
+    scratch, foreign = Scratch(spark), Scratch(spark).keep(spark.range(3))
+    rows = foreign
+    for _ in range(3):
+        rows = scratch.keep(rows.selectExpr("id + 1 AS id"), instead_of=rows)
+    assert len(list(Path(scratch.path).iterdir())) == 1
+    assert rows_of(rows) == [(3,), (4,), (5,)] and foreign.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

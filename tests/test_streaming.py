@@ -15,7 +15,15 @@ from outlay.sources.store import Layout, StoredTable
 from outlay.streaming.changelog import ChangeLog
 from outlay.streaming.sources import start_live_table
 from tests.awkward import awkward_tables
-from tests.support import Expected, arrow_table, assert_matches, frame, rows_of, settings
+from tests.support import (
+    Expected,
+    arrow_table,
+    assert_matches,
+    frame,
+    rows_of,
+    settings,
+    write_sources,
+)
 
 STATEMENTS = {
     "current_invoices": "stream_invoice_ingest",
@@ -121,6 +129,39 @@ def test_an_alert_is_raised_by_a_late_invoice_and_withdrawn_with_it(spark, tmp_p
     assert anchors() == []
 
 
+def test_a_micro_batch_leaves_the_months_of_other_invoices_unread(spark, tmp_path_factory):
+    def event(number, invoice, month):
+        row = (invoice, "P00", "16000", "Obras", f"15/{month}/2025", "A")
+        return number, datetime(2026, 3, number), "ALTA", *row
+
+    def run(folder, live_table):
+        inbox, months = Inbox(spark, folder), range(1, 13)
+        inbox.deliver("facturas_erp", [event(month, f"F{month}", month) for month in months])
+        approvals = [(n, f"F{n}", datetime(2025, n, 9), "APROBADA", "20000", None) for n in months]
+        inbox.deliver("autorizaciones", approvals)
+        inbox.catch_up(live_table)
+
+        # While an invoice moves from March to June, any read of another month's files would fail.
+        files = set(folder.glob("warehouse/live/*/*/*/periodo=*/*.parquet"))
+        others = {file: file.read_bytes() for file in files if file.parent.name[-1] not in "36"}
+        assert len(others) >= 10
+        for file in others:
+            file.write_bytes(b"made unreadable for the test")
+        inbox.deliver("facturas_erp", [event(20, "F3", 6)])
+        rows = inbox.catch_up(live_table)
+        for file, content in others.items():
+            file.write_bytes(content)
+
+        delivered = {"facturas_erp": [*(event(n, f"F{n}", n) for n in months), event(20, "F3", 6)]}
+        sources = awkward_tables() | delivered | {"autorizaciones": approvals}
+        expected = Expected(write_sources(folder / "all", sources))[STATEMENTS[live_table]]
+        assert_matches(rows.select(*expected.columns), expected)
+
+    names = [name for name in STATEMENTS if name != "quality_monitor"]
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), JobPool(spark) as pool:
+        list(pool.map(run, [tmp_path_factory.mktemp(name) for name in names], names))
+
+
 def test_a_running_stream_updates_its_table_as_files_arrive(spark, awkward_dir, tmp_path):
     inbox, feed = Inbox(spark, tmp_path), awkward_tables()["facturas_erp"]
     live = start_live_table(inbox.tables, "quality_monitor", every="200 milliseconds")
