@@ -1,69 +1,87 @@
-"""Self-service extracts: one folder per buying area, holding that area's rows and no others.
+"""Self-service extracts: one lasting folder per buying area, with that area's rows and no others.
 
-A run writes a complete new edition and then replaces the index of folders, so area heads switch
-from one whole set of extracts to the next::
+A run adds a new edition to the areas' folders, and then one commit of the index makes it the
+current one for all of them::
 
-    <root>/editions/<edition>/area=<name>-<digest>/dataset=invoices/part-....parquet
-    <root>/index
+    <root>/areas/area=<name>-<digest>/dataset=invoices/edition=<id>/part-....parquet
+    <root>/index/_commits/2.json
+
+An area head needs access to the area's folder and to the commits, which hold no data.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from outlay.operators.frames import empty_table
 from outlay.sources.files import Location
 from outlay.sources.store import StoredTable
 
 _ROW_COUNTS = {"invoices": "invoice_rows", "alerts": "alert_rows", "suppliers": "supplier_rows"}
+_MEASURED = "area_interna string, monto_usd decimal(18,4), area string, dataset string"
 
 
 def publish_area_extracts(
     fact: DataFrame, alerts: DataFrame, concentration: DataFrame, root: str
 ) -> DataFrame:
-    """Write every area's invoices, alerts and suppliers, and return the index of the extracts.
+    """Replace every area's invoices, alerts and suppliers, and return the index of the extracts.
 
     The index has one row per area: its folder, and row counts and spend as read back from it.
     """
-    edition = f"{root}/editions/{uuid.uuid4().hex}"
+    spark, areas, edition = fact.sparkSession, f"{root}/areas", f"e{uuid.uuid4().hex}"
     datasets = {"invoices": fact, "alerts": alerts, "suppliers": concentration}
     for name, rows in datasets.items():
-        _write_dataset(rows, name, edition)
-    spark = fact.sparkSession
-    written = spark.read.schema(
-        "area_interna string, monto_usd decimal(18,4), area string, dataset string"
-    ).parquet(edition)
-    index = StoredTable(spark, f"{root}/index")
-    index.replace(
-        written.groupBy(
-            "area_interna", F.concat(F.lit(f"{edition}/area="), "area").alias("folder")
-        ).agg(
-            *(F.count_if(F.col("dataset") == name).alias(to) for name, to in _ROW_COUNTS.items()),
-            F.sum("monto_usd").alias("total_usd"),
-        )
+        _write_dataset(rows, areas, name, edition)
+
+    parts = Location(spark, f"{areas}/area=*/dataset=*/edition={edition}").matches()
+    written = empty_table(spark, StructType.fromDDL(_MEASURED))
+    if parts:
+        written = spark.read.schema(_MEASURED).option("basePath", areas).parquet(*parts)
+    folder = F.concat(F.lit(f"{areas}/area="), "area").alias("folder")
+    measures = written.groupBy("area_interna", folder).agg(
+        *(F.count_if(F.col("dataset") == name).alias(to) for name, to in _ROW_COUNTS.items()),
+        F.sum("monto_usd").alias("total_usd"),
     )
+    columns = {name: rows.schema.toDDL() for name, rows in datasets.items()}
+    index = StoredTable(spark, f"{root}/index")
+    index.replace(measures, json.dumps({"edition": edition, "columns": columns}))
     return index.read()
 
 
+def read_extract(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """An area's current 'invoices', 'alerts' or 'suppliers'; none if the area has gone."""
+    current = _current(spark, folder.rstrip("/").rsplit("/", 2)[0])
+    schema = StructType.fromDDL(current["columns"][dataset])
+    path = f"{folder}/dataset={dataset}/edition={current['edition']}"
+    if Location(spark, path).exists():
+        return spark.read.schema(schema).parquet(path)
+    return empty_table(spark, schema)
+
+
 def superseded_editions(spark: SparkSession, root: str) -> list[str]:
-    """The editions that the index no longer points to. Ask only while no run is under way."""
-    editions, index = Location(spark, f"{root}/editions"), StoredTable(spark, f"{root}/index")
-    if not editions.exists():
-        return []
-    current = index.read().agg(F.min("folder")).first()[0] if index.exists() else None
-    return [f"{editions.path}/{name}" for name in editions.entries() if name not in (current or "")]
+    """The folders of editions that are no longer read. Ask only while no run is under way."""
+    folders = Location(spark, f"{root}/areas/area=*/dataset=*/edition=*").matches()
+    if not StoredTable(spark, f"{root}/index").exists():
+        return folders
+    edition = _current(spark, root)["edition"]
+    return [folder for folder in folders if not folder.endswith(edition)]
+
 
+def _current(spark: SparkSession, root: str) -> dict:
+    return json.loads(StoredTable(spark, f"{root}/index").latest_commit().run_id)
 
-def _write_dataset(rows: DataFrame, name: str, edition: str) -> None:
+
+def _write_dataset(rows: DataFrame, areas: str, name: str, edition: str) -> None:
+    area = _folder_name("area_interna")
+    place = {"area": area, "dataset": F.lit(name), "edition": F.lit(edition)}
     # Rebalancing spreads a large area over many tasks and packs small ones together.
-    placed = (
-        rows.where("area_interna IS NOT NULL")
-        .hint("rebalance", "area_interna")
-        .withColumns({"area": _folder_name("area_interna"), "dataset": F.lit(name)})
-    )
-    placed.write.mode("append").partitionBy("area", "dataset").parquet(edition)
+    placed = rows.where("area_interna IS NOT NULL").hint("rebalance", "area_interna")
+    placed.withColumns(place).write.mode("append").partitionBy(*place).parquet(areas)
 
 
 def _folder_name(area: str) -> Column:

@@ -112,7 +112,7 @@ def test_each_area_gets_its_own_rows_in_its_own_folder(spark, awkward_dir):
     for row, (dataset, (table, count)) in product(index, datasets.items()):
         wanted = expected[table].filter(f"area_interna = '{row.area_interna}'")
         assert row[count] == len(wanted)
-        assert_matches(spark.read.parquet(f"{row.folder}/dataset={dataset}"), wanted)
+        assert_matches(extracts.read_extract(spark, row.folder, dataset), wanted)
         if dataset == "invoices":
             assert [(row.total_usd,)] == wanted.sum("monto_usd").fetchall()
 
@@ -124,13 +124,20 @@ def test_a_rerun_replaces_the_extracts(spark, tmp_path):
         none = fact.select("area_interna").limit(0)
         return extracts.publish_area_extracts(fact, none, none, f"{tmp_path}/extracts").collect()
 
-    earlier, _ = publish("closed", "../x" * 200, None)
-    (row,) = publish("open")
-    assert (row.area_interna, *row[2:]) == ("open", 1, 0, 0, 1)
-    assert list(Path(row.folder).parent.glob("area=*")) == [Path(row.folder)]
-    old_index, old_edition = superseded_folders(Warehouse(spark, str(tmp_path)))
-    assert "/extracts/index/" in old_index and Path(old_edition) == Path(earlier.folder).parent
-    assert publish() == []
+    def invoices_in(folder):
+        return extracts.read_extract(spark, folder, "invoices").count()
+
+    folders = {row.area_interna: row.folder for row in publish("open", "../x" * 200, None)}
+    (row,) = publish("open", "open")
+    assert row == ("open", folders["open"], 2, 0, 0, 2)
+    assert sorted(Path(row.folder).parent.glob("area=*")) == sorted(map(Path, folders.values()))
+    assert (invoices_in(row.folder), invoices_in(folders["../x" * 200])) == (2, 0)
+
+    old_index, *old_editions = superseded_folders(Warehouse(spark, str(tmp_path)))
+    assert "/extracts/index/" in old_index and len(old_editions) == 2
+    (current,) = extracts.read_extract(spark, row.folder, "invoices").inputFiles()
+    assert all(Path(edition).name not in current for edition in old_editions)
+    assert publish() == [] and invoices_in(row.folder) == 0
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "large_sample_dir", "empty_dir"])
