@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.feed import events, refresh
+from outlay.feed import events, refresh, trail
 from outlay.plans.warehouse import Workspace
 from outlay.sources.scratch import Scratch, materialize
 
@@ -41,6 +41,15 @@ def split_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.alert_changes(revisions)
 
 
+def invoice_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the history of every invoice: each version, what changed, and when it was valid."""
+    tables = Workspace(spark, data_dir)
+    # Stored invoices may have the feed merged in already, so the first versions are staged afresh.
+    loaded = materialize(tables.derive("stage_invoices"))
+    versions = trail.invoice_audit_trail(loaded, tables["facturas_erp"])
+    return tables.publish("invoice_audit_trail", versions)
+
+
 def _changes(tables: Workspace) -> DataFrame:
     deciding = events.deciding_events(events.counting_events(tables["facturas_erp"]))
     return materialize(events.staged_changes(deciding, tables["stage_suppliers"]))

@@ -1,4 +1,4 @@
-"""Row numbers, running totals and predecessors over groups of any size.
+"""Row numbers, running totals and neighbours over groups of any size.
 
 A plain window sorts each group in one task. Here the rows are range-partitioned by group and
 order, which cuts a large group into consecutive slices. Windows run inside the slices, and each
@@ -18,6 +18,17 @@ _SLICE = "_slice"
 _SEED = "_seed"
 
 
+def sort_order(keys: Sequence[str], columns: Sequence[str]) -> list[Column]:
+    """An order by `keys`, each `name` or `name:desc`, then by the other `columns`; nulls last."""
+    descending = {key.removesuffix(":desc"): key.endswith(":desc") for key in keys}
+    if unknown := [name for name in descending if name not in columns]:
+        raise ValueError(f"Unknown sort field {unknown}; choose from {', '.join(columns)}.")
+    return [
+        (F.desc_nulls_last if descending.get(name) else F.asc_nulls_last)(f"`{name}`")
+        for name in dict.fromkeys([*descending, *columns])
+    ]
+
+
 def with_running_totals(
     rows: DataFrame,
     partition_by: Sequence[str],
@@ -56,6 +67,30 @@ def with_predecessor(
     return _seeded(sliced, seeds, {name: F.lag(name).over(_within_slice(partition_by, order_by))})
 
 
+def with_neighbours(
+    rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Add each row's `place` from 1, and the group's `previous` and `next` rows as structs.
+
+    The order is ascending with nulls first. `partition_by` must hold no nulls.
+    """
+    others = [column for column in rows.columns if column not in (*partition_by, *order_by)]
+    sliced, own = _sliced(rows, partition_by, order_by), F.struct(*order_by, *others)
+    across = Window.partitionBy(*partition_by).orderBy(_SLICE)
+    borders = sliced.groupBy(*partition_by, _SLICE).agg(
+        (F.sum(F.count("*")).over(across) - F.count("*")).alias("place"),
+        F.lag(F.max(own)).over(across).alias("previous"),
+        F.lead(F.min(own)).over(across).alias("next"),
+    )
+    within = Window.partitionBy(*partition_by, _SLICE).orderBy(*order_by)
+    results = {
+        "place": F.col("place") + F.row_number().over(within),
+        "previous": F.coalesce(F.lag(own).over(within), "previous"),
+        "next": F.coalesce(F.lead(own).over(within), "next"),
+    }
+    return sliced.join(borders, [*partition_by, _SLICE]).withColumns(results).drop(_SLICE)
+
+
 def _sliced(
     rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:

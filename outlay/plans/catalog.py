@@ -11,7 +11,7 @@ from outlay.audit import concentration, split_purchases
 from outlay.marts import dimensions, fact, sketches, spend
 from outlay.sources.schemas import CSV_COLUMNS
 from outlay.sources.store import Layout
-from outlay.sourcing import candidates
+from outlay.sourcing import agreements, candidates
 from outlay.staging import invoices, lookups, quarantine, suppliers
 
 RAW, STAGING, MART, AUDIT = LAYERS = ("raw", "staging", "mart", "audit")
@@ -96,5 +96,7 @@ TABLES = {
     "purchase_types": Table(
         MART, layout=Layout(by_month=True, month_from="fecha", sort_by=("id_proveedor",))
     ),
+    "agreement_periods": Table(MART, agreements.agreement_periods, ("acuerdos_marco",)),
+    "invoice_audit_trail": Table(AUDIT),
     "supplier_sketches": Table(MART, sketches.monthly_supplier_sketches, ("stage_invoices",)),
 }

@@ -64,5 +64,6 @@ SPOT = "SPOT"
 # Supplier base and savings review.
 CORE_SPEND_SHARE = 0.80
 SMALL_SUPPLIER_USD = 5_000
+SUPPLIER_TARGET_PERCENT = 70
 SAVINGS_BASELINE_PERIODS = (202501, 202506)
 SAVINGS_TARGET = 0.03

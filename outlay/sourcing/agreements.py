@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay import policy
-from outlay.functions.dates import day_month_year
-from outlay.functions.numbers import TOTAL, locale_number, ratio
+from outlay.functions.dates import day_month_year, period_of
+from outlay.functions.numbers import TOTAL, locale_number, ratio, sum_of_totals
 from outlay.functions.text import trim_text
 from outlay.marts.fact import with_supplier
 from outlay.operators.intervals import with_best_in_force
+from outlay.sources.scratch import materialize
+from outlay.sourcing.items import BILLED
 
 
 def valid_agreements(raw_agreements: DataFrame) -> DataFrame:
@@ -32,6 +34,27 @@ def valid_agreements(raw_agreements: DataFrame) -> DataFrame:
     )
 
 
+def agreement_periods(raw_agreements: DataFrame) -> DataFrame:
+    """Per supplier, the separate `periods` in which any agreement with it is in force."""
+    # With one row per starting day, the calendar bounds a supplier's rows.
+    starts = (
+        valid_agreements(raw_agreements)
+        .where("id_proveedor IS NOT NULL")
+        .groupBy("id_proveedor", "valid_from")
+        .agg(F.max("valid_to").alias("valid_to"))
+    )
+    in_time = Window.partitionBy("id_proveedor").orderBy("valid_from")
+    covered_to = F.max("valid_to").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        starts.withColumn("after_gap", F.datediff("valid_from", covered_to) > 1)
+        .withColumn("period", F.count_if("after_gap").over(in_time))
+        .groupBy("id_proveedor", "period")
+        .agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
+        .groupBy("id_proveedor")
+        .agg(F.expr("sort_array(collect_list(struct(valid_from, valid_to))) AS periods"))
+    )
+
+
 def purchase_type_tagging(invoices: DataFrame, agreements: DataFrame) -> DataFrame:
     """Every staged invoice with its purchase type: under an agreement with its supplier, or spot.
 
@@ -78,19 +101,54 @@ def agreed_prices(agreements: DataFrame) -> DataFrame:
     )
 
 
+def agreement_leakage(items: DataFrame, agreements: DataFrame) -> DataFrame:
+    """Per area and month, the spend on billed `items` by who had them under agreement that day.
+
+    A line is covered if its own supplier did, leaked if only others did, and else unlisted. Of
+    items that leak equally much, the smallest code is named.
+    """
+    lines = materialize(
+        items.where(BILLED).select("area_interna", "fecha", "id_proveedor", "sku", "item_usd")
+    )
+    offers = materialize(agreed_prices(agreements).drop("price_usd"))
+    for flag, keys in (("own", ["sku", "id_proveedor"]), ("listed", ["sku"])):
+        flagged = offers.withColumn(flag, F.lit(True))
+        lines = with_best_in_force(lines, "fecha", flagged, keys, flag, F.max)
+    kinds = {"covered": "own", "leaked": "listed AND own IS NULL", "unlisted": "listed IS NULL"}
+    return (
+        lines.groupBy("area_interna", period_of("fecha").alias("periodo"), "sku")
+        .agg(
+            F.count("*").alias("lines"),
+            F.expr(f"count_if({kinds['leaked']}) AS leaks"),
+            *(F.expr(f"sum(IF({rule}, item_usd, 0)) AS {kind}") for kind, rule in kinds.items()),
+        )
+        .groupBy("area_interna", "periodo")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum("leaks").alias("leaked_lines"),
+            *(sum_of_totals(kind).alias(f"{kind}_usd") for kind in kinds),
+            F.expr("min(IF(leaks > 0, struct(-leaked, sku), NULL)).sku AS top_leaked_sku"),
+        )
+    )
+
+
+def typed_quotes(raw_quotes: DataFrame) -> DataFrame:
+    """Trimmed quotes with their price, and the date `valid_on` if they have an item and a price."""
+    sound = F.expr("sku != '' AND precio_usd > 0")
+    return (
+        trim_text(raw_quotes)
+        .withColumn("precio_usd", locale_number("precio_usd"))
+        .withColumn("valid_on", F.when(sound, day_month_year("fecha")))
+    )
+
+
 def quote_prevalidation(raw_quotes: DataFrame, agreements: DataFrame) -> DataFrame:
     """Each quote against the lowest prices in force on its date: its supplier's, and anyone's.
 
     The verdict is INVALID without a date, an item or a positive price; WITHIN or ABOVE the
     supplier's agreed price; OFF_AGREEMENT if only others have one; or else NO_AGREEMENT.
     """
-    quotes = (
-        trim_text(raw_quotes)
-        .withColumn("precio_usd", locale_number("precio_usd"))
-        .withColumn(
-            "valid_on", F.when(F.expr("sku != '' AND precio_usd > 0"), day_month_year("fecha"))
-        )
-    )
+    quotes = typed_quotes(raw_quotes)
     # Quotes and offers each appear in two markets: their supplier's own, and the open one. No
     # agreement has the empty supplier id, so it can name the open market.
     markets = "explode(array(nullif(id_proveedor, ''), '')) AS market"

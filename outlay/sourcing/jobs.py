@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outlay.audit.preauthorization import preauthorization_compliance, typed_decisions
 from outlay.plans.warehouse import Workspace
-from outlay.sourcing import agreements, items, savings, supplier_base
+from outlay.sourcing import agreements, items, price_index, savings, supplier_base, targets
 
 
 def sourcing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,9 @@ def item_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_type_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every invoice with its purchase type: under a framework agreement, or spot."""
     tables = Workspace(spark, data_dir)
-    return tables.publish("purchase_types", _tagged_purchases(tables))
+    tagged = _tagged_purchases(tables)
+    tables.publish_together({"purchase_types": tagged, "agreement_periods": None})
+    return tables["purchase_types"]
 
 
 def agreement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,31 @@ def quote_prevalidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreements.quote_prevalidation(tables["cotizaciones"], _valid_agreements(tables))
 
 
+def agreement_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's monthly spend on items that an agreement with another supplier offered."""
+    tables = Workspace(spark, data_dir)
+    billed = items.invoice_items(tables["stage_invoices"])
+    return agreements.agreement_leakage(billed, _valid_agreements(tables))
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly index of quoted prices per category, beside the general price level."""
+    tables = Workspace(spark, data_dir)
+    quotes = agreements.typed_quotes(tables["cotizaciones"])
+    return price_index.category_price_index(quotes, tables["dim_suppliers"], tables["dim_time"])
+
+
+def roadmap_target_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's suppliers, agreements, approvals and critical alerts against their targets."""
+    tables = Workspace(spark, data_dir)
+    tables.keep("stage_invoices")
+    invoices = tables["stage_invoices"]
+    verdicts = preauthorization_compliance(invoices, typed_decisions(tables["autorizaciones"]))
+    return targets.roadmap_target_tracking(
+        invoices, _valid_agreements(tables), verdicts, tables["split_purchase_alerts"]
+    )
+
+
 def savings_realized_vs_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Savings per category since the baseline, against the target and the projection."""
     tables = Workspace(spark, data_dir)

@@ -1,32 +1,11 @@
 -- Each quote against every agreed price for its item that is in force on its date.
-WITH quotes AS (
-    SELECT id_cotizacion, id_proveedor, sku,
-           CASE WHEN regexp_full_match(fecha, '\d\d?/\d\d?/\d{4}')
-                 AND fecha NOT LIKE '%/0000'
-                THEN try_strptime(fecha, '%d/%m/%Y')::DATE END AS quoted_on,
-           CASE WHEN regexp_full_match(replace(precio_usd, '.', ''), '[+-]?(\d+,?\d*|,\d+)')
-                THEN TRY_CAST(translate(precio_usd, ',.', '.') AS DECIMAL(18,4)) END AS quoted_usd,
-           coalesce(quoted_on IS NOT NULL AND sku <> '' AND quoted_usd > 0, false) AS sound
-    FROM (SELECT id_cotizacion,
-                 regexp_replace(COLUMNS(* EXCLUDE id_cotizacion),
-                                '^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$', '', 'g')
-          FROM cotizaciones)
-), offers AS (
-    SELECT id_proveedor, first_day, last_day, sku,
-           CASE WHEN regexp_full_match(replace(precio_usd, '.', ''), '[+-]?(\d+,?\d*|,\d+)')
-                THEN TRY_CAST(translate(precio_usd, ',.', '.') AS DECIMAL(18,4)) END AS offered_usd
-    FROM (SELECT id_proveedor, first_day, last_day,
-                 regexp_replace(COLUMNS('sku|precio_usd'),
-                                '^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$', '', 'g')
-          FROM (SELECT *, unnest(precios, recursive := true) FROM agreement_terms))
-)
 SELECT id_cotizacion, quoted_usd AS precio_usd,
        min(offered_usd) FILTER (o.id_proveedor = q.id_proveedor) AS agreed_usd,
        min(offered_usd) AS best_usd,
        CASE WHEN NOT sound THEN 'INVALID' WHEN best_usd IS NULL THEN 'NO_AGREEMENT'
             WHEN agreed_usd IS NULL THEN 'OFF_AGREEMENT' WHEN quoted_usd > agreed_usd THEN 'ABOVE'
             ELSE 'WITHIN' END AS verdict
-FROM quotes q
-LEFT JOIN offers o
+FROM typed_quotes q
+LEFT JOIN agreed_prices o
     ON sound AND o.sku = q.sku AND offered_usd > 0 AND quoted_on BETWEEN first_day AND last_day
 GROUP BY id_cotizacion, quoted_usd, sound

@@ -14,7 +14,7 @@ from outlay.operators.components import connected_components
 from outlay.operators.dedup import keep_first, keep_greatest
 from outlay.operators.intervals import with_best_in_force
 from outlay.operators.joins import require_unique
-from outlay.operators.ordered import with_predecessor, with_running_totals
+from outlay.operators.ordered import with_neighbours, with_predecessor, with_running_totals
 from outlay.operators.set_cover import minimal_cover
 from tests.support import assert_same_rows, frame, greedy_cover_size, rows_of, settings
 
@@ -40,11 +40,21 @@ def in_order(rows, key):
     return groups.values()
 
 
+def test_neighbours_reach_across_slices(spark, many_slices, skewed_rows):
+    rows = [row for row in skewed_rows if row[0]]
+    expected = []
+    for group in in_order(rows, key=lambda row: row[1:]):
+        sides = [None, *(row[1:] for row in group), None]
+        expected += [(*row, at + 1, sides[at], sides[at + 2]) for at, row in enumerate(group)]
+    found = with_neighbours(frame(spark, rows, "key string, a int, b int"), ["key"], ["a", "b"])
+    assert_same_rows(found.collect(), expected)
+
+
 def test_keep_first_orders_by_code_points_with_nulls_last(spark):
     ligature, emoji = "\N{LATIN SMALL LIGATURE FI}", "\N{GRINNING FACE}"
     rows = [("k", None, "a"), ("k", "z", None), ("k", "z", "é")]
     rows += [("u", emoji, ""), ("u", ligature, "")]
-    kept = keep_first(frame(spark, rows, "id string, a string, b string"), "id", count_as="n")
+    kept = keep_first(frame(spark, rows, "id string, a string, b string"), "id", n=F.count("*"))
     assert rows_of(kept) == [("k", "z", "é", 3), ("u", ligature, "", 2)]
 
 
