@@ -8,9 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.plans.batch import run_batch
-from outlay.plans.incremental import apply_feed
+from outlay.operators.ordered import sort_order
+from outlay.plans.batch import BatchReport, run_batch
+from outlay.plans.incremental import FeedReport, apply_feed
 from outlay.plans.inventory import table_inventory
+from outlay.plans.names import publish_names, update_names
 from outlay.plans.retention import superseded_folders
 from outlay.plans.warehouse import REUSE_SETTING, WAREHOUSE_SETTING, Warehouse, Workspace
 from outlay.quality.report import quality_report
@@ -35,6 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         given = vars(options)
         fit_shuffles_to(spark, given.get("csv") or given.get("data") or options.warehouse)
     result = options.action(spark, options)
+    # Printed rows are the first in a definite order; a SQL query brings its own.
+    if options.sort or not (options.output or options.command == "sql"):
+        result = result.orderBy(*sort_order(options.sort, result.columns))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -44,6 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse)
+    if options.namespace:
+        publish_names(warehouse, options.namespace)
     report = run_batch(
         warehouse,
         options.csv,
@@ -51,24 +58,39 @@ def _batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         stop_after=options.stop_after,
         leave_out=options.leave_out,
     )
+    _print_verdict(report)
     return table_inventory(warehouse, [step.table for step in report.steps])
 
 
+def _print_verdict(report: BatchReport | FeedReport) -> None:
+    for check in report.validation:
+        print(f"{check.status:5}{check.check_name}: {check.value}")
+    if report.validation:
+        print(f"run_ok: {report.validation[0].run_ok}")
+    if report.published:
+        print(f"published: {', '.join(report.published)}")
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.warehouse:
         spark.conf.set(WAREHOUSE_SETTING, options.warehouse)
     if options.reuse:
         spark.conf.set(REUSE_SETTING, "true")
-    return all_jobs()[options.name](spark, options.data)
+    result = all_jobs()[options.name](spark, options.data)
+    if options.warehouse:
+        update_names(Warehouse(spark, options.warehouse))
+    return result
 
 
 def _quality(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return quality_report(Warehouse(spark, options.warehouse)).orderBy("check_id")
+    return quality_report(Warehouse(spark, options.warehouse))
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     feed = read_source(spark, options.data, "facturas_erp")
-    return apply_feed(Warehouse(spark, options.warehouse), feed)
+    report = apply_feed(Warehouse(spark, options.warehouse), feed)
+    _print_verdict(report)
+    return report.alert_changes
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -112,11 +134,13 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--data", required=True, help="folder of the <table>.parquet sources")
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         sub.add_argument("--show", type=int, default=30, help="else print this many rows")
+        sub.add_argument("--sort", nargs="*", default=[], help="columns, each with :desc if wanted")
         return sub
 
     batch = command("batch", _batch, "build the warehouse from the five CSV files")
     batch.add_argument("--csv", required=True, help="folder of the <table>.csv sources")
     batch.add_argument("--run-id", help="name the run; repeat a stopped run's id to resume it")
+    batch.add_argument("--namespace", help="publish the tables as NAMESPACE_<layer>.<table>")
     batch.add_argument("--stop-after", help="the last layer or table to build")
     batch.add_argument("--leave-out", nargs="*", default=[], help="tables not to build")
     batch.add_argument(

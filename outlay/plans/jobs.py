@@ -1,13 +1,26 @@
-"""Jobs on the hand-uploaded CSV files in a folder of source tables."""
+"""Jobs that load uploads, or build and refresh the warehouse, from a folder of source tables."""
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from outlay.plans.batch import run_batch
+from outlay.plans.catalog import BATCH_TABLES
+from outlay.plans.incremental import apply_feed
+from outlay.plans.inventory import published_inventory, refresh_inventory
+from outlay.plans.names import publish_names
 from outlay.plans.uploads import load_uploads
-from outlay.plans.warehouse import Workspace
+from outlay.plans.warehouse import Warehouse, Workspace
+from outlay.sources.parquet import read_source
+from outlay.sources.scratch import Scratch
 from outlay.sources.uploads import inspect_uploads, uploaded_rows
 
+# Without this setting, the namespace is named after a checksum of the source folder.
+NAMESPACE_SETTING = "spark.outlay.warehouse.namespace"
+
 
 def csv_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound uploads into raw tables and give every file its status and row count."""
@@ -20,3 +33,29 @@ def csv_upload_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Workspace(spark, data_dir)
     files = inspect_uploads(tables["archivos_csv"])
     return tables.publish("uploaded_facturas", uploaded_rows(files, "facturas"))
+
+
+def warehouse_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, apply the change feed, and report every table and the verdict."""
+    warehouse = _built_warehouse(spark, data_dir)
+    before = {name: warehouse[name] for name in BATCH_TABLES}
+    report = apply_feed(warehouse, read_source(spark, data_dir, "facturas_erp"))
+    run_ok = F.lit(report.validation[0].run_ok)
+    return refresh_inventory(warehouse, before).withColumn("run_ok", run_ok)
+
+
+def warehouse_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, publish and refresh the warehouse, and list the columns that another session sees."""
+    default = f"outlay_{zlib.crc32(data_dir.encode()):08x}"
+    namespace = spark.conf.get(NAMESPACE_SETTING, default)
+    warehouse = _built_warehouse(spark, data_dir, namespace)
+    apply_feed(warehouse, read_source(spark, data_dir, "facturas_erp"))
+    return Scratch(spark).keep(published_inventory(spark.newSession(), namespace))
+
+
+def _built_warehouse(spark: SparkSession, data_dir: str, namespace: str | None = None) -> Warehouse:
+    warehouse = Warehouse(spark, Workspace(spark, data_dir).root)
+    if namespace:
+        publish_names(warehouse, namespace)
+    run_batch(warehouse, data_dir, source_format="parquet")
+    return warehouse

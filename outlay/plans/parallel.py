@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 32
 
+Result = TypeVar("Result")
+
 
 class JobPool(ThreadPoolExecutor):
     """Threads that inherit the caller's job group, tags and scheduler pool."""
@@ -19,3 +23,24 @@ class JobPool(ThreadPoolExecutor):
 
     def submit(self, action, /, *args) -> Future:
         return super().submit(inheritable_thread_target(self._spark)(action), *args)
+
+
+def in_dependency_order(
+    spark: SparkSession, inputs: Mapping[str, Iterable[str]], action: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Run `action` for each name as soon as it has run for that name's inputs, listed before it.
+
+    A failure keeps all that depends on it from running, and is raised.
+    """
+    running: dict[str, Future] = {}
+
+    def after_inputs(name: str) -> Result:
+        for source in inputs[name]:
+            if source in inputs:
+                running[source].result()
+        return action(name)
+
+    with JobPool(spark) as pool:
+        for name in inputs:
+            running[name] = pool.submit(after_inputs, name)
+    return {name: future.result() for name, future in running.items()}

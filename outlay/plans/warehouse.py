@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.plans.catalog import TABLES
 from outlay.plans.parallel import JobPool
+from outlay.session import warn_unless_hot_keys_split
 from outlay.sources.parquet import read_source
 from outlay.sources.schemas import SCHEMAS
 from outlay.sources.scratch import Scratch, materialize
@@ -16,11 +18,14 @@ from outlay.sources.store import StoredTable
 WAREHOUSE_SETTING = "spark.outlay.warehouse.dir"
 REUSE_SETTING = "spark.outlay.warehouse.reuse"
 
+_BUILT_FROM = " from input versions "
+
 
 class Warehouse:
     """The tables stored under `<root>/<layer>/<table>`. `warehouse[name]` reads one."""
 
     def __init__(self, spark: SparkSession, root: str):
+        warn_unless_hot_keys_split(spark)
         self.spark = spark
         self.root = root
         self._storage = {
@@ -34,6 +39,24 @@ class Warehouse:
     def storage(self, name: str) -> StoredTable:
         return self._storage[name]
 
+    def with_partitions(self, name: str) -> DataFrame:
+        """A table with the columns that storing adds, so that a filter on the month skips files."""
+        return self.storage(name).read(added_columns=True)
+
+    def origin(self, name: str, run_id: str) -> str:
+        """What to note with a table that the run `run_id` builds from its stored inputs now."""
+        return f"{run_id}{_BUILT_FROM}{self._input_versions(name)}"
+
+    def built_from(self, name: str) -> list[int] | None:
+        """The versions of the inputs that a stored table's `origin` names, if it has one."""
+        origin = self.storage(name).latest_commit().run_id or ""
+        _, noted, versions = origin.rpartition(_BUILT_FROM)
+        return json.loads(versions) if noted else None
+
+    def is_current(self, name: str) -> bool:
+        """Whether a table is stored, and none of its inputs has changed since."""
+        return self.storage(name).exists() and self.built_from(name) == self._input_versions(name)
+
     def derive(self, name: str) -> DataFrame:
         """What a table would hold if it were built from its inputs now."""
         table = TABLES[name]
@@ -65,6 +88,9 @@ class Warehouse:
             if all(self.storage(stored).exists() for stored in needed):
                 self[name].createOrReplaceTempView(name)
 
+    def _input_versions(self, name: str) -> list[int]:
+        return [self.storage(source).latest_commit().version for source in TABLES[name].inputs]
+
 
 class Workspace(Warehouse):
     """A warehouse for one job over a folder of Parquet sources.
@@ -85,6 +111,7 @@ class Workspace(Warehouse):
         self._reuse = spark.conf.get(REUSE_SETTING, "false") == "true"
         self._stored: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
+        self._unpublished: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if self._holds(name):
@@ -96,7 +123,12 @@ class Workspace(Warehouse):
             rows = self._derived[name] = self.derive(name)
         return rows
 
+    def with_partitions(self, name: str) -> DataFrame:
+        published = self._holds(name) and name not in self._unpublished
+        return super().with_partitions(name) if published else self[name]
+
     def publish(self, name: str, rows: DataFrame | None = None) -> DataFrame:
+        self._unpublished.discard(name)
         return self._remember(name, super().publish(name, rows))
 
     def require(self, *names: str) -> None:
@@ -107,6 +139,7 @@ class Workspace(Warehouse):
         """Compute tables, in order, that the job will read many times, without publishing them."""
         for name in names:
             if not self._holds(name):
+                self._unpublished.add(name)
                 self._remember(name, materialize(self[name]))
 
     def _holds(self, name: str) -> bool:

@@ -90,7 +90,7 @@ def rows_of(rows: DataFrame) -> list[tuple]:
 
 def assert_matches(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
     """The same column names, types and rows, in any row order."""
-    assert actual.dtypes == list(zip(expected.columns, map(_spark_type, expected.types)))
+    assert actual.dtypes == spark_types(expected)
     assert_same_rows(actual.collect(), expected.fetchall())
 
 
@@ -102,6 +102,10 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
 
 
+def spark_types(rows: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    return list(zip(rows.columns, map(_spark_type, rows.types)))
+
+
 def _spark_type(kind) -> str:
     if kind.id == "list":
         return f"array<{_spark_type(kind.child)}>"

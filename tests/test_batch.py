@@ -2,14 +2,17 @@
 
 import shutil
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from outlay import Warehouse, cli, run_batch
-from outlay.plans import inventory
+from outlay.plans import inventory, jobs
 from outlay.plans.catalog import BATCH_TABLES, TABLES
 from outlay.plans.incremental import apply_feed
+from outlay.plans.names import publish_names, published_name
+from outlay.plans.parallel import JobPool
 from outlay.plans.warehouse import REUSE_SETTING, WAREHOUSE_SETTING
 from outlay.quality import jobs as quality_jobs
 from outlay.quality import report
@@ -17,7 +20,7 @@ from outlay.registry import all_jobs
 from outlay.sources.csv_files import write_csv
 from outlay.sources.parquet import read_source
 from outlay.sources.schemas import CSV_COLUMNS
-from tests.support import Expected, assert_matches, assert_same_rows, settings
+from tests.support import Expected, assert_matches, assert_same_rows, frame, settings, spark_types
 
 
 @pytest.fixture(scope="module")
@@ -167,15 +170,108 @@ def test_a_broken_quality_check_does_not_stop_the_others(warehouse, expected, mo
     assert_matches(details, expected["dq_orphan_suppliers"])
 
 
+def versions(warehouse):
+    stored = (name for name in BATCH_TABLES if warehouse.storage(name).exists())
+    return {name: warehouse.storage(name).latest_commit().version for name in stored}
+
+
+def assert_all_derived_afresh(warehouse):
+    def check(name):
+        assert_same_rows(warehouse[name].collect(), warehouse.derive(name).collect())
+
+    with JobPool(warehouse.spark) as pool:
+        list(pool.map(check, {*inventory.CONTROL_COLUMNS, "dim_areas"} - {"stage_invoices"}))
+
+
 def test_the_feed_leaves_what_a_full_rebuild_would(spark, warehouse, expected, awkward_dir):
     feed = read_source(spark, awkward_dir, "facturas_erp")
-    assert_matches(apply_feed(warehouse, feed), expected["split_alert_changes"])
-    files = sorted(warehouse["fact_invoices"].inputFiles())
-    assert apply_feed(warehouse, feed).isEmpty()
-    assert sorted(warehouse["fact_invoices"].inputFiles()) == files
+    assert_matches(apply_feed(warehouse, feed).alert_changes, expected["split_alert_changes"])
+    written = versions(warehouse)
+    again = apply_feed(warehouse, feed)
+    assert again.alert_changes.isEmpty() and again.rewritten == [] and len(again.validation) == 5
+    assert versions(warehouse) == written
     assert_matches(warehouse["stage_invoices"], expected["invoice_feed_merge"])
-    for name in ("fact_invoices", "split_purchase_alerts", "hhi_by_area", "executive_kpi_summary"):
-        assert_same_rows(warehouse[name].collect(), warehouse.derive(name).collect())
+    assert_all_derived_afresh(warehouse)
+
+
+def test_a_refresh_stopped_after_the_merge_resumes_on_the_touched_months_alone(
+    spark, warehouse, monkeypatch
+):
+    event = (1, datetime(2026, 3, 1), "ALTA", "new", "P00", "16000", "New area", "31/3/2025", "A")
+    feed, months_read = frame(spark, [event], "facturas_erp"), {}
+
+    def power_cut(*arguments):
+        raise RuntimeError("power cut")
+
+    def watched(name, build):
+        def watch(rows):
+            months_read[name] = {file.split("/")[-2][-6:] for file in rows.inputFiles()}
+            return build(rows)
+
+        return watch
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr("outlay.plans.incremental.in_dependency_order", power_cut)
+        apply_feed(warehouse, feed)
+    for name in ("spend_by_category_period", "executive_kpi_summary", "split_purchase_evidence"):
+        table = BATCH_TABLES[name]
+        monkeypatch.setitem(BATCH_TABLES, name, replace(table, build=watched(name, table.build)))
+    resumed = apply_feed(warehouse, feed)
+
+    assert "fact_invoices" not in resumed.rewritten and "hhi_by_area" in resumed.rewritten
+    assert months_read.pop("split_purchase_evidence") <= {"202502", "202503", "202504"}
+    assert list(months_read.values()) == [{"202503"}] * 2
+    assert_all_derived_afresh(warehouse)
+
+
+def test_published_names_follow_reruns_and_refreshes(
+    spark, warehouse, csv_dir, awkward_dir, capsys
+):
+    publish_names(warehouse, "buying")
+    reader = spark.newSession()
+    assert reader.table("buying_mart.fact_invoices").count() == warehouse["fact_invoices"].count()
+    cli.main(["batch", "--csv", csv_dir, "--warehouse", warehouse.root])
+    printed = capsys.readouterr().out
+    assert "run_ok: False" in printed and "published: buying_raw, buying_staging" in printed
+    apply_feed(warehouse, read_source(spark, awkward_dir, "facturas_erp").limit(5))
+
+    def check(name):
+        current = warehouse[name].drop("last_event")
+        seen = reader.table(published_name("buying", name)).select(*current.columns)
+        assert seen.dtypes == current.dtypes
+        assert_same_rows(seen.collect(), current.collect())
+
+    with JobPool(spark) as pool:
+        list(pool.map(check, BATCH_TABLES))
+    assert reader.catalog.getDatabase("buying_audit").description
+    with pytest.raises(ValueError, match="already published as 'buying'"):
+        publish_names(warehouse, "other")
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_the_refresh_and_catalog_jobs_report_the_merged_tables(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    with JobPool(spark) as pool:
+        refreshed, published = pool.map(
+            lambda job: job(spark, data_dir).collect(),
+            (jobs.warehouse_feed_refresh, jobs.warehouse_catalog_publish),
+        )
+    before, after = Expected(data_dir), Expected(data_dir)
+    merged = "SELECT * EXCLUDE last_event FROM invoice_feed_merge"
+    after.sql(f"CREATE OR REPLACE TABLE stage_invoices AS {merged}", "invoice_feed_merge")
+    ((run_ok,),) = after["post_run_validation"].project("run_ok").distinct().fetchall()
+    totals, columns = [], []
+    for name, table in BATCH_TABLES.items():
+        rows, control = after[name], inventory.CONTROL_COLUMNS.get(name, "NULL")
+        ((total,),) = rows.aggregate(f"sum({control})::DOUBLE").fetchall()
+        totals.append((table.layer, name, len(before[name]), len(rows), total, run_ok))
+        columns += [
+            (table.layer, name, column, kind, len(rows), len(rows.filter(f"{column} IS NULL")))
+            for column, kind in spark_types(rows)
+        ]
+    assert_same_rows(refreshed, totals)
+    assert_same_rows((row[:6] for row in published), columns)
+    assert len({row.published_name for row in published if row.description}) == 26
 
 
 @pytest.mark.parametrize("job", ["hhi_trailing_year", "repeat_favoritism", "dq_reconciliation"])
