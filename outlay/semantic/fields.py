@@ -12,10 +12,14 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Dimension:
-    """Something to group or filter by. `sets_month` marks the date that `periodo` is taken from."""
+    """Something to group or filter by.
+
+    A calendar field has a `grain`; `sets_month` marks those of the date that `periodo` comes from.
+    """
 
     sql: str
     via: str | None = None
+    grain: str | None = None
     sets_month: bool = False
 
 
@@ -54,15 +58,15 @@ def columns(*names: str, via: str | None = None) -> dict[str, Dimension]:
 
 
 def calendar(prefix: str, day: str, via: str | None = None) -> dict[str, Dimension]:
-    """A date at every grain: its span's first day (Monday, for weeks), or its month number."""
-    spans = {
-        f"{prefix}_{span}": Dimension(f"trunc({day}, '{span}')", via)
-        for span in ("week", "month", "quarter", "year")
-    }
+    """A date at every grain: its span's first day (Monday, for weeks), or its month number.
+
+    A date of the explore's own table must be the one that the table is partitioned by.
+    """
+    spans = {span: f"trunc({day}, '{span}')" for span in ("week", "month", "quarter", "year")}
+    grains = {"date": day, **spans, "month_num": f"month({day})"}
     return {
-        f"{prefix}_date": Dimension(day, via),
-        **spans,
-        f"{prefix}_month_num": Dimension(f"month({day})", via),
+        f"{prefix}_{grain}": Dimension(sql, via, grain, sets_month=via is None)
+        for grain, sql in grains.items()
     }
 
 

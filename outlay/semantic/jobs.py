@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import combinations
 
@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from outlay.audit.concentration import audited_supplier_spend, hhi_by_area
 from outlay.plans.warehouse import Workspace
 from outlay.semantic.model import ALERTS, CONCENTRATION, HHI, SOURCING
-from outlay.semantic.requests import ROLLED_UP, Between, Request, answer, answer_dashboard
+from outlay.semantic.requests import (
+    ROLLED_UP,
+    SORT_POSITION,
+    Between,
+    Request,
+    answer,
+    answer_dashboard,
+)
 from outlay.sources.scratch import materialize
 
 SPEND_MEASURES = ("raw_usd_spend", "homogeneous_usd_spend")
@@ -109,6 +116,20 @@ def explore_invoice_drill(
     return answer(tables, request).withColumnRenamed("fecha_date", "fecha")
 
 
+def explore_purchase_type(
+    spark: SparkSession,
+    data_dir: str,
+    sort: Sequence[str] = ("fecha_year:desc", "raw_usd_spend:desc", "area_interna", "tipo_compra"),
+) -> DataFrame:
+    """Spot against framework-agreement spend by area and year, sorted and numbered."""
+    dimensions = ["tipo_compra", "area_interna", "fecha_year"]
+    measures = ["invoice_count", "supplier_count", *SPEND_MEASURES]
+    measures += ["avg_invoice_usd", "invoices_sobre_15k", "pct_sobre_15k"]
+    request = Request("fact_invoices", dimensions, measures, sort=sort, numbered=True)
+    rows = answer(Workspace(spark, data_dir), request).select(*dimensions, SORT_POSITION, *measures)
+    return rows.withColumn("fecha_year", F.year("fecha_year"))
+
+
 def explore_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five alert measures by month, severity and the supplier's province."""
     dimensions = ["anchor_month", "severity", "provincia"]

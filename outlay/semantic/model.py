@@ -22,6 +22,8 @@ _ABOVE_LIMIT = f"monto_usd > {policy.DIRECT_PURCHASE_LIMIT_USD}"
 _LARGE_INVOICES = Aggregate("count", only(_ABOVE_LIMIT))
 _NOMINAL = Aggregate("sum", "monto_usd")
 _ADJUSTED = Aggregate("sum", "monto_homogeneo_usd")
+_IN_FORCE = "exists(agreement_periods.periods, p -> fecha >= p.valid_from AND fecha <= p.valid_to)"
+_PURCHASE_TYPE = f"IF({_IN_FORCE}, '{policy.UNDER_AGREEMENT}', '{policy.SPOT}')"
 
 SPEND = Explore(
     joins={
@@ -29,13 +31,14 @@ SPEND = Explore(
         "dim_categories": "category",
         "dim_areas": "area_interna",
         "dim_time": "periodo",
+        "agreement_periods": "id_proveedor",
     },
     dimensions={
         **columns("invoice_key", "id_factura", "id_proveedor", "supplier_name", "category"),
         **columns("area_interna", "articulos", "periodo", "monto_usd", "monto_homogeneo_usd"),
         **columns("tc_periodo", "deflation_coeff", "fk_valido", "monto_positivo", "fecha_ok"),
         **calendar("fecha", "fecha"),
-        "fecha_date": Dimension("fecha", sets_month=True),
+        "tipo_compra": Dimension(_PURCHASE_TYPE, "agreement_periods"),
         "sobre_umbral_15k": Dimension(f"coalesce({_ABOVE_LIMIT}, false)"),
         **columns("supplier_key", "cuit", "provincia", "cuit_valido", via="dim_suppliers"),
         **columns("factibilidad", "factibilidad_tier", "kpi_min", "kpi_max", via="dim_categories"),

@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.operators.frames import union_all
 from outlay.operators.joins import lookup, require_unique
-from outlay.semantic.fields import Aggregate, Explore, Measure
+from outlay.operators.ordered import sort_order, with_running_totals
+from outlay.plans.warehouse import Warehouse
+from outlay.semantic.date_filters import span_of
+from outlay.semantic.fields import Aggregate, Dimension, Explore, Measure
 from outlay.semantic.model import EXPLORES
+from outlay.sources.scratch import materialize
+from outlay.sources.store import MONTH
 
 ROLLED_UP = "rolled_up"
+SORT_POSITION = "sort_position"
+
+Tables = Warehouse | Mapping[str, DataFrame]
 
 # How the partial results of each aggregate function combine.
 _MERGES = {
@@ -37,9 +46,14 @@ class Between:
 class Request:
     """One row per combination of `dimensions`; without `measures`, one per underlying row.
 
-    filters: for any dimension or measure, a value, None, a list of those, or a `Between`.
+    filters: for any dimension or measure, a value, None, a list of those, or a `Between`. A date
+        field takes dates and names such as 2025, '2025-Q1' and '2025-03', and keeps the days, weeks
+        or longer spans that they touch.
     groupings: subsets of the dimensions to group by in turn, for subtotals. The column `rolled_up`
         then has a bit set for each dimension left out, the first dimension's being the highest.
+    sort: requested dimensions and measures, each as `name` or `name:desc`, to deliver the rows by.
+        Nulls come last, and the other columns break ties.
+    numbered: add `sort_position`, which counts the rows from 1 in that order.
     """
 
     explore: str
@@ -47,14 +61,57 @@ class Request:
     measures: Sequence[str] = ()
     filters: Mapping[str, object] = field(default_factory=dict)
     groupings: Sequence[Sequence[str]] = ()
+    sort: Sequence[str] = ()
+    numbered: bool = False
 
 
-def answer(tables: Mapping[str, DataFrame], request: Request) -> DataFrame:
+def answer(tables: Tables, request: Request) -> DataFrame:
     """Answer `request` from `tables`, usually a warehouse.
 
     A joined dimension table with a repeated key fails the query instead of multiplying rows.
     """
-    explore = _validated(request)
+    rows = _unsorted_answer(tables, _validated(request), request)
+    order = sort_order(request.sort, rows.columns)
+    if request.numbered:
+        rows = with_running_totals(materialize(rows), [], order, {SORT_POSITION: F.lit(1)})
+    return rows.orderBy(*order) if request.sort or request.numbered else rows
+
+
+def answer_dashboard(tables: Tables, tiles: Mapping[str, Request]) -> DataFrame:
+    """Several requests as one table: a row per tile, group (as JSON) and measure.
+
+    Counts and money also have their `exact_value`. A tile without measures has one row for each of
+    its own, and a sorted tile's rows carry their `sort_position`.
+    """
+
+    def cell(measure: str | None, kind: str) -> str:
+        value = measure or "NULL"
+        return f"""struct(string({repr(measure) if measure else "NULL"}) AS measure,
+            double({value}) AS value,
+            cast({"NULL" if kind == "double" else value} AS decimal(38,4)) AS exact_value)"""
+
+    def cells(tile: str, request: Request) -> DataFrame:
+        rows = answer(tables, replace(request, numbered=bool(request.sort or request.numbered)))
+        types = dict(rows.dtypes)
+        keys = [name for name in types if name not in (*request.measures, SORT_POSITION)]
+        values = [cell(name, types[name]) for name in request.measures] or [cell(None, "double")]
+        position = SORT_POSITION if SORT_POSITION in types else "bigint(NULL)"
+        return rows.select(
+            F.lit(tile).alias("tile"),
+            F.lit(request.explore).alias("explore"),
+            F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}).alias("dimensions"),
+            F.expr(f"inline(array({', '.join(values)}))"),
+            F.expr(position).alias(SORT_POSITION),
+        )
+
+    return union_all(cells(tile, request) for tile, request in tiles.items())
+
+
+def _unsorted_answer(tables: Tables, explore: Explore, request: Request) -> DataFrame:
+    filters = {
+        name: _choices(wanted, explore.dimensions.get(name))
+        for name, wanted in request.filters.items()
+    }
     asked = {*request.dimensions, *request.measures, *request.filters}
     dimensions = {name: value for name, value in explore.dimensions.items() if name in asked}
     measures = {name: value for name, value in explore.measures.items() if name in asked}
@@ -62,13 +119,14 @@ def answer(tables: Mapping[str, DataFrame], request: Request) -> DataFrame:
     aliases = {part: f"part_{number}" for number, part in enumerate(parts)}
     inputs = dimensions | {alias: part for part, alias in aliases.items()}
 
-    rows = _in_filtered_months(tables[request.explore], explore, request)
+    read = tables.with_partitions if isinstance(tables, Warehouse) else tables.__getitem__
+    rows = _in_filtered_months(read(request.explore), explore, filters)
     for table, key in explore.joins.items():
         if any(definition.via == table for definition in inputs.values()):
             unique = require_unique(tables[table], key, table)
             rows = lookup(rows, unique.select(key, F.struct("*").alias(table)), [key])
     rows = rows.selectExpr(*(f"{definition.sql} AS {name}" for name, definition in inputs.items()))
-    rows = _filtered(rows, request, dimensions)
+    rows = _filtered(rows, filters, dimensions)
     if not measures:
         return rows.select(*request.dimensions)
 
@@ -76,27 +134,11 @@ def answer(tables: Mapping[str, DataFrame], request: Request) -> DataFrame:
         "*", *(f"{_formula(measure, aliases)} AS {name}" for name, measure in measures.items())
     )
     marker = [ROLLED_UP] if request.groupings else []
-    return _filtered(totals, request, measures).select(
+    return _filtered(totals, filters, measures).select(
         *marker, *request.dimensions, *request.measures
     )
 
 
-def answer_dashboard(tables: Mapping[str, DataFrame], tiles: Mapping[str, Request]) -> DataFrame:
-    """Several requests with measures as one table: a row per tile, group (as JSON) and measure."""
-
-    def cells(tile: str, request: Request) -> DataFrame:
-        rows = answer(tables, request)
-        keys = [name for name in rows.columns if name not in request.measures]
-        return rows.select(
-            F.lit(tile).alias("tile"),
-            F.lit(request.explore).alias("explore"),
-            F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}).alias("dimensions"),
-            *(F.col(measure).cast("double") for measure in request.measures),
-        ).unpivot(["tile", "explore", "dimensions"], list(request.measures), "measure", "value")
-
-    return union_all(cells(tile, request) for tile, request in tiles.items())
-
-
 def _validated(request: Request) -> Explore:
     def require(kind: str, names: Collection[str], known: Collection[str]) -> None:
         if unknown := [name for name in names if name not in known]:
@@ -107,6 +149,8 @@ def _validated(request: Request) -> Explore:
     require("dimension", request.dimensions, explore.dimensions)
     require("measure", request.measures, explore.measures)
     require("filter field", request.filters, [*explore.dimensions, *explore.measures])
+    sorted_by = [key.removesuffix(":desc") for key in request.sort]
+    require("sort field", sorted_by, [*request.dimensions, *request.measures])
     for grouping in request.groupings:
         require("grouping dimension", grouping, request.dimensions)
     if not request.measures and (request.groupings or not request.dimensions):
@@ -150,32 +194,53 @@ def _aggregated(rows: DataFrame, request: Request, aliases: Mapping[Aggregate, s
     return subtotals.agg(F.grouping_id().cast("int").alias(ROLLED_UP), *merged)
 
 
-def _filtered(rows: DataFrame, request: Request, fields: Collection[str]) -> DataFrame:
+def _choices(wanted: object, dimension: Dimension | None) -> list:
+    """A filter's alternatives. For a date field they are None, or ranges of whole spans."""
+    choices = list(wanted) if isinstance(wanted, (list, tuple, set)) else [wanted]
+    if dimension is None or dimension.grain in (None, "month_num"):
+        return choices
+
+    def days(choice: object) -> Between:
+        low, high = (choice.low, choice.high) if isinstance(choice, Between) else (choice, choice)
+        return Between(
+            None if low is None else span_of(low, dimension.grain)[0],
+            None if high is None else span_of(high, dimension.grain)[1],
+        )
+
+    return [None if choice is None else days(choice) for choice in choices]
+
+
+def _filtered(rows: DataFrame, filters: Mapping[str, list], fields: Collection[str]) -> DataFrame:
     for name in fields:
-        if name in request.filters:
-            rows = rows.where(_matches(F.col(name), request.filters[name]))
+        if name in filters:
+            rows = rows.where(_matches(F.col(name), filters[name]))
     return rows
 
 
-def _matches(value: Column, wanted: object) -> Column:
-    if isinstance(wanted, Between):
-        low = F.lit(True) if wanted.low is None else value >= wanted.low
-        return low if wanted.high is None else low & (value <= wanted.high)
-    choices = list(wanted) if isinstance(wanted, (list, tuple, set)) else [wanted]
-    listed = value.isin([choice for choice in choices if choice is not None])
-    return listed | value.isNull() if None in choices else listed
+def _matches(value: Column, choices: Collection) -> Column:
+    def within(span: Between) -> Column:
+        low = F.lit(True) if span.low is None else value >= span.low
+        return low if span.high is None else low & (value <= span.high)
+
+    spans = [choice for choice in choices if isinstance(choice, Between)]
+    listed = value.isin([choice for choice in choices if choice not in (None, *spans)])
+    return reduce(or_, map(within, spans), listed | value.isNull() if None in choices else listed)
 
 
-def _in_filtered_months(rows: DataFrame, explore: Explore, request: Request) -> DataFrame:
-    """Repeat a date range as a range of `periodo`, so that other partitions are never opened."""
-    for name, wanted in request.filters.items():
+def _in_filtered_months(
+    rows: DataFrame, explore: Explore, filters: Mapping[str, list]
+) -> DataFrame:
+    """Repeat each filter on the table's date for `periodo`, so that other months stay unopened."""
+    for name, choices in filters.items():
         dimension = explore.dimensions.get(name)
-        if dimension and dimension.sets_month and isinstance(wanted, Between):
-            months = Between(_period(wanted.low), _period(wanted.high))
-            rows = rows.where(_matches(F.col("periodo"), months))
+        if not (dimension and dimension.sets_month and MONTH in rows.columns):
+            continue
+        if dimension.grain == "month_num":
+            rows = rows.where(_matches(F.col(MONTH) % 100, choices))
+        else:
+            rows = rows.where(_matches(F.col(MONTH), dict.fromkeys(map(_periods, choices))))
     return rows
 
 
-def _period(day: date | str | None) -> int | None:
-    day = date.fromisoformat(day) if isinstance(day, str) else day
-    return day and day.year * 100 + day.month
+def _periods(days: Between | None) -> Between | None:
+    return days and Between(*(day and day.year * 100 + day.month for day in (days.low, days.high)))

@@ -6,16 +6,20 @@ from datetime import date
 
 import pytest
 
-from outlay import Workspace
+from outlay import Warehouse, Workspace
 from outlay.semantic import jobs
 from outlay.semantic.model import EXPLORES
-from outlay.semantic.requests import Between, Request, answer
+from outlay.semantic.requests import Between, Request, answer, answer_dashboard
 from tests.support import Expected, assert_same_rows, executed_plan
 
 
 @pytest.fixture(scope="module")
-def tables(spark, awkward_dir):
-    workspace = Workspace(spark, awkward_dir)
+def workspace(spark, awkward_dir):
+    return Workspace(spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def tables(workspace):
     return {name: workspace.publish(name) for name in (*EXPLORES["fact_invoices"].joins, *EXPLORES)}
 
 
@@ -66,6 +70,65 @@ def test_a_request_reads_only_the_tables_and_months_it_needs(tables):
     assert re.search(r"PartitionFilters: \[[^]]*>= 202503[^]]*<= 202504", plan)
 
 
+@pytest.mark.parametrize(
+    ("explore", "prefix", "day"),
+    [("fact_invoices", "fecha", "fecha"), ("split_purchase_alerts", "anchor", "anchor_date")],
+)
+@pytest.mark.parametrize(
+    ("grain", "wanted", "first", "last"),
+    [
+        ("date", date(2025, 4, 1), "2025-04-01", "2025-04-01"),
+        ("date", Between("2025-01", 202503), "2025-01-01", "2025-03-31"),
+        ("week", "2025-04-02", "2025-03-31", "2025-04-06"),
+        ("month", ["2025-03"], "2025-03-01", "2025-03-31"),
+        ("quarter", "2025-Q2", "2025-04-01", "2025-06-30"),
+        ("year", 2025, "2025-01-01", "2025-12-31"),
+        ("year", Between("2024", date(2024, 2, 2)), "2024-01-01", "2024-12-31"),
+    ],
+)
+def test_every_grain_filters_and_prunes(
+    spark, workspace, tables, expected, explore, prefix, day, grain, wanted, first, last
+):
+    request = Request(explore, [f"{prefix}_date"], filters={f"{prefix}_{grain}": wanted})
+    rows = answer(Warehouse(spark, workspace.root), request)
+    low, high = (end[:7].replace("-", "") for end in (first, last))
+    assert re.search(rf"PartitionFilters: \[[^]]*>= {low}[^]]*<= {high}", executed_plan(rows))
+    days = expected[explore].filter(f"{day} BETWEEN '{first}' AND '{last}'").project(day).fetchall()
+    assert days
+    assert_same_rows(rows.collect(), days)
+
+
+def test_month_numbers_and_missing_dates_prune_too(tables, expected):
+    for filters, condition in (
+        ({"fecha_month_num": [3, "12"]}, "month(fecha) IN (3, 12)"),
+        ({"fecha_year": [None, 2024]}, "coalesce(year(fecha), 2024) = 2024"),
+    ):
+        rows = answer(tables, Request("fact_invoices", ["id_factura"], filters=filters))
+        assert "PartitionFilters: []" not in executed_plan(rows)
+        assert rows.count() == len(expected["fact_invoices"].filter(condition)) > 0
+
+
+def test_rows_come_in_the_requested_order(tables, expected):
+    sort = ["invoice_count:desc", "category:desc"]
+    request = Request("fact_invoices", ["area_interna", "category"], ["invoice_count"], sort=sort)
+    counts = expected["fact_invoices"].aggregate("area_interna, category, count(*) AS n")
+    wanted = counts.order("n DESC, category DESC NULLS LAST, area_interna NULLS LAST").fetchall()
+    assert answer(tables, request).collect() == wanted
+
+
+def test_tiles_may_lack_measures_and_keep_money_exact(tables, expected):
+    tiles = {
+        "areas": Request("hhi_by_area", ["area_interna"], sort=["area_interna:desc"]),
+        "spend": Request("fact_invoices", [], ["raw_usd_spend", "avg_invoice_usd"]),
+    }
+    cells = answer_dashboard(tables, tiles).orderBy("sort_position", "measure").collect()
+    (total,) = expected["fact_invoices"].sum("monto_usd").fetchone()
+    assert [cell.exact_value for cell in cells[:2]] == [None, total]
+    areas = expected["hhi_by_area"].project("area_interna").order("1 DESC").fetchall()
+    assert [tuple(json.loads(cell.dimensions).values()) for cell in cells[2:]] == areas
+    assert {(cell.measure, cell.value) for cell in cells[2:]} == {(None, None)}
+
+
 def test_a_repeated_dimension_key_fails_the_request(tables):
     doubled = {**tables, "dim_time": tables["dim_time"].union(tables["dim_time"].limit(1))}
     with pytest.raises(Exception, match="dim_time.periodo is not unique"):
@@ -80,6 +143,7 @@ def test_a_repeated_dimension_key_fails_the_request(tables):
         (Request("hhi_by_area", [], ["alert_count"]), "Unknown measure"),
         (Request("hhi_by_area", ["hhi_label"], filters={"cuit": "1"}), "Unknown filter field"),
         (Request("hhi_by_area", [], ["avg_hhi"], groupings=[["hhi_label"]]), "Unknown grouping"),
+        (Request("hhi_by_area", ["hhi_label"], sort=["avg_hhi:desc"]), "Unknown sort field"),
         (Request("hhi_by_area"), "at least one measure"),
     ],
 )
