@@ -122,7 +122,7 @@ def test_tiles_may_lack_measures_and_keep_money_exact(tables, expected):
         "spend": Request("fact_invoices", [], ["raw_usd_spend", "avg_invoice_usd"]),
     }
     cells = answer_dashboard(tables, tiles).orderBy("sort_position", "measure").collect()
-    (total,) = expected["fact_invoices"].sum("monto_usd").fetchone()
+    ((total,),) = expected["fact_invoices"].sum("monto_usd").fetchall()
     assert [cell.exact_value for cell in cells[:2]] == [None, total]
     areas = expected["hhi_by_area"].project("area_interna").order("1 DESC").fetchall()
     assert [tuple(json.loads(cell.dimensions).values()) for cell in cells[2:]] == areas
