@@ -146,7 +146,7 @@ def preauthorization(
         decided_in = _listed(batch, "decision_months")
         decision_ids = decided.select("id_autorizacion").distinct()
         decisions.upsert(decided.distinct(), decision_ids, decided_in)
-        touched = batch.rows.where("decision IS NULL AND id_evento IS NOT NULL")
+        touched = batch.rows.where("operacion IS NOT NULL")
         arriving = preauthorization_compliance(
             events.invoice_changes(touched).where("NOT cancelled"),
             decisions.matching(touched.select("id_factura"), decided_in),
