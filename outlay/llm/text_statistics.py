@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.llm.words import WORD, words_of
-from outlay.operators.frames import with_columns_once
 
 REPEAT_WINDOW = 5
+_PLACE_BITS = 31
 
 # The ratios that rules may test beside `n_words`: their numerators and denominators.
 RATIOS = {
@@ -34,34 +35,66 @@ def text_statistics(rows: DataFrame, text: Column, *carried: Column | str) -> Da
     """
     texts = rows.select(*carried, F.coalesce(text, F.lit("")).alias("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    parts = with_columns_once(texts, {"words": words_of(F.col("text")), "lines": lines})
+    words, hashes = F.col("words"), F.col("hashes")
+    parts = (
+        texts.withColumns({"words": words_of(F.col("text")), "lines": lines})
+        .withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("windows", _window_hashes(hashes))
+    )
     counts = {
-        "n_words": F.size("words"),
-        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeat_words(F.col("words")),
-        "n_distinct_words": F.size(F.array_distinct("words")),
+        "n_repeat_words": _repeat_words(words, _suspect_windows(F.col("windows"))),
+        "n_distinct_words": F.size(F.array_distinct(hashes)),
         "n_digits": F.regexp_count("text", F.lit("[0-9]")),
         "n_sentence_ends": F.regexp_count("text", F.lit("[.!?]")),
         "n_lines": F.size("lines"),
     }
-    counted = with_columns_once(parts, {name: count.cast("long") for name, count in counts.items()})
+    record = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
     ratios = {name: F.coalesce(F.try_divide(*pair), F.lit(0.0)) for name, pair in RATIOS.items()}
-    return counted.drop("text", "words", "lines").withColumns(ratios)
+    kept = texts.columns[:-1]
+    # Passing the counts through a generator keeps Spark from copying them into later filters.
+    counted = parts.select(*kept, F.array(record).alias("counts")).select(*kept, F.inline_outer("counts"))
+    return counted.withColumns(ratios)
 
 
-def _repeat_words(words: Column) -> Column:
-    """Hashes clear the texts without repeats; in the others, the windows themselves are compared."""
+def _window_hashes(hashes: Column) -> Column:
+    """A hash of each window, in which the hash of each word is shifted by its place."""
+    count = F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0))
+    return reduce(
+        lambda left, right: F.zip_with(left, right, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b)),
+        (F.slice(hashes, start + 1, count) for start in range(REPEAT_WINDOW)),
+    )
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
 
-    def in_order(hashes: Column) -> Column:
-        def entry(value: Column, start: Column) -> Column:
-            return F.struct(value.alias("hash"), window(start).alias("text"), start.alias("start"))
+def _suspect_windows(windows: Column) -> Column:
+    """The starts of all windows that share their hash, and of a few more.
+
+    With its start in the low bits, each window is one number, and twins sort next to each other.
+    """
+    low = 2**_PLACE_BITS - 1
+
+    def twins(a: Column, b: Column) -> Column:
+        alike = F.shiftright(a.bitwiseXOR(b), _PLACE_BITS) == 0
+        return F.when(alike, F.array(a.bitwiseAND(low), b.bitwiseAND(low)))
+
+    def starts(keys: Column) -> Column:
+        pairs = F.zip_with(keys, F.slice(keys, 2, F.size(keys)), twins)
+        return F.array_distinct(F.flatten(F.array_compact(pairs))).cast("array<int>")
 
-        return F.sort_array(F.transform(hashes, entry))
+    keys = F.transform(windows, lambda value, start: value.bitwiseAND(~low).bitwiseOR(start))
+    repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    return F.when(repeats, _let(F.sort_array(keys), starts)).otherwise(F.array())
+
+
+def _repeat_words(words: Column, suspects: Column) -> Column:
+    """The words covered by those suspect windows whose very words occur again."""
+
+    def window(start: Column) -> Column:
+        text = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -76,13 +109,7 @@ def _repeat_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    def count(hashes: Column) -> Column:
-        exact = _let(_let(in_order(hashes), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exact).otherwise(0)
-
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(hashes, count)).otherwise(0)
+    return _let(_let(F.sort_array(F.transform(suspects, window)), repeated_starts), covered)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
