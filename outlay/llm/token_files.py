@@ -6,6 +6,7 @@ at random and reports it to the `manifest` table, so only the files of committed
 
 from __future__ import annotations
 
+import os
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -59,6 +60,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core; the library would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
