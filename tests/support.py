@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,13 @@ from pyspark.sql.types import StructType
 from outlay.sources.schemas import SCHEMAS
 from outlay.sql_statements import SqlStatements
 
+_SPARK_TYPE_NAMES = {
+    "varchar": "string",
+    "integer": "int",
+    "timestamp": "timestamp_ntz",
+    "timestamp with time zone": "timestamp",
+}
+
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -112,10 +120,13 @@ def _spark_type(kind) -> str:
     if kind.id == "struct":
         return f"struct<{','.join(f'{name}:{_spark_type(part)}' for name, part in kind.children)}>"
     name = str(kind).lower()
-    return {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}.get(name, name)
+    return _SPARK_TYPE_NAMES.get(name, name)
 
 
 def _plain(value):
+    if isinstance(value, datetime) and value.tzinfo:
+        # Spark returns instants as local times without a zone.
+        return value.astimezone().replace(tzinfo=None)
     if isinstance(value, dict):
         value = tuple(value.values())
     return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
