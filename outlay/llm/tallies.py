@@ -7,6 +7,7 @@ a compressed block of them: about four bytes a key. A frequent key leaves a task
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame
 from outlay.llm.arrays import run_offsets
 from outlay.llm.hash_arrays import HashTable, hash_columns, narrowed
 
-BLOCKS = "shard long, widths binary, planes binary"
-_BLOCK_COLUMNS = pa.schema({"shard": pa.int64(), "widths": pa.binary(), "planes": pa.binary()})
+BLOCKS = "shard long, size long, planes binary"
+_BLOCK_COLUMNS = pa.schema({"shard": pa.int64(), "size": pa.int64(), "planes": pa.binary()})
 # A task holds about this many keys before it sends them on.
 FLUSH_KEYS = 2**20
 
@@ -71,8 +72,7 @@ def sum_blocks(
 
     def reduce(key: tuple, rows: pa.Table) -> pa.Table:
         nothing = Tally(*(np.zeros((height, 0), np.uint8) for height in shape))
-        parts = (_unpacked(**row, key_parts=shape[0]) for row in rows.drop_null().to_pylist())
-        onward = finish(key[0].as_py(), *summed(chain([nothing], parts)))
+        onward = finish(key[0].as_py(), *summed(chain([nothing], _unpacked(rows, shape))))
         return pa.Table.from_batches(onward, _BLOCK_COLUMNS)
 
     every_shard = blocks.sparkSession.range(2**table.shard_bits, numPartitions=1).toDF("shard")
@@ -82,29 +82,42 @@ def sum_blocks(
 
 def _dealt(hashes: np.ndarray, tally: Tally, table: HashTable) -> pa.RecordBatch:
     shards, compressor, rows = table.shard_of(hashes), zstandard.ZstdCompressor(level=1), []
-    numbers = [narrowed(row) for row in (*tally.keys, *tally.counts)]
-    widths = bytes(max(int(row.max(initial=0)).bit_length() + 7, 8) // 8 for row in numbers)
-    for start, stop in pairwise(run_offsets(shards)):
-        # Sorted by the first key part and stored byte plane by byte plane, blocks compress best.
-        order = start + np.argsort(numbers[0][start:stop])
-        stream, planes = compressor.compressobj(size=sum(widths) * len(order)), []
-        for row, width in zip(numbers, widths):
-            for plane in _byte_planes(row[order])[:width]:
-                planes.append(stream.compress(plane.tobytes()))
-                planes.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        planes.append(stream.flush())
-        rows.append({"shard": int(shards[start]), "widths": widths, "planes": b"".join(planes)})
+    for start, stop in pairwise(run_offsets(shards).tolist()):
+        # In the order of the first key part, only its differences need storing.
+        order = start + np.argsort(tally.keys[0, start:stop])
+        first, *others = (row[order] for row in (*tally.keys, *tally.counts))
+        steps = np.diff(first, prepend=first.dtype.type(0))
+        planes = [plane for numbers in (steps, *others) for plane in _varint_planes(numbers)]
+        # Flushing gives each plane an entropy code of its own.
+        stream, coded = compressor.compressobj(size=sum(map(len, planes))), []
+        for plane in planes:
+            coded += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        block = b"".join([*coded, stream.flush()])
+        rows.append({"shard": int(shards[start]), "size": stop - start, "planes": block})
     return pa.RecordBatch.from_pylist(rows, _BLOCK_COLUMNS)
 
 
-def _byte_planes(values: np.ndarray) -> np.ndarray:
-    return values.astype(f"<u{values.itemsize}", copy=False)[:, None].view(np.uint8).T
+def _varint_planes(numbers: np.ndarray) -> Iterator[bytes]:
+    """Numbers in base 128: all first digits, then the second ones of those flagged, and so on."""
+    while len(numbers):
+        longer = numbers > 127
+        yield (numbers.astype(np.uint8) | longer.view(np.uint8) << 7).tobytes()
+        numbers = numbers.compress(longer) >> 7
 
 
-def _unpacked(shard: int, widths: bytes, planes: bytes, key_parts: int) -> Tally:
-    content = iter(np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(sum(widths), -1))
-    numbers = []
-    for width in widths:
-        kind = np.min_scalar_type(256**width - 1)
-        numbers.append(sum(next(content).astype(kind) << 8 * byte for byte in range(width)))
-    return Tally(np.vstack(numbers[:key_parts]), np.vstack(numbers[key_parts:]))
+def _numbers(planes: io.BytesIO, size: int) -> np.ndarray:
+    digits = np.frombuffer(planes.read(size), np.uint8)
+    longer = np.flatnonzero(digits > 127)
+    if not len(longer):
+        return digits
+    numbers = (digits & 127).astype(np.uint64)
+    numbers[longer] |= _numbers(planes, len(longer)).astype(np.uint64) << 7
+    return numbers
+
+
+def _unpacked(blocks: pa.Table, shape: tuple[int, int]) -> Iterator[Tally]:
+    for block in blocks.drop_null().to_pylist():
+        planes = io.BytesIO(zstandard.decompress(block["planes"]))
+        steps, *others = (_numbers(planes, block["size"]) for _ in range(sum(shape)))
+        rows = list(map(narrowed, (np.cumsum(steps, dtype=np.uint64), *others)))
+        yield Tally(np.vstack(rows[: shape[0]]), np.vstack(rows[shape[0] :]))
