@@ -9,7 +9,7 @@ counts are distinct, so each key holds only the number of its row.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -18,9 +18,8 @@ import pandas as pd
 from outlay.llm.arrays import dump_arrays, load_arrays, offsets_of, run_offsets
 from outlay.llm.workers import create_shared, open_shared
 
+FAN_BITS = 10
 _KEYS_PER_ENTRY = 8
-# Mapped shards cost no memory of their own. Those of a remote store are copies, held one at a time.
-_MAPPED_SHARDS = 8192
 
 
 def extend_hash(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -47,12 +46,16 @@ def narrowed(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class HashTable:
-    """Where a table's `2 ** shard_bits` files are, and how many counts a row has."""
+    """Where a table's `2 ** shard_bits` files are, and how many counts a row has.
+
+    While the table is built, one shuffle sends a task's keys to `2 ** fan_bits` places at most.
+    """
 
     prefix: str
     shard_bits: int
     width: int
     stored_bits: int = 32
+    fan_bits: int = FAN_BITS
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return _leading(hashes, self.shard_bits)
@@ -75,7 +78,8 @@ class HashTable:
 
     def open(self, shard: int) -> dict[str, np.ndarray]:
         with open_shared(self._file(shard)) as file:
-            arrays = {name: part.to_numpy() for name, part in load_arrays(file.read_buffer()).items()}
+            stored = load_arrays(file.read_buffer())
+        arrays = {name: values.to_numpy() for name, values in stored.items()}
         return arrays | {"rows": arrays["rows"].reshape(self.width, -1)}
 
     def search(self, shard: dict[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
@@ -102,11 +106,11 @@ class HashTable:
 
 
 class TableReader:
-    """One task's view of a table."""
+    """One task's view of a whole table."""
 
     def __init__(self, table: HashTable):
         self._table = table
-        self._open = lru_cache(_MAPPED_SHARDS if table.prefix.startswith("file:") else 1)(table.open)
+        self._open = cache(table.open)
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """A column of counts for each hash, zeros for an absent one; files are read in order."""

@@ -4,19 +4,20 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and one
 Spark counts the vocabulary, then the highest order, and derives each lower order from the distinct
 n-grams above it. Every step is shuffled by the hash of the whole n-gram, so frequent words and
 contexts are spread over all tasks. The counts are stored as sorted hash arrays, which scoring tasks
-map into memory; scoring shuffles nothing.
+map into memory: whole, with no shuffle, up to `mapped_bytes`, and beyond that shard by shard.
 
 An n-gram's row has its count, which below the highest order is the number of distinct words seen
-before it. Below the highest order, four numbers follow that describe it as a context: the sum of the
-counts that extend it, and how many of those are 1, 2, and 3 or more.
+before it. Below the highest order, four numbers follow that describe it as a context: the sum of
+the counts that extend it, and how many of those are 1, 2, and 3 or more.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,18 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from outlay.llm.arrays import offsets_of, ranges, row_sums
-from outlay.llm.hash_arrays import HashTable, TableReader, extend_hash, hash_columns, narrowed
+from outlay.llm.hash_arrays import FAN_BITS, HashTable, extend_hash, hash_columns, narrowed
+from outlay.llm.lookups import (
+    MAPPED_BYTES,
+    Lookup,
+    Work,
+    fits_one_task,
+    with_mapped_tables,
+    with_routed_lookups,
+)
 from outlay.llm.tallies import BLOCKS, Tally, as_blocks, sum_blocks
 from outlay.llm.words import WHITE_SPACE, lower_words
-from outlay.llm.workers import as_bytes, bounded_slices, new_folder, ship_library
+from outlay.llm.workers import as_bytes, new_folder, ship_library, text_slices
 from outlay.sources.files import Location
 
 # Training text per shard at most, which bounds a counting task's memory.
@@ -44,6 +53,8 @@ _BEGIN, _FIRST_WORD = 1, 2
 _END = b""
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
+_Slices = Iterable[tuple[pa.RecordBatch, Sequence[Lookup]]]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -55,6 +66,7 @@ class LanguageModel:
     uri: str
     order: int
     shard_bits: int
+    fan_bits: int
     summaries: list[list[int]] | None = None
 
     @property
@@ -66,9 +78,10 @@ class LanguageModel:
         return self.summaries[0][1]
 
     def table(self, level: int) -> HashTable:
+        table = partial(HashTable, shard_bits=self.shard_bits, fan_bits=self.fan_bits)
         if level == 0:
-            return HashTable(f"{self.uri}/words", self.shard_bits, width=2, stored_bits=64)
-        return HashTable(f"{self.uri}/{level}-grams", self.shard_bits, 5 if level < self.order else 1)
+            return table(f"{self.uri}/words", width=2, stored_bits=64)
+        return table(f"{self.uri}/{level}-grams", width=5 if level < self.order else 1)
 
     def discounts(self, level: int) -> np.ndarray:
         """What is taken from counts of 0, 1, 2, and 3 or more."""
@@ -82,12 +95,19 @@ class LanguageModel:
 
 
 def train_model(
-    docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    folder: str,
+    order: int = 3,
+    *,
+    shard_bytes: int = SHARD_BYTES,
+    fan_bits: int = FAN_BITS,
+    mapped_bytes: int = MAPPED_BYTES,
 ) -> LanguageModel:
     """Count every n-gram in the `text` of `docs`, and store the model in the empty `folder`.
 
     A null or empty text is just its end token, long texts are counted whole, repeated rows count
     each time, and other columns are ignored. A model of no rows gives every token probability 1.
+    The keyword arguments divide the work and change no score.
     """
     if order < 1:
         raise ValueError("The order must be 1 or more.")
@@ -96,11 +116,11 @@ def train_model(
     texts = docs.select(F.col("text").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(-(-size // shard_bytes), spark.sparkContext.defaultParallelism)
-    model = LanguageModel(new_folder(spark, folder), order, (shards - 1).bit_length())
+    model = LanguageModel(new_folder(spark, folder), order, (shards - 1).bit_length(), fan_bits)
 
     words = texts.mapInArrow(partial(_count_words, model), BLOCKS)
     sum_blocks(words, model.table(0), (1, 1), partial(_store_words, model)).count()
-    blocks = texts.mapInArrow(partial(_count_ngrams, model), BLOCKS)
+    blocks = _with_levels(texts, model, 0, partial(_count_ngrams, model), BLOCKS, mapped_bytes)
     for level in range(order, 0, -1):
         table, store = model.table(level), partial(_store_ngrams, model, level)
         blocks = sum_blocks(blocks, table, (level, table.width), store)
@@ -118,7 +138,9 @@ def load_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(Location(spark, folder).uri().rstrip("/"), **description)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, mapped_bytes: int = MAPPED_BYTES
+) -> DataFrame:
     """Per row of `docs` (`doc_id`, `text`): its log10 probability `score`, and its `perplexity`.
 
     `n_tokens` includes the end token, `n_known` counts those seen in training, and `base_score` is
@@ -128,15 +150,36 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    scores = texts.mapInArrow(partial(_score, model), _SCORES)
+    scores = _with_levels(texts, model, model.order, partial(_score, model), _SCORES, mapped_bytes)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
+def _with_levels(
+    texts: DataFrame, model: LanguageModel, top: int, work: Work, columns: str, mapped_bytes: int
+) -> DataFrame:
+    """Run `work` over `texts` with lookups in the levels 0 to `top`."""
+    tables = [model.table(level) for level in range(top + 1)]
+    size = Location(texts.sparkSession, unquote(model.uri)).total_size()
+    if fits_one_task(model.uri, size, mapped_bytes):
+        return with_mapped_tables(texts, tables, work, columns)
+
+    def words(rows: pa.RecordBatch, lookups: Sequence[Lookup]) -> dict:
+        return {0: hash_columns(_Tokens(rows).keys)}
+
+    def ngrams(rows: pa.RecordBatch, lookups: Sequence[Lookup]) -> dict:
+        tokens = _Tokens(rows)
+        _, ids = lookups[0](hash_columns(tokens.keys))
+        line, _ = tokens.padded(ids, model.order)
+        return dict(_ngram_hashes(line, top))
+
+    return with_routed_lookups(texts, tables, work, columns, [words, ngrams] if top else [words])
+
+
 class _Tokens:
     """The tokens of some texts, as `places` in the `keys` (hashes) of the distinct ones."""
 
-    def __init__(self, texts: pa.Array):
-        words = lower_words(texts, WHITE_SPACE)
+    def __init__(self, rows: pa.RecordBatch):
+        words = lower_words(as_bytes(rows["text"]), WHITE_SPACE)
         found = words.values.dictionary_encode()
         distinct = [*found.dictionary.to_numpy(zero_copy_only=False), _END]
         self.keys = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))[None]
@@ -152,17 +195,18 @@ class _Tokens:
         return line, at
 
 
-def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Tokens]]:
-    for batch in filter(len, batches):
-        texts = as_bytes(batch["text"])
-        for rows in bounded_slices(texts):
-            yield batch[rows], _Tokens(texts[rows])
+def _ngram_hashes(line: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each level with the hashes of the n-grams that end at each place of `line`."""
+    hashes = np.zeros(len(line), np.uint64)
+    for level in range(1, order + 1):
+        hashes = extend_hash(np.roll(hashes, 1), line)
+        yield level, hashes
 
 
 def _count_words(model: LanguageModel, batches: Iterator[pa.RecordBatch]):
     tallies = (
         Tally(tokens.keys, narrowed(np.bincount(tokens.places))[None])
-        for _, tokens in _tokenized(batches)
+        for tokens in map(_Tokens, text_slices(batches))
     )
     return as_blocks(tallies, model.table(0))
 
@@ -176,16 +220,15 @@ def _store_words(model: LanguageModel, shard: int, hashes: np.ndarray, tally: Ta
     return []
 
 
-def _count_ngrams(model: LanguageModel, batches: Iterator[pa.RecordBatch]):
-    vocabulary = TableReader(model.table(0))
-
-    def tally(tokens: _Tokens) -> Tally:
-        _, ids = vocabulary.counts(hash_columns(tokens.keys))
+def _count_ngrams(model: LanguageModel, slices: _Slices):
+    def tally(rows: pa.RecordBatch, lookups: Sequence[Lookup]) -> Tally:
+        tokens = _Tokens(rows)
+        _, ids = lookups[0](hash_columns(tokens.keys))
         line, at = tokens.padded(narrowed(ids), model.order)
         ngrams = np.vstack([line[at - back] for back in reversed(range(model.order))])
         return Tally(ngrams, np.ones((1, len(at)), np.uint8))
 
-    return as_blocks((tally(tokens) for _, tokens in _tokenized(batches)), model.table(model.order))
+    return as_blocks((tally(*part) for part in slices), model.table(model.order))
 
 
 def _store_ngrams(model: LanguageModel, level: int, shard: int, hashes: np.ndarray, tally: Tally):
@@ -220,13 +263,13 @@ def _summaries(spark: SparkSession, model: LanguageModel) -> list[list[int]]:
     return [list(row[1:]) for row in sorted(parts.groupBy("level").sum(*names[1:]).collect())]
 
 
-def _score(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tables = [TableReader(model.table(level)) for level in range(model.order + 1)]
+def _score(model: LanguageModel, slices: _Slices) -> Iterator[pa.RecordBatch]:
     smoothed_total = model.train_tokens + BASELINE_SMOOTHING * (model.vocabulary_size + 1)
-    for rows, tokens in _tokenized(batches):
-        counts, ids = tables[0].counts(hash_columns(tokens.keys))
+    for rows, lookups in slices:
+        tokens = _Tokens(rows)
+        counts, ids = lookups[0](hash_columns(tokens.keys))
         baseline = np.log10((counts + BASELINE_SMOOTHING) / smoothed_total)
-        probabilities = _probabilities(model, tables, *tokens.padded(ids, model.order))
+        probabilities = _probabilities(model, lookups, *tokens.padded(ids, model.order))
         offsets = offsets_of(tokens.lengths)
         yield pa.record_batch(
             {
@@ -240,18 +283,16 @@ def _score(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _probabilities(
-    model: LanguageModel, tables: list[TableReader], line: np.ndarray, at: np.ndarray
+    model: LanguageModel, lookups: Sequence[Lookup], line: np.ndarray, at: np.ndarray
 ) -> np.ndarray:
     """The probability of each word `at` a place of `line`, from the uniform one upwards."""
     probability = np.full(len(at), 1 / (model.vocabulary_size + 1))
     total, keys, ones, twos = model.summaries[1][:4]
     context = np.array([[total], [ones], [twos], [keys - ones - twos]])
-    hashes = np.zeros(len(line), np.uint64)
-    for level in range(1, model.order + 1):
-        hashes = extend_hash(np.roll(hashes, 1), line)
-        rows, discounts = tables[level].counts(hashes), model.discounts(level)
+    for level, hashes in _ngram_hashes(line, model.order):
+        rows, discounts = lookups[level](hashes), model.discounts(level)
         count, total = rows[0, at], context[0]
-        freed = sum(discount * extensions for discount, extensions in zip(discounts[1:], context[1:]))
+        freed = sum(discount * ngrams for discount, ngrams in zip(discounts[1:], context[1:]))
         mass = count - discounts[np.minimum(count, 3)] + freed * probability
         np.divide(mass, total, out=probability, where=total > 0)
         context = rows[1:].take(at - 1, axis=1)

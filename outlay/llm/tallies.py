@@ -1,14 +1,17 @@
 """Summing counts by key in Spark when most keys occur only once.
 
 A corpus has about as many distinct trigrams as words, and as Spark rows they would shuffle many
-times its size. So tasks first sum their own counts, and send each shard of the key space one row with
-a compressed block of them: about four bytes a key. A frequent key leaves a task once per flush.
+times its size. So tasks first sum their own counts, and send each shard of the key space one row
+with a compressed block of them: about four bytes a key. A frequent key leaves a task once per
+flush. With thousands of shards the blocks would be tiny, so keys then travel in hops: first to a
+range of shards, where they are summed and dealt out again.
 """
 
 from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -16,9 +19,11 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outlay.llm.arrays import run_offsets
 from outlay.llm.hash_arrays import HashTable, hash_columns, narrowed
+from outlay.sources.scratch import materialize
 
 BLOCKS = "shard long, size long, planes binary"
 _BLOCK_COLUMNS = pa.schema({"shard": pa.int64(), "size": pa.int64(), "planes": pa.binary()})
@@ -47,9 +52,9 @@ def summed(tallies: Iterable[Tally]) -> tuple[np.ndarray, Tally]:
     return hashes[firsts], Tally(keys.take(firsts, axis=1), np.vstack(sums))
 
 
-def as_blocks(tallies: Iterable[Tally], table: HashTable) -> Iterator[pa.RecordBatch]:
-    """The rows of `BLOCKS` that carry `tallies` to the shards of `table`."""
-    held = []
+def as_blocks(tallies: Iterable[Tally], table: HashTable, hop: int = 1) -> Iterator[pa.RecordBatch]:
+    """The rows of `BLOCKS` that carry `tallies` one hop towards the shards of `table`."""
+    table, held = replace(table, shard_bits=min(table.shard_bits, hop * table.fan_bits)), []
     for tally in tallies:
         held.append(tally)
         if sum(part.keys.shape[1] for part in held) >= FLUSH_KEYS:
@@ -67,7 +72,8 @@ def sum_blocks(
 ) -> DataFrame:
     """Call `finish` with the number, hashes and sums of every shard, even of an empty one.
 
-    `shape` has the numbers of key parts and counts. The result has the blocks that `finish` returns.
+    `shape` has the numbers of key parts and counts. The result has the blocks that `finish`
+    returns.
     """
 
     def reduce(key: tuple, rows: pa.Table) -> pa.Table:
@@ -75,11 +81,25 @@ def sum_blocks(
         onward = finish(key[0].as_py(), *summed(chain([nothing], _unpacked(rows, shape))))
         return pa.Table.from_batches(onward, _BLOCK_COLUMNS)
 
+    for hop in range(2, -(-table.shard_bits // table.fan_bits) + 1):
+        blocks = _relayed(blocks, table, shape, hop)
     every_shard = blocks.sparkSession.range(2**table.shard_bits, numPartitions=1).toDF("shard")
     both = blocks.unionByName(every_shard, allowMissingColumns=True)
     return both.groupBy("shard").applyInArrow(reduce, BLOCKS)
 
 
+def _relayed(blocks: DataFrame, table: HashTable, shape: tuple[int, int], hop: int) -> DataFrame:
+    """Deal the blocks of each range again, in as many groups as the range has shards."""
+
+    def relay(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(as_blocks(_unpacked(rows, shape), table, hop), _BLOCK_COLUMNS)
+
+    shards = 2 ** (table.shard_bits - (hop - 1) * table.fan_bits)
+    # A repeated task may cut its keys into other blocks, so they are pinned before being salted.
+    salted = materialize(blocks).withColumn("salt", F.pmod(F.xxhash64("planes"), shards))
+    return salted.groupBy("shard", "salt").applyInArrow(relay, BLOCKS)
+
+
 def _dealt(hashes: np.ndarray, tally: Tally, table: HashTable) -> pa.RecordBatch:
     shards, compressor, rows = table.shard_of(hashes), zstandard.ZstdCompressor(level=1), []
     for start, stop in pairwise(run_offsets(shards).tolist()):

@@ -6,7 +6,7 @@ import io
 import string
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
@@ -60,6 +60,12 @@ def bounded_slices(texts: pa.Array) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches` in the `bounded_slices` of their column `text`; none is empty."""
+    for batch in filter(len, batches):
+        yield from (batch[rows] for rows in bounded_slices(as_bytes(batch["text"])))
+
+
 def map_texts(function: Callable[..., Mapping], fields: str, text: Column, *more: Column) -> Column:
     """A struct of `fields` per row, from a `function` of slices of `as_bytes(text)` and `more`.
 

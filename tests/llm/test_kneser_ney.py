@@ -102,13 +102,23 @@ def test_scores_equal_the_plain_model(spark, tmp_path, order, shard_bytes):
     assert tuple(model.discounts(min(order, 3))[1:]) != FALLBACK_DISCOUNTS
     plain = PlainModel([row[1] for row in TRAINING], order)
     scores = score_documents(documents(spark, UNSEEN), load_model(spark, str(tmp_path))).collect()
-    assert_same_rows((row[:5] for row in scores), ((row[0], *plain.scores(row[1])) for row in UNSEEN))
+    expected = [(row[0], *plain.scores(row[1])) for row in UNSEEN]
+    assert_same_rows((row[:5] for row in scores), expected)
     assert all(row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens)) for row in scores)
 
 
+def test_a_model_too_large_for_one_task_gives_the_same_scores(spark, tmp_path):
+    model = train_model(documents(spark, TRAINING), f"{tmp_path}/a b", fan_bits=2, mapped_bytes=0)
+    scores = score_documents(documents(spark, UNSEEN), model, mapped_bytes=0).drop("perplexity")
+    plain = PlainModel([row[1] for row in TRAINING], 3)
+    assert_same_rows(scores.collect(), ((row[0], *plain.scores(row[1])) for row in UNSEEN))
+    assert score_documents(documents(spark, []), model, mapped_bytes=0).collect() == []
+
+
 def test_counts_beyond_the_narrow_types(spark, tmp_path):
     rows = [(1, "a b " * 70_000), (2, " ".join(f"a {number}" for number in range(70_000)))]
-    model, plain = train_model(documents(spark, rows), str(tmp_path)), PlainModel(dict(rows).values(), 3)
+    model = train_model(documents(spark, rows), str(tmp_path))
+    plain = PlainModel(dict(rows).values(), 3)
     scores = score_documents(documents(spark, rows), model).drop("perplexity").collect()
     assert_same_rows(scores, ((doc_id, *plain.scores(text)) for doc_id, text in rows))
 
