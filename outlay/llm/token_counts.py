@@ -75,6 +75,11 @@ class PieceCounter:
         self._characters = pd.Index(list(characters))
         self._character_symbols = np.array(list(characters.values()))
         self._pairs = pd.Index(list(merges))
+        self._pair_numbers = {key: number for number, key in enumerate(merges)}
+        spelt = self._symbols("".join(pieces))
+        within = np.ones(len(spelt), bool)
+        within[offsets_of(list(map(len, pieces)))[1:] - 1] = False
+        self._neighbours = pd.Index((spelt * self._stride + np.roll(spelt, -1))[within]).unique()
         self._merged = np.array(list(merges.values()))
         # An absent pair has number -1, which reads the last rank.
         self._ranks = np.append(np.unique(-scores, return_inverse=True)[1], _NO_MERGE)
@@ -82,22 +87,30 @@ class PieceCounter:
         probe = [text.replace(SPACE_MARK, " ") + "s\U0010fffd" for text in list(pieces)[::16]]
         agrees = self.count(as_bytes(pa.array(probe))).tolist() == [*map(len, model.encode(probe))]
         if not agrees or any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in pieces):
-            raise ValueError(f"{model_path} is not a BPE model split at spaces, with byte fallback.")
+            raise ValueError(f"{model_path} is no BPE model split at spaces, with byte fallback.")
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each binary text."""
         pre_tokens, offsets = self._pre_tokens(texts)
         found = pre_tokens.dictionary_encode()
-        lengths = pc.utf8_length(found.dictionary).to_numpy()
         symbols = self._symbols("".join(found.dictionary.to_pylist()))
-        starts = offsets_of(lengths)
+        starts = offsets_of(pc.utf8_length(found.dictionary).to_numpy())
+        # Characters that are neighbours in no piece never merge, so they part a pre-token further.
+        is_cut = np.ones(len(symbols) + 1, bool)
+        is_cut[1:-1] = self._neighbours.get_indexer(symbols[:-1] * self._stride + symbols[1:]) < 0
+        is_cut[starts] = True
+        cuts = np.flatnonzero(is_cut)
+        counts = row_sums(self._count_sequences(symbols, cuts), np.searchsorted(cuts, starts))
+        return row_sums(counts[found.indices.to_numpy()], offsets)
 
+    def _count_sequences(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        lengths = np.diff(offsets)
         short = lengths <= LONGEST_IN_STEP
-        counts = row_sums(np.maximum(symbols - self._size - 1, 0), starts)
+        counts = row_sums(np.maximum(symbols - self._size - 1, 0), offsets)
         counts[short] += self._merge_in_step(symbols[np.repeat(short, lengths)], lengths[short])
         for long in np.flatnonzero(~short):
-            counts[long] += self._merge_from_heap(symbols[starts[long] : starts[long + 1]])
-        return row_sums(counts[found.indices.to_numpy()], offsets)
+            counts[long] += self._merge_from_heap(symbols[offsets[long] : offsets[long + 1]])
+        return counts
 
     def _pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalised texts, cut before each run of space marks, and each text's offset."""
@@ -147,25 +160,24 @@ class PieceCounter:
         return survivors
 
     def _merge_from_heap(self, sequence: np.ndarray) -> int:
-        """The symbols left of one sequence, kept as a linked list."""
-        symbols, end = sequence.tolist(), len(sequence)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        pairs = [*self._pair(sequence[:-1], sequence[1:]).tolist(), -1]
-        heap = [(int(self._ranks[pair]), at, pair) for at, pair in enumerate(pairs) if pair >= 0]
-        heapq.heapify(heap)
-        survivors = end
+        """The symbols left of one sequence, kept as a linked list. The heap has rank and place."""
+        survivors = end = len(sequence)
+        first_pairs = np.append(self._pair(sequence[:-1], sequence[1:]), -1)
+        heap = np.sort((self._ranks[first_pairs] << 32 | np.arange(end))[first_pairs >= 0]).tolist()
+        symbols, pairs, ranks = map(memoryview, (sequence.copy(), first_pairs, self._ranks))
+        before, after = memoryview(np.arange(-1, end)), memoryview(np.arange(1, end + 1))
         while heap:
-            _, at, pair = heapq.heappop(heap)
-            if pairs[at] != pair:
+            rank, at = divmod(heapq.heappop(heap), 2**32)
+            if ranks[pairs[at]] != rank:
                 continue
             gone = after[at]
-            symbols[at], pairs[at], pairs[gone] = int(self._merged[pair]), -1, -1
+            symbols[at], pairs[at], pairs[gone] = self._merged[pairs[at]], -1, -1
             after[at], before[after[gone]] = after[gone], at
             survivors -= 1
             for left in (before[at], at):
                 if left >= 0 and after[left] < end:
                     key = symbols[left] * self._stride + symbols[after[left]]
-                    pairs[left] = pair = self._pairs.get_loc(key) if key in self._pairs else -1
+                    pairs[left] = pair = self._pair_numbers.get(key, -1)
                     if pair >= 0:
-                        heapq.heappush(heap, (int(self._ranks[pair]), left, pair))
+                        heapq.heappush(heap, ranks[pair] << 32 | left)
         return survivors

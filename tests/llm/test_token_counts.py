@@ -29,8 +29,9 @@ def counter(path):
 
 
 def expected_rows(library, rows):
-    counts = [(row[0], len((row[1] or "").encode()), len(library.encode(row[1] or ""))) for row in rows]
-    return [(*row, row[2] > 4096) for row in counts]
+    for doc_id, text, *_ in rows:
+        count = len(library.encode(text or ""))
+        yield doc_id, len((text or "").encode()), count, count > 4096
 
 
 @settings(deadline=None, database=None, max_examples=150)
