@@ -9,6 +9,7 @@ import io
 import pytest
 
 from outlay.llm import jobs
+from outlay.llm.__main__ import main
 from outlay.llm.warc import find_archives, read_archives, write_archives
 from outlay.llm.warc_records import DamagedArchive, digest_label, gzip_record, read_records
 from tests.llm.corpus import prose, stated_in_sql, with_clashing_columns
@@ -97,5 +98,9 @@ def test_no_pages_give_no_records(spark, tmp_path):
     assert read_archives(write_archives(frame(spark, [], PAGES), str(tmp_path))).collect() == []
 
 
-def test_the_job_matches_its_sql(spark, sample_dir):
-    assert_matches(jobs.archived_pages(spark, sample_dir), stated_in_sql("archived_pages", sample_dir))
+def test_the_job_matches_its_sql_and_the_command_keeps_its_files(spark, sample_dir, tmp_path):
+    with settings(spark, {jobs.OUTPUT_SETTING: ""}):
+        main(["archived_pages", "--data", sample_dir, "--output", str(tmp_path)])
+    records = spark.read.parquet(f"{tmp_path}/archived_pages")
+    assert_matches(records, stated_in_sql("archived_pages", sample_dir))
+    assert list(tmp_path.glob("warc/*.warc.gz"))
