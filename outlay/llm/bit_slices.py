@@ -1,9 +1,9 @@
 """Hamming search inside buckets of 64-bit fingerprints, 64 distances per machine word.
 
 Fingerprints are stored vertically: word `b` of plane `p` holds bit `p` of the 64 fingerprints in
-block `b`. A query meets a whole block at once, and the 64 distances grow in counters that are stored
-vertically too. They start so that they overflow just beyond the radius, and a block is abandoned as
-soon as all its counters have.
+block `b`. A query meets a whole block at once, and the 64 distances grow in counters that are
+stored vertically too. They start so that they overflow just beyond the radius, and a block is
+abandoned as soon as all its counters have.
 """
 
 from __future__ import annotations

@@ -33,7 +33,7 @@ class Threshold:
 
 @dataclass(frozen=True)
 class Rule:
-    """A conjunction, with the examples left by earlier rules that it flagged rightly and wrongly."""
+    """A conjunction, and how many of the remaining examples it flagged rightly and wrongly."""
 
     thresholds: tuple[Threshold, ...]
     right: int = 0

@@ -46,8 +46,9 @@ class Limits:
 def find_contamination(docs: DataFrame, items: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Hold each row of `docs` (`doc_id`, `text`) against `items` (`item_id`, `text`).
 
-    Returns `doc_id`, `n_words`, `n_hit`, `contaminated`, the sorted ids of the `items` with a window
-    in the text, the merged `spans` of hit words, and the `longest_match` that holds a window.
+    Returns `doc_id`, `n_words`, `n_hit`, `contaminated`, the sorted ids of the `items` with a
+    window in the text, the merged `spans` of hit words, and the `longest_match` that holds a
+    window.
 
     Null and empty texts have no words, on either side, and long ones are read whole. Items with one
     id count as one; an item without id hits words but is not listed. Repeated documents and those
@@ -83,7 +84,8 @@ def _without(text: Column, spans: Column) -> Column:
     stops = F.array_append(spans["first_byte"], F.octet_length(text).cast("long"))
 
     def gaps(content: Column) -> Column:
-        return F.zip_with(starts, stops, lambda a, b: F.substr(content, a + 1, b - a).cast("string"))
+        pieces = F.zip_with(starts, stops, lambda a, b: F.substr(content, a + 1, b - a))
+        return pieces.cast("array<string>")
 
     return F.array_join(F.flatten(F.transform(F.array(text.cast("binary")), gaps)), "")
 

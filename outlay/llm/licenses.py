@@ -1,8 +1,8 @@
 """Licence scans: which licence texts a document holds, where, and how completely.
 
 Phrases and templates share one generalised suffix automaton, and each document is streamed through
-it where it lies. Its maximal matches are anchors; anchors that follow each other in the document and
-in a template are chained, across changed names, years and line decoration, into a covered span.
+it where it lies. Its maximal matches are anchors; anchors that follow each other in the document
+and in a template are chained, across changed names, years and line decoration, into a covered span.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ class _Chain(NamedTuple):
 class LicenseIndex:
     """Labelled `phrases`, which must occur whole, and `templates`, which may occur in part.
 
-    Anchors have `anchor_words` words or more. A chain may skip `gap_words` words between anchors, in
-    the text and in the template, and counts if it covers `min_coverage` of the template.
+    Anchors have `anchor_words` words or more. A chain may skip `gap_words` words between anchors,
+    in the text and in the template, and counts if it covers `min_coverage` of the template.
     """
 
     def __init__(
@@ -57,8 +57,10 @@ class LicenseIndex:
         min_coverage: float = 0.8,
     ):
         texts = pa.array([*phrases, *(text for _, text in templates)], pa.large_binary())
-        if texts.nbytes > MOST_TEMPLATE_BYTES or anchor_words < 1:
-            raise ValueError(f"A scan takes {MOST_TEMPLATE_BYTES} bytes of text, and no empty anchor.")
+        if texts.nbytes > MOST_TEMPLATE_BYTES:
+            raise ValueError(f"One scan can look for {MOST_TEMPLATE_BYTES} bytes of text at most.")
+        if anchor_words < 1:
+            raise ValueError("An anchor needs a word or more.")
         self._automaton = automaton = SuffixAutomaton(lower_words(texts, NOT_ALPHANUMERIC))
         self._anchor_words, self._gap_words = anchor_words, gap_words
         self._min_coverage = min_coverage
@@ -68,7 +70,8 @@ class LicenseIndex:
             for whole in prefixes[-1:]:
                 self._phrase_labels[whole].append(label)
         self._next_phrase = automaton.nearest(self._phrase_labels)
-        self._shortest = min([anchor_words, *map(automaton.length.__getitem__, self._phrase_labels)])
+        phrase_lengths = [automaton.length[state] for state in self._phrase_labels]
+        self._shortest = min([anchor_words, *phrase_lengths])
 
         self._templates = []
         self._endings = defaultdict(list)

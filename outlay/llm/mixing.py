@@ -88,7 +88,8 @@ def plan_mix(
 
     A null source is a source of its own and sorts last. Null and empty texts have size 0 and are
     never taken. A long text spans several blocks. Repeated rows and rows without id each count as a
-    document. Other columns are ignored, no rows give an empty mix, and equal seeds give equal mixes.
+    document. Other columns are ignored, no rows give an empty mix, and equal seeds give equal
+    mixes.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, share, max_epochs) < 0 or block_words < 1:
@@ -169,7 +170,7 @@ def _schedule(sources: DataFrame) -> DataFrame:
         .withColumn("cell", F.expr(f"point DIV {cell_width}"))
     )
     cells = f"sequence(blocks_before DIV {cell_width}, (blocks_before + blocks) DIV {cell_width})"
-    stretches = sources.selectExpr("source_key", "blocks_before", "blocks", f"explode({cells}) cell")
+    stretches = sources.withColumn("cell", F.explode(F.expr(cells)))
     slots = points.join(stretches, "cell").where("point - blocks_before BETWEEN 0 AND blocks - 1")
     ranked = with_running_totals(
         slots.select("source_key", "slot", "blocks"), ["source_key"], ["slot"], {"rank": F.lit(1)}

@@ -2,8 +2,8 @@
 
 Copies collapse into one fingerprint before anything is compared. Fingerprints within distance r
 agree on one of any r + 1 disjoint sets of bits, so those sets define buckets. A crowded bucket is
-split by the same rule on its remaining bits until none is crowded, and the members of each bucket are
-then compared bit-sliced. A bucket gives a spanning forest of its links, never all its pairs.
+split by the same rule on its remaining bits until none is crowded, and the members of each bucket
+are then compared bit-sliced. A bucket gives a spanning forest of its links, never all its pairs.
 """
 
 from __future__ import annotations
@@ -41,9 +41,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id` for each row of `docs` (`doc_id`, `text`).
 
-    Words are split at ASCII white space, with A-Z in lower case. A fingerprint's bit is set if it is
-    set in more than half the XXH64 hashes of the shingles, repeats included; a text shorter than a
-    shingle is one shingle. Fingerprints link at `max_distance` differing bits or fewer, and
+    Words are split at ASCII white space, with A-Z in lower case. A fingerprint's bit is set if it
+    is set in more than half the XXH64 hashes of the shingles, repeats included; a text shorter than
+    a shingle is one shingle. Fingerprints link at `max_distance` differing bits or fewer, and
     `component_id` is the smallest id that links lead to, null if all those rows lack one.
 
     Null and empty texts have fingerprint 0 and link like any other. Long texts are hashed whole.

@@ -1,6 +1,7 @@
 WITH texts AS (
   SELECT doc_id, item_id, regexp_extract_all(
-           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+           translate(coalesce(text, ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
   FROM (SELECT doc_id, text FROM documents
         UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark)

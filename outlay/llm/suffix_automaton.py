@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Container, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow.compute as pc
@@ -29,8 +29,8 @@ class SuffixAutomaton:
         self.link, self.length = [ROOT], [0]
         self.prefixes: list[list[int]] = []
         for start, stop in pairwise(sequences.offsets):
-            state = ROOT
-            self.prefixes.append([state := self._extend(state, word) for word in tokens[start:stop]])
+            _, *states = accumulate(tokens[start:stop], self._extend, initial=ROOT)
+            self.prefixes.append(states)
 
     def nearest(self, marked: Container[int]) -> list[int]:
         """For each state, the first of `marked` among it and its suffix links; else `ROOT`."""
@@ -82,10 +82,10 @@ class SuffixAutomaton:
 
     def _solid_move(self, state: int, token: int) -> int:
         """Follow `token`, first splitting the target if it also stands for longer runs."""
-        target = self._moves[state][token]
-        if self.length[target] == self.length[state] + 1:
+        target, length = self._moves[state][token], self.length[state] + 1
+        if self.length[target] == length:
             return target
-        clone = self._add_state(dict(self._moves[target]), self.link[target], self.length[state] + 1)
+        clone = self._add_state(dict(self._moves[target]), self.link[target], length)
         self.link[target] = clone
         while self._moves[state][token] == target:
             self._moves[state][token] = clone

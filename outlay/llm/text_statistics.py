@@ -30,8 +30,9 @@ FEATURES = ("n_words", *RATIOS)
 def text_statistics(rows: DataFrame, text: Column, *carried: Column | str) -> DataFrame:
     """The `carried` columns with the counts and `RATIOS` of `text`; all are 0 for null or empty.
 
-    Words are split at ASCII white space. Lines count if they have a word, and are duplicates if they
-    equal an earlier one. Repeat words lie in a window of five words that the text has twice or more.
+    Words are split at ASCII white space. Lines count if they have a word, and are duplicates if
+    they equal an earlier one. Repeat words lie in a window of five words that the text has twice or
+    more.
     """
     texts = rows.select(*carried, F.coalesce(text, F.lit("")).alias("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
@@ -56,8 +57,8 @@ def text_statistics(rows: DataFrame, text: Column, *carried: Column | str) -> Da
     ratios = {name: F.coalesce(F.try_divide(*pair), F.lit(0.0)) for name, pair in RATIOS.items()}
     kept = texts.columns[:-1]
     # Passing the counts through a generator keeps Spark from copying them into later filters.
-    counted = parts.select(*kept, F.array(record).alias("counts")).select(*kept, F.inline_outer("counts"))
-    return counted.withColumns(ratios)
+    counted = parts.select(*kept, F.array(record).alias("counts"))
+    return counted.select(*kept, F.inline_outer("counts")).withColumns(ratios)
 
 
 def _window_hashes(hashes: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 
 from outlay.llm.mixing import plan_mix
 from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words
-from tests.support import executed_plan, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 ROWS = [
     (number, prose(number, 5 + number % 40), source)
@@ -41,7 +41,8 @@ def check_usage(usage, rows):
     for row in usage:
         taken[row.source] += row.taken
         assert 0 <= row.taken <= 3 * row.size
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
     expected = Counter((doc_id, len(spaced_words(text))) for doc_id, text, _ in rows)
     assert Counter((row.doc_id, row.size) for row in usage) == expected
@@ -78,7 +79,7 @@ def test_whole_documents_repeat_as_often_as_they_are_taken(spark, mix):
     mixed = mix.whole_documents(docs)
     copies = Counter({row.doc_id: int(row.taken / row.size + 0.5) for row in mix.usage().collect()})
     assert mixed.dtypes == docs.dtypes
-    assert Counter(row[:3] for row in mixed.collect()) == Counter(ROWS[n] for n in copies.elements())
+    assert_same_rows((row[:3] for row in mixed.collect()), (ROWS[n] for n in copies.elements()))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", executed_plan(mix.usage()))
 
 

@@ -72,7 +72,7 @@ def test_groups_equal_brute_force_however_often_buckets_are_split(spark, bucket_
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, ROWS)
     kept = drop_near_duplicates(docs)
-    firsts = {row[:2] for row, (doc_id, _, group) in zip(ROWS, brute_force(ROWS)) if doc_id == group}
+    firsts = {row[:2] for row, (*_, group) in zip(ROWS, brute_force(ROWS)) if row[0] == group}
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text").collect(), firsts)
 

@@ -25,13 +25,15 @@ def test_words_are_split_as_their_patterns_say(texts):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.text("abc", max_size=12), max_size=5), st.lists(st.text("abcd")), st.integers(1, 3))
+@given(
+    st.lists(st.text("abc", max_size=12), max_size=5), st.lists(st.text("abcd")), st.integers(1, 3)
+)
 def test_matching_statistics_equal_brute_force(sequences, texts, shortest):
     automaton = SuffixAutomaton(words_of(sequences))
     expected = []
     for number, text in enumerate(texts):
         for end in range(1, len(text) + 1):
-            known = (n for n in range(1, end + 1) if any(text[end - n : end] in s for s in sequences))
+            known = (n for n in range(1, end + 1) if text[end - n : end] in "|".join(sequences))
             if (length := max(known, default=0)) >= shortest:
                 expected.append((number, end, length))
     found = automaton.matches(words_of(texts), shortest)
