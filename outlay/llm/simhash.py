@@ -2,8 +2,8 @@
 
 Copies collapse into one fingerprint before anything is compared. Fingerprints within distance r
 agree on one of any r + 1 disjoint sets of bits, so those sets define buckets. A crowded bucket is
-split by the same rule on its remaining bits until none is crowded, and the members of each bucket
-are then compared bit-sliced. A bucket gives a spanning forest of its links, never all its pairs.
+split by the same rule on the bits in which its members differ, until none is crowded. The members
+of each bucket are then compared bit-sliced, and give a spanning forest of links, never all pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ SEED = 42
 BUCKET_SIZE = 2048
 
 _CONTENT = ("text",)
+_VARYING = "bit_or(fingerprint) ^ bit_and(fingerprint)"
 
 
 def near_duplicate_groups(
@@ -119,29 +120,36 @@ def _fingerprints(texts: pa.Array, size: int) -> dict:
 
 def _buckets(fingerprints: DataFrame, radius: int, size: int, scratch: Scratch) -> DataFrame:
     """Each fingerprint in its buckets: those with `key` in the bits of `mask`."""
-    # A bucket of more than 2^radius members has the radius + 1 free bits that a split needs.
+    # More than 2^radius fingerprints differ in the radius + 1 bits that a split needs.
     size, bucket = max(size, 2**radius), ["mask", "key"]
-    members, masks, settled = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
+    places = [*(2**bit for bit in range(BITS - 1)), -(2 ** (BITS - 1))]
+    shares = (F.lit(sum(places[part :: radius + 1])).cast("long") for part in range(radius + 1))
+    members, settled = _in_buckets(fingerprints, F.array(*shares)), []
     while True:
-        members = members.select("fingerprint", F.explode(_split(masks, radius)).alias("mask"))
-        members = members.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        crowded = scratch.keep(members.groupBy(*bucket).count().where(F.col("count") > size))
-        masks = crowded.agg(F.collect_set("mask")).first()[0]
-        if not masks:
+        crowded = scratch.keep(
+            members.groupBy(*bucket)
+            .agg(F.count("*").alias("size"), F.expr(f"{_VARYING} AS varying"))
+            .where(F.col("size") > size)
+            .select(*bucket, _finer_masks(radius).alias("finer"))
+        )
+        if crowded.isEmpty():
             return union_all([*settled, members])
         settled.append(lookup(members, crowded, bucket, "left_anti"))
-        members = scratch.keep(lookup(members, crowded, bucket, "left_semi"))
-
-
-def _split(masks: list[int], radius: int) -> Column:
-    """The radius + 1 masks that share out the free bits of a row's `mask`, one of `masks`."""
-    entries = []
-    for mask in masks:
-        values = [*(2**bit for bit in range(BITS - 1)), -(2 ** (BITS - 1))]
-        free = [value for value in values if not mask & value & (2**BITS - 1)]
-        finer = [mask | sum(free[part :: radius + 1]) for part in range(radius + 1)]
-        entries += [f"{mask}L", f"array({', '.join(f'{bits}L' for bits in finer)})"]
-    return F.expr(f"map({', '.join(entries)})[mask]")
+        moving = lookup(members, crowded, bucket, "inner")
+        members = scratch.keep(_in_buckets(moving, F.col("finer")).distinct())
+
+
+def _in_buckets(fingerprints: DataFrame, masks: Column) -> DataFrame:
+    members = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    return members.withColumn("key", F.expr("fingerprint & mask"))
+
+
+def _finer_masks(radius: int) -> Column:
+    """Masks that each have a bucket's constant bits and their share of its `varying` ones."""
+    turn = f"bit_count(shiftrightunsigned(varying, bit)) % {radius + 1}"
+    return F.expr(f"""
+        transform(sequence(0, {radius}), part -> aggregate(sequence(0, {BITS - 1}), ~varying,
+          (finer, bit) -> IF({turn} = part, finer | shiftleft(1L, bit), finer)))""")
 
 
 def _forests(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
