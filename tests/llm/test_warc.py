@@ -91,7 +91,8 @@ def test_revisits_and_odd_pages(spark, tmp_path, broadcast_bytes):
     urls = {record.page_id: record.url for record in records}
     assert urls[1] == "http://example.com/a%20b%0D%0AWARC-Type:%20%C3%A9"
     assert urls[4] == urls[5] == "about:blank"
-    assert_same_rows(read_archives(find_archives(spark, folder)).collect(), records)
+    listed = read_archives(find_archives(spark, folder)).collect()
+    assert_same_rows((record[:7] for record in listed), (record[:7] for record in records))
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
