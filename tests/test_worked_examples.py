@@ -369,7 +369,7 @@ def test_each_of_the_twenty_checks_can_fail(spark, tmp_path):
         "facturas": [invoice("stray", "0", "1/1/2020", "X"), invoice("undated", day="?")],
         "ipc": [("202602", "2026-02-28 0:00:00", "200", "199", "28/2/2026", None)],
         "tc": RATES,
-        "savings_proy": [("Boats", "1,1", "3%", "2%", "-1,02%"), ("Boats", "0", "1%", "2%", "1%")],
+        "savings_proy": [("Boats", "1,1", "3%", "2%", "-1,02%"), *SOUND["savings_proy"]],
     }
     sources = {table: rows + faults[table] for table, rows in SOUND.items()}
     tables = Workspace(spark, write_sources(tmp_path, sources))
