@@ -62,9 +62,10 @@ def fold_events(events: DataFrame, turns_per_part: int | None = 1000) -> DataFra
     `turns_per_part` turn numbers, so no task gets all of a huge one; None keeps each in part 0.
 
     Events may arrive in any order, and a repeated event counts once. Events with equal `seq` apply
-    in the order of `KINDS`, then of their texts; a null `seq` comes first. Events of null or unknown
-    kind are ignored. A message has its last given role, or the empty one, and a null text is empty.
-    A null `conv_id`, `turn` or `message_id` is a value of its own. Other columns are ignored.
+    in the order of `KINDS`, then of their texts; a null `seq` comes first. Events of null or
+    unknown kind are ignored. A message has its last given role, or the empty one, and a null text
+    is empty. A null `conv_id`, `turn` or `message_id` is a value of its own. Other columns are
+    ignored.
     """
     part = f"coalesce(turn DIV {turns_per_part}, 0)" if turns_per_part else "0L"
     history = Window.partitionBy(*_MESSAGE).orderBy(
@@ -77,7 +78,8 @@ def fold_events(events: DataFrame, turns_per_part: int | None = 1000) -> DataFra
             "conv_id", f"{part} AS part", "turn", "message_id", "seq", "kind", "role", "text"
         )
         .where(F.col("kind").isin(*KINDS))
-        .repartition(*_PART)
+        # Spark drops a constant part from later keys, and would then shuffle again for each.
+        .repartition(*(_PART if turns_per_part else ["conv_id"]))
         .distinct()
         .withColumn("step", F.row_number().over(history))
         .withColumns({"restart": restart, "role": F.last("role", ignorenulls=True).over(ever)})
@@ -105,7 +107,8 @@ def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
     start = F.sum(F.length("written")).over(so_far) - len(template.turn_end) - length
     span = F.struct(start.alias("start"), length.alias("length"))
     return (
-        messages.select(*_PART, "turn", "role", "text", template.escape(F.col("text")).alias("body"))
+        messages.select(*_PART, "turn", "role", "text")
+        .withColumn("body", template.escape(F.col("text")))
         .withColumn("written", F.concat(opening, "body", F.lit(template.turn_end)))
         .withColumn("place", F.row_number().over(reading))
         .withColumn("span", F.when(F.col("role") == template.loss_role, span))

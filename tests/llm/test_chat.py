@@ -108,7 +108,9 @@ def test_a_huge_conversation_is_cut_into_parts(spark):
     turns = [(1, turn, "assistant", f"{turn},") for turn in range(2500)]
     parts = read_back(render(fold_events(said(spark, turns)))).orderBy("part").collect()
     assert [len(part.turns) for part in parts] == [1000, 1000, 500]
-    (whole,) = read_back(render(fold_events(said(spark, turns), turns_per_part=None))).collect()
+    uncut = read_back(render(fold_events(said(spark, turns), turns_per_part=None)))
+    (whole,) = uncut.collect()
+    assert executed_plan(uncut).count("Exchange") == 1
     assert "".join(part.text for part in parts) == whole.text
     assert whole.loss_text == "".join(text for *_, text in turns)
 
