@@ -6,24 +6,19 @@ at random and reports it to the `manifest` table, so only the files of committed
 
 from __future__ import annotations
 
-import os
 import uuid
-from array import array
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import chain, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from outlay.llm.arrays import offsets_of, row_sums, run_offsets
+from outlay.llm.arrays import run_offsets
 from outlay.llm.bit_packing import PackedReader, PackedWriter
+from outlay.llm.encoder import Encoder
 from outlay.llm.workers import (
     as_bytes,
     bounded_slices,
@@ -34,80 +29,9 @@ from outlay.llm.workers import (
 )
 from outlay.sources.files import Location
 
-# What a worker spends on remembering the ids of words, and what one entry costs beyond its content.
-MEMO_BYTES = 160 * 1024**2
-_MEMO_ENTRY_BYTES = 130
-# The tokenizer's results are large objects, so it gets about this much text in one call.
-_CALL_BYTES = 128 * 1024
 _IDS_PER_BATCH = 2**21
 
 
-class Encoder:
-    """A `tokenizers` file, applied without special tokens, truncation or padding.
-
-    With `by_word`, each distinct run between ASCII white space is encoded once, which is several
-    times faster. That suits only tokenizers that drop white space and never look across it.
-    """
-
-    def __init__(self, path: str, by_word: bool = False):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = by_word
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_room = MEMO_BYTES
-        probe = b" The cat's\n\n12 toys ,\tgone. "
-        if by_word and [b"".join(self._encode(probe.split()))] != self._encode([probe]):
-            raise ValueError(f"{path} encodes white space, so it cannot be applied word by word.")
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # A task has one core; the library would start a thread for every core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
-
-    @property
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of binary `texts`, one text after another, and the number of ids of each."""
-        if self._by_word:
-            words = pc.ascii_split_whitespace(texts.view(pa.large_string()))
-            found = words.flatten().view(pa.large_binary()).dictionary_encode()
-            distinct = pa.array(self._recall(found.dictionary.to_pylist()), pa.large_binary())
-            parts, offsets = distinct.take(found.indices), words.offsets.to_numpy()
-        else:
-            parts = pa.array(self._encode(texts.to_pylist()), pa.large_binary())
-            offsets = np.arange(len(texts) + 1)
-        lengths = row_sums(pc.binary_length(parts).to_numpy() // 4, offsets)
-        return np.frombuffer(parts.buffers()[2], np.uint32, lengths.sum()), lengths
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._memo.get, words))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        for place, encoded in zip(missing, self._encode([words[place] for place in missing])):
-            ids[place] = encoded
-            if self._memo_room > 0:
-                self._memo[words[place]] = encoded
-                self._memo_room -= _MEMO_ENTRY_BYTES + len(words[place]) + len(encoded)
-        return ids
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as 32-bit integers."""
-        encoded = []
-        calls = run_offsets(offsets_of(list(map(len, texts)))[:-1] // _CALL_BYTES)
-        for start, stop in pairwise(calls):
-            strings = [text.decode(errors="replace") for text in texts[start:stop]]
-            results = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            encoded += [array("I", result.ids).tobytes() for result in results]
-        return encoded
-
-
 def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, end_id: int) -> DataFrame:
     """Encode `docs` (`doc_id`, `text`) into the empty `folder`, in ascending `doc_id` order.
 

@@ -49,7 +49,15 @@ class Words:
 
 def lower_words(texts: pa.Array, separators: bytes) -> Words:
     """The runs between `separators` in binary `texts`, with A-Z in lower case."""
-    table = bytes.maketrans(separators, b" " * len(separators)).lower()
+    return _translated_words(texts, bytes.maketrans(separators, b" " * len(separators)).lower())
+
+
+def split_words(texts: pa.Array, separators: bytes) -> Words:
+    """The runs between `separators` in binary `texts`."""
+    return _translated_words(texts, bytes.maketrans(separators, b" " * len(separators)))
+
+
+def _translated_words(texts: pa.Array, table: bytes) -> Words:
     line = b" ".join([b"", *texts.to_pylist(), b""]).translate(table)
     inside = np.frombuffer(line, np.uint8) != ord(" ")
     edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)

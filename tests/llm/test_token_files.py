@@ -1,21 +1,25 @@
 from __future__ import annotations
 
+import random
 import shutil
+import string
 import zlib
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from outlay.llm import bit_packing, jobs, token_files
+from outlay.llm import bit_packing, jobs
 from outlay.llm.bit_packing import PackedReader, PackedWriter, pack, unpack
-from outlay.llm.token_files import Encoder, read_token_files, write_token_files
+from outlay.llm.encoder import Encoder
+from outlay.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_ROWS, binary, documents, prose
 from tests.support import settings
 
-TEXTS = [text or "" for _, text, _ in ODD_ROWS] + ["a<|endoftext|>b <|startoftext|> it's 1,234\x85x"]
+TEXTS = [text or "" for _, text, _ in ODD_ROWS]
+TEXTS += ["a<|endoftext|>b <|startoftext|> it's 1,234\x85x"]
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +63,7 @@ def test_any_range_can_be_read_across_blocks(monkeypatch):
 
 @pytest.mark.parametrize("by_word, memo_bytes", [(False, 0), (True, 500), (True, 2**30)])
 def test_encoding_equals_the_library(monkeypatch, path, by_word, memo_bytes):
-    monkeypatch.setattr(token_files, "MEMO_BYTES", memo_bytes)
+    monkeypatch.setattr("outlay.llm.encoder.MEMO_BYTES", memo_bytes)
     encoder = Encoder(path, by_word)
     for texts in (TEXTS[3:7], TEXTS, [""], []):
         ids, lengths = encoder.encode(binary(["skipped", *texts])[1:])
@@ -67,6 +71,16 @@ def test_encoding_equals_the_library(monkeypatch, path, by_word, memo_bytes):
         assert found == library_ids(path, texts)
 
 
+def test_random_marks_and_accents_encode_by_word_as_in_the_library(path):
+    draw = random.Random(0)
+    bits = [*"aasSJé1  \n\x01\u0301\u030c\u0338\u2003", *string.punctuation, "'ll", "<|endoftext|>"]
+    texts = ["".join(draw.choices(bits, k=draw.randint(0, 12))) for _ in range(4000)]
+    for some in (texts, [text for text in texts if "\x01" not in text]):
+        ids, lengths = Encoder(path, by_word=True).encode(binary(some))
+        expected = library_ids(path, some)
+        assert (ids.tolist(), lengths.tolist()) == ([*chain(*expected)], [*map(len, expected)])
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
         Encoder(jobs.tokenizer_path(spark, "byte_bpe_50k.json"), by_word=True)
