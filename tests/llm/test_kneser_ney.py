@@ -98,7 +98,7 @@ def test_the_plain_model_sums_to_one_after_any_context():
 
 @pytest.mark.parametrize("order, shard_bytes", [(1, 10**6), (2, 10**6), (3, 1000), (5, 10**6)])
 def test_scores_equal_the_plain_model(spark, tmp_path, order, shard_bytes):
-    model = train_model(documents(spark, TRAINING), str(tmp_path), order, shard_bytes)
+    model = train_model(documents(spark, TRAINING), str(tmp_path), order, shard_bytes=shard_bytes)
     assert tuple(model.discounts(min(order, 3))[1:]) != FALLBACK_DISCOUNTS
     plain = PlainModel([row[1] for row in TRAINING], order)
     scores = score_documents(documents(spark, UNSEEN), load_model(spark, str(tmp_path))).collect()
