@@ -19,8 +19,8 @@ DOCUMENTS = "doc_id long, text string, source string"
 # Names that the operators use for their own columns.
 CLASHING = (
     "row identity rest place copies size epoch slot found spans items n_words n_hit kept reason "
-    "hashes windows counts "
-    "words lines fingerprint group n_tokens start score part step payload content original a.b"
+    "words lines hashes windows counts fingerprint group n_tokens start score part step payload "
+    "content original a.b"
 ).split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
