@@ -21,9 +21,9 @@ def take_rows(docs: DataFrame, picks: DataFrame, content: Sequence[str]) -> Data
     """
     others = docs.drop("doc_id", *content).columns
     rest = F.to_json(F.struct("doc_id", *(f"`{name.replace('`', '``')}`" for name in others)))
-    keyed = docs.select(
-        identity(content).alias("identity"), rest.alias("rest"), F.struct("*").alias("row")
-    )
+    # With keys of exactly one type, the join needs no cast and so reuses the window's shuffle.
+    key = identity(content).cast(picks.schema["identity"].dataType)
+    keyed = docs.select(key.alias("identity"), rest.alias("rest"), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("identity").orderBy("rest"))
     return (
         keyed.withColumn("place", place)

@@ -4,10 +4,14 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from outlay.llm.jobs import read_table
 from outlay.llm.mixing import plan_mix
+from outlay.llm.rows import identity, take_rows
+from outlay.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of, settings
 
 ROWS = [
     (number, prose(number, 5 + number % 40), source)
@@ -83,6 +87,13 @@ def test_whole_documents_repeat_as_often_as_they_are_taken(spark, mix):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", executed_plan(mix.usage()))
 
 
+def test_texts_are_shuffled_once(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    picks = materialize(docs.select(identity(["text"]).alias("identity"), F.lit(2).alias("copies")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert executed_plan(take_rows(docs, picks, ["text"])).count("Exchange") == 2
+
+
 def test_named_weights_leave_other_sources_out(spark):
     mix = plan_mix(documents(spark, ROWS), {"hot": 3, None: 1, "absent": 9}, share=0.5)
     total = sum(len(spaced_words(text)) for _, text, _ in ROWS)
