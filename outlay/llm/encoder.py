@@ -19,7 +19,7 @@ from outlay.llm.arrays import row_sums
 from outlay.llm.words import WHITE_SPACE, split_words
 
 # What a worker spends on remembering the ids of words, and what one entry costs beyond its content.
-MEMO_BYTES = 160 * 1024**2
+MEMO_BYTES = 72 * 1024**2
 _MEMO_ENTRY_BYTES = 130
 # New words go to the tokenizer this many at a time, with a rare word between them as a fence.
 _WORDS_PER_CALL = 256

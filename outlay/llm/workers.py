@@ -26,7 +26,9 @@ from outlay.sources.files import Location
 from outlay.sources.scratch import Scratch
 
 # A task works on about this much text at a time, or on one text if that is longer.
-SLICE_BYTES = 6 * 1024**2
+SLICE_BYTES = 2 * 1024**2
+# Counting and table lookups gain from larger slices, in which more keys repeat.
+LARGE_SLICE_BYTES = 6 * 1024**2
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -53,17 +55,18 @@ def as_bytes(texts: pa.Array) -> pa.Array:
     return texts.cast(pa.large_binary()).fill_null(b"")
 
 
-def bounded_slices(texts: pa.Array) -> list[slice]:
-    """Runs of consecutive `texts`, none of them null, that hold about `SLICE_BYTES` each."""
+def bounded_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+    """Runs of consecutive `texts`, none of them null, that hold about `size` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of `batches` in the `bounded_slices` of their column `text`; none is empty."""
+    """The rows of `batches` in large `bounded_slices` of their column `text`; none is empty."""
     for batch in filter(len, batches):
-        yield from (batch[rows] for rows in bounded_slices(as_bytes(batch["text"])))
+        for rows in bounded_slices(as_bytes(batch["text"]), LARGE_SLICE_BYTES):
+            yield batch[rows]
 
 
 def map_texts(function: Callable[..., Mapping], fields: str, text: Column, *more: Column) -> Column:
