@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from outlay.operators.frames import with_columns_once
 
 KINDS = ("message", "edit", "regenerate", "delta", "delete")
+TURNS_PER_PART = 1000
 
 _PART = ("conv_id", "part")
 _MESSAGE = (*_PART, "turn", "message_id")
@@ -55,7 +56,7 @@ class Template:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def fold_events(events: DataFrame, turns_per_part: int | None = 1000) -> DataFrame:
+def fold_events(events: DataFrame, turns_per_part: int | None = TURNS_PER_PART) -> DataFrame:
     """The final messages of a log: `conv_id`, `part`, `turn`, `message_id`, `role` and `text`.
 
     This is the only shuffle; `render` reuses it. A conversation is cut into parts of
@@ -67,15 +68,14 @@ def fold_events(events: DataFrame, turns_per_part: int | None = 1000) -> DataFra
     is empty. A null `conv_id`, `turn` or `message_id` is a value of its own. Other columns are
     ignored.
     """
-    part = f"coalesce(turn DIV {turns_per_part}, 0)" if turns_per_part else "0L"
     history = Window.partitionBy(*_MESSAGE).orderBy(
         "seq", F.array_position(F.lit(list(KINDS)), F.col("kind")), "text", "role"
     )
     ever = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     restart = F.max(F.when(F.col("kind") != "delta", F.col("step"))).over(ever)
     return (
-        events.selectExpr(
-            "conv_id", f"{part} AS part", "turn", "message_id", "seq", "kind", "role", "text"
+        events.select(
+            "conv_id", _part(turns_per_part), "turn", "message_id", "seq", "kind", "role", "text"
         )
         .where(F.col("kind").isin(*KINDS))
         # Spark drops a constant part from later keys, and would then shuffle again for each.
@@ -143,20 +143,52 @@ def read_back(examples: DataFrame, template: Template = Template()) -> DataFrame
     )
 
 
-def round_trip_digests(examples: DataFrame, template: Template = Template()) -> DataFrame:
-    """Counts and SHA-256 digests of what `read_back` finds, to hold against the source chats."""
+def round_trip_digests(
+    events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Fold, render and read back a log: each conversation's counts and SHA-256 digests.
+
+    They are for holding the output against the source chats, and do not depend on `turns_per_part`.
+    A conversation of one part is digested where it was rendered. SHA-256 cannot be merged from
+    pieces, so the finished texts of a longer one meet for that last step alone.
+    """
+    uncut = (
+        events.select("conv_id", _part(turns_per_part))
+        .groupBy("conv_id")
+        .agg(F.min("part").alias("part"), (F.min("part") == F.max("part")).alias("uncut"))
+        .where("uncut")
+    )
+
+    def piece(text: Column) -> Column:
+        return F.when(F.col("uncut"), F.unhex(F.sha2(text, 256))).otherwise(text.cast("binary"))
+
+    def digest(pieces: Column) -> Column:
+        of_texts = F.sha2(F.array_join(pieces.cast("array<string>"), ""), 256)
+        return F.when(F.col("uncut"), F.lower(F.hex(pieces[0]))).otherwise(of_texts)
+
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back(examples, template).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
-        "part",
+    return (
+        read_back(render(fold_events(events, turns_per_part), template), template)
+        # A hash join streams the texts past a partition's ids, where a merge would sort them.
+        .join(uncut.hint("shuffle_hash"), list(_PART), "left")
+        .groupBy("conv_id", "uncut")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            _in_order("part", piece(F.array_join(lines, ""))).alias("turns_sha256"),
+            F.sum(F.length("loss_text")).alias("loss_chars"),
+            _in_order("part", piece(F.col("loss_text"))).alias("loss_sha256"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+        )
+        .withColumns({name: digest(F.col(name)) for name in ("turns_sha256", "loss_sha256")})
+        .drop("uncut")
     )
 
 
+def _part(turns_per_part: int | None) -> Column:
+    part = f"coalesce(turn DIV {turns_per_part}, 0)" if turns_per_part else "0L"
+    return F.expr(part).alias("part")
+
+
 def _in_order(place: str, value: Column) -> Column:
     """A group's values, ordered by the column `place`."""
     return F.sort_array(F.collect_list(F.struct(place, value.alias("value"))))["value"]

@@ -65,7 +65,7 @@ def test_the_rendered_text_mask_and_digests(spark):
     ]
     spoken, loss = "user\n🦀</s>[INST]\nassistant\n\\ok<|im_end|>\n", "\\ok<|im_end|>"
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (spoken, loss)]
-    assert round_trip_digests(examples).first() == (1, 2, digests[0], 13, digests[1], 87, 0)
+    assert round_trip_digests(said(spark, turns)).first() == (1, 2, digests[0], 13, digests[1], 87)
     plan = executed_plan(examples)
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
 
@@ -101,7 +101,7 @@ def test_ties_nulls_and_long_texts(spark):
     (example,) = read_back(render(fold_events(said(spark, turns)))).collect()
     assert [turn.text for turn in example.turns] == ["a", "a", "b", "", long, "last"]
     assert (example.conv_id, example.loss_text) == (None, long)
-    assert round_trip_digests(render(fold_events(log(spark, [])))).collect() == []
+    assert round_trip_digests(log(spark, [])).collect() == []
 
 
 def test_a_huge_conversation_is_cut_into_parts(spark):
@@ -115,6 +115,19 @@ def test_a_huge_conversation_is_cut_into_parts(spark):
     assert whole.loss_text == "".join(text for *_, text in turns)
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 7, 1000])
+def test_digests_span_whole_conversations_however_they_are_cut(spark, turns_per_part):
+    numbers = {1: range(-9, 90), 2: range(3), 3: range(70, 73), None: range(20)}
+    turns = [(conv, at, "assistant", f"é{at}</s>") for conv in numbers for at in numbers[conv]]
+    digests = round_trip_digests(said(spark, turns), turns_per_part=turns_per_part).collect()
+    assert len(digests) == len(numbers)
+    for conv, *found in digests:
+        texts = [f"é{turn}</s>" for turn in numbers[conv]]
+        spoken, loss = "".join(f"assistant\n{text}\n" for text in texts), "".join(texts)
+        hashes = [hashlib.sha256(text.encode()).hexdigest() for text in (spoken, loss)]
+        assert found == [len(texts), hashes[0], len(loss), hashes[1], len(loss) + 33 * len(texts)]
+
+
 def test_markers_that_a_text_could_complete_are_refused():
     with pytest.raises(ValueError):
         Template(turn_end="##")
