@@ -1,9 +1,12 @@
 """Finding and removing benchmark text in training documents.
 
 The test items go into a generalised suffix automaton, and every document is streamed through it
-where it lies, with no shuffle. Words are the runs between ASCII characters other than letters and
-digits, with A-Z in lower case. A window is `window` consecutive words of an item, or a whole item
-that is shorter, and a document's word is hit if it lies in an occurrence of a window.
+where it lies. Words are the runs between ASCII characters other than letters and digits, with A-Z
+in lower case. A window is `window` consecutive words of an item, or a whole item that is shorter,
+and a document's word is hit if it lies in an occurrence of a window.
+
+A benchmark that fits one automaton needs no shuffle. A larger one takes a pass for each automaton;
+a pass stores only the hits, and the last one looks them up by the digest of the text.
 """
 
 from __future__ import annotations
@@ -15,12 +18,15 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.llm.suffix_automaton import ROOT, SuffixAutomaton
 from outlay.llm.words import NOT_ALPHANUMERIC, lower_words
 from outlay.llm.workers import map_texts, ship_library
+from outlay.operators.frames import union_all
+from outlay.operators.joins import lookup
 from outlay.sources.scratch import Scratch
 
 _SPAN = ("first_word", "end_word", "first_byte", "end_byte")
@@ -34,12 +40,15 @@ _FINDINGS = (
 class Limits:
     """When benchmark text counts, and how much of the benchmark one automaton holds.
 
-    A document is contaminated if `percent` of its words or more are hit. A benchmark with more than
-    `automaton_bytes` of text is matched in several passes, which bounds what is broadcast.
+    A document is contaminated if `percent` of its words or more are hit. From the others, spans of
+    `span_words` or more are cut, so that an item such as "Yes" does not tear up clean texts. A
+    benchmark with more than `automaton_bytes` of text is matched in several passes, which bounds
+    what is broadcast.
     """
 
     window: int = 13
     percent: int = 5
+    span_words: int = 8
     automaton_bytes: int = 3 * 1024**2
 
 
@@ -60,12 +69,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, limits: Limits = Limit
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """`docs` without the contaminated rows, and with the hit spans cut out of the other texts.
+    """`docs` without the contaminated rows, and with the long hit spans cut out of the others.
 
-    A column `n_chars` follows the cut. Rows without hits, null texts among them, and all other
-    columns stay as they are. Odd input is treated as in `find_contamination`.
+    A column `n_chars` follows the cut. Rows without such spans, null texts among them, and all
+    other columns stay as they are. Odd input is treated as in `find_contamination`.
     """
-    row, untouched = F.col("row"), F.col("n_hit") == 0
+    row, untouched = F.col("row"), F.size("spans") == 0
+    long = F.filter("spans", lambda span: span.end_word - span.first_word >= limits.span_words)
     cleaned = row.withField("text", F.when(untouched, row["text"]).otherwise(F.col("rest")))
     if "n_chars" in docs.columns:
         length = F.length("rest").cast(docs.schema["n_chars"].dataType)
@@ -73,6 +83,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, limits: Limits = Limits())
     return (
         _scanned(docs, items, limits)
         .where("NOT contaminated")
+        .withColumn("spans", long)
         .withColumn("rest", F.when(~untouched, _without(row["text"], F.col("spans"))))
         .select(cleaned.alias("row"))
         .select("row.*")
@@ -91,25 +102,21 @@ def _without(text: Column, spans: Column) -> Column:
 
 
 def _scanned(docs: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
-    """Each `row` of `docs` with its findings, which every pass hands on to the next."""
+    """Each `row` of `docs` with its findings."""
     spark = docs.sparkSession
     ship_library(spark)
-    scratch, kept = Scratch(spark), None
-    nothing = F.lit(None).cast(f"struct<{_FINDINGS}>")
-    rows = docs.select(F.struct("*").alias("row"), nothing.alias("found"))
-    index = None
+    rows = docs.select(F.struct("*").alias("row"), F.unhex(F.sha2("text", 256)).alias("content"))
+    scratch, earlier = Scratch(spark), F.lit(None).cast(f"struct<{_FINDINGS}>")
+    index, passes = None, []
     for block in _item_blocks(items, limits.automaton_bytes):
         if index is not None:
-            rows = kept = scratch.keep(rows, instead_of=kept)
+            hits = rows.select("content", _findings(index, earlier)).where("size(found.spans) > 0")
+            passes.append(scratch.keep(hits.select("content", "found.*").distinct()))
             index.destroy()
         index = spark.sparkContext.broadcast(WindowIndex(block, limits.window))
-        found = map_texts(
-            lambda texts, earlier, index=index: index.value.scan(texts, earlier),
-            _FINDINGS,
-            F.col("row.text"),
-            F.col("found"),
-        )
-        rows = rows.select("row", found.alias("found"))
+    if passes:
+        rows, earlier = lookup(rows, scratch.keep(_pooled(passes)), ["content"]), F.col("found")
+    rows = rows.select("row", _findings(index, earlier))
 
     n_hit = "aggregate(found.spans, 0L, (n, span) -> n + span.end_word - span.first_word) AS n_hit"
     return rows.selectExpr("row", "found.*", n_hit).withColumn(
@@ -117,6 +124,21 @@ def _scanned(docs: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
     )
 
 
+def _findings(index: Broadcast, earlier: Column) -> Column:
+    text = F.col("row.text")
+    found = map_texts(lambda *columns: index.value.scan(*columns), _FINDINGS, text, earlier)
+    return found.alias("found")
+
+
+def _pooled(passes: Sequence[DataFrame]) -> DataFrame:
+    """What was `found` in each `content`, of which every pass has one row at most."""
+    found = F.struct(
+        *(F.max(name).alias(name) for name in ("n_words", "longest_match")),
+        *(F.flatten(F.collect_list(name)).alias(name) for name in ("items", "spans")),
+    )
+    return union_all(passes).groupBy("content").agg(found.alias("found"))
+
+
 def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """The items in at least one block of up to `block_bytes`; a longer item is its own block."""
     rows = items.where("text IS NOT NULL").selectExpr("string(item_id)", "binary(text)")
@@ -155,25 +177,24 @@ class WindowIndex:
         """The findings in `texts`, merged with the `earlier` ones of other automata."""
         words = lower_words(texts, NOT_ALPHANUMERIC)
         _, longest, items, spans = (field.to_pylist() for field in earlier.flatten())
+        longest, items = [length or 0 for length in longest], [set(ids or ()) for ids in items]
+        hits = [[(span["first_word"], span["end_word"]) for span in found or ()] for found in spans]
         for text, found in groupby(self._automaton.matches(words, self._shortest), itemgetter(0)):
-            hits = [(span["first_word"], span["end_word"]) for span in spans[text] or []]
             windows = set()
             for _, end, state, length in found:
                 if ending := self._windows_ending(state, length):
                     windows.update(ending)
-                    hits.append((end - self._size(ending[0]), end))
-                    longest[text] = max(longest[text] or 0, length)
-            owners = {owner for state in windows for owner in self._owners[state]}
-            items[text] = sorted(owners.union(items[text] or []) - {None})
-            spans[text] = [
-                dict(zip(_SPAN, (first, end, *words.byte_span(text, first, end))))
-                for first, end in _merged(hits)
-            ]
+                    hits[text].append((end - self._size(ending[0]), end))
+                    longest[text] = max(longest[text], length)
+            items[text].update(owner for state in windows for owner in self._owners[state])
         return {
             "n_words": words.counts,
-            "longest_match": [length or 0 for length in longest],
-            "items": [ids or [] for ids in items],
-            "spans": [found or [] for found in spans],
+            "longest_match": longest,
+            "items": [sorted(ids - {None}) for ids in items],
+            "spans": [
+                [(first, end, *words.byte_span(text, first, end)) for first, end in _merged(found)]
+                for text, found in enumerate(hits)
+            ],
         }
 
     def _size(self, window_state: int) -> int:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from outlay.llm import jobs
 from outlay.llm.decontamination import Limits, decontaminate, find_contamination
+from outlay.llm.workers import ship_library
+from outlay.sources.files import Location
+from outlay.sources.scratch import shared_folder
 from tests.llm.corpus import ODD_ROWS, documents, plain_words, prose, stated_in_sql
-from tests.support import assert_matches, assert_same_rows, executed_plan, frame
+from tests.support import assert_matches, assert_same_rows, executed_plan, frame, settings
 
 ITEMS = "item_id long, text string"
 PASSAGE = " ".join(f"q{number}é" for number in range(13))
@@ -69,6 +72,26 @@ def test_contaminated_rows_go_and_smaller_spans_are_cut(spark):
     )
 
 
+def test_a_short_item_counts_towards_coverage_but_is_not_cut_out(spark):
+    filler, (seven, eight) = prose(0, 400), ("a b c d e f g", "h i j k l m n o")
+    rows = [(1, f"Yes, {filler}"), (2, "Yes, yes."), (3, f"{seven} {filler} {eight}")]
+    items = frame(spark, enumerate(["Yes", seven, eight]), ITEMS)
+    kept = decontaminate(documents(spark, rows), items).select("doc_id", "text")
+    assert sorted(kept.collect()) == [rows[0], (3, f"{seven} {filler} ")]
+
+
+def test_further_passes_store_hits_but_no_texts(spark):
+    rows = [(number, f"{prose(number, 5000)} {PASSAGE} and more") for number in range(20)]
+    items = frame(spark, enumerate([PASSAGE, f"{PASSAGE} and more", prose(99, 20)]), ITEMS)
+    ship_library(spark)
+    shared = Location(spark, shared_folder(spark))
+    before = shared.total_size()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = find_contamination(documents(spark, rows), items, Limits(automaton_bytes=1))
+        assert found.select("n_hit", F.size("spans"), "items").collect() == [(15, 1, [*"01"])] * 20
+    assert shared.total_size() - before < sum(len(text) for _, text in rows) / 10
+
+
 def test_empty_tables(spark):
     no_items = find_contamination(documents(spark, [(1, "a b")]), frame(spark, [], ITEMS))
     assert no_items.collect() == [(1, 2, 0, False, [], [], 0)]
