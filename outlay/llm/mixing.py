@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.llm.rows import identity, take_rows
-from outlay.llm.words import words_of
+from outlay.llm.words import SPACED_WORD, words_of
+from outlay.operators.frames import with_columns_once
 from outlay.operators.joins import lookup
 from outlay.operators.ordered import with_running_totals
 from outlay.sources.scratch import materialize
@@ -27,6 +28,7 @@ from outlay.sources.scratch import materialize
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _CONTENT = ("source", "text")
+_PIECE = ("slot", "place", "source", "doc_id", "epoch", "first_word", "n_words")
 # Points meet the cumulative weights in an equi-join on a grid of at least this many cells.
 _GRID_CELLS = 4096
 
@@ -70,6 +72,27 @@ class Mix:
         )
         return take_rows(docs, picks, _CONTENT)
 
+    def texts(self, docs: DataFrame) -> DataFrame:
+        """The `pieces` with their `text`, cut from the planned `docs`.
+
+        White space is kept, so the pieces of a document that an epoch takes whole add up to its
+        text. A document is split into words once, however many pieces it has.
+        """
+        cuts = self.pieces.groupBy("row", "identity").agg(
+            F.collect_list(F.struct(*_PIECE)).alias("cuts")
+        )
+        texts = docs.select(identity(_CONTENT).alias("identity"), "text").distinct()
+        words = F.regexp_extract_all("text", F.lit(SPACED_WORD), 0)
+
+        def with_text(cut: Column) -> Column:
+            # Inside a loop, `slice` would copy all the document's words for each piece.
+            places = F.sequence(cut["first_word"], cut["first_word"] + cut["n_words"] - 1)
+            taken = F.transform(places, lambda place: F.col("words")[place])
+            return cut.withField("text", F.array_join(taken, ""))
+
+        rows = with_columns_once(lookup(cuts, texts, ["identity"], "inner"), {"words": words})
+        return rows.select(F.inline(F.transform("cuts", with_text)))
+
 
 def plan_mix(
     docs: DataFrame,

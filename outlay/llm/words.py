@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from outlay.llm.arrays import offsets_of
 
 WORD = r"[^\x20\x09-\x0D]+"
+# A word with the white space after it; a text's first word also has that before it.
+SPACED_WORD = rf"\G[\x20\x09-\x0D]*+{WORD}[\x20\x09-\x0D]*"
 
 WHITE_SPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())

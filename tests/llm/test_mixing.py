@@ -87,6 +87,29 @@ def test_whole_documents_repeat_as_often_as_they_are_taken(spark, mix):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", executed_plan(mix.usage()))
 
 
+def test_each_piece_gets_the_words_that_the_schedule_names(spark, mix):
+    pieces = mix.texts(documents(spark, ROWS))
+    assert rows_of(pieces.drop("text")) == rows_of(mix.pieces.select(pieces.columns[:-1]))
+    for piece in pieces.collect():
+        words = spaced_words(ROWS[piece.doc_id][1])[piece.first_word :]
+        assert spaced_words(piece.text) == words[: piece.n_words]
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", executed_plan(pieces))
+
+
+@pytest.mark.parametrize("rows", [[*ODD_ROWS, (1, "\n a\t\tb \r\nc  d ")], []], ids=["odd", "none"])
+def test_the_pieces_of_one_epoch_add_up_to_the_texts(spark, rows):
+    docs = documents(spark, (row[:2] for row in rows))
+    found = []
+    for piece in plan_mix(docs, [1], block_words=3).texts(docs).orderBy("slot", "place").collect():
+        if piece.first_word == 0:
+            found.append((piece.doc_id, []))
+        found[-1][1].append(piece.text)
+    assert_same_rows(
+        ((doc_id, "".join(texts)) for doc_id, texts in found),
+        (row[:2] for row in rows if spaced_words(row[1])),
+    )
+
+
 def test_texts_are_shuffled_once(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     picks = materialize(docs.select(identity(["text"]).alias("identity"), F.lit(2).alias("copies")))
