@@ -57,9 +57,10 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 1000) ->
     """Write a record for each row of `pages` (`page_id`, `url`, `html`) into the empty `folder`.
 
     Of pages with equal payloads of `revisit_bytes` or more, that with the largest id is a response
-    and the others revisit it. Rows that tie for the largest id are all responses, and a null id
-    loses to any other. A null `html` is an empty payload, a null `url` is `about:blank`, and what
-    a header cannot hold is percent-encoded. Other columns are ignored; no rows give no files.
+    and the others revisit it. A null id loses to any other. Rows that tie for the largest id are
+    all responses, and the only records to share a record id: the one that their revisits name.
+    A null `html` is an empty payload, a null `url` is `about:blank`, and what a header cannot hold
+    is percent-encoded. Other columns are ignored; no rows give no files.
 
     Only digests are grouped. Payloads are shuffled only if the table of repeated digests is too
     large to broadcast. Returns the manifest (`file`, `n_records`) of the tasks that committed.
@@ -96,8 +97,8 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 1000) ->
             .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
-        records = lookup(keyed, repeated, ["content"]).selectExpr(
-            "page_id", "url", "payload", "nullif(original, page_id) AS original"
+        records = lookup(keyed, repeated, ["content"]).select(
+            "page_id", "url", "payload", "original"
         )
         records.mapInArrow(write, "file string, n_records long").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
@@ -138,10 +139,12 @@ def _page_record(
     payload: bytes,
     original: int | None,
 ) -> bytes:
-    digest = digest_label(payload)
+    digest, own_id = digest_label(payload), uuid.uuid4()
+    # Other tasks write the revisits, so an original's record id follows from what they know of it.
+    original_id = own_id if original is None else uuid.uuid5(crawl, f"{original} {digest}")
     fields = {
         "WARC-Type": "response",
-        "WARC-Record-ID": f"<{uuid.uuid5(crawl, f'{page_id} {digest}').urn}>",
+        "WARC-Record-ID": f"<{original_id.urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or b"about:blank", safe=string.punctuation),
         "WARC-Payload-Digest": digest,
@@ -152,12 +155,13 @@ def _page_record(
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
         f"Content-Length: {len(payload)}\r\n\r\n"
     ).encode()
-    if original is None:
+    if original in (None, page_id):
         return gzip_record(fields, http_header + payload)
     fields |= {
         "WARC-Type": "revisit",
+        "WARC-Record-ID": f"<{own_id.urn}>",
         "WARC-Profile": REVISIT_PROFILE,
-        "WARC-Refers-To": f"<{uuid.uuid5(crawl, f'{original} {digest}').urn}>",
+        "WARC-Refers-To": f"<{original_id.urn}>",
         "Refers-To-Page-ID": original,
     }
     return gzip_record(fields, http_header)

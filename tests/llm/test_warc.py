@@ -95,6 +95,18 @@ def test_revisits_and_odd_pages(spark, tmp_path, broadcast_bytes):
     assert_same_rows((record[:7] for record in listed), (record[:7] for record in records))
 
 
+def test_record_ids_differ_and_revisits_name_their_response(spark, tmp_path):
+    rows = [(None, None, ""), (1, None, "small"), (2, None, "x" * 1000), (None, None, "x" * 1000)]
+    pages = frame(spark, [*rows, *rows, (3, None, "x" * 1000)], PAGES)
+    write_archives(pages.repartition(3), str(tmp_path))
+    archives = b"".join(file.read_bytes() for file in tmp_path.glob("*.warc.gz"))
+    headers = [record.fields for record in read_records(io.BytesIO(archives))]
+    by_id = {fields["warc-record-id"]: fields for fields in headers}
+    assert len(by_id) == len(headers) == 9
+    named = [by_id[fields["warc-refers-to"]] for fields in headers if "warc-refers-to" in fields]
+    assert [(fields["warc-type"], fields["page-id"]) for fields in named] == [("response", "3")] * 4
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert read_archives(write_archives(frame(spark, [], PAGES), str(tmp_path))).collect() == []
 
