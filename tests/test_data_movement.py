@@ -1,12 +1,15 @@
 """Large steps move only the rows that they must. All rows here are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from outlay.audit import concentration
+from outlay.marts import spend
 from outlay.operators import sieve
 from outlay.plans.parallel import in_dependency_order
 from outlay.session import SHUFFLE_CLEANUP
 from outlay.sources import store
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, executed_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -53,3 +56,28 @@ def test_steps_free_their_shuffle_files_unless_the_session_objects(spark):
     assert spark.conf.get(SHUFFLE_CLEANUP, None) is None
     with settings(spark, {SHUFFLE_CLEANUP: "false"}):
         assert seen_by_a_step() == "false"
+
+
+@pytest.mark.parametrize(
+    "per_pair", [spend.spend_by_area_supplier, concentration.audited_supplier_spend]
+)
+def test_active_months_are_counted_without_shuffling_a_row_for_each(spark, per_pair):
+    rows = spark.range(0, 400, 1, 2).selectExpr(
+        *(f"'x' AS {name}" for name in ("area_interna", "supplier_name", "category")),
+        *(f"true AS {name}" for name in ("monto_positivo", "fecha_ok", "fk_valido")),
+        "string(id div 400) AS id_proveedor",
+        "add_months(DATE '2010-01-01', int(id % 200)) AS fecha",
+        "year(fecha) * 100L + month(fecha) AS periodo",
+        "cast(1 AS decimal(18,4)) AS monto_usd",
+        "1D AS monto_homogeneo_usd",
+    )
+    result = per_pair(rows).select("invoice_count", "periodos_activos")
+    assert rows_of(result) == [(400, 200)]
+    exchanges = [line for line in executed_plan(result).splitlines() if "Exchange" in line]
+    assert exchanges and not any("periodo" in line for line in exchanges)
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    store.StoredTable(spark, str(tmp_path)).replace(spark.range(0, 5, 1, 1))
+    (file,) = tmp_path.glob("*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
