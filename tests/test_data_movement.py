@@ -5,7 +5,7 @@ import pytest
 
 from outlay import Workspace
 from outlay.audit import concentration
-from outlay.marts import spend
+from outlay.marts import fact, spend
 from outlay.operators import sieve
 from outlay.plans.parallel import in_dependency_order
 from outlay.session import SHUFFLE_CLEANUP
@@ -105,3 +105,14 @@ def test_storing_invoices_sorts_only_repeats_and_orphans(spark, books_dir, rows_
     deduplicated = rows_given_to(invoices, "keep_first")
     assert rows_of(tables.publish("stage_invoices")) == expected
     assert deduplicated == [4]
+
+
+def test_the_stored_fact_is_shuffled_once_at_most(spark, books_dir, rows_given_to, monkeypatch):
+    monkeypatch.setattr("outlay.operators.joins.BUSIEST_KEYS", 3)
+    tables = Workspace(spark, books_dir)
+    expected = rows_of(tables["fact_invoices"])
+    tables.keep("stage_invoices")
+    joined = rows_given_to(fact, "lookup_busiest_apart")
+    rebalanced = rows_given_to(type(spark.range(0)), "hint")
+    assert rows_of(tables.publish("fact_invoices")) == expected
+    assert joined == [202] and 202 not in rebalanced
