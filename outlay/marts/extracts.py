@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from outlay.operators.frames import empty_table
 from outlay.sources.files import Location
-from outlay.sources.store import StoredTable
+from outlay.sources.store import COMPRESSION, StoredTable
 
 _ROW_COUNTS = {"invoices": "invoice_rows", "alerts": "alert_rows", "suppliers": "supplier_rows"}
 _MEASURED = "area_interna string, monto_usd decimal(18,4), area string, dataset string"
@@ -32,6 +32,7 @@ def publish_area_extracts(
     """Replace every area's invoices, alerts and suppliers, and return the index of the extracts.
 
     The index has one row per area: its folder, and row counts and spend as read back from it.
+    Rows are not shuffled: each task writes a file for every area that it holds.
     """
     spark, areas, edition = fact.sparkSession, f"{root}/areas", f"e{uuid.uuid4().hex}"
     datasets = {"invoices": fact, "alerts": alerts, "suppliers": concentration}
@@ -79,9 +80,8 @@ def _current(spark: SparkSession, root: str) -> dict:
 def _write_dataset(rows: DataFrame, areas: str, name: str, edition: str) -> None:
     area = _folder_name("area_interna")
     place = {"area": area, "dataset": F.lit(name), "edition": F.lit(edition)}
-    # Rebalancing spreads a large area over many tasks and packs small ones together.
-    placed = rows.where("area_interna IS NOT NULL").hint("rebalance", "area_interna")
-    placed.withColumns(place).write.mode("append").partitionBy(*place).parquet(areas)
+    placed = rows.where("area_interna IS NOT NULL").withColumns(place)
+    placed.write.mode("append").partitionBy(*place).parquet(areas, compression=COMPRESSION)
 
 
 def _folder_name(area: str) -> Column:

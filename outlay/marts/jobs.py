@@ -105,8 +105,8 @@ def area_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Workspace(spark, data_dir)
     tables.keep("stage_suppliers", "stage_invoices")
     return extracts.publish_area_extracts(
-        tables["fact_invoices"],
-        tables["split_purchase_alerts"],
+        tables.derive_for_writing("fact_invoices"),
+        tables.derive_for_writing("split_purchase_alerts"),
         tables["concentration_by_area"],
         f"{tables.root}/extracts",
     )

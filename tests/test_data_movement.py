@@ -5,7 +5,7 @@ import pytest
 
 from outlay import Workspace
 from outlay.audit import concentration
-from outlay.marts import fact, spend
+from outlay.marts import extracts, fact, spend
 from outlay.operators import sieve
 from outlay.plans.parallel import in_dependency_order
 from outlay.session import SHUFFLE_CLEANUP
@@ -116,3 +116,12 @@ def test_the_stored_fact_is_shuffled_once_at_most(spark, books_dir, rows_given_t
     rebalanced = rows_given_to(type(spark.range(0)), "hint")
     assert rows_of(tables.publish("fact_invoices")) == expected
     assert joined == [202] and 202 not in rebalanced
+
+
+def test_extracts_are_written_by_the_tasks_that_hold_the_rows(spark, tmp_path):
+    rows = spark.range(0, 90, 1, 3).selectExpr(
+        "IF(id % 2 = 0, 'Obras', 'Calidad') AS area_interna", "cast(1 AS decimal(18,4)) monto_usd"
+    )
+    index = extracts.publish_area_extracts(rows, rows.limit(0), rows.limit(0), str(tmp_path))
+    assert rows_of(index.select("area_interna", "invoice_rows")) == [("Calidad", 45), ("Obras", 45)]
+    assert len(extracts.read_extract(spark, index.first().folder, "invoices").inputFiles()) == 3
