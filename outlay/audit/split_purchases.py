@@ -18,6 +18,8 @@ from outlay.functions.numbers import TOTAL, ratio
 from outlay.functions.tiers import tier
 from outlay.marts.fact import with_supplier
 from outlay.operators.joins import lookup
+from outlay.operators.sieve import sift
+from outlay.sources.scratch import materialize
 from outlay.staging.invoices import AUDITABLE, COUNTS_AS_SPEND
 
 PAIR = ("id_proveedor", "area_interna")
@@ -30,6 +32,30 @@ def audited_invoices(invoices: DataFrame, gate: str = AUDITABLE) -> DataFrame:
     )
 
 
+def possibly_alerted(
+    audited: DataFrame,
+    limit_usd: int = policy.DIRECT_PURCHASE_LIMIT_USD,
+    window_days: int = policy.SPLIT_WINDOW_DAYS,
+) -> DataFrame:
+    """The `audited` invoices without most of those that lie in no window above the limit.
+
+    Time is cut into stretches that overlap, so that every window lies wholly in one. Amounts are
+    positive: a stretch within the limit holds no alert, and leaving invoices out raises none.
+    """
+    length = 2 * window_days
+    own, last = (f"(unix_date(fecha) + {days}) div {length}" for days in (0, window_days - 1))
+    above_limit = (
+        audited.withColumn("stretch", F.expr(f"explode(sequence({own}, {last}))"))
+        .groupBy(F.xxhash64(*PAIR, "stretch"))
+        .agg(F.expr("sum(double(ceil(monto_usd))) AS at_most_usd"))
+        .where(F.col("at_most_usd") > limit_usd)
+        .drop("at_most_usd")
+    )
+    hashes = (F.xxhash64(*PAIR, F.expr(stretch)) for stretch in (own, last))
+    caught, _ = sift(audited, *((hashed, above_limit) for hashed in hashes))
+    return materialize(caught)
+
+
 def daily_totals(rows: DataFrame, keys: Sequence[str], amount: str = "monto_usd") -> DataFrame:
     """Count, sum and largest `amount` per key and `fecha`."""
     return rows.groupBy(*keys, "fecha").agg(
@@ -68,13 +94,17 @@ def split_purchase_alerts(
     *,
     limit_usd: int = policy.DIRECT_PURCHASE_LIMIT_USD,
     window_days: int = policy.SPLIT_WINDOW_DAYS,
+    in_passes: bool = False,
 ) -> DataFrame:
     """One alert per invoice, its anchor, that closes a window above the limit.
 
     A single invoice above the limit alerts too; `window_invoice_count` shows it.
+    `in_passes` first finds the invoices that are `possibly_alerted`, and shuffles only those.
     """
     # Unknown suppliers drop out when the few alerted windows are joined to the dimension.
     anchors = audited_invoices(invoices, gate=COUNTS_AS_SPEND)
+    if in_passes:
+        anchors = possibly_alerted(anchors, limit_usd, window_days)
     windows = alerted_windows(anchors, PAIR, limit_usd=limit_usd, window_days=window_days)
     described = with_supplier(windows, suppliers, "supplier_name", "category", how="inner")
     alerts = lookup(anchors, described, [*PAIR, "fecha"], "inner").selectExpr(
@@ -96,9 +126,11 @@ def split_purchase_alerts(
     return alerts.withColumn("severity", severity("window_total_usd"))
 
 
-def split_purchase_members(invoices: DataFrame) -> DataFrame:
+def split_purchase_members(invoices: DataFrame, *, in_passes: bool = False) -> DataFrame:
     """One row per alerted window and invoice in it. An invoice lies in at most seven windows."""
     members = audited_invoices(invoices)
+    if in_passes:
+        members = possibly_alerted(members)
     windows = alerted_windows(members, PAIR).selectExpr(
         *PAIR,
         """struct(fecha AS window_end, window_start, day_count AS alert_count, window_total_usd)
@@ -113,7 +145,7 @@ def split_purchase_members(invoices: DataFrame) -> DataFrame:
     )
 
 
-def split_purchase_evidence(invoices: DataFrame) -> DataFrame:
+def split_purchase_evidence(invoices: DataFrame, *, in_passes: bool = False) -> DataFrame:
     """One row per alerted window with the complete, ordered list of its invoices.
 
     A list is as long as one supplier's week with one area. Where that outgrows a row, use
@@ -122,7 +154,7 @@ def split_purchase_evidence(invoices: DataFrame) -> DataFrame:
     in_order = "sort_array(collect_list(struct(fecha, id_factura, monto_usd)))"
     entry = "struct(m.id_factura AS fac, m.fecha AS dt, m.monto_usd AS amt)"
     return (
-        split_purchase_members(invoices)
+        split_purchase_members(invoices, in_passes=in_passes)
         .groupBy(*PAIR, "window_end", "window_start", "alert_count", "window_total_usd")
         .agg(F.expr(f"transform({in_order}, m -> {entry}) AS window_facturas"))
     )

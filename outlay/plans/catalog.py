@@ -86,9 +86,11 @@ BATCH_TABLES = {
         split_purchases.split_purchase_alerts,
         ("stage_invoices", "dim_suppliers"),
         ALERT_LAYOUT,
+        in_passes=True,
+        evenly_spread=True,
     ),
     "split_purchase_evidence": Table(
-        AUDIT, split_purchases.split_purchase_evidence, ("stage_invoices",)
+        AUDIT, split_purchases.split_purchase_evidence, ("stage_invoices",), in_passes=True
     ),
     "split_purchase_summary": Table(
         AUDIT, split_purchases.split_purchase_summary, ("split_purchase_alerts",), view=True

@@ -1,17 +1,20 @@
 """Large steps move only the rows that they must. All rows here are made up for the tests."""
 
+from datetime import date, timedelta
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
 from outlay import Workspace
-from outlay.audit import concentration
+from outlay.audit import concentration, split_purchases
 from outlay.marts import extracts, fact, spend
 from outlay.operators import sieve
 from outlay.plans.parallel import in_dependency_order
 from outlay.session import SHUFFLE_CLEANUP
 from outlay.sources import store
 from outlay.staging import invoices
-from tests.support import assert_same_rows, executed_plan, rows_of, settings, write_sources
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings, write_sources
 
 
 @pytest.fixture
@@ -125,3 +128,26 @@ def test_extracts_are_written_by_the_tasks_that_hold_the_rows(spark, tmp_path):
     index = extracts.publish_area_extracts(rows, rows.limit(0), rows.limit(0), str(tmp_path))
     assert rows_of(index.select("area_interna", "invoice_rows")) == [("Calidad", 45), ("Obras", 45)]
     assert len(extracts.read_extract(spark, index.first().folder, "invoices").inputFiles()) == 3
+
+
+@pytest.mark.parametrize("year", [1969, 2025])
+def test_sifting_loses_no_alert_wherever_its_window_begins(spark, rows_given_to, year):
+    first = date(year, 12, 10)
+    cases = {"over": (6, "7500.0001"), "at": (6, "7500"), "late": (7, "7500.0001")}
+    bills = [
+        (f"{case}{start}-{day}", f"{case}{start}", first + timedelta(start + day), Decimal(usd))
+        for case, (gap, usd) in cases.items()
+        for start in range(40)
+        for day in (0, gap)
+    ]
+    columns = "id_factura string, id_proveedor string, fecha_parsed date, monto_usd decimal(18,4)"
+    flags = (f"true AS {name}" for name in ("monto_positivo", "fecha_ok", "fk_valido"))
+    staged = frame(spark, bills, columns).selectExpr("*", "'Obras' AS area_interna", *flags)
+    master = staged.selectExpr("id_proveedor", "'x' AS supplier_name", "'x' AS category").distinct()
+    summed = rows_given_to(split_purchases, "daily_totals")
+
+    alerts = split_purchases.split_purchase_alerts(staged, master, in_passes=True)
+    assert rows_of(alerts.select("anchor_invoice")) == sorted((f"over{n}-6",) for n in range(40))
+    evidence = split_purchases.split_purchase_evidence(staged, in_passes=True)
+    assert max(summed) <= 160
+    assert rows_of(evidence) == rows_of(split_purchases.split_purchase_evidence(staged))
