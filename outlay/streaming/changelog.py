@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,12 @@ class ChangeLog:
         """The current rows of `months` that agree with one of the distinct `keys`."""
         return _current(self.log.matching(keys, months))
 
+    def selected(
+        self, choose: Callable[[DataFrame], DataFrame], months: Collection[Month] | None = None
+    ) -> DataFrame:
+        """The current rows of `months` that `choose` keeps, judging each by its own values."""
+        return _current(self.log.selected(choose, months))
+
     def upsert(
         self, rows: DataFrame, keys: DataFrame, months: Collection[Month] | None = None
     ) -> None:

@@ -5,9 +5,11 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from outlay import Workspace
 from outlay.audit import concentration, split_purchases
+from outlay.feed import refresh
 from outlay.marts import extracts, fact, spend
 from outlay.operators import sieve
 from outlay.plans.parallel import in_dependency_order
@@ -151,3 +153,13 @@ def test_sifting_loses_no_alert_wherever_its_window_begins(spark, rows_given_to,
     evidence = split_purchases.split_purchase_evidence(staged, in_passes=True)
     assert max(summed) <= 160
     assert rows_of(evidence) == rows_of(split_purchases.split_purchase_evidence(staged))
+
+
+def test_the_days_near_a_change_take_two_rows_at_most(spark):
+    calendar = spark.range(-100, 100).selectExpr(
+        "'P1' AS id_proveedor", "'Obras' AS area_interna", "date_from_unix_date(int(id)) AS fecha"
+    )
+    near = refresh._days_around(calendar.where("unix_date(fecha) IN (-62, 63)"), -6, 6)
+    assert near.count() == 4
+    found = refresh._on_days(calendar, "fecha", near).select(F.unix_date("fecha"))
+    assert_same_rows(found.collect(), [(day,) for day in (*range(-68, -55), *range(57, 70))])
