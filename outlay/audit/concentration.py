@@ -156,13 +156,26 @@ def hhi_trailing_year(fact: DataFrame) -> DataFrame:
         .groupBy("area_interna", "id_proveedor", month_index("periodo").alias("month"))
         .agg(F.sum("monto_homogeneo_usd").alias("spend_homogeneo"))
     )
-    # A month counts towards twelve windows. Gathering a pair's few months first lets that fan-out
-    # be summed again in place, without going through a shuffle.
+    # Each of a pair's windows is summed within one row, by the pair's last month in it. No task
+    # then holds an entry per pair and window, and the calendar bounds a pair's rows.
+    in_time = Window.partitionBy("area_interna", "id_proveedor").orderBy("month")
+    steps = range(1, TRAILING_MONTHS)
+    until_next = F.lead("month").over(in_time) - F.col("month")
+    earlier = (f"IF(gap_{n} + age < {TRAILING_MONTHS}, spend_{n}, 0)" for n in steps)
     trailing = (
-        monthly.repartition("area_interna", "id_proveedor")
-        .withColumn("age", F.expr(f"explode(sequence(0, {TRAILING_MONTHS - 1}))"))
-        .groupBy("area_interna", "id_proveedor", period_at("month + age").alias("periodo"))
-        .agg(F.sum("spend_homogeneo").alias("spend_homogeneo"), F.min("age").alias("age"))
+        monthly.select(
+            "*",
+            F.least(until_next, F.lit(TRAILING_MONTHS)).alias("windows"),
+            *((F.col("month") - F.lag("month", n).over(in_time)).alias(f"gap_{n}") for n in steps),
+            *(F.lag("spend_homogeneo", n).over(in_time).alias(f"spend_{n}") for n in steps),
+        )
+        .withColumn("age", F.expr("explode(sequence(0, windows - 1))"))
+        .select(
+            "area_interna",
+            "age",
+            period_at("month + age").alias("periodo"),
+            F.expr(f"spend_homogeneo + {' + '.join(earlier)} AS spend_homogeneo"),
+        )
     )
     return (
         trailing.groupBy("area_interna", "periodo")

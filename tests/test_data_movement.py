@@ -163,3 +163,19 @@ def test_the_days_near_a_change_take_two_rows_at_most(spark):
     assert near.count() == 4
     found = refresh._on_days(calendar, "fecha", near).select(F.unix_date("fecha"))
     assert_same_rows(found.collect(), [(day,) for day in (*range(-68, -55), *range(57, 70))])
+
+
+def test_trailing_years_need_no_entry_per_supplier_and_window(spark):
+    bills = [("A", 202401, 30.0), ("A", 202412, 10.0), ("B", 202412, 40.0), ("B", 202501, 50.0)]
+    bills += [("A", 202701, 5.0)]
+    flags = (f"true AS {name}" for name in ("monto_positivo", "fecha_ok", "fk_valido"))
+    rows = frame(spark, bills, "id_proveedor string, periodo bigint, monto_homogeneo_usd double")
+    index = concentration.hhi_trailing_year(rows.selectExpr("*", "'x' AS area_interna", *flags))
+    assert rows_of(index.select("periodo", "supplier_count", "spend_homogeneo", "hhi_score")) == [
+        (202401, 1, 30.0, 10000),
+        (202412, 2, 80.0, 5000),
+        (202501, 2, 100.0, 8200),
+        (202701, 1, 5.0, 10000),
+    ]
+    after_fan_out = executed_plan(index).partition("Generate")[0]
+    assert "id_proveedor" not in after_fan_out
