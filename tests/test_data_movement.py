@@ -13,6 +13,7 @@ from outlay.feed import refresh
 from outlay.marts import extracts, fact, spend
 from outlay.operators import sieve
 from outlay.plans.parallel import in_dependency_order
+from outlay.registry import all_jobs
 from outlay.session import SHUFFLE_CLEANUP
 from outlay.sources import store
 from outlay.staging import invoices
@@ -179,3 +180,10 @@ def test_trailing_years_need_no_entry_per_supplier_and_window(spark):
     ]
     after_fan_out = executed_plan(index).partition("Generate")[0]
     assert "id_proveedor" not in after_fan_out
+
+
+def test_a_fact_refresh_sorts_only_repeats_and_orphans(spark, books_dir, rows_given_to):
+    deduplicated = rows_given_to(invoices, "keep_first")
+    report = all_jobs()["fact_incremental_refresh"](spark, books_dir)
+    assert_same_rows(report.select("periodo", "rows_after").collect(), [(202501, 201), (None, 1)])
+    assert deduplicated == [4]
