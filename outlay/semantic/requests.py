@@ -176,6 +176,10 @@ def _formula(measure: Measure, aliases: Mapping[Aggregate, str]) -> str:
 def _aggregated(rows: DataFrame, request: Request, aliases: Mapping[Aggregate, str]) -> DataFrame:
     """Aggregate in two steps, so that subtotals and distinct counts copy groups and not rows."""
     distinct = [alias for part, alias in aliases.items() if part.function == "distinct"]
+    if distinct and request.groupings:
+        rows = materialize(rows)
+        additive = {part: alias for part, alias in aliases.items() if alias not in distinct}
+        return _with_distinct_counts(_aggregated(rows, request, additive), rows, request, distinct)
     partials = [
         F.expr(f"{part.function}({alias}) AS {alias}")
         for part, alias in aliases.items()
@@ -194,6 +198,28 @@ def _aggregated(rows: DataFrame, request: Request, aliases: Mapping[Aggregate, s
     return subtotals.agg(F.grouping_id().cast("int").alias(ROLLED_UP), *merged)
 
 
+def _with_distinct_counts(
+    subtotals: DataFrame, rows: DataFrame, request: Request, counted: Sequence[str]
+) -> DataFrame:
+    """Count each grouping's distinct values in a pass of its own over the few columns it needs.
+
+    In a single pass, a task would hold every value once per grouping, beside all other measures.
+    """
+    names, types = request.dimensions, {column.name: column.dataType for column in rows.schema}
+
+    def counts(grouping: tuple[str, ...]) -> DataFrame:
+        marker = sum(2**bit for bit, name in enumerate(reversed(names)) if name not in grouping)
+        absent = {name: F.lit(None).cast(types[name]) for name in names if name not in grouping}
+        found = rows.groupBy(*grouping).agg(*(F.count_distinct(c).alias(c) for c in counted))
+        return found.withColumns({ROLLED_UP: F.lit(marker), **absent})
+
+    groupings = {tuple(name for name in names if name in subset) for subset in request.groupings}
+    # Unlike columns, structs are equal also where both hold a null.
+    group = F.struct(ROLLED_UP, *names).alias("_group")
+    per_group = union_all(map(counts, sorted(groupings))).select(group, *counted)
+    return subtotals.select("*", group).join(per_group, "_group").drop("_group")
+
+
 def _choices(wanted: object, dimension: Dimension | None) -> list:
     """A filter's alternatives. For a date field they are None, or ranges of whole spans."""
     choices = list(wanted) if isinstance(wanted, (list, tuple, set)) else [wanted]

@@ -14,6 +14,7 @@ from outlay.marts import extracts, fact, spend
 from outlay.operators import sieve
 from outlay.plans.parallel import in_dependency_order
 from outlay.registry import all_jobs
+from outlay.semantic.requests import Request, answer
 from outlay.session import SHUFFLE_CLEANUP
 from outlay.sources import store
 from outlay.staging import invoices
@@ -187,3 +188,18 @@ def test_a_fact_refresh_sorts_only_repeats_and_orphans(spark, books_dir, rows_gi
     report = all_jobs()["fact_incremental_refresh"](spark, books_dir)
     assert_same_rows(report.select("periodo", "rows_after").collect(), [(202501, 201), (None, 1)])
     assert deduplicated == [4]
+
+
+@pytest.mark.parametrize("measures", [["supplier_count"], ["supplier_count", "invoice_count"]])
+def test_subtotals_do_not_copy_the_values_that_they_count(spark, measures):
+    bills = [("a", "x", "P1"), ("a", None, "P1"), (None, "x", "P2"), (None, None, None)]
+    rows = frame(spark, bills, "area_interna string, category string, id_proveedor string")
+    groupings = [["area_interna"], ["category"], []]
+    request = Request("fact_invoices", ["area_interna", "category"], measures, groupings=groupings)
+    cube = answer({"fact_invoices": rows}, request)
+    expected = [(1, "a", None, 1, 2), (1, None, None, 1, 2), (2, None, "x", 2, 2)]
+    expected += [(2, None, None, 1, 2), (3, None, None, 2, 4)]
+    assert_same_rows(cube.collect(), [row[: len(cube.columns)] for row in expected])
+    copies = [line for line in executed_plan(cube).splitlines() if "Expand" in line]
+    suppliers = f"part_{len(measures) - 1}"
+    assert copies and not any(suppliers in line for line in copies)
