@@ -166,4 +166,6 @@ def explore_any_request(
     """Any set of requests as one long table; by default an overview with a tile per explore."""
     tables = Workspace(spark, data_dir)
     tables.keep("stage_suppliers", "stage_invoices")
+    if any(request.explore == "split_purchase_alerts" for request in tiles.values()):
+        tables.keep("split_purchase_alerts")
     return answer_dashboard(tables, tiles)

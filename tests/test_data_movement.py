@@ -203,3 +203,11 @@ def test_subtotals_do_not_copy_the_values_that_they_count(spark, measures):
     copies = [line for line in executed_plan(cube).splitlines() if "Expand" in line]
     suppliers = f"part_{len(measures) - 1}"
     assert copies and not any(suppliers in line for line in copies)
+
+
+def test_a_dashboard_sorts_only_repeats_and_orphans(spark, books_dir, rows_given_to):
+    deduplicated = rows_given_to(invoices, "keep_first")
+    tiles = {"all": Request("fact_invoices", ["fk_valido"], ["invoice_count"])}
+    cells = all_jobs()["explore_any_request"](spark, books_dir, tiles)
+    assert rows_of(cells.select("value")) == [(2.0,), (200.0,)]
+    assert deduplicated == [4]
