@@ -211,3 +211,11 @@ def test_a_dashboard_sorts_only_repeats_and_orphans(spark, books_dir, rows_given
     cells = all_jobs()["explore_any_request"](spark, books_dir, tiles)
     assert rows_of(cells.select("value")) == [(2.0,), (200.0,)]
     assert deduplicated == [4]
+
+
+def test_time_grains_do_not_copy_each_supplier_six_times(spark, books_dir):
+    grains = all_jobs()["explore_spend_time_grains"](spark, books_dir)
+    counts = [(row.invoice_count, row.supplier_count) for row in grains.collect()]
+    assert sorted(counts) == [(1, 0)] * 6 + [(201, 21)] * 6
+    copies = [line for line in executed_plan(grains).splitlines() if "Expand" in line]
+    assert copies and not any("part_1" in line for line in copies)
