@@ -46,7 +46,7 @@ def invoice_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the history of every invoice: each version, what changed, and when it was valid."""
     tables = Workspace(spark, data_dir)
     # Stored invoices may have the feed merged in already, so the first versions are staged afresh.
-    loaded = materialize(tables.derive("stage_invoices"))
+    loaded = materialize(tables.derive_for_writing("stage_invoices"))
     versions = trail.invoice_audit_trail(loaded, tables["facturas_erp"])
     return tables.publish("invoice_audit_trail", versions)
 

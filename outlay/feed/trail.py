@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from outlay.feed.events import CANCELLED, counting_events
 from outlay.operators.ordered import with_neighbours
+from outlay.operators.sieve import sift_by_keys
 from outlay.sources.scratch import materialize
 from outlay.staging.invoices import parse_invoices
 
@@ -30,11 +31,12 @@ def invoice_audit_trail(invoices: DataFrame, feed: DataFrame) -> DataFrame:
         )
     )
     loaded, named = invoices.select("id_factura", *TRACKED), events.select("id_factura").distinct()
+    caught, unnamed = sift_by_keys(loaded, events.select("id_factura"))
     history = events.unionByName(
-        loaded.join(named, "id_factura", "left_semi"), allowMissingColumns=True
+        caught.join(named, "id_factura", "left_semi"), allowMissingColumns=True
     )
     versions = with_neighbours(history, ["id_factura"], ["valid_from", "id_evento"]).unionByName(
-        loaded.join(named, "id_factura", "left_anti"), allowMissingColumns=True
+        caught.join(named, "id_factura", "left_anti").union(unnamed), allowMissingColumns=True
     )
     differences = (f"IF({name} <=> previous.{name}, NULL, '{name}')" for name in TRACKED)
     change = """CASE WHEN cancelled IS NULL THEN 'LOADED' WHEN cancelled THEN 'CANCELLED'

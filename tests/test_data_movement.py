@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from outlay import Workspace
 from outlay.audit import concentration, split_purchases
-from outlay.feed import refresh
+from outlay.feed import refresh, trail
 from outlay.marts import extracts, fact, spend
 from outlay.operators import sieve
 from outlay.plans.parallel import in_dependency_order
@@ -219,3 +219,11 @@ def test_time_grains_do_not_copy_each_supplier_six_times(spark, books_dir):
     assert sorted(counts) == [(1, 0)] * 6 + [(201, 21)] * 6
     copies = [line for line in executed_plan(grains).splitlines() if "Expand" in line]
     assert copies and not any("part_1" in line for line in copies)
+
+
+def test_the_trail_sifts_out_invoices_with_one_version(spark, books_dir, rows_given_to):
+    deduplicated = rows_given_to(invoices, "keep_first")
+    sifted = rows_given_to(trail, "sift_by_keys")
+    versions = all_jobs()["invoice_audit_trail"](spark, books_dir)
+    assert rows_of(versions.groupBy("change", "version_no").count()) == [("LOADED", 1, 202)]
+    assert deduplicated == [4] and sifted == [202]
