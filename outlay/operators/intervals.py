@@ -18,6 +18,21 @@ from pyspark.sql import functions as F
 from outlay.operators.joins import lookup
 
 
+def merged_intervals(intervals: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Per key, the separate spans `valid_from` through `valid_to` that its intervals cover."""
+    # With one row per starting day, the calendar bounds a key's rows.
+    starts = intervals.groupBy(*on, "valid_from").agg(F.max("valid_to").alias("valid_to"))
+    in_time = Window.partitionBy(*on).orderBy("valid_from")
+    covered_to = F.max("valid_to").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        starts.withColumn("after_gap", F.datediff("valid_from", covered_to) > 1)
+        .withColumn("span", F.count_if("after_gap").over(in_time))
+        .groupBy(*on, "span")
+        .agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
+        .drop("span")
+    )
+
+
 def with_best_in_force(
     rows: DataFrame,
     day: str,
@@ -38,9 +53,17 @@ def with_best_in_force(
         F.explode(F.array("valid_from", "valid_to")).alias(day),
         value,
     )
-    levels = ends.groupBy(*on).agg(F.collect_set("level").alias("levels"))
-    asked = lookup(rows.select(*on, day).dropna(), levels, on, "inner").select(
-        *on, F.explode("levels").alias("level"), day, F.lit(True).alias("asked")
+    levels = (
+        ends.groupBy(*on, "level")
+        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+        .groupBy(*on)
+        .agg(F.expr("collect_list(struct(level, first_day, last_day)) AS levels"))
+    )
+    asked = (
+        lookup(rows.select(*on, day).dropna(), levels, on, "inner")
+        .select(*on, day, F.inline("levels"))
+        .where(F.col(day).between(F.col("first_day"), F.col("last_day")))
+        .select(*on, "level", day, F.lit(True).alias("asked"))
     )
 
     # After this aggregation the calendar bounds the rows of a key, so a window is safe.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay import policy
@@ -10,7 +10,7 @@ from outlay.functions.dates import day_month_year, period_of
 from outlay.functions.numbers import TOTAL, locale_number, ratio, sum_of_totals
 from outlay.functions.text import trim_text
 from outlay.marts.fact import with_supplier
-from outlay.operators.intervals import with_best_in_force
+from outlay.operators.intervals import merged_intervals, with_best_in_force
 from outlay.sources.scratch import materialize
 from outlay.sourcing.items import BILLED
 
@@ -36,20 +36,9 @@ def valid_agreements(raw_agreements: DataFrame) -> DataFrame:
 
 def agreement_periods(raw_agreements: DataFrame) -> DataFrame:
     """Per supplier, the separate `periods` in which any agreement with it is in force."""
-    # With one row per starting day, the calendar bounds a supplier's rows.
-    starts = (
-        valid_agreements(raw_agreements)
-        .where("id_proveedor IS NOT NULL")
-        .groupBy("id_proveedor", "valid_from")
-        .agg(F.max("valid_to").alias("valid_to"))
-    )
-    in_time = Window.partitionBy("id_proveedor").orderBy("valid_from")
-    covered_to = F.max("valid_to").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    agreements = valid_agreements(raw_agreements).where("id_proveedor IS NOT NULL")
     return (
-        starts.withColumn("after_gap", F.datediff("valid_from", covered_to) > 1)
-        .withColumn("period", F.count_if("after_gap").over(in_time))
-        .groupBy("id_proveedor", "period")
-        .agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
+        merged_intervals(agreements, ["id_proveedor"])
         .groupBy("id_proveedor")
         .agg(F.expr("sort_array(collect_list(struct(valid_from, valid_to))) AS periods"))
     )
@@ -112,7 +101,8 @@ def agreement_leakage(items: DataFrame, agreements: DataFrame) -> DataFrame:
     )
     offers = materialize(agreed_prices(agreements).drop("price_usd"))
     for flag, keys in (("own", ["sku", "id_proveedor"]), ("listed", ["sku"])):
-        flagged = offers.withColumn(flag, F.lit(True))
+        # Merged, a popular item's many offers are a span or two, and a line is sought only once.
+        flagged = merged_intervals(offers, keys).withColumn(flag, F.lit(True))
         lines = with_best_in_force(lines, "fecha", flagged, keys, flag, F.max)
     kinds = {"covered": "own", "leaked": "listed AND own IS NULL", "unlisted": "listed IS NULL"}
     return (

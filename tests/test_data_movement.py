@@ -17,6 +17,7 @@ from outlay.registry import all_jobs
 from outlay.semantic.requests import Request, answer
 from outlay.session import SHUFFLE_CLEANUP
 from outlay.sources import store
+from outlay.sourcing import agreements
 from outlay.staging import invoices
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings, write_sources
 
@@ -227,3 +228,23 @@ def test_the_trail_sifts_out_invoices_with_one_version(spark, books_dir, rows_gi
     versions = all_jobs()["invoice_audit_trail"](spark, books_dir)
     assert rows_of(versions.groupBy("change", "version_no").count()) == [("LOADED", 1, 202)]
     assert deduplicated == [4] and sifted == [202]
+
+
+def test_overlapping_offers_are_merged_before_lines_are_sought(spark, rows_given_to):
+    offers = spark.range(9).selectExpr(
+        "'P1' AS id_proveedor",
+        "DATE '2025-01-01' + IF(id = 8, 130, 0) AS valid_from",
+        "DATE '2025-01-01' + shiftleft(1, int(id)) AS valid_to",
+        "array(struct('SKU-1' AS sku, '5' AS precio_usd)) AS precios",
+    )
+    lines = spark.range(6).selectExpr(
+        "'Obras' AS area_interna",
+        "DATE '2025-01-01' + int(128 + id div 2) AS fecha",
+        "IF(id % 2 = 0, 'P1', 'P2') AS id_proveedor",
+        "'SKU-1' AS sku",
+        "cast(shiftleft(1, int(id)) AS decimal(18,4)) AS item_usd",
+    )
+    spans = rows_given_to(agreements, "with_best_in_force", argument=2)
+    leakage = agreements.agreement_leakage(lines, offers)
+    assert rows_of(leakage) == [("Obras", 202505, 6, 2, 17, 34, 12, "SKU-1")]
+    assert spans == [2, 2]
