@@ -80,6 +80,9 @@ def _current(spark: SparkSession, root: str) -> dict:
 def _write_dataset(rows: DataFrame, areas: str, name: str, edition: str) -> None:
     area = _folder_name("area_interna")
     place = {"area": area, "dataset": F.lit(name), "edition": F.lit(edition)}
+    if rows.isLocal():
+        # A local table is small, and dealt over the tasks it would make a file for every few rows.
+        rows = rows.hint("rebalance", "area_interna")
     placed = rows.where("area_interna IS NOT NULL").withColumns(place)
     placed.write.mode("append").partitionBy(*place).parquet(areas, compression=COMPRESSION)
 
