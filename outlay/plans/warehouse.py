@@ -166,6 +166,13 @@ class Workspace(Warehouse):
                 self._unpublished.add(name)
                 self._remember(name, materialize(self.derive_for_writing(name)))
 
+    def derive_with(self, name: str, **options: object) -> None:
+        """Unless a table is stored, derive it with builder `options`, until the job stores any."""
+        if not self._holds(name):
+            table = TABLES[name]
+            rows = table.build(*(self[source] for source in table.inputs), **options)
+            self._derived = {name: rows}
+
     def _is_in_files(self, name: str) -> bool:
         return name in SCHEMAS or self._holds(name)
 

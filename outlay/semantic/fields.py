@@ -15,12 +15,14 @@ class Dimension:
     """Something to group or filter by.
 
     A calendar field has a `grain`; `sets_month` marks those of the date that `periodo` comes from.
+    Its `day` names the field that holds the date itself.
     """
 
     sql: str
     via: str | None = None
     grain: str | None = None
     sets_month: bool = False
+    day: str | None = None
 
 
 @dataclass(frozen=True)
@@ -62,14 +64,20 @@ def calendar(prefix: str, day: str, via: str | None = None) -> dict[str, Dimensi
 
     A date of the explore's own table must be the one that the table is partitioned by.
     """
-    spans = {span: f"trunc({day}, '{span}')" for span in ("week", "month", "quarter", "year")}
-    grains = {"date": day, **spans, "month_num": f"month({day})"}
     return {
-        f"{prefix}_{grain}": Dimension(sql, via, grain, sets_month=via is None)
-        for grain, sql in grains.items()
+        f"{prefix}_{grain}": Dimension(
+            sql, via, grain, sets_month=via is None, day=f"{prefix}_date"
+        )
+        for grain, sql in grains_of(day).items()
     }
 
 
+def grains_of(day: str) -> dict[str, str]:
+    """The expression for each grain of a date."""
+    spans = {span: f"trunc({day}, '{span}')" for span in ("week", "month", "quarter", "year")}
+    return {"date": day, **spans, "month_num": f"month({day})"}
+
+
 def quotient(numerator: Measure, denominator: Measure) -> Formula:
     return Formula("try_divide(double({0}), {1})", (numerator, denominator))
 

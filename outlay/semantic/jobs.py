@@ -62,7 +62,9 @@ def explore_spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = ["area_interna", "category", "fecha_year"]
     subsets = [subset for size in range(4) for subset in combinations(dimensions, size)]
     request = Request("fact_invoices", dimensions, INVOICE_MEASURES, groupings=subsets)
-    cube = answer(Workspace(spark, data_dir), request)
+    tables = Workspace(spark, data_dir)
+    tables.derive_with("stage_invoices", ids_first=True)
+    cube = answer(tables, request)
     return cube.withColumn("fecha_year", F.year("fecha_year"))
 
 
@@ -80,7 +82,9 @@ def explore_spend_time_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     bucket = F.coalesce(
         F.coalesce(*spans[:-1]).cast("string"), F.lpad(F.col(spans[-1]).cast("string"), 2, "0")
     )
-    return answer(Workspace(spark, data_dir), request).select(
+    tables = Workspace(spark, data_dir)
+    tables.derive_with("stage_invoices", ids_first=True)
+    return answer(tables, request).select(
         F.element_at(F.lit(list(TIME_GRAINS)), position).alias("grain"),
         bucket.alias("bucket"),
         "area_interna",

@@ -15,7 +15,7 @@ from outlay.operators.joins import lookup, require_unique
 from outlay.operators.ordered import sort_order, with_running_totals
 from outlay.plans.warehouse import Warehouse
 from outlay.semantic.date_filters import span_of
-from outlay.semantic.fields import Aggregate, Dimension, Explore, Measure
+from outlay.semantic.fields import Aggregate, Dimension, Explore, Measure, grains_of, only
 from outlay.semantic.model import EXPLORES
 from outlay.sources.scratch import materialize
 from outlay.sources.store import MONTH
@@ -24,6 +24,7 @@ ROLLED_UP = "rolled_up"
 SORT_POSITION = "sort_position"
 
 Tables = Warehouse | Mapping[str, DataFrame]
+Grouping = tuple[str, ...]
 
 # How the partial results of each aggregate function combine.
 _MERGES = {
@@ -112,7 +113,8 @@ def _unsorted_answer(tables: Tables, explore: Explore, request: Request) -> Data
         name: _choices(wanted, explore.dimensions.get(name))
         for name, wanted in request.filters.items()
     }
-    asked = {*request.dimensions, *request.measures, *request.filters}
+    days = (day for _, day in _grain_families(request))
+    asked = {*request.dimensions, *request.measures, *request.filters, *days}
     dimensions = {name: value for name, value in explore.dimensions.items() if name in asked}
     measures = {name: value for name, value in explore.measures.items() if name in asked}
     parts = dict.fromkeys(part for measure in measures.values() for part in _parts(measure))
@@ -201,23 +203,90 @@ def _aggregated(rows: DataFrame, request: Request, aliases: Mapping[Aggregate, s
 def _with_distinct_counts(
     subtotals: DataFrame, rows: DataFrame, request: Request, counted: Sequence[str]
 ) -> DataFrame:
-    """Count each grouping's distinct values in a pass of its own over the few columns it needs.
+    """Count each grouping's distinct values in a pass over the few columns it needs.
 
     In a single pass, a task would hold every value once per grouping, beside all other measures.
+    Only groupings that differ in nothing but the grain of a date share theirs.
     """
     names, types = request.dimensions, {column.name: column.dataType for column in rows.schema}
+    fields = EXPLORES[request.explore].dimensions
 
-    def counts(grouping: tuple[str, ...]) -> DataFrame:
-        marker = sum(2**bit for bit, name in enumerate(reversed(names)) if name not in grouping)
-        absent = {name: F.lit(None).cast(types[name]) for name in names if name not in grouping}
-        found = rows.groupBy(*grouping).agg(*(F.count_distinct(c).alias(c) for c in counted))
-        return found.withColumns({ROLLED_UP: F.lit(marker), **absent})
+    def marker(grouping: Collection[str]) -> int:
+        return sum(2**bit for bit, name in enumerate(reversed(names)) if name not in grouping)
+
+    def marked(found: DataFrame, rolled_up: Column) -> DataFrame:
+        present = found.columns
+        absent = {name: F.lit(None).cast(types[name]) for name in names if name not in present}
+        return found.withColumns({ROLLED_UP: rolled_up, **absent}).select(group, *counted)
 
-    groupings = {tuple(name for name in names if name in subset) for subset in request.groupings}
     # Unlike columns, structs are equal also where both hold a null.
     group = F.struct(ROLLED_UP, *names).alias("_group")
-    per_group = union_all(map(counts, sorted(groupings))).select(group, *counted)
-    return subtotals.select("*", group).join(per_group, "_group").drop("_group")
+    passes, alone = [], _groupings(request)
+    for (others, day), family in _grain_families(request).items():
+        grains = {span: fields[span].grain for span in family}
+        found = _distinct_per_grain(rows, others, day, grains, counted)
+        passes.append(marked(found, F.get(F.lit(list(map(marker, family.values()))), "_grain")))
+        alone = [grouping for grouping in alone if grouping not in family.values()]
+    for grouping in alone:
+        found = rows.groupBy(*grouping).agg(*(F.count_distinct(c).alias(c) for c in counted))
+        passes.append(marked(found, F.lit(marker(grouping))))
+    return subtotals.select("*", group).join(union_all(passes), "_group").drop("_group")
+
+
+def _groupings(request: Request) -> list[Grouping]:
+    """Each of a request's groupings once, with its dimensions in the request's order."""
+    names = request.dimensions
+    return sorted({tuple(name for name in names if name in subset) for subset in request.groupings})
+
+
+def _grain_families(request: Request) -> dict[tuple[Grouping, str], dict[str, Grouping]]:
+    """Groupings that differ only in one date's grain: by their other fields and date, then span."""
+    fields, families = EXPLORES[request.explore].dimensions, {}
+    for grouping in _groupings(request):
+        spans = [name for name in grouping if fields[name].day]
+        if len(spans) == 1:
+            others = tuple(name for name in grouping if name not in spans)
+            families.setdefault((others, fields[spans[0]].day), {})[spans[0]] = grouping
+    return {shared: family for shared, family in families.items() if len(family) > 1}
+
+
+def _distinct_per_grain(
+    rows: DataFrame, others: Grouping, day: str, grains: Mapping[str, str], counted: Sequence[str]
+) -> DataFrame:
+    """Distinct counts by `others` and each field of `grains` in turn, which `_grain` numbers.
+
+    A value is shuffled once, with the set of its days, which the calendar bounds however many rows
+    have the value. It counts on its first day in each span, so daily counts add up to any grain.
+    """
+    span, span_before = grains_of("_day"), grains_of("get(_days, _at - 1)")
+    opens = {grain: f"{span[grain]} IS DISTINCT FROM {span_before[grain]}" for grain in span}
+    # A month number comes back every year, so the day before does not tell whether it is new.
+    opens["month_num"] = "array_position(_months, _months[_at]) = _at + 1"
+    # A set skips nulls, but undated rows form a group too.
+    undated = f"IF(any({day} IS NULL), array(NULL), array())"
+    days = F.expr(f"concat(sort_array(collect_set({day})), {undated}) AS _days")
+
+    def daily_counts(value: str) -> DataFrame:
+        # Spark sorts rows to collect sets; a leading hash spares it most comparisons of texts.
+        sets = rows.groupBy(F.xxhash64(*others, value), *others, value).agg(days)
+        sets = sets.selectExpr(*others, value, "_days", "transform(_days, d -> month(d)) _months")
+        firsts = (only(f"_day IS NULL OR {opens[grain]}", value) for grain in grains.values())
+        return (
+            sets.select("*", F.posexplode_outer("_days").alias("_at", "_day"))
+            .groupBy(*others, "_day")
+            .agg(F.array(*(F.count(F.expr(first)) for first in firsts)).alias("_counts"))
+            .select(*others, "_day", F.posexplode_outer("_counts").alias("_grain", value))
+        )
+
+    daily = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        map(daily_counts, counted),
+    )
+    spans = (
+        F.expr(only(f"_grain = {number}", span[grain])).alias(name)
+        for number, (name, grain) in enumerate(grains.items())
+    )
+    return daily.groupBy(*others, "_grain", *spans).agg(*(F.sum(c).alias(c) for c in counted))
 
 
 def _choices(wanted: object, dimension: Dimension | None) -> list:

@@ -34,24 +34,34 @@ AUDITABLE = "monto_positivo AND fecha_ok AND fk_valido"
 
 
 def stage_invoices(
-    raw_invoices: DataFrame, suppliers: DataFrame, *, in_passes: bool = False
+    raw_invoices: DataFrame,
+    suppliers: DataFrame,
+    *,
+    in_passes: bool = False,
+    ids_first: bool = False,
 ) -> DataFrame:
     """One typed row per invoice id. Bad rows stay, flagged for supplier, amount and date.
 
     Rows without an id are dropped. Of a repeated id, the row whose texts sort first stays.
     `in_passes` reads the ids and the suppliers first, and then shuffles only the rows whose id may
-    be repeated or whose supplier may be unknown.
+    be repeated or whose supplier may be unknown. `ids_first` makes only the pass over the ids, for
+    readers that do not use `fk_valido`.
     """
 
+    def flagged(rows: DataFrame) -> DataFrame:
+        return flag_known_supplier(parse_invoices(rows), suppliers).selectExpr(*STAGED_COLUMNS)
+
     def checked(rows: DataFrame) -> DataFrame:
-        invoices = parse_invoices(keep_first(rows, "id_factura"))
-        return flag_known_supplier(invoices, suppliers).selectExpr(*STAGED_COLUMNS)
+        return flagged(keep_first(rows, "id_factura"))
 
     trimmed = trim_text(raw_invoices).where("id_factura != ''")
-    if not in_passes:
+    if not (in_passes or ids_first):
         return checked(trimmed)
     invoice, supplier = F.xxhash64("id_factura"), F.xxhash64("id_proveedor")
     repeated = trimmed.groupBy(invoice).count().where("count > 1").drop("count")
+    if not in_passes:
+        doubtful, single = sift(trimmed, (invoice, repeated))
+        return flagged(keep_first(doubtful, "id_factura").unionByName(single))
     cited = flag_known_supplier(trimmed.select("id_proveedor").distinct(), suppliers)
     unknown = cited.where("NOT fk_valido").select(supplier)
     doubtful, sound = sift(trimmed, (invoice, repeated), (supplier, unknown))

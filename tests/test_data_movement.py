@@ -14,6 +14,8 @@ from outlay.marts import extracts, fact, spend
 from outlay.operators import sieve
 from outlay.plans.parallel import in_dependency_order
 from outlay.registry import all_jobs
+from outlay.semantic.jobs import TIME_GRAINS
+from outlay.semantic.model import SPEND
 from outlay.semantic.requests import Request, answer
 from outlay.session import SHUFFLE_CLEANUP
 from outlay.sources import store
@@ -248,3 +250,46 @@ def test_overlapping_offers_are_merged_before_lines_are_sought(spark, rows_given
     leakage = agreements.agreement_leakage(lines, offers)
     assert rows_of(leakage) == [("Obras", 202505, 6, 2, 17, 34, 12, "SKU-1")]
     assert spans == [2, 2]
+
+
+@pytest.mark.parametrize("job", ["explore_spend_time_grains", "explore_spend_cube"])
+def test_subtotals_sort_only_repeated_invoices(spark, books_dir, rows_given_to, job):
+    deduplicated = rows_given_to(invoices, "keep_first")
+    all_jobs()[job](spark, books_dir)
+    assert deduplicated == [2]
+
+
+def test_reading_the_ids_first_stages_the_same_invoices(spark, awkward_dir):
+    tables = Workspace(spark, awkward_dir)
+    expected = rows_of(tables["stage_invoices"])
+    tables.derive_with("stage_invoices", ids_first=True)
+    assert rows_of(tables["stage_invoices"]) == expected
+
+
+def test_time_grains_shuffle_the_suppliers_once(spark, books_dir):
+    plan = executed_plan(all_jobs()["explore_spend_time_grains"](spark, books_dir))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("part_1" in line for line in exchanges) == 1
+
+
+@pytest.mark.parametrize("grains", [TIME_GRAINS, ("month_num", "week")])
+def test_grains_that_share_a_pass_count_as_each_does_alone(spark, grains):
+    bills = spark.range(0, 600, 1, 3).selectExpr(
+        "nullif(string(id % 3), '0') AS area_interna",
+        "nullif(string(id * id % 47), '1') AS id_proveedor",
+        "IF(id % 13 = 0, NULL, DATE '1969-12-20' + int(id % 4 * 365 + id * id % 59)) AS fecha",
+    )
+    tables = {"fact_invoices": bills, "dim_areas": bills.select("area_interna").distinct()}
+    spans = [f"fecha_{grain}" for grain in grains]
+    names = ["area_interna", *spans]
+    groupings = [[*others, span] for others in ([], ["area_interna"]) for span in spans]
+    groupings += [spans[:2], []]
+    request = Request("fact_invoices", names, ["supplier_count", "area_count"], groupings=groupings)
+    dated = bills.withColumns({span: F.expr(SPEND.dimensions[span].sql) for span in spans})
+    expected = dated.groupingSets(groupings, *names).agg(
+        F.grouping_id().alias("rolled_up"),
+        F.count_distinct("id_proveedor").alias("supplier_count"),
+        F.count_distinct("area_interna").alias("area_count"),
+    )
+    found = answer(tables, request)
+    assert rows_of(found) == rows_of(expected.select(found.columns))
